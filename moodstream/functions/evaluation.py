@@ -1,0 +1,24 @@
+"""Ways to have a costly expression, such as a JSON parse, computed only once per row."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like `withColumns`, but later filters read the results instead of computing them again.
+
+    Catalyst copies a projected expression into every filter that it pushes down. It does not
+    do so through a generator, so the columns are unpacked from an array of one element.
+    """
+    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(packed)))

@@ -1,0 +1,100 @@
+"""Live views of how accounts take part: their posting sessions and the likes that posts draw at once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from moodstream.functions.sentiment import label_counts, posts_count
+from moodstream.functions.times import Duration, interval
+from moodstream.operators import feed
+from moodstream.operators.scoring import Scorer
+from moodstream.operators.stages import scored_posts
+from moodstream.schemas import KEYWORD, LANGUAGE, NEGATIVE, POSITIVE
+from moodstream.sources.files import Files
+from moodstream.sources.store import Store, Table
+from moodstream.streaming.runner import Run, start
+from moodstream.streaming.sinks import append_to
+from moodstream.streaming.stages import FEED_DISORDER, without_replays
+
+_SESSION_TOTALS = "session_start TIMESTAMP, session_end TIMESTAMP, posts BIGINT, positive BIGINT, negative BIGINT"
+
+SESSIONS = Table("sessions", f"did STRING, {_SESSION_TOTALS}", sort_by=("session_start",))
+EARLY_LIKES = Table("early_likes", "post_seq BIGINT, like_seq BIGINT, delay_us BIGINT, polarity STRING")
+
+
+def start_sessions(
+    events: DataFrame,
+    scorer: Scorer,
+    store: Store,
+    run: Run,
+    keyword: str = KEYWORD,
+    lang: str = LANGUAGE,
+    gap: Duration = "5 minutes",
+    disorder: Duration = FEED_DISORDER,
+) -> StreamingQuery:
+    """Append an account's run of keyword posts to `SESSIONS` once it has been silent for longer than `gap`."""
+    posts = _scored_stream(events, scorer, keyword, lang).select("seq", "feed_time", "did", "polarity")
+    sessions = (
+        without_replays(posts, disorder)
+        .groupBy("did", F.session_window("feed_time", interval(gap)))
+        .agg(
+            F.min("feed_time").alias("session_start"),
+            F.max("feed_time").alias("session_end"),
+            posts_count(),
+            *label_counts("polarity", POSITIVE, NEGATIVE),
+        )
+    )
+    return start(sessions, append_to(store, SESSIONS), run)
+
+
+def open_sessions(store: Store, run: Run) -> DataFrame:
+    """The sessions that had not ended at the job's last batch, read from its checkpoint."""
+    if not Files(store.spark, run.checkpoint).glob("commits/[0-9]*"):
+        return store.read(SESSIONS, [])
+    # The state holds the grouping columns and then the aggregates, in order but without their names.
+    state = store.spark.read.format("statestore").load(str(run.checkpoint))
+    named = F.col("value").cast(f"struct<did STRING, span struct<start TIMESTAMP, end TIMESTAMP>, {_SESSION_TOTALS}>")
+    return state.select(named.alias("session")).select("session.*").drop("span")
+
+
+def start_early_likes(
+    events: DataFrame,
+    scorer: Scorer,
+    store: Store,
+    run: Run,
+    keyword: str = KEYWORD,
+    lang: str = LANGUAGE,
+    period: Duration = "10 minutes",
+    disorder: Duration = FEED_DISORDER,
+    lanes: int = 8,
+) -> StreamingQuery:
+    """Append to `EARLY_LIKES` each like that a keyword post draws within `period`, and then forget the post.
+
+    A viral post's likes are dealt out over `lanes` join keys, and every post waits in all of its lanes.
+    """
+    scored = _scored_stream(events, scorer, keyword, lang).select("seq", "feed_time", feed.post_address(), "polarity")
+    posts = without_replays(scored, disorder).select(
+        F.col("seq").alias("post_seq"),
+        F.col("feed_time").alias("posted_at"),
+        "address",
+        "polarity",
+        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
+    )
+    likes = without_replays(feed.likes(events).select("seq", "feed_time", "address"), disorder).select(
+        F.col("seq").alias("like_seq"),
+        F.col("feed_time").alias("liked_at"),
+        F.col("address").alias("liked_address"),
+        F.pmod(F.hash("seq"), F.lit(lanes)).alias("like_lane"),
+    )
+    in_time = F.col("liked_at").between(F.col("posted_at"), F.expr(f"posted_at + INTERVAL {interval(period)}"))
+    pairs = posts.join(likes, [F.col("address") == F.col("liked_address"), F.col("lane") == F.col("like_lane"), in_time])
+    delay = (F.unix_micros("liked_at") - F.unix_micros("posted_at")).alias("delay_us")
+    return start(pairs.select("post_seq", "like_seq", delay, "polarity"), append_to(store, EARLY_LIKES), run)
+
+
+def _scored_stream(events: DataFrame, scorer: Scorer, keyword: str, lang: str) -> DataFrame:
+    if not scorer.row_wise:
+        raise ValueError("this job scores before a stateful step, so it needs a row-wise scorer")
+    return scored_posts(events.where(F.col("did").isNotNull()), scorer, keyword, lang)
