@@ -1,4 +1,8 @@
-"""Strict JSON parsing. Fields declared as variants keep absent, null and wrongly typed values apart."""
+"""Strict JSON parsing with a declared schema, in one pass for all but the rare odd value.
+
+Fields are declared as strings, which gives a value of any other type in its JSON spelling. Only where
+that leaves the type in doubt, and the type matters, is the text read a second time.
+"""
 
 from __future__ import annotations
 
@@ -7,23 +11,53 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodstream.functions.evaluation import let
+from moodstream.functions.once import let
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
+_END_MARK = '{"_end":true}'
+
+# How Spark spells objects, arrays, numbers and booleans in a field that is declared as a string.
+_SPELLING = r'(?s)\A(?:[\[{].*[\]}]|-?\d[\d.E-]*|"-?Infinity"|true|false)\z'
 
 
-def parse_strictly(text: Column, data_type: str = "variant") -> Column:
-    """The text as `data_type` if it is exactly one valid JSON value of that shape, else null.
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of `fields`, given as DDL, if the text is exactly one valid JSON object, else null.
 
-    A nested value of the wrong shape is null and leaves its neighbours alone. Spark's parser
-    ignores whatever follows the first value, so `[<text>,<hash of text>]` is parsed instead, which
-    shows whether the text ended where the value did.
+    A nested value of the wrong shape is null and leaves its neighbours alone. Of a repeated key, the
+    last value counts.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", data_type))
+    def checked(parsed: Column) -> Column:
+        flawless = parsed["_flaw"].isNull() & F.get(parsed["_enclosed"], 1)["_end"]
+        return F.when(flawless | is_json(text), F.get(parsed["_enclosed"], 0))
+
+    return let(_parse_enclosed(text, f"struct<{fields}, _end: boolean>"), checked)
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON value of any type."""
+
+    def flawless(parsed: Column) -> Column:
+        return parsed["_flaw"].isNull() & F.get(parsed["_enclosed"], 1).eqNullSafe(_END_MARK)
+
+    return let(_parse_enclosed(text, "string"), flawless)
+
+
+def has_key(text: Column, key: str) -> Column:
+    """Whether a JSON object has the key, if only with a null value."""
+    return F.array_contains(F.json_object_keys(text), key)
+
 
-    return let(F.try_parse_json(sealed), unseal)
+def if_string(value: Column, source: Column, path: str) -> Column:
+    """A parsed field if it is a JSON string at the dotted `path` of `source`, else null."""
+    return F.when(~value.rlike(_SPELLING) | _is_string(_read_again(source, path, "variant")), value)
+
+
+def string_entries(values: Column, source: Column, path: str) -> Column:
+    """The entries of a parsed array that are JSON strings at the dotted `path` of `source`; none for null."""
+    in_doubt = F.exists(values, lambda value: value.isNull() | value.rlike(_SPELLING))
+    strings = F.filter(_read_again(source, path, "array<variant>"), _is_string).cast("array<string>")
+    return F.coalesce(F.when(in_doubt, strings).otherwise(values), F.array())
 
 
 def may_contain(text: Column, literal: str) -> Column:
@@ -33,27 +67,22 @@ def may_contain(text: Column, literal: str) -> Column:
     return F.lower(text).contains(literal.lower()) | text.contains("\\u")
 
 
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
+def to_message_value(*fields: str) -> Column:
+    """The named columns as one UTF-8 JSON object, with nulls written out and times in UTC milliseconds."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"}).cast("binary")
 
-def string_entries(values: Column) -> Column:
-    """The JSON strings in an array of variants; empty for null."""
-    strings = F.transform(values, lambda value: as_string(value))
-    return F.coalesce(F.array_compact(strings), F.array())
 
+def _parse_enclosed(text: Column, value_type: str) -> Column:
+    # Spark ignores whatever follows the first value. A mark after the text shows whether both ended together.
+    enclosed = F.concat(F.lit('{"_enclosed":['), text, F.lit(f",{_END_MARK}]}}"))
+    return F.from_json(enclosed, f"struct<_enclosed: array<{value_type}>, _flaw: string>", _STRICT)
 
-def spelled(value: Column, source: Column, path: str) -> Column:
-    """A variant's text if it is a string, else its JSON spelling; null if it is absent or null.
 
-    Variants sort keys and drop trailing zeros, so the rare non-string is read again from `source`,
-    the JSON text that holds it at `path`.
-    """
-    other = F.when(value.isNotNull() & ~F.is_variant_null(value), F.get_json_object(source, path))
-    return F.coalesce(as_string(value), other)
+def _read_again(source: Column, path: str, data_type: str) -> Column:
+    parent, _, name = path.rpartition(".")
+    holder = f"struct<{name}: {data_type}>"
+    return (_read_again(source, parent, holder) if parent else F.from_json(source, holder))[name]
 
 
-def to_message_value(*fields: str) -> Column:
-    """The named columns as one UTF-8 JSON object, with nulls written out and times in UTC milliseconds."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"}).cast("binary")
+def _is_string(variant: Column) -> Column:
+    return F.schema_of_variant(variant) == "STRING"

@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 _ENTRIES_PER_BUCKET = 2
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dictionaries as one literal, where `lit` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def dictionary(entries: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
     """A function from a string column to its entry, or to null. The entries become part of the plan.
 
     Spark searches a map from end to end, so the entries are spread over many tiny maps by a
-    checksum of the key. Catalyst folds them into one constant.
+    checksum of the key.
     """
     buckets: list[dict[str, object]] = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    constant = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
+    table = constant(buckets, f"array<map<string, {value_type}>>")
 
     def look_up(key: Column) -> Column:
         bucket = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
-        return F.try_element_at(F.get(constant, bucket), key)
+        return F.try_element_at(F.get(table, bucket), key)
 
     return look_up

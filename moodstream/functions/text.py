@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Patterns in Java syntax, where white space is space, tab, LF, VT, FF and CR only.
 LINK = r"http\S+"
-WHITE_SPACE = r"\s+"
+UNTIDY_SPACE = r"\s\s+|[\t-\r]"  # Any run of white space but a lone space, which needs no replacing.
 WORD = r"[\p{L}\p{Nd}]+"
 HASHTAG = r"#([\p{L}\p{Nd}_]+)"
 TOKEN = r"[a-z]+(?:'[a-z]+)?"
@@ -29,7 +29,7 @@ def flatten_newlines(text: Column) -> Column:
 
 def collapse_whitespace(text: Column) -> Column:
     """Put one space in place of each run of white space, line breaks included. Nothing is trimmed."""
-    return F.regexp_replace(text, WHITE_SPACE, " ")
+    return F.regexp_replace(text, UNTIDY_SPACE, " ")
 
 
 def clean_text(text: Column) -> Column:

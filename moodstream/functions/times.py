@@ -33,6 +33,11 @@ def seconds(duration: Duration) -> int:
     raise ValueError(f"{duration!r} is not a duration such as '10 seconds' or '1h'")
 
 
+def micros(duration: Duration) -> int:
+    """The microseconds in a duration."""
+    return seconds(duration) * 1_000_000
+
+
 def interval(duration: Duration) -> str:
     """A duration in the spelling that Spark's windows and watermarks take."""
     return f"{seconds(duration)} seconds"

@@ -13,15 +13,15 @@ class AnchoredRules:
 
     def __init__(self, rules: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self._rules = rules
-        self.row_wise = can_broadcast(rules, max_broadcast_bytes)
+        self._small = can_broadcast(rules, max_broadcast_bytes)
 
     def candidates(self, posts: DataFrame, keys: Column, post_id: str) -> DataFrame:
         """Each post with the columns of each rule whose anchor is among the post's `keys`.
 
-        Rules that can be broadcast are matched in place, also on a stream. Otherwise only the keys
-        and the unique `post_id` are shuffled, and the matching posts are fetched afterwards.
+        Rules that can be broadcast are matched in place. Otherwise only the keys and the unique
+        `post_id` are shuffled, and the matching posts are fetched afterwards.
         """
         anchors = F.explode(F.array_distinct(keys)).alias("anchor")
-        if self.row_wise:
+        if self._small:
             return posts.select("*", anchors).join(F.broadcast(self._rules), "anchor").drop("anchor")
         return posts.join(posts.select(post_id, anchors).join(self._rules, "anchor").drop("anchor"), post_id)

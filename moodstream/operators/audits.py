@@ -7,21 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodstream.functions.evaluation import with_columns_once
+from moodstream.functions.once import with_columns_once
 from moodstream.functions.sentiment import avg_polarity, polarity_label, posts_count, subjectivity_label
 from moodstream.functions.text import clean_text, mentions, words
-from moodstream.functions.times import Duration, hour_start, parse_event_time, seconds, slot, slot_start
+from moodstream.functions.times import Duration, hour_start, micros, parse_event_time, seconds, slot, slot_start
 from moodstream.operators import feed
 from moodstream.operators.ordered import Blocks
 from moodstream.operators.posts import decode_raw_posts
 from moodstream.schemas import ALLOWED_LATENESS, KEYWORD, LANGUAGE
 
-_MICROS = 1_000_000
-
 
 def ingest_funnel(events: DataFrame, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """Per hour, how many events each of ingest's tests stops and how many are kept, with and without replays."""
-    decoded = feed.decode_feed(events).withColumn("malformed", F.col("event").isNull())
+    decoded = feed.decode_feed(events).withColumn("malformed", F.col("record").isNull())
     outcome = (
         F.when(F.col("malformed"), "malformed")
         .when(~F.col("kind").eqNullSafe("commit"), "not_commit")
@@ -66,7 +64,7 @@ def feed_outages(events: DataFrame, min_gap: Duration = "60 seconds") -> DataFra
     )
     gap = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     gaps = Blocks.of_series(windows).with_max_before(gap_start=F.col("last_event"))
-    return gaps.where(gap >= seconds(min_gap) * _MICROS).select("gap_start", "gap_end", gap.alias("gap_us"))
+    return gaps.where(gap >= micros(min_gap)).select("gap_start", "gap_end", gap.alias("gap_us"))
 
 
 def event_time_verdicts(
@@ -116,18 +114,18 @@ def watermark_loss(
     arrivals = Blocks.of_rows(points.select("loaded_at", "point_id", "point_time"), "loaded_at", "point_id")
     marked = arrivals.with_max_before(newest=time, newest_plausible=F.when(plausible, time))
 
-    def outcome(delay: int, guarded: bool) -> Column:
+    def outcome(delay: Duration, guarded: bool) -> Column:
         counted = plausible if guarded else F.lit(True)
-        mark = F.col("newest_plausible" if guarded else "newest") - delay * _MICROS
+        mark = F.col("newest_plausible" if guarded else "newest") - micros(delay)
         return F.struct(
-            F.lit(delay).alias("delay_seconds"),
+            F.lit(seconds(delay)).alias("delay_seconds"),
             F.lit(guarded).alias("guarded"),
             F.count_if(counted).alias("posts"),
             F.count_if(counted & (time < mark)).alias("behind"),
             F.count_if(counted & (window_end <= mark)).alias("dropped"),
         )
 
-    outcomes = [outcome(seconds(delay), guarded) for delay in delays for guarded in (False, True)]
+    outcomes = [outcome(delay, guarded) for delay in delays for guarded in (False, True)]
     return marked.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.evaluation import with_columns_once
+from moodstream.functions.once import with_columns_once
 from moodstream.functions.lookup import dictionary
 from moodstream.functions.sentiment import avg_polarity, label_counts, posts_count
 from moodstream.functions.text import words

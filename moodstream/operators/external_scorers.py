@@ -13,7 +13,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.functions.evaluation import with_columns_once
+from moodstream.functions.once import with_columns_once
 from moodstream.operators.scoring import FunctionScorer, Scorer
 from moodstream.sources.files import Files
 

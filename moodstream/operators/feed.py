@@ -3,43 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions import json_values
-from moodstream.functions.evaluation import with_columns_once
+from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.text import mentions, preview
 from moodstream.schemas import KEYWORD, LANGUAGE, LIKE_COLLECTION, POST_COLLECTION
-from moodstream.session import prepare
 
-# The parts of an event that any job reads. Variants stand where the JSON type of a value matters.
-EVENT = """struct<
+# The parts of an event that any job reads. The parser skips all others.
+EVENT_FIELDS = """
     kind: string,
     commit: struct<
         operation: string,
         collection: string,
-        rkey: variant,
+        rkey: string,
         record: struct<
-            text: variant,
-            langs: array<variant>,
-            createdAt: variant,
+            text: string,
+            langs: array<string>,
+            createdAt: string,
             reply: struct<parent: struct<uri: string>>,
-            subject: struct<uri: string>>>>"""
+            subject: struct<uri: string>>>"""
 
 _ENVELOPE = ("kind", "operation", "collection", "rkey", "langs", "parent_uri", "subject_uri")
 
 
 def decode_feed(events: DataFrame) -> DataFrame:
-    """Add `event`, null unless `value` is a valid JSON object, and its `kind`, `operation` and `collection`."""
-    prepare(events.sparkSession)
-    decoded = with_columns_once(events, event=json_values.parse_strictly(F.col("value"), EVENT))
-    return decoded.select("*", "event.kind", "event.commit.operation", "event.commit.collection")
+    """Replace `value` by the event's `kind`, `operation`, `collection` and `record`.
+
+    All four are null unless the value is a valid JSON object.
+    """
+    return with_columns_once(events, event=_parsed_event()).select("*", "event.*").drop("value", "event")
 
 
 def drop_malformed(decoded: DataFrame) -> DataFrame:
     """Skip events that are not JSON objects."""
-    return decoded.where(F.col("event").isNotNull())
+    return decoded.where(F.col("record").isNotNull())
 
 
 def in_collection(names: Sequence[str] = (POST_COLLECTION,)) -> Column:
@@ -63,21 +64,12 @@ def filter_creates(decoded: DataFrame) -> DataFrame:
 
 
 def extract_record(decoded: DataFrame) -> DataFrame:
-    """Replace `value` and `event` by the record's fields.
+    """Replace `record` by `rkey`, `text`, `langs`, `created_at`, `parent_uri` and `subject_uri`.
 
     `text` and `rkey` are null unless they are strings, `langs` holds the declared languages and may
     be empty, and `created_at` is the client's time, not yet parsed.
     """
-    record = F.col("event.commit.record")
-    fields = {
-        "rkey": json_values.as_string(F.col("event.commit.rkey")),
-        "text": json_values.as_string(record["text"]),
-        "langs": json_values.string_entries(record["langs"]),
-        "created_at": json_values.spelled(record["createdAt"], F.col("value"), "$.commit.record.createdAt"),
-        "parent_uri": F.col("event.commit.record.reply.parent.uri"),
-        "subject_uri": F.col("event.commit.record.subject.uri"),
-    }
-    return decoded.withColumns(fields).drop("value", "event")
+    return decoded.select("*", "record.*").drop("record")
 
 
 def filter_keyword(posts: DataFrame, keyword: str = KEYWORD) -> DataFrame:
@@ -85,7 +77,7 @@ def filter_keyword(posts: DataFrame, keyword: str = KEYWORD) -> DataFrame:
     return posts.where(mentions(F.col("text"), keyword))
 
 
-def declares(lang: str | Column) -> Column:
+def declares(lang: str) -> Column:
     """Whether a post declares exactly this language; `en-US` is not `en`."""
     return F.array_contains("langs", lang)
 
@@ -159,3 +151,28 @@ def each_event_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def sent_log(posts: DataFrame, length: int = 40) -> DataFrame:
     """A line for each post that ingest passes on: its position, arrival time and opening characters."""
     return posts.select("seq", "feed_time", preview(F.col("text"), length).alias("preview"))
+
+
+@cache
+def _parsed_event() -> Column:
+    line = F.col("value")
+
+    def flatten(event: Column) -> Column:
+        commit = event["commit"]
+        content = commit["record"]
+        record = F.struct(
+            json_values.if_string(commit["rkey"], line, "commit.rkey").alias("rkey"),
+            json_values.if_string(content["text"], line, "commit.record.text").alias("text"),
+            json_values.string_entries(content["langs"], line, "commit.record.langs").alias("langs"),
+            content["createdAt"].alias("created_at"),
+            content["reply"]["parent"]["uri"].alias("parent_uri"),
+            content["subject"]["uri"].alias("subject_uri"),
+        )
+        return F.struct(
+            event["kind"].alias("kind"),
+            commit["operation"].alias("operation"),
+            commit["collection"].alias("collection"),
+            F.when(event.isNotNull(), record).alias("record"),
+        )
+
+    return let(json_values.parse_object(line, EVENT_FIELDS), flatten)

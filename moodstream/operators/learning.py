@@ -6,9 +6,14 @@ depends on the text alone, so a saved model gives the same answers on a batch an
 
 from __future__ import annotations
 
+import json
+import logging
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -17,12 +22,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.evaluation import let
+from moodstream.functions.once import let
 from moodstream.functions.text import is_negator, tokens
+from moodstream.functions.times import as_utc
 from moodstream.operators.scoring import Scorer
 from moodstream.schemas import LABELS, NEGATIVE, NEUTRAL, POSITIVE, SUBJECTIVE
+from moodstream.sources.files import Files
 from moodstream.sources.scratch import checkpointed_with
 
+log = logging.getLogger(__name__)
+
 # Bounds the size of a model, which every task gets a copy of.
 MAX_TERMS = 2**18
 
@@ -136,6 +145,40 @@ class LearnedScorer(Scorer):
         return self._subjectivity.predict(self._polarity.predict(posts)).select(*posts.columns, scores.alias("scores"))
 
 
+def split_by_time(rows: DataFrame, time: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows with a text from before a moment, to learn from, and those from then on, to test with."""
+    with_text, earlier = rows.where(F.col("text").isNotNull()), F.col(time) < F.lit(as_utc(moment))
+    return with_text.where(earlier), with_text.where(~earlier)
+
+
+def train_label_models(ratings: DataFrame, held_out: DataFrame, folder: str) -> list[LabelModel]:
+    """Train both aspects side by side, and save the models with their held-out accuracy in `accuracy.json`."""
+
+    def train(aspect: str) -> tuple[LabelModel, float | None]:
+        model = LabelModel.train(ratings, aspect)
+        model.save(folder)
+        return model, model.accuracy(held_out)
+
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(ratings.sparkSession)(train), aspect) for aspect in LABELS]
+    models, accuracies = zip(*(training.result() for training in running))
+    _report(Files(ratings.sparkSession, folder), "accuracy", dict(zip(LABELS, accuracies)))
+    return list(models)
+
+
+def train_score_model(points: DataFrame, held_out: DataFrame, folder: str) -> ScoreModel:
+    """Train a model of the points' polarity, and save it with its held-out error in `error.json`."""
+    model = ScoreModel.train(points)
+    model.save(folder)
+    _report(Files(points.sparkSession, folder), "error", {"mean_squared_error": model.mean_squared_error(held_out)})
+    return model
+
+
+def _report(files: Files, name: str, figures: dict[str, float | None]) -> None:
+    log.info("Held-out %s: %s", name, figures)
+    files.create_text(f"{name}.json", json.dumps(figures))
+
+
 def _fit(estimator: Estimator, examples: DataFrame, outcomes: Sequence[int]) -> PipelineModel:
     # One blank text for each outcome is a weak prior, which keeps the fit defined however few examples there are.
     prior = examples.sparkSession.range(1).select(F.lit("").alias("text"), F.explode(F.lit(list(outcomes))))

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions import json_values
-from moodstream.functions.evaluation import with_columns_once
+from moodstream.functions.once import with_columns_once
 from moodstream.functions.sentiment import finite
 from moodstream.functions.text import preview
 from moodstream.functions.times import parse_event_time
-from moodstream.operators.posts import body_text, decode_message
+from moodstream.operators.posts import decode_message
 from moodstream.schemas import MEASUREMENT, NEUTRAL, OBJECTIVE, POINT_FIELDS, SCORED_POST_FIELDS
 
 # What a point holds where its message says nothing.
@@ -28,20 +28,20 @@ def decode_scored_posts(messages: DataFrame) -> DataFrame:
     one; a time may be absent, null, empty or ISO 8601. Labels and ranges are not checked.
     """
     decoded = with_columns_once(
-        decode_message(messages, SCORED_POST_FIELDS).withColumn("claimed_ts", body_text("ts")),
-        ts=parse_event_time(F.col("claimed_ts")),
-        polarity_v=_score("polarity_v"),
-        subjectivity_v=_score("subjectivity_v"),
+        decode_message(messages, SCORED_POST_FIELDS),
+        ts=parse_event_time(F.col("body.ts")),
+        polarity_v=_number(F.col("body.polarity_v")),
+        subjectivity_v=_number(F.col("body.subjectivity_v")),
     )
-    is_json = json_values.parse_strictly(F.col("json")).isNotNull()
+    source = F.col("json")
     error = (
-        F.when(F.col("body").isNull(), F.when(is_json, "not_object").otherwise("bad_json"))
-        .when(F.col("body.polarity_v").isNotNull() & F.col("polarity_v").isNull(), "bad_polarity")
-        .when(F.col("body.subjectivity_v").isNotNull() & F.col("subjectivity_v").isNull(), "bad_subjectivity")
-        .when((F.col("claimed_ts") != "") & F.col("ts").isNull(), "bad_time")
+        F.when(F.col("body").isNull(), F.when(json_values.is_json(source), "not_object").otherwise("bad_json"))
+        .when(F.col("polarity_v").isNull() & json_values.has_key(source, "polarity_v"), "bad_polarity")
+        .when(F.col("subjectivity_v").isNull() & json_values.has_key(source, "subjectivity_v"), "bad_subjectivity")
+        .when(F.col("ts").isNull() & (F.col("body.ts") != ""), "bad_time")
     )
-    texts = {name: body_text(name) for name in ("text", "polarity", "subjectivity")}
-    return decoded.withColumns({**texts, "error": error}).drop("json", "body", "claimed_ts")
+    fields = decoded.select("*", "body.text", "body.polarity", "body.subjectivity", error.alias("error"))
+    return fields.drop("json", "body")
 
 
 def fill_point_defaults(posts: DataFrame) -> DataFrame:
@@ -99,6 +99,5 @@ def load_stats(checked: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def _score(name: str) -> Column:
-    spelling = F.col(f"body.{name}").cast("string")
+def _number(spelling: Column) -> Column:
     return finite(F.regexp_extract(spelling, _NUMBER, 0).try_cast("double"))

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions import json_values
-from moodstream.functions.evaluation import with_columns_once
+from moodstream.functions.once import with_columns_once
 from moodstream.functions.text import clean_text
 from moodstream.functions.times import fill_event_time, parse_event_time
 from moodstream.schemas import RAW_POST_FIELDS, SCORED_POST_FIELDS
-from moodstream.session import prepare
 
 
 def encode_raw_posts(posts: DataFrame) -> DataFrame:
@@ -28,23 +27,18 @@ def encode_scored_posts(posts: DataFrame) -> DataFrame:
 def decode_message(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `json`, the value as text if it is UTF-8, and `body`, its `fields` if it is a JSON object.
 
-    The fields are variants; unknown keys are ignored, and so is the message's key.
+    The fields are strings, with any other value in its JSON spelling. Unknown keys are ignored, and so
+    is the message's key.
     """
-    prepare(messages.sparkSession)
-    shape = f"struct<{', '.join(f'{name}: variant' for name in fields)}>"
+    shape = ", ".join(f"{name}: string" for name in fields)
     readable = messages.drop("msg_key").withColumn("json", F.try_validate_utf8(F.col("value").cast("string")))
-    return with_columns_once(readable, body=json_values.parse_strictly(F.col("json"), shape))
-
-
-def body_text(name: str) -> Column:
-    """A field of a decoded message as text, in its JSON spelling if it is no string."""
-    return json_values.spelled(F.col(f"body.{name}"), F.col("json"), f"$.{name}")
+    return with_columns_once(readable, body=json_values.parse_object(F.col("json"), shape))
 
 
 def decode_raw_posts(messages: DataFrame) -> DataFrame:
     """Replace `value` by `text` and `created_at`, skipping messages that are not JSON objects."""
     decoded = decode_message(messages, RAW_POST_FIELDS).where(F.col("body").isNotNull())
-    return decoded.withColumns({name: body_text(name) for name in RAW_POST_FIELDS}).drop("value", "json", "body")
+    return decoded.select("*", *(f"body.{name}" for name in RAW_POST_FIELDS)).drop("value", "json", "body")
 
 
 def with_event_time(posts: DataFrame, fallback: Column) -> DataFrame:

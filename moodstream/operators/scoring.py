@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.evaluation import let, with_columns_once
+from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.lookup import dictionary
 from moodstream.functions.sentiment import polarity_label, subjectivity_label
 from moodstream.functions.sizing import collect_if_small
@@ -33,6 +33,9 @@ _THOUSAND = 1_000
 _MILLION = 1_000_000
 _UNIT = 2 * _MILLION
 
+# What decides a hit's values: its entry, the intensity of the token before it, and the two tokens before it.
+_HIT_FIELDS = ("opinion", "intensity", "before", "two_before")
+
 
 class Scorer(ABC):
     """Adds `polarity_v`, `polarity`, `subjectivity_v` and `subjectivity` for the `text` of every row."""
@@ -137,28 +140,18 @@ def _inline_scores(entries: list) -> Column:
     opinion_of = dictionary(opinions, "struct<polarity: int, subjectivity: int>")
     intensity_of = dictionary(intensities, "int")
 
-    def totals(polarity: Column, subjectivity: Column, hits: Column) -> Column:
-        return F.struct(polarity.alias("polarity"), subjectivity.alias("subjectivity"), hits.alias("hits"))
+    def add(sums: Column, hit: Column) -> Column:
+        polarity, subjectivity = _hit_values(*(hit[name] for name in _HIT_FIELDS))
+        return F.array(sums[0] + polarity, sums[1] + subjectivity, sums[2] + 1)
 
     def score(sequence: Column) -> Column:
-        def add(sums: Column, hit: Column) -> Column:
-            before, two_before = (F.get(sequence, hit["index"] - back) for back in (1, 2))
-
-            def with_intensity(intensity: Column) -> Column:
-                polarity, subjectivity = _hit_values(hit["opinion"], intensity, before, two_before)
-                return totals(sums["polarity"] + polarity, sums["subjectivity"] + subjectivity, sums["hits"] + 1)
-
-            return let(intensity_of(before), with_intensity)
-
-        found = F.transform(sequence, lambda token, i: F.struct(opinion_of(token).alias("opinion"), i.alias("index")))
-        hits = F.filter(found, lambda candidate: candidate["opinion"].isNotNull())
-        zero = F.lit(0).cast("bigint")
-        return F.aggregate(
-            hits,
-            totals(zero, zero, zero),
-            add,
-            lambda sums: _means(sums["polarity"], sums["subjectivity"], sums["hits"]),
-        )
+        def hit_at(token: Column, index: Column) -> Column:
+            opinion, before = opinion_of(token), F.get(sequence, index - 1)
+            fields = zip((opinion, intensity_of(before), before, F.get(sequence, index - 2)), _HIT_FIELDS)
+            return F.when(opinion.isNotNull(), F.struct(*(field.alias(name) for field, name in fields)))
+
+        hits = F.array_compact(F.transform(sequence, hit_at))
+        return F.aggregate(hits, F.expr("array(0L, 0L, 0L)"), add, lambda sums: _means(sums[0], sums[1], sums[2]))
 
     return let(tokens(F.col("text")), score)
 
@@ -179,7 +172,7 @@ def _joined_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     opinions = lexicon.dropna(subset=["polarity", "subjectivity"])
     opinions = opinions.select("word", F.struct("polarity", "subjectivity").alias("opinion"))
     intensities = lexicon.dropna(subset="intensity").select(F.col("word").alias("before"), "intensity")
-    polarity, subjectivity = _hit_values(*map(F.col, ("opinion", "intensity", "before", "two_before")))
+    polarity, subjectivity = _hit_values(*map(F.col, _HIT_FIELDS))
     scores = (
         in_context.join(opinions, "word")
         .join(intensities, "before", "left")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.evaluation import let, with_columns_once
+from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.ranking import top_per_group
 from moodstream.functions.sentiment import avg_polarity
 from moodstream.functions.sizing import MAX_BROADCAST_BYTES, broadcast_if, can_broadcast

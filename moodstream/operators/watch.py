@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.evaluation import with_columns_once
+from moodstream.functions.lookup import constant
+from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.sentiment import label_counts, posts_count
 from moodstream.functions.sizing import MAX_BROADCAST_BYTES, collect_if_small
 from moodstream.functions.times import hour_start
@@ -25,7 +24,8 @@ class WatchTerms:
     """A table of `schemas.WATCH_TERM`: literal keywords, each with a language to require or null for any.
 
     A short list is searched for in every text. With a longer one, a text is tried only against the
-    terms whose opening characters it holds.
+    terms whose opening characters it holds. Either way, posts pass through `screen` and then `route`,
+    and work that should be done once per post belongs between the two.
     """
 
     def __init__(
@@ -35,40 +35,40 @@ class WatchTerms:
         few = collect_if_small(usable, max_inline_terms)
         self._inline = self._anchored = None
         if few is not None:
-            listed = F.lit(json.dumps([term.asDict() for term in few]))
-            self._inline = F.from_json(listed, f"array<{usable.schema.simpleString()}>")
+            self._inline = constant([term.asDict() for term in few], f"array<{usable.schema.simpleString()}>")
         else:
-            rules = usable.select(F.struct("*").alias("term"), F.substring("keyword", 1, _ANCHOR_LENGTH).alias("anchor"))
+            anchor = F.substring("keyword", 1, _ANCHOR_LENGTH).alias("anchor")
+            rules = usable.select(F.struct("*").alias("term"), anchor)
             self._anchor_lengths = rules.agg(F.collect_set(F.length("anchor"))).first()[0]
             self._anchored = AnchoredRules(rules, max_broadcast_bytes)
 
-    @property
-    def row_wise(self) -> bool:
-        """Whether `route` can be applied to a stream."""
-        return self._anchored is None or self._anchored.row_wise
+    def screen(self, posts: DataFrame) -> DataFrame:
+        """Row by row, note `clues` from each feed post's uncleaned text, and skip posts that can meet no term."""
+        if self._anchored:
+            return posts.withColumn("clues", F.struct(F.lower("text").alias("text"), "langs"))
+        met = let(F.lower("text"), lambda text: F.filter(self._inline, lambda term: _meets(text, F.col("langs"), term)))
+        return with_columns_once(posts, clues=met["term_id"]).where(F.size("clues") > 0)
 
-    def route(self, posts: DataFrame) -> DataFrame:
-        """Each feed post once for every `term_id` that its uncleaned text and languages meet."""
-        if not self.row_wise:
-            posts = posts.dropDuplicates(["seq"])
-        lowered = with_columns_once(posts, lower_text=F.lower("text"))
-        if self._anchored is None:
-            routed = lowered.withColumn("term", F.explode(F.filter(self._inline, lambda term: _meets(term))))
-        else:
-            pieces = (F.regexp_extract_all("lower_text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in self._anchor_lengths)
-            routed = self._anchored.candidates(lowered, F.concat(*pieces), "seq").where(_meets(F.col("term")))
-        return routed.withColumn("term_id", F.col("term.term_id")).drop("term", "lower_text")
+    def route(self, screened: DataFrame) -> DataFrame:
+        """Each screened post, of which there must be one per `seq`, once for every `term_id` that it meets."""
+        if not self._anchored:
+            return screened.withColumn("term_id", F.explode("clues")).drop("clues")
+        text = F.col("clues.text")
+        pieces = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in self._anchor_lengths)
+        candidates = self._anchored.candidates(screened, F.concat(*pieces), "seq")
+        met = candidates.where(_meets(text, F.col("clues.langs"), F.col("term")))
+        return met.withColumn("term_id", F.col("term.term_id")).drop("term", "clues")
 
 
 def term_sentiment(events: DataFrame, terms: WatchTerms, scorer: Scorer) -> DataFrame:
-    """The volume and mood of each watch term's posts per hour of event time."""
-    scored = scorer(clean_posts(terms.route(feed.new_posts(events)), F.col("feed_time")))
+    """The volume and mood of each watch term's posts per hour of event time. A post is scored only once."""
+    scored = scorer(clean_posts(terms.screen(feed.new_posts(events)), F.col("feed_time")))
     return (
-        feed.each_event_once(scored, "term_id", hour_start("ts"), "polarity_v", "polarity")
+        terms.route(feed.each_event_once(scored, "clues", hour_start("ts"), "polarity_v", "polarity"))
         .groupBy("term_id", "hour_start")
         .agg(posts_count(), *label_counts("polarity", POSITIVE, NEGATIVE), F.avg("polarity_v").alias("avg_polarity"))
     )
 
 
-def _meets(term: Column) -> Column:
-    return F.col("lower_text").contains(term["keyword"]) & (term["lang"].isNull() | feed.declares(term["lang"]))
+def _meets(lower_text: Column, langs: Column, term: Column) -> Column:
+    return lower_text.contains(term["keyword"]) & (term["lang"].isNull() | F.array_contains(langs, term["lang"]))

@@ -26,34 +26,34 @@ def account_weighted_sentiment(
 def like_weighted_sentiment(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """The hourly mood, weighted by how many accounts liked each post."""
     recording = Recording(spark, folder)
-    likes = feed.likes(recording.read("feed_events"))
+    likes = feed.likes(recording.spread("feed_events"))
     return audience.like_weighted_mood(_scored_posts(recording, keyword, lang), likes)
 
 
 def reply_sentiment_shift(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """How the mood of replies follows the mood of the keyword post that they answer."""
     recording = Recording(spark, folder)
-    return audience.reply_mood_shift(recording.read("feed_events"), recorded_scorer(recording), keyword, lang)
+    return audience.reply_mood_shift(recording.spread("feed_events"), recorded_scorer(recording), keyword, lang)
 
 
 def reply_thread_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The size, depth and mood of every conversation."""
     recording = Recording(spark, folder)
-    return audience.reply_threads(recording.read("feed_events"), recorded_scorer(recording))
+    return audience.reply_threads(recording.spread("feed_events"), recorded_scorer(recording))
 
 
 def account_influence(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """The accounts that steer the keyword conversation, ranked by who replies to whom."""
-    return audience.account_influence(feed.keyword_posts(Recording(spark, folder).read("feed_events"), keyword, lang))
+    return audience.account_influence(feed.keyword_posts(Recording(spark, folder).spread("feed_events"), keyword, lang))
 
 
 def approx_active_accounts(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """About how many accounts post on the keyword per hour, per day and overall, from stored hourly sketches."""
     store = Workspace(spark).store
-    posts = feed.keyword_posts(Recording(spark, folder).read("feed_events"), keyword, lang)
+    posts = feed.keyword_posts(Recording(spark, folder).spread("feed_events"), keyword, lang)
     store.append(audience.ACCOUNT_SKETCHES, audience.hourly_account_sketches(posts))
     return audience.active_accounts(store.read(audience.ACCOUNT_SKETCHES))
 
 
 def _scored_posts(recording: Recording, keyword: str, lang: str) -> DataFrame:
-    return scored_posts(recording.read("feed_events"), recorded_scorer(recording), keyword, lang)
+    return scored_posts(recording.spread("feed_events"), recorded_scorer(recording), keyword, lang)

@@ -12,19 +12,19 @@ from moodstream.sources.recording import Recording
 
 def ingest_funnel(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """Hour by hour, where feed events are lost on the way to the raw-post topic."""
-    return audits.ingest_funnel(Recording(spark, folder).read("feed_events"), keyword, lang)
+    return audits.ingest_funnel(Recording(spark, folder).spread("feed_events"), keyword, lang)
 
 
 def keyword_posts_by_language(
     spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE
 ) -> DataFrame:
     """Keyword posts per declared language, which shows what the language filter leaves out."""
-    return audits.keyword_posts_by_language(Recording(spark, folder).read("feed_events"), keyword, lang)
+    return audits.keyword_posts_by_language(Recording(spark, folder).spread("feed_events"), keyword, lang)
 
 
 def keyword_match_audit(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """The words that get posts past the keyword filter, false friends included."""
-    return audits.keyword_matches(Recording(spark, folder).read("feed_events"), keyword, lang)
+    return audits.keyword_matches(Recording(spark, folder).spread("feed_events"), keyword, lang)
 
 
 def feed_outages(spark: SparkSession, folder: str, min_gap: Duration = "60 seconds") -> DataFrame:
@@ -34,12 +34,12 @@ def feed_outages(spark: SparkSession, folder: str, min_gap: Duration = "60 secon
 
 def event_time_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Hour by hour, how often client times are missing, invalid, in the future or late."""
-    return audits.event_time_verdicts(Recording(spark, folder).read("raw_messages"))
+    return audits.event_time_verdicts(Recording(spark, folder).spread("raw_messages"))
 
 
 def approx_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of the delay between writing a post and its arrival, per topic partition."""
-    return audits.arrival_lag(Recording(spark, folder).read("raw_messages"))
+    return audits.arrival_lag(Recording(spark, folder).spread("raw_messages"))
 
 
 def watermark_loss_by_delay(spark: SparkSession, folder: str) -> DataFrame:

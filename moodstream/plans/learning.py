@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import json
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moodstream.functions.times import as_utc
 from moodstream.operators.discovery import topic_sentiment
-from moodstream.operators.learning import LabelModel, ScoreModel
+from moodstream.operators.learning import LabelModel, split_by_time, train_label_models, train_score_model
 from moodstream.plans.workspace import START_OF_TODAY, Workspace
-from moodstream.schemas import LABELS
-from moodstream.sources.files import Files
 from moodstream.sources.recording import Recording
 from moodstream.streaming.learned import LABELLED_POSTS, start_labelling
 
-log = logging.getLogger(__name__)
-
 
 def learn_sentiment_labels(
     spark: SparkSession, folder: str, test_from: datetime = START_OF_TODAY, model_folder: str | None = None
@@ -29,14 +21,10 @@ def learn_sentiment_labels(
     The models are saved in `model_folder`, with their accuracy on the later ratings in `accuracy.json`.
     """
     model_folder = model_folder or Workspace(spark).path("models")
-    earlier, later = _split(Recording(spark, folder).read("rated_posts"), "rated_at", test_from)
-    predicted, accuracy = later, {}
-    for aspect in LABELS:
-        model = LabelModel.train(earlier, aspect)
-        model.save(model_folder)
-        accuracy[aspect] = model.accuracy(later)
+    earlier, later = split_by_time(Recording(spark, folder).spread("rated_posts"), "rated_at", test_from)
+    predicted = later
+    for model in train_label_models(earlier, later, model_folder):
         predicted = model.predict(predicted)
-    _report(spark, model_folder, "accuracy", accuracy)
     return predicted.select("rating_id", "predicted_polarity", "predicted_subjectivity")
 
 
@@ -48,17 +36,14 @@ def learn_stored_scores(
     The model is saved in `model_folder`, with its error on the later points in `error.json`.
     """
     model_folder = model_folder or Workspace(spark).path("models")
-    earlier, later = _split(Recording(spark, folder).points(), "loaded_at", test_from)
-    model = ScoreModel.train(earlier)
-    model.save(model_folder)
-    _report(spark, model_folder, "error", {"mean_squared_error": model.mean_squared_error(later)})
-    return model.predict(later).select("point_id", "predicted_polarity")
+    earlier, later = split_by_time(Recording(spark, folder).texts(), "loaded_at", test_from)
+    return train_score_model(earlier, later, model_folder).predict(later).select("point_id", "predicted_polarity")
 
 
 def stream_learned_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """The raw-post stream, labelled by a saved model that learned from all of the ratings."""
     recording, work = Recording(spark, folder), Workspace(spark)
-    LabelModel.train(recording.read("rated_posts"), "polarity").save(work.path("models"))
+    LabelModel.train(recording.spread("rated_posts"), "polarity").save(work.path("models"))
     messages = recording.stream("raw_messages")
     start_labelling(messages, work.path("models"), work.store, work.run("label")).awaitTermination()
     return work.store.read(LABELLED_POSTS)
@@ -66,14 +51,4 @@ def stream_learned_polarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_topic_sentiment(spark: SparkSession, folder: str, topics: int = 8) -> DataFrame:
     """What the posts are about, found without keywords: each topic's leading words, volume and mood."""
-    return topic_sentiment(Recording(spark, folder).points(), topics)
-
-
-def _split(rows: DataFrame, time: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    with_text, earlier = rows.where(F.col("text").isNotNull()), F.col(time) < F.lit(as_utc(moment))
-    return with_text.where(earlier), with_text.where(~earlier)
-
-
-def _report(spark: SparkSession, model_folder: str, name: str, figures: dict) -> None:
-    log.info("Held-out %s: %s", name, figures)
-    Files(spark, model_folder).create_text(f"{name}.json", json.dumps(figures))
+    return topic_sentiment(Recording(spark, folder).texts(), topics)

@@ -1,6 +1,7 @@
 """The live views, after a whole recording has streamed through them.
 
-Where order matters, the recording arrives stretch by stretch and the job restarts from its checkpoint for each.
+Where order matters, the recording arrives stretch by stretch, and the job restarts from its checkpoint for
+each. There are as many stretches as the recording's size calls for, and at least `batches`.
 """
 
 from __future__ import annotations
@@ -13,40 +14,39 @@ from moodstream.operators.dashboard import filter_measurement
 from moodstream.operators.search import SavedSearches
 from moodstream.operators.stages import load
 from moodstream.plans.workspace import Workspace, recorded_scorer
-from moodstream.schemas import KEYWORD, LANGUAGE
 from moodstream.sources.recording import Recording
 from moodstream.sources.store import Store
-from moodstream.streaming import alerts, engagement, gauges, live_posts, windows
+from moodstream.streaming import alerts, early_likes, gauges, live_posts, sessions, windows
 from moodstream.streaming.redeliveries import start_redelivery_filter
 
 
-def stream_sentiment_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sentiment_per_minute(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """Each closed minute's sentiment, without the points that came too late or claim a future time."""
-    store = _replay_points(spark, folder, windows.start_final_windows, unused=["text"])
+    store = _replay_points(spark, folder, windows.start_final_windows, batches, unused=["text"])
     return store.read(windows.FINAL_WINDOWS)
 
 
-def stream_minute_updates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_minute_updates(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """The serving table of posts per minute and polarity tag, open minutes included."""
-    store = _replay_points(spark, folder, windows.start_label_windows, unused=["text"])
+    store = _replay_points(spark, folder, windows.start_label_windows, batches, unused=["text"])
     return store.read(windows.LABEL_WINDOWS).drop("version")
 
 
-def stream_sliding_hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sliding_hashtag_sentiment(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """Each hashtag's volume and mood over quarter hours that start every five minutes."""
-    store = _replay_points(spark, folder, windows.start_hashtag_windows)
+    store = _replay_points(spark, folder, windows.start_hashtag_windows, batches)
     return store.read(windows.HASHTAG_WINDOWS).drop("version")
 
 
-def stream_smoothed_polarity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_smoothed_polarity(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """Every hashtag's exponentially smoothed mood gauge."""
-    store = _replay_points(spark, folder, gauges.start_gauges)
+    store = _replay_points(spark, folder, gauges.start_gauges, batches)
     return store.read(gauges.GAUGES).drop("version")
 
 
-def stream_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
+def stream_frequent_words(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """Each day's most used words, counted in a sketch of fixed size."""
-    return windows.read_frequent_words(_replay_points(spark, folder, windows.start_frequent_words))
+    return windows.read_frequent_words(_replay_points(spark, folder, windows.start_frequent_words, batches))
 
 
 def stream_sentiment_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,43 +73,45 @@ def stream_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return work.store.read(alerts.ALERTS)
 
 
-def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """The raw messages that are left when repeats within ten minutes are dropped."""
     work = Workspace(spark)
     forwarded = work.topic("forwarded")
-    for messages in Recording(spark, folder).replay("raw_messages"):
+    for messages in Recording(spark, folder).replay("raw_messages", batches):
         start_redelivery_filter(messages, forwarded, work.store, work.run("redeliveries")).awaitTermination()
     return forwarded.read(spark).select("message_id", "msg_partition", "appended_at")
 
 
-def stream_account_sessions(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
+def stream_account_sessions(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """Each account's live-posting sessions with their mood, those still open included."""
     recording, work = Recording(spark, folder), Workspace(spark)
     scorer, run = recorded_scorer(recording), work.run("sessions")
-    for events in recording.replay("feed_events"):
-        engagement.start_sessions(events, scorer, work.store, run, keyword, lang).awaitTermination()
-    return work.store.read(engagement.SESSIONS).unionByName(engagement.open_sessions(work.store, run))
+    for events in recording.replay("feed_events", batches):
+        sessions.start_sessions(events, scorer, work.store, run).awaitTermination()
+    return work.store.read(sessions.SESSIONS).unionByName(sessions.open_sessions(work.store, run))
 
 
-def stream_early_likes(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
+def stream_early_likes(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """Keyword posts paired with the likes of their first ten minutes."""
     recording, work = Recording(spark, folder), Workspace(spark)
     scorer = recorded_scorer(recording)
-    for events in recording.replay("feed_events"):
-        engagement.start_early_likes(events, scorer, work.store, work.run("likes"), keyword, lang).awaitTermination()
-    return work.store.read(engagement.EARLY_LIKES)
+    for events in recording.replay("feed_events", batches):
+        early_likes.start_early_likes(events, scorer, work.store, work.run("likes")).awaitTermination()
+    return work.store.read(early_likes.EARLY_LIKES)
 
 
-def stream_edits_and_deletes(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
+def stream_edits_and_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """The keyword posts that exist once the feed's edits and deletes are applied."""
     work = Workspace(spark)
     events = Recording(spark, folder).stream("feed_events")
-    live_posts.start_live_posts(events, work.store, work.run("live-posts"), keyword, lang).awaitTermination()
+    live_posts.start_live_posts(events, work.store, work.run("live-posts")).awaitTermination()
     return live_posts.read_live_posts(work.store)
 
 
-def _replay_points(spark: SparkSession, folder: str, start_job: Callable, unused: Sequence[str] = ()) -> Store:
+def _replay_points(
+    spark: SparkSession, folder: str, start_job: Callable, batches: int, unused: Sequence[str] = ()
+) -> Store:
     work = Workspace(spark)
-    for points in Recording(spark, folder).replay("post_points", unused):
+    for points in Recording(spark, folder).replay("post_points", batches, unused):
         start_job(filter_measurement(points), work.store, work.run("view")).awaitTermination()
     return work.store

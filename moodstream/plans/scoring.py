@@ -16,7 +16,7 @@ from moodstream.sources.recording import Recording
 def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored text's scores and labels by the recording's lexicon."""
     recording = Recording(spark, folder)
-    return score_sentiment(recording.read("post_points"), recording.read("lexicon")).select("point_id", *SCORE_FIELDS)
+    return score_sentiment(recording.spread("post_points"), recording.read("lexicon")).select("point_id", *SCORE_FIELDS)
 
 
 def score_with_custom_scorer(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def score_with_custom_scorer(spark: SparkSession, folder: str) -> DataFrame:
         letters = [character for character in text if character in string.ascii_letters]
         return sum(map(str.isupper, letters)) / len(letters)
 
-    points = Recording(spark, folder).read("post_points")
+    points = Recording(spark, folder).spread("post_points")
     return score_with(points, exclaiming, shouting).select("point_id", *SCORE_FIELDS)
 
 
@@ -46,22 +46,22 @@ def sampled_sentiment_estimate(spark: SparkSession, folder: str, sample_size: in
 def lexicon_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Which lexicon entries drive the scores, and which never fire."""
     recording = Recording(spark, folder)
-    return vocabulary.lexicon_usage(recording.points(), recording.read("lexicon"))
+    return vocabulary.lexicon_usage(recording.texts(), recording.read("lexicon"))
 
 
 def spread_word_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested leaning for slang and other words that the lexicon lacks."""
     recording = Recording(spark, folder)
-    return vocabulary.spread_polarity(recording.points(), recording.read("lexicon"))
+    return vocabulary.spread_polarity(recording.texts(), recording.read("lexicon"))
 
 
 def lexicon_vs_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The lexicon's labels against people's ratings, as a confusion matrix for each aspect."""
     recording = Recording(spark, folder)
-    return evaluation.confusion_matrices(recording.read("rated_posts"), recorded_scorer(recording))
+    return evaluation.confusion_matrices(recording.spread("rated_posts"), recorded_scorer(recording))
 
 
 def tune_neutral_band(spark: SparkSession, folder: str) -> DataFrame:
     """Whether calling weak scores neutral agrees better with people than cutting at exactly zero."""
     recording = Recording(spark, folder)
-    return evaluation.neutral_band_trials(recording.read("rated_posts"), recorded_scorer(recording))
+    return evaluation.neutral_band_trials(recording.spread("rated_posts"), recorded_scorer(recording))

@@ -26,24 +26,24 @@ def search_negative_posts(
 def saved_search_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved search's hits and mood over the whole history."""
     recording = Recording(spark, folder)
-    return search.SavedSearches(recording.read("saved_searches")).summary(recording.points())
+    return search.SavedSearches(recording.read("saved_searches")).summary(recording.texts())
 
 
 def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that contain a saved search as an exact phrase."""
     recording = Recording(spark, folder)
-    return search.SavedSearches(recording.read("saved_searches")).phrase_matches(recording.points())
+    return search.SavedSearches(recording.read("saved_searches")).phrase_matches(recording.texts())
 
 
 def ranked_search(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """The most relevant posts for each saved search."""
     recording = Recording(spark, folder)
-    return search.ranked_search(recording.points(), recording.read("saved_searches"), limit)
+    return search.ranked_search(recording.texts(), recording.read("saved_searches"), limit)
 
 
 def build_search_index(spark: SparkSession, folder: str, first_built: datetime = START_OF_YESTERDAY) -> DataFrame:
     """The word index, built for the points loaded before `first_built` and then extended with the rest."""
-    points, store = Recording(spark, folder).points(), Workspace(spark).store
+    points, store = Recording(spark, folder).texts(), Workspace(spark).store
     early = F.col("loaded_at") < F.lit(as_utc(first_built))
     search.extend_index(store, points.where(early))
     search.extend_index(store, points.where(~early))
@@ -52,6 +52,6 @@ def build_search_index(spark: SparkSession, folder: str, first_built: datetime =
 
 def indexed_search(spark: SparkSession, folder: str, terms: str = "Monarch defense") -> DataFrame:
     """The posts that hold the search words, found through the word index instead of their texts."""
-    points, store = Recording(spark, folder).points(), Workspace(spark).store
+    points, store = Recording(spark, folder).texts(), Workspace(spark).store
     search.extend_index(store, points)
     return points.join(search.search_index(store, terms), "point_id").select(*_HIT_FIELDS)

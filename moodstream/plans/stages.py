@@ -9,13 +9,14 @@ from moodstream.functions.times import floor_time
 from moodstream.operators import feed
 from moodstream.operators.points import decode_scored_posts
 from moodstream.operators.posts import decode_raw_posts
+from moodstream.operators.stages import load
 from moodstream.operators.watch import WatchTerms
+from moodstream.plans.workspace import Workspace, recorded_scorer
 from moodstream.schemas import KEYWORD, LANGUAGE, POINT_FIELDS, POLARITY_LABELS, RAW_POST_FIELDS, SCORED_POST_FIELDS
 from moodstream.sources.points import REJECTS, read_points
 from moodstream.sources.recording import Recording
 from moodstream.sources.store import Store
 from moodstream.streaming.stages import Loader, start_enrich, start_feed_to_points, start_ingest, start_watch
-from moodstream.plans.workspace import Workspace, recorded_scorer
 
 
 def ingest_feed(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
@@ -27,19 +28,19 @@ def ingest_feed(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang:
     return decode_raw_posts(raw.read(spark)).select(*RAW_POST_FIELDS)
 
 
-def ingest_watch_terms(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_watch_terms(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
     """The raw-post messages published for each watch term, every event once."""
     recording, work = Recording(spark, folder), Workspace(spark)
-    terms, routed = WatchTerms(recording.read("watch_terms")), work.topic("watched", route_by="term_id")
-    for events in recording.replay("feed_events"):
+    terms, routed = WatchTerms(recording.read("watch_terms")), work.topic("watched")
+    for events in recording.replay("feed_events", batches, unused=["did"]):
         start_watch(events, terms, routed, work.run("watch")).awaitTermination()
-    published = decode_raw_posts(routed.read(spark)).withColumnRenamed("message_id", "seq")
+    published = decode_raw_posts(routed.read(spark, "term_id")).withColumnRenamed("message_id", "seq")
     return published.select("term_id", "seq", *RAW_POST_FIELDS)
 
 
 def post_previews(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """A log of what ingest sends, with the opening of each post."""
-    return feed.sent_log(feed.keyword_posts(Recording(spark, folder).read("feed_events"), keyword, lang))
+    return feed.sent_log(feed.keyword_posts(Recording(spark, folder).spread("feed_events"), keyword, lang))
 
 
 def enrich_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +60,11 @@ def load_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The recorded scored messages that the loader sets aside, and why."""
-    messages = Recording(spark, folder).stream("scored_messages")
-    return _loaded(messages, Workspace(spark)).read(REJECTS).select("message_id", "msg_partition", "error")
+    """The recorded scored messages that cannot become points and why, from the table that quarantines them."""
+    store = Workspace(spark).store
+    _, rejects = load(Recording(spark, folder).spread("scored_messages"))
+    store.append(REJECTS, rejects)
+    return store.read(REJECTS).select("message_id", "msg_partition", "error")
 
 
 def feed_to_points(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:

@@ -13,17 +13,17 @@ def watch_term_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly volume and mood of each watched team, player or subject."""
     recording = Recording(spark, folder)
     terms = watch.WatchTerms(recording.read("watch_terms"))
-    return watch.term_sentiment(recording.read("feed_events"), terms, recorded_scorer(recording))
+    return watch.term_sentiment(recording.spread("feed_events"), terms, recorded_scorer(recording))
 
 
 def top_words_by_sentiment(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     """Word clouds: the most common words among positive, neutral and negative posts."""
-    return vocabulary.top_words(Recording(spark, folder).points(), limit)
+    return vocabulary.top_words(Recording(spark, folder).texts(), limit)
 
 
 def words_behind_negativity(spark: SparkSession, folder: str) -> DataFrame:
     """What people are upset about: the words that are more common in negative posts than in the rest."""
-    return vocabulary.words_behind_negativity(Recording(spark, folder).points())
+    return vocabulary.words_behind_negativity(Recording(spark, folder).texts())
 
 
 def hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,8 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def topic(self, name: str, route_by: str | None = None) -> FolderTopic:
-        return FolderTopic(self.path(f"topics/{name}"), route_by)
+    def topic(self, name: str) -> FolderTopic:
+        return FolderTopic(self.path(f"topics/{name}"))
 
     def run(self, job: str) -> Run:
         """Works off what has arrived and stops. The next run of the same job resumes there."""

@@ -9,17 +9,22 @@ from pyspark.sql import SparkSession
 
 # These apply when a returned DataFrame is evaluated, so they have to stay set on the session.
 SESSION_DEFAULTS = {
-    # JSON allows a key to repeat; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# What a session that is opened for one of the jobs gets on top of those.
+_APPLICATION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A stream that runs for months must not pile up the checkpointed intermediate results of its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str = "moodstream", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session that shows times in UTC. The master and resources come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name)
-    return prepare(builder.config(map={"spark.sql.session.timeZone": "UTC", **(conf or {})}).getOrCreate())
+    """Open a session for the jobs. The master, resources and `spark.checkpoint.dir` come from `spark-submit`."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_APPLICATION_DEFAULTS, **(conf or {})})
+    return prepare(builder.getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,13 @@ class Entry(NamedTuple):
     modified: int
 
 
+class Usage(NamedTuple):
+    """A number of files and their bytes."""
+
+    files: int
+    size: int
+
+
 def escape_glob(path: str) -> str:
     """Spell a path so that Spark and Hadoop do not read any of it as a pattern."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
@@ -52,10 +61,10 @@ class Files:
             for status in found
         ]
 
-    def usage(self, path: str = "") -> tuple[int, int]:
-        """The number of files at or below a path, and their bytes."""
+    def usage(self, path: str = "") -> Usage:
+        """What lies at or below a path."""
         summary = self._system.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -64,25 +73,38 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear with all of its text. False, and no change to it, if it exists already."""
-        folder, _, name = path.rpartition("/")
-        draft = f"{folder}/_{name}.{uuid.uuid4().hex}".lstrip("/")
-        stream = self._system.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self.move(draft, path)
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a file appear with all of its text. False, and no change to it, if it exists already."""
+        with self.draft() as draft:
+            self.write_text(draft, text)
+            return self.move(draft, path)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new name, hidden from Spark's readers, to write to and then `move`. What is left of it is removed."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._system.delete(self._path(name), True)
 
     def move(self, source: str, target: str) -> bool:
-        """Rename a file or folder. False, and no change, if the target exists already."""
+        """Rename a file or folder. False if the target exists already, in which case that stays as it is."""
         if self.exists(target):
             return False
         moved = self._system.rename(self._path(source), self._path(target))
         if not moved and not self.exists(target):
             raise OSError(f"could not move {self.locate(source)} to {self.locate(target)}")
-        return moved
+        # A folder that loses the race for a name ends up inside the winner.
+        return moved and not self.exists(f"{target}/{source.rpartition('/')[2]}")
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Create a folder with a new name, removed when the application ends, and return its location."""

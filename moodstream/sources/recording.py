@@ -34,6 +34,9 @@ ARRIVAL = {
 
 # How much of a recorded table one core takes in one micro-batch.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+# Spark makes no smaller file split than this, although far less text than that is worth a task.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_TASK_BYTES = 128 * 2**10
 
 
 class Recording:
@@ -41,44 +44,66 @@ class Recording:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
-        self.folder = str(folder).rstrip("/")
+        self._files = Files(spark, folder)
+        self._cores = spark.sparkContext.defaultParallelism
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(self._files.locate(f"{name}.parquet")))
+
+    def spread(self, name: str) -> DataFrame:
+        """A whole table for work that costs much per row, such as parsing and scoring.
+
+        One that is too small to give every core a file split is dealt out over the cores. Any
+        larger table is read as it is, without a shuffle.
+        """
+        return self._dealt_out(self.read(name), name)
 
     def points(self, measurement: str = schemas.MEASUREMENT) -> DataFrame:
         """The recorded points of one measurement."""
         return self.read("post_points").where(F.col("measurement") == measurement)
 
+    def texts(self, measurement: str = schemas.MEASUREMENT) -> DataFrame:
+        """The same rows as `points`, but `spread` for work on their texts."""
+        return self._dealt_out(self.points(measurement), "post_points")
+
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream in no particular order, read in place in batches of bounded size."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", self._batch_bytes)
-        # A file stream takes a folder or a pattern, but not the plain path of one file.
-        return reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
+        """A `spread` table as a stream in no particular order, read in place in batches of bounded size."""
+        return self._dealt_out(self._in_place(name, maxBytesPerTrigger=self._cores * _BATCH_BYTES_PER_CORE), name)
 
-    def replay(self, name: str, unused: Sequence[str] = (), min_batches: int = 2) -> Iterator[DataFrame]:
-        """Deliver a table in arrival order, for jobs whose watermark or state depends on it.
+    def replay(self, name: str, min_batches: int = 1, unused: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """Deliver a table in arrival order, in batches of bounded size, for jobs whose state depends on that order.
 
         Each step lands the next stretch of time in a folder and yields the stream over that folder.
-        The `unused` columns are left out of the copy.
+        The `unused` columns are left out of the copy, and a table that fits one batch needs no copy.
         """
+        batches = max(min_batches, math.ceil(self._size(name) / (self._cores * _BATCH_BYTES_PER_CORE)))
+        if batches == 1:
+            yield self._dealt_out(self._in_place(name).drop(*unused), name)
+            return
         rows = self.read(name).drop(*unused)
         files = Files(self.spark, work_folder(self.spark, "replay"))
-        size = Files(self.spark, self.folder).usage(f"{name}.parquet")[1]
-        batches = max(min_batches, math.ceil(size / self._batch_bytes))
         stretch = arrival_stretch(rows, ARRIVAL[name], batches)
         rows.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(files.locate("waiting"))
         files.make_folder("landed")
-        stream = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         for number in range(batches):
             if files.exists(f"waiting/stretch={number}"):
                 files.move(f"waiting/stretch={number}", f"landed/{number}")
-                yield stream.parquet(files.locate("landed"))
+                yield self._dealt_out(reader.parquet(files.locate("landed")), name)
+
+    def _in_place(self, name: str, **options: int) -> DataFrame:
+        # A file stream takes a folder or a pattern, but not the plain path of one file.
+        pattern = f"{escape_glob(self._files.root)}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+
+    def _dealt_out(self, rows: DataFrame, name: str) -> DataFrame:
+        size = self._size(name)
+        tasks = min(self._cores, size // _SMALLEST_TASK_BYTES)
+        return rows.repartition(tasks) if tasks > math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
 
-    @property
-    def _batch_bytes(self) -> int:
-        return self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    def _size(self, name: str) -> int:
+        return self._files.usage(f"{name}.parquet").size
 
 
 def arrival_stretch(rows: DataFrame, arrival: str, count: int) -> Column:

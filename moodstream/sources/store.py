@@ -5,7 +5,7 @@ up the tables, so a job that stops halfway has changed nothing, and one change c
 tables. Nothing is ever overwritten or deleted here; `Store.unused_paths` says what may go.
 
     <store>/points/write=<id>/measurement=social_post/point_date=2025-04-30/*.parquet
-    <store>/_versions/0000000007.json
+    <store>/_versions/0000000007/folders.json
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ from moodstream.sources.files import Files, escape_glob
 
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Stray dates make many tiny partitions, and opening their files is worth sharing out among tasks.
+_PARTITIONED_WRITE_SETTINGS = _WRITE_SETTINGS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
+_VERSION_FILE = "folders.json"
 
 
 @dataclass(frozen=True)
@@ -130,7 +133,8 @@ class Store:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         target = f"{table.name}/write=w{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+        settings = _PARTITIONED_WRITE_SETTINGS if table.partition_by else _WRITE_SETTINGS
+        with default_settings(rows.sparkSession, settings):
             writer.parquet(self._files.locate(target), partitionBy=list(table.partition_by) or None)
         made = self._files.glob(target + "/*=*" * len(table.partition_by))
         return [Folder(entry.path, *self._files.usage(entry.path)) for entry in made]
@@ -151,8 +155,11 @@ class Store:
                 "folders": [folder for folder in current.folders if folder not in drop] + add,
                 "last_batches": current.last_batches | ({batch.stream: batch.number} if batch else {}),
             }
-            if self._files.create_text(_version_path(current.number + 1), json.dumps(content)):
-                return
+            self._files.make_folder(_VERSIONS)
+            with self._files.draft() as draft:
+                self._files.write_text(f"{draft}/{_VERSION_FILE}", json.dumps(content))
+                if self._files.move(draft, _version_path(current.number + 1)):
+                    return
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to a table."""
@@ -174,7 +181,7 @@ class Store:
     def unused_paths(self, grace: Duration = "1 day") -> list[str]:
         """Locations that no version has used for `grace`, which must exceed the longest job on the store."""
         horizon = (time.time() - seconds(grace)) * 1000
-        versions = sorted(self._files.glob(f"{_VERSIONS}/[0-9]*.json"))
+        versions = sorted(self._files.glob(f"{_VERSIONS}/[0-9]*"))
         expired = [entry for entry, successor in zip(versions, versions[1:]) if successor.modified <= horizon]
         recent = (self._load(_version_number(entry.path)) for entry in versions[len(expired) :])
         in_use = {folder.path for version in recent for folder in version.folders}
@@ -187,7 +194,7 @@ class Store:
 
     def _current(self) -> _Version:
         if self._known is None:
-            found = self._files.glob(f"{_VERSIONS}/[0-9]*.json")
+            found = self._files.glob(f"{_VERSIONS}/[0-9]*")
             self._known = self._load(_version_number(max(found).path)) if found else _Version(0, [], {})
         number = self._known.number
         while self._files.exists(_version_path(number + 1)):
@@ -197,13 +204,13 @@ class Store:
         return self._known
 
     def _load(self, number: int) -> _Version:
-        content = json.loads(self._files.read_text(_version_path(number)))
+        content = json.loads(self._files.read_text(f"{_version_path(number)}/{_VERSION_FILE}"))
         return _Version(number, [Folder(*folder) for folder in content["folders"]], content["last_batches"])
 
 
 def _version_path(number: int) -> str:
-    return f"{_VERSIONS}/{number:010d}.json"
+    return f"{_VERSIONS}/{number:010d}"
 
 
 def _version_number(path: str) -> int:
-    return int(path.removeprefix(f"{_VERSIONS}/").removesuffix(".json"))
+    return int(path.removeprefix(f"{_VERSIONS}/"))

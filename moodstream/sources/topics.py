@@ -5,12 +5,11 @@ Every topic yields and takes rows of `schemas.MESSAGE`, so a job does not know w
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from moodstream import schemas
 from moodstream.sources.files import Files
@@ -24,14 +23,10 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's `spark-sql-kafka-0-10` package. Publishing is at least once.
-
-    With `route_by`, each message goes to the topic `<name>-<value of that column>`.
-    """
+    """A Kafka topic; needs Spark's `spark-sql-kafka-0-10` package. Publishing is at least once."""
 
     servers: str
     name: str
-    route_by: str | None = None
 
     def read_stream(
         self, spark: SparkSession, checkpoint: str, starting_offsets: str = EARLIEST, max_per_batch: int | None = None
@@ -46,6 +41,10 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         self.to_records(messages).write.format("kafka").options(**self._connection).save()
 
+    def publish_routed(self, messages: DataFrame, route: str, batch: Batch) -> None:
+        """Publish each message to the topic `<name>-<its value in the column route>`."""
+        self.to_records(messages, route).write.format("kafka").options(**self._connection).save()
+
     def read_options(self, starting_offsets: str, max_per_batch: int | None) -> dict[str, str]:
         """The options of Spark's Kafka source."""
         limit = {"maxOffsetsPerTrigger": str(max_per_batch)} if max_per_batch else {}
@@ -62,10 +61,10 @@ class KafkaTopic:
             "value",
         )
 
-    def to_records(self, messages: DataFrame) -> DataFrame:
+    def to_records(self, messages: DataFrame, route: str | None = None) -> DataFrame:
         """Keyless rows for Spark's Kafka sink."""
-        route = [F.col(self.route_by).cast("string")] if self.route_by else []
-        return messages.select(F.concat_ws("-", F.lit(self.name), *route).alias("topic"), "value")
+        suffix = [F.col(route).cast("string")] if route else []
+        return messages.select(F.concat_ws("-", F.lit(self.name), *suffix).alias("topic"), "value")
 
     @property
     def _connection(self) -> dict[str, str]:
@@ -76,16 +75,14 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files, for one publishing job. Publishing is exactly once.
 
-    A message keeps the id and arrival time that it had upstream. With `route_by`, the files are
-    partitioned by that integer column, so a filter on it reads one route alone.
+    A message keeps the id and arrival time that it had upstream.
     """
 
     path: str
-    route_by: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages published so far."""
-        return self._load(spark, spark.read)
+    def read(self, spark: SparkSession, route: str | None = None) -> DataFrame:
+        """All messages published so far, on any route. `route` names the integer column that routed them."""
+        return self._load(spark, spark.read.schema(f"{schemas.MESSAGE}, {route} BIGINT" if route else schemas.MESSAGE))
 
     def read_stream(
         self, spark: SparkSession, checkpoint: str, starting_offsets: str = EARLIEST, max_per_batch: int | None = None
@@ -97,7 +94,7 @@ class FolderTopic:
         """
         if starting_offsets not in STARTING_OFFSETS:
             raise ValueError(f"a folder starts at one of {STARTING_OFFSETS}, not {starting_offsets!r}")
-        reader = spark.readStream
+        reader = spark.readStream.schema(schemas.MESSAGE)
         if max_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_per_batch)
         messages = self._load(spark, reader)
@@ -105,23 +102,32 @@ class FolderTopic:
         return messages.where(_file_time() > start) if start else messages
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = messages.writeStream.format("parquet").option("path", self.path)
-        return writer.partitionBy(self.route_by) if self.route_by else writer
+        return messages.writeStream.format("parquet").option("path", self.path)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Add one batch of messages, which appear together. Publishing it again changes nothing."""
         files = Files(messages.sparkSession, self.path)
-        target = f"batch-{batch.stream}-{batch.number:010d}"
-        if not files.exists(target):
-            draft = f"_draft-{uuid.uuid4().hex}"
+        with files.draft() as draft:
             messages.write.parquet(files.locate(draft))
-            files.move(draft, target)
+            files.move(draft, _batch_name(batch))
 
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
+    def publish_routed(self, messages: DataFrame, route: str, batch: Batch) -> None:
+        """Publish each message to the topic `<path>/<its value in the column route>`.
+
+        Ranges of routes and ids give a quiet route a single file and share a busy one among many tasks.
+        """
+        files = Files(messages.sparkSession, self.path)
+        arranged = messages.withColumn("route", F.col(route)).repartitionByRange("route", "message_id")
+        with files.draft() as draft:
+            arranged.write.partitionBy("route").parquet(files.locate(draft))
+            for written in files.glob(f"{draft}/route=*"):
+                topic = written.path.partition("=")[2]
+                files.make_folder(topic)
+                files.move(written.path, f"{topic}/{_batch_name(batch)}")
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         Files(spark, self.path).make_folder()
-        if self.route_by:
-            return reader.schema(f"{schemas.MESSAGE}, {self.route_by} BIGINT").parquet(self.path)
-        return reader.schema(schemas.MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+        return reader.option("recursiveFileLookup", True).parquet(self.path)
 
     def _starting_position(self, spark: SparkSession, checkpoint: str, starting_offsets: str) -> int:
         files, name = Files(spark, checkpoint), "starting-position"
@@ -143,24 +149,31 @@ class Console:
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         _readable(messages).show(self.rows, truncate=False)
 
+    def publish_routed(self, messages: DataFrame, route: str, batch: Batch) -> None:
+        _readable(messages, route).show(self.rows, truncate=False)
+
 
 Topic = KafkaTopic | FolderTopic
 Target = Topic | Console
 
 
-def open_topic(address: str, route_by: str | None = None) -> Topic:
+def open_topic(address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or else the folder at that path."""
     if not address.startswith("kafka://"):
-        return FolderTopic(address, route_by)
+        return FolderTopic(address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"{address!r} is not of the form kafka://host:port/topic")
-    return KafkaTopic(servers, name, route_by)
+    return KafkaTopic(servers, name)
+
+
+def _batch_name(batch: Batch) -> str:
+    return f"batch-{batch.stream}-{batch.number:010d}"
 
 
-def _file_time():
+def _file_time() -> Column:
     return F.unix_micros("_metadata.file_modification_time")
 
 
-def _readable(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("value").cast("string"))
+def _readable(messages: DataFrame, *others: str) -> DataFrame:
+    return messages.select(*others, F.col("value").cast("string"))

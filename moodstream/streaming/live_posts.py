@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodstream.functions.evaluation import with_columns_once
+from moodstream.functions.once import with_columns_once
 from moodstream.functions.ranking import latest_per_key
 from moodstream.operators import feed
 from moodstream.schemas import KEYWORD, LANGUAGE

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodstream.functions.times import Duration, seconds, slot
+from moodstream.functions.times import Duration, micros, slot
 from moodstream.sources.store import Batch, Store, Table
 from moodstream.sources.topics import Target
 from moodstream.streaming.runner import Run, start
@@ -24,7 +24,7 @@ def start_redelivery_filter(
     messages: DataFrame, target: Target, store: Store, run: Run, horizon: Duration = "10 minutes"
 ) -> StreamingQuery:
     """Forward the messages whose value was not seen in the `horizon` before them. Null values are dropped."""
-    horizon_us = seconds(horizon) * 1_000_000
+    horizon_us = micros(horizon)
 
     def forward(arrivals: DataFrame, batch: Batch) -> None:
         sightings = _sightings(arrivals, store.read(RECENT_VALUES), horizon).persist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import signal
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +28,10 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one state store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # A busy account's posts are merged into sessions within each task, before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -71,13 +77,28 @@ def start(stream: DataFrame, sink: Target | BatchSink, run: Run, mode: str = "ap
         return writer.start()
 
 
-def publish(
-    stream: DataFrame, to_messages: Callable[[DataFrame], DataFrame], row_wise: bool, target: Target, run: Run
+def start_after(
+    step: Callable[[DataFrame], DataFrame], row_wise: bool, stream: DataFrame, sink: Target | BatchSink, run: Run
 ) -> StreamingQuery:
-    """Publish `to_messages(stream)`. A step that is not `row_wise` is applied to one batch at a time."""
+    """Send `step(stream)` to a sink. A step that is not `row_wise` is applied to one batch at a time."""
     if row_wise:
-        return start(to_messages(stream), target, run)
-    return start(stream, lambda rows, batch: target.publish(to_messages(rows), batch), run)
+        return start(step(stream), sink, run)
+    write = sink if callable(sink) else sink.publish
+    return start(stream, lambda rows, batch: write(step(rows), batch), run)
+
+
+def run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for a query to end, raising its error if it has one. Ctrl-C or SIGTERM stops it cleanly."""
+    stopping = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
+    handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in signals}
+    try:
+        while not query.awaitTermination(1):
+            if stopping.is_set():
+                query.stop()
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def _with_batch(sink: BatchSink) -> Callable[[DataFrame, int], None]:

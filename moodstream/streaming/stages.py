@@ -19,7 +19,7 @@ from moodstream.sources.points import POINTS, REJECTS, storable, write_points
 from moodstream.sources.scratch import checkpointed
 from moodstream.sources.store import Batch, Store
 from moodstream.sources.topics import Target
-from moodstream.streaming.runner import Run, publish, start, with_watermark
+from moodstream.streaming.runner import Run, start, start_after, with_watermark
 from moodstream.streaming.sinks import once_per_batch
 
 log = logging.getLogger(__name__)
@@ -38,12 +38,13 @@ def start_ingest(
 def start_watch(
     events: DataFrame, terms: WatchTerms, target: Target, run: Run, disorder: Duration = FEED_DISORDER
 ) -> StreamingQuery:
-    """Publish each post once for every watch term it meets, to a target that routes by `term_id`."""
+    """Publish each post once for every watch term it meets, on the target's route for that `term_id`."""
     posts = new_posts(events).select("seq", "feed_time", "text", "langs", "created_at")
-    if terms.row_wise:
-        return start(stages.to_raw_messages(without_replays(terms.route(posts), disorder, "term_id")), target, run)
-    unique = without_replays(posts, disorder)
-    return publish(unique, lambda rows: stages.to_raw_messages(terms.route(checkpointed(rows))), False, target, run)
+
+    def publish(unique: DataFrame, batch: Batch) -> None:
+        target.publish_routed(stages.to_raw_messages(terms.route(checkpointed(unique))), "term_id", batch)
+
+    return start(without_replays(terms.screen(posts), disorder), publish, run)
 
 
 def start_enrich(
@@ -51,7 +52,7 @@ def start_enrich(
 ) -> StreamingQuery:
     """Publish raw-post messages as scored ones, or print them. No post is dropped for being late."""
     posts = with_watermark(stages.posts_to_score(messages), "ts", delay)
-    return publish(posts, lambda rows: encode_scored_posts(scorer(rows)), scorer.row_wise, target, run)
+    return start_after(lambda rows: encode_scored_posts(scorer(rows)), scorer.row_wise, posts, target, run)
 
 
 class Loader:
@@ -104,16 +105,17 @@ def start_feed_to_points(
 ) -> StreamingQuery:
     """Store the feed's keyword posts as points, with no topics in between."""
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        write_points(stages.feed_to_points(rows, scorer, keyword, lang, measurement), store, batch)
+    def to_points(rows: DataFrame) -> DataFrame:
+        return stages.feed_to_points(rows, scorer, keyword, lang, measurement)
 
-    return start(events.drop("did"), once_per_batch(store, write, POINTS), run)
+    sink = once_per_batch(store, lambda points, batch: write_points(points, store, batch), POINTS)
+    return start_after(to_points, scorer.row_wise, events.drop("did"), sink, run)
 
 
-def without_replays(rows: DataFrame, disorder: Duration = FEED_DISORDER, *keys: str) -> DataFrame:
-    """Each feed event of a stream once, or once for each value of `keys`, under a watermark on `feed_time`.
+def without_replays(rows: DataFrame, disorder: Duration = FEED_DISORDER) -> DataFrame:
+    """Each feed event of a stream once, under a watermark on `feed_time`.
 
     A replay has its original's `feed_time`. While that is recent the event is remembered, and after
     that the replay is behind the watermark, so the state never holds more than `disorder` of the feed.
     """
-    return with_watermark(rows, "feed_time", disorder).dropDuplicates(["seq", "feed_time", *keys])
+    return with_watermark(rows, "feed_time", disorder).dropDuplicates(["seq", "feed_time"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.functions.text import words
-from moodstream.functions.times import Duration, hour_start, seconds, slot, slot_start, utc_date
+from moodstream.functions.times import Duration, hour_start, micros, seconds, slot, slot_start, utc_date
 from moodstream.operators.dashboard import sentiment_totals
 from moodstream.operators.hashtags import by_hashtag
 from moodstream.operators.points import check_messages, load_stats
@@ -100,7 +100,7 @@ def start_hashtag_windows(
 ) -> StreamingQuery:
     """Keep `HASHTAG_WINDOWS` current: each hashtag over sliding windows, from points at most `delay` old."""
     age = F.unix_micros("loaded_at") - F.unix_micros("point_time")
-    fresh = with_watermark(points.where(age.between(0, seconds(delay) * 1_000_000)), "point_time", delay)
+    fresh = with_watermark(points.where(age.between(0, micros(delay))), "point_time", delay)
     windows = sentiment_over_time(by_hashtag(fresh), length, ["hashtag"], slide)
     return start(windows, upsert_into(store, HASHTAG_WINDOWS), run, "update")
 
