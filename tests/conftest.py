@@ -67,8 +67,8 @@ def run(tmp_path):
 @pytest.fixture
 def printed(spark, capsys):
     """A function that returns what Python and Spark's console sink, which runs in the JVM, have printed."""
-    jvm = spark._jvm
-    buffer, original = jvm.java.io.ByteArrayOutputStream(), jvm.scala.Console.out()
-    jvm.scala.Console.setOutDirect(jvm.java.io.PrintStream(buffer, True))
+    io, console = spark._jvm.java.io, getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    buffer, original = io.ByteArrayOutputStream(), console.out()
+    console.setOutDirect(io.PrintStream(buffer, True))
     yield lambda: capsys.readouterr().out + buffer.toString()
-    jvm.scala.Console.setOutDirect(original)
+    console.setOutDirect(original)
