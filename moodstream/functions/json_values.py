@@ -60,11 +60,12 @@ def string_entries(values: Column, source: Column, path: str) -> Column:
     return F.coalesce(F.when(in_doubt, strings).otherwise(values), F.array())
 
 
-def may_contain(text: Column, literal: str) -> Column:
-    """A test far cheaper than parsing: false only if no string in the JSON has the literal in any case."""
+def may_contain(text: Column, literal: str, any_case: bool = True) -> Column:
+    """A test far cheaper than parsing: false only if no string in the JSON has the literal."""
     if not re.fullmatch(r"[\w .#@-]+", literal, re.ASCII):
         return F.lit(True)
-    return F.lower(text).contains(literal.lower()) | text.contains("\\u")
+    spelled_out = F.lower(text).contains(literal.lower()) if any_case else text.contains(literal)
+    return spelled_out | text.contains("\\u")
 
 
 def to_message_value(*fields: str) -> Column:

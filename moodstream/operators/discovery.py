@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.once import with_columns_once
 from moodstream.functions.lookup import dictionary
+from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.sentiment import avg_polarity, label_counts, posts_count
 from moodstream.functions.text import words
 from moodstream.schemas import NEGATIVE, POSITIVE
+from moodstream.session import shuffle_tasks
 from moodstream.sources.scratch import checkpointed_with
 
 # Bounds the size of the model, which every task gets a copy of.
@@ -34,9 +34,8 @@ def with_topics(
     Topics are learned from distinct texts, so that a chant counts once, and from the words in at least
     `min_texts` and at most `max_share` of them. A point without any such word has a null topic.
     """
-    worded = points.withColumn("terms", _content_words(F.col("text")))
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts, measured = checkpointed_with(worded.select("terms").distinct().repartition(tasks, "terms"), count=F.count("*"))
+    worded = points.select(_content_words(F.col("text")).alias("terms")).distinct()
+    texts, measured = checkpointed_with(worded.repartition(shuffle_tasks(points.sparkSession)), count=F.count("*"))
     most_texts = max(float(min_texts), max_share * measured["count"])
     counter = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=min_texts, maxDF=most_texts
@@ -55,12 +54,9 @@ def with_topics(
         seed=seed,
     ).fit(counter.transform(texts))
 
-    mixed = with_columns_once(model.transform(counter.transform(worded)), shares=vector_to_array("topicDistribution"))
-    is_known = dictionary(dict.fromkeys(vocabulary, True), "boolean")
-    likeliest = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-    topic = F.when(F.exists("terms", lambda term: is_known(term)), likeliest)
-    names = F.lit(_leading_words(model, vocabulary, top_words))
-    return mixed.select(*points.columns, topic.alias("topic")).withColumn("top_words", F.get(names, "topic"))
+    weights = model.topicsMatrix().toArray()
+    assigned = with_columns_once(points, topic=_likeliest_topic(F.col("text"), weights, vocabulary))
+    return assigned.withColumn("top_words", F.get(F.lit(_leading_words(weights, vocabulary, top_words)), "topic"))
 
 
 def topic_sentiment(points: DataFrame, topics: int = 8) -> DataFrame:
@@ -78,9 +74,25 @@ def _content_words(text: Column) -> Column:
     return F.sort_array(F.filter(F.array_distinct(words(text)), carries_meaning))
 
 
-def _leading_words(model: LDAModel, vocabulary: list[str], count: int) -> list[str]:
+def _likeliest_topic(text: Column, weights: np.ndarray, vocabulary: list[str]) -> Column:
+    """The one topic under which a text's known words are the most probable; null without any."""
+    log_chances = np.log(weights / weights.sum(axis=0)).round(4)
+    chances_of = dictionary(dict(zip(vocabulary, log_chances.tolist())), "array<double>")
+
+    def best(known: Column) -> Column:
+        def add(totals: Column, chances: Column) -> Column:
+            return F.array(*(totals[topic] + chances[topic] for topic in range(weights.shape[1])))
+
+        def position(totals: Column) -> Column:
+            return (F.array_position(totals, F.array_max(totals)) - 1).cast("int")
+
+        return F.when(F.size(known) > 0, F.aggregate(known, F.lit([0.0] * weights.shape[1]), add, position))
+
+    return let(F.array_compact(F.transform(F.array_distinct(words(text)), lambda word: chances_of(word))), best)
+
+
+def _leading_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
     """Per topic, the words that are both common in it and more so than in general."""
-    weights = model.topicsMatrix().toArray()
     in_topic, in_general = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
     distinctiveness = in_topic * np.log(in_topic / in_general)
     return [" ".join(vocabulary[index] for index in np.argsort(-column)[:count]) for column in distinctiveness.T]

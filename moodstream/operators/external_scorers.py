@@ -97,7 +97,8 @@ def _transformer_udf(folder_name: str, sides: np.ndarray, max_tokens: int, piece
             return [(len(part), tokenizer.post_process(part)) for part in (whole, *whole.overflowing) if len(part)]
 
         for texts in batches:
-            found = [(length, row, piece) for row, text in enumerate(texts) for length, piece in pieces_of(text or "")]
+            numbered = enumerate(texts.fillna(""))
+            found = [(length, row, piece) for row, text in numbered for length, piece in pieces_of(text)]
             found.sort(key=lambda entry: entry[0])
             totals = np.zeros((len(texts), len(sides)))
             for start in range(0, len(found), pieces_per_call):

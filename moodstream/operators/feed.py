@@ -121,7 +121,7 @@ def keyword_posts(events: DataFrame, keyword: str = KEYWORD, lang: str | None =
 
 def likes(events: DataFrame) -> DataFrame:
     """Every new like, with the `address` of the post that it is for."""
-    decoded = decode_feed(events.where(json_values.may_contain(F.col("value"), LIKE_COLLECTION)))
+    decoded = decode_feed(events.where(json_values.may_contain(F.col("value"), LIKE_COLLECTION, any_case=False)))
     records = extract_record(filter_creates(decoded).where(F.col("collection") == LIKE_COLLECTION))
     addressed = records.where(F.col("subject_uri").isNotNull()).withColumn("address", F.col("subject_uri"))
     return addressed.drop(*_ENVELOPE, "text", "created_at")

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -28,7 +28,7 @@ from moodstream.functions.times import as_utc
 from moodstream.operators.scoring import Scorer
 from moodstream.schemas import LABELS, NEGATIVE, NEUTRAL, POSITIVE, SUBJECTIVE
 from moodstream.sources.files import Files
-from moodstream.sources.scratch import checkpointed_with
+from moodstream.sources.scratch import checkpointed, checkpointed_with
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +52,14 @@ def learning_terms(text: Column) -> Column:
 
     def terms_of(sequence: Column) -> Column:
         def spell(token: Column, index: Column) -> Column:
+            ending = F.concat(F.lit("-"), F.right(token, F.lit(_ENDING_LENGTH)))
+            forms = F.when(F.length(token) >= 2 * _ENDING_LENGTH, F.array(token, ending)).otherwise(F.array(token))
+
+            def marked(mark: str) -> Column:
+                return F.transform(forms, lambda form: F.concat(F.lit(mark), form))
+
             before, two_before = (is_negator(F.get(sequence, index - back)) for back in (1, 2))
-            mark = F.when(before, "not ").when(two_before, "not * ").otherwise("")
-            word, ending = F.concat(mark, token), F.concat(mark, F.lit("-"), F.right(token, F.lit(_ENDING_LENGTH)))
-            return F.when(F.length(token) >= 2 * _ENDING_LENGTH, F.array(word, ending)).otherwise(F.array(word))
+            return F.when(before, marked("not ")).when(two_before, marked("not * ")).otherwise(forms)
 
         return F.array_prepend(F.flatten(F.transform(sequence, spell)), _START_OF_TEXT)
 
@@ -187,8 +191,10 @@ def _fit(estimator: Estimator, examples: DataFrame, outcomes: Sequence[int]) ->
     prepared, measured = checkpointed_with(prepared, count=F.count("*"))
     penalty = _PENALTY_SCALE / math.sqrt(measured["count"])
     estimator.setParams(maxIter=_ITERATIONS, regParam=penalty, elasticNetParam=_L1_SHARE)
-    counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True)
-    return Pipeline(stages=[counts, estimator]).fit(prepared)
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True).fit(prepared)
+    # An estimator reads its input several times before it keeps a copy.
+    features = checkpointed(counter.transform(prepared).select("features", "label"))
+    return PipelineModel([counter, estimator.fit(features)])
 
 
 def _apply(model: PipelineModel, posts: DataFrame, *results: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.once import let, with_columns_once
+from moodstream.functions.once import with_columns_once
 from moodstream.functions.ranking import top_per_group
 from moodstream.functions.sentiment import avg_polarity
 from moodstream.functions.sizing import MAX_BROADCAST_BYTES, broadcast_if, can_broadcast
@@ -18,6 +18,7 @@ from moodstream.functions.text import words
 from moodstream.operators.anchors import AnchoredRules
 from moodstream.operators.dashboard import filter_tags
 from moodstream.schemas import NEGATIVE
+from moodstream.session import shuffle_tasks
 from moodstream.sources.scratch import written
 from moodstream.sources.store import Store, Table
 
@@ -91,17 +92,14 @@ def ranked_search(
     points: DataFrame, searches: DataFrame, limit: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """For each saved search, the points most relevant by BM25 among those that hold any of its words."""
-    terms = _parsed(searches).select("search_id", "wanted_polarity", F.explode(F.array_distinct("search_words")).alias("word"))
+    terms = _parsed(searches).withColumn("word", F.explode(F.array_distinct("search_words"))).drop("search_words")
     small = can_broadcast(terms, max_broadcast_bytes)
     sought = terms.select("word", F.lit(True).alias("sought")).distinct()
 
     # One pass over the texts keeps the sought words, and each text's opening word to count the text by.
     opens_text = F.col("first_position") == 1
-    kept = written(
-        postings(points, "polarity_cat")
-        .join(broadcast_if(small, sought), "word", "left")
-        .where(F.col("sought") | opens_text)
-    )
+    marked = _occurrences(points, "polarity_cat").join(broadcast_if(small, sought), "word", "left")
+    kept = written(_counted(marked.where(F.col("sought") | (F.col("index") == 0))))
     texts, mean_length = kept.where(opens_text).agg(F.count("*"), F.coalesce(F.avg("text_words"), F.lit(1.0))).first()
     holders = F.count("*")
     found = kept.where("sought")
@@ -116,25 +114,27 @@ def ranked_search(
         .groupBy("search_id", "point_id")
         .agg(F.sum(weight).alias("relevance"))
     )
-    best = top_per_group(scored, ["search_id"], [F.round("relevance", 9).desc(), "point_id"], limit)
+    # Nine decimals decide, so that the order in which weights were added up cannot break a tie.
+    best = top_per_group(scored, ["search_id"], [F.rint(F.col("relevance") * 1e9).desc(), "point_id"], limit)
     return best.select("search_id", "place", "point_id", "relevance")
 
 
-def postings(points: DataFrame, *carried: str) -> DataFrame:
-    """`POSTING_FIELDS` for each distinct word of each point, worked out within the row and so without a shuffle."""
-    worded = points.select("point_id", *carried, words(F.col("text")).alias("words"))
-    counted = worded.select("*", F.size("words").alias("text_words"), F.inline(_word_uses(F.col("words"))))
-    return counted.select(*POSTING_FIELDS, *carried)
+def postings(points: DataFrame) -> DataFrame:
+    """`POSTING_FIELDS` for each distinct word of each distinct point.
+
+    Texts are smaller than their postings, so it is they that are shuffled, and the counting needs no shuffle.
+    """
+    texts = points.select("point_id", "text").repartition(shuffle_tasks(points.sparkSession), "point_id").distinct()
+    return _counted(_occurrences(texts)).select(*POSTING_FIELDS)
 
 
 def extend_index(store: Store, points: DataFrame) -> None:
     """Add to the store's index those of the points that are not in it yet. Nothing is rebuilt."""
     if store.folders(INDEXED_POINTS):
-        lowest = points.agg(F.min("point_id")).scalar()
+        lowest = points.agg(F.min("point_id")).first()[0]
         points = points.join(store.read(INDEXED_POINTS).where(F.col("point_id") >= lowest), "point_id", "left_anti")
-    fresh = written(points.select("point_id", "text").distinct())
-    entries = postings(fresh).withColumn("bucket", _bucket(F.col("word")))
-    store.commit(store.write(POSTINGS, entries) + store.write(INDEXED_POINTS, fresh, rebalance=False))
+    entries = postings(points).withColumn("bucket", _bucket(F.col("word")))
+    store.commit(store.write(POSTINGS, entries) + store.write(INDEXED_POINTS, points))
 
 
 def read_index(store: Store) -> DataFrame:
@@ -151,27 +151,16 @@ def search_index(store: Store, terms: str | Sequence[str]) -> DataFrame:
     return found.groupBy("point_id").count().where(F.col("count") == len(sought)).select("point_id")
 
 
-def _word_uses(text_words: Column) -> Column:
-    """Each distinct word with its `uses` and `first_position`, read off the runs of the sorted words."""
-
-    def runs(ordered: Column) -> Column:
-        def describe(edges: Column) -> Column:
-            return F.transform(
-                F.filter(edges, lambda edge: edge < F.size(ordered)),
-                lambda edge, run: F.struct(
-                    ordered[edge]["word"].alias("word"),
-                    (edges[run + 1] - edge).alias("uses"),
-                    ordered[edge]["position"].alias("first_position"),
-                ),
-            )
-
-        def is_edge(index: Column) -> Column:
-            return ~F.get(ordered, index)["word"].eqNullSafe(F.get(ordered, index - 1)["word"])
+def _occurrences(points: DataFrame, *carried: str) -> DataFrame:
+    """Every `word` of every text, with its `index` from 0 and the number of `text_words`."""
+    worded = points.select("point_id", *carried, words(F.col("text")).alias("words"))
+    sized = worded.withColumn("text_words", F.size("words"))
+    return sized.select("*", F.posexplode("words").alias("index", "word")).drop("words")
 
-        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_edge), describe)
 
-    placed = F.transform(text_words, lambda word, index: F.struct(word.alias("word"), (index + 1).alias("position")))
-    return let(F.sort_array(placed), runs)
+def _counted(occurrences: DataFrame) -> DataFrame:
+    groups = occurrences.groupBy(*(name for name in occurrences.columns if name != "index"))
+    return groups.agg(F.count("*").cast("int").alias("uses"), (F.min("index") + 1).alias("first_position"))
 
 
 def _search_words(terms: str | Sequence[str]) -> Column:

@@ -25,7 +25,8 @@ from moodstream.operators.scoring import Scorer
 from moodstream.schemas import MEASUREMENT, TAGS
 from moodstream.sources.points import POINTS, point_folders, read_points, storable
 from moodstream.sources.scratch import written
-from moodstream.sources.store import Folder, Store, Table
+from moodstream.sources.spreading import spread
+from moodstream.sources.store import Folder, Store, Table, usage_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -51,10 +52,12 @@ def upsert_points(store: Store, points: DataFrame) -> None:
     A point from a topic beats an imported one, and then the greater id wins. The outcome is
     therefore the same in whatever order and batches the points are merged.
     """
-    incoming = written(storable(points).select(*POINTS.columns))
-    partitions = incoming.select(*(F.col(name).cast("string") for name in POINTS.partition_by)).distinct()
-    touched = {tuple(partition) for partition in partitions.collect()}
-    affected = [folder for folder in store.folders(POINTS) if folder.partition in touched]
+    incoming, affected = storable(points).select(*POINTS.columns), store.folders(POINTS)
+    if affected:
+        incoming = written(incoming)
+        partitions = incoming.select(*(F.col(name).cast("string") for name in POINTS.partition_by)).distinct()
+        touched = {tuple(partition) for partition in partitions.collect()}
+        affected = [folder for folder in affected if folder.partition in touched]
     rivals = store.read(POINTS, affected).unionByName(incoming)
     winners = latest_per_key(rivals, IDENTITY, F.col("msg_partition").isNotNull(), "point_id")
     store.commit(store.write(POINTS, winners), affected)
@@ -71,8 +74,11 @@ def rescore(store: Store, scorer: Scorer, measurement: str = MEASUREMENT) -> Dat
     """Give a measurement's points new scores and tags, and report how their polarity labels moved."""
     outdated = point_folders(store, measurement)
     before = {"point_time": "ts", "polarity_cat": "old_label", "polarity_val": "old_polarity"}
-    points = to_points(scorer(store.read(POINTS, outdated).withColumnsRenamed(before)), measurement)
-    fresh = store.write(_RESCORED, points, rebalance=not scorer.row_wise)
+    stored = store.read(POINTS, outdated).withColumnsRenamed(before)
+    posts = spread(stored, usage_of(outdated))
+    # Rows that are scored in the task that read them are still arranged as their files were.
+    in_place = scorer.row_wise and posts is stored
+    fresh = store.write(_RESCORED, to_points(scorer(posts), measurement), rebalance=not in_place)
     store.commit(fresh, outdated)
     change = F.abs(F.col("polarity_val") - finite(F.col("old_polarity")))
     moves = store.read(_RESCORED, fresh).groupBy("old_label", F.col("polarity_cat").alias("new_label"))
@@ -114,8 +120,9 @@ def compact(store: Store, table: Table = POINTS, target_bytes: int = TARGET_FILE
             small[folder.partition].append(folder)
     files_wanted, merged = {}, []
     for partition, folders in small.items():
-        wanted = math.ceil(sum(folder.size for folder in folders) / target_bytes)
-        if wanted < sum(folder.files for folder in folders):
+        usage = usage_of(folders)
+        wanted = math.ceil(usage.size / target_bytes)
+        if wanted < usage.files:
             files_wanted["/".join(partition)] = wanted
             merged += folders
     if not merged:
@@ -123,7 +130,7 @@ def compact(store: Store, table: Table = POINTS, target_bytes: int = TARGET_FILE
     rows = store.read(table, merged)
     partition_name = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by))
     file_number = F.pmod(F.xxhash64(*rows.columns), dictionary(files_wanted, "int")(partition_name))
-    tasks = max(math.ceil(sum(f.size for f in merged) / target_bytes), store.spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(usage_of(merged).size / target_bytes), store.spark.sparkContext.defaultParallelism)
     arranged = rows.repartition(min(tasks, sum(files_wanted.values())), *table.partition_by, file_number)
     store.commit(store.write(table, arranged, rebalance=False), merged)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.functions.sentiment import posts_count
@@ -16,6 +16,7 @@ from moodstream.sources.points import REJECTS, read_points
 from moodstream.sources.recording import Recording
 from moodstream.sources.store import Batch, Store
 from moodstream.sources.topics import LATEST
+from moodstream.streaming.runner import Run
 from moodstream.streaming.stages import Loader, start_enrich
 
 _STAGED_FAILURE = "write failure staged by the recovery drill"
@@ -26,25 +27,26 @@ def enrich_resume_from_latest(
     folder: str,
     first_start: datetime = START_OF_YESTERDAY - timedelta(days=1),
     stop: datetime = START_OF_YESTERDAY,
+    restart: datetime = START_OF_YESTERDAY + timedelta(hours=12),
 ) -> DataFrame:
     """Scored posts per hour and label when enrich starts at the newest position, stops, and later resumes.
 
-    What the topic held at `first_start` is skipped. All that arrives after `stop` waits for the restart.
+    What the topic held at `first_start` is skipped. What arrives from `stop` to `restart` has to wait.
     """
     recording, work = Recording(spark, folder), Workspace(spark)
-    raw, scored, run = work.topic("raw"), work.topic("scored"), work.run("enrich")
-    messages, scorer = recording.read("raw_messages"), recorded_scorer(recording)
-    started, stopped = (F.col("appended_at") >= F.lit(as_utc(moment)) for moment in (first_start, stop))
-
-    def arrive(number: int, period: Column) -> None:
-        raw.publish(messages.where(period), Batch("recording", number))
-
-    def start_job():
-        return start_enrich(raw.read_stream(spark, run.checkpoint, LATEST), scorer, scored, run)
-
-    for number, period in enumerate((~started, started & ~stopped, started & stopped)):
-        arrive(number, period)
-        start_job().awaitTermination()
+    raw, scored, run = work.topic("raw"), work.topic("scored"), Run(work.run("enrich").checkpoint)
+    messages, scorer = recording.spread("raw_messages"), recorded_scorer(recording)
+    moments = sorted(map(as_utc, (first_start, stop, restart)))
+    started, stopped, restarted = (F.col("appended_at") >= F.lit(moment) for moment in moments)
+
+    for number, (while_down, while_up) in enumerate([(~started, started & ~stopped), (stopped & ~restarted, restarted)]):
+        raw.publish(messages.where(while_down), Batch("down", number))
+        query = start_enrich(raw.read_stream(spark, run.checkpoint, LATEST), scorer, scored, run)
+        try:
+            raw.publish(messages.where(while_up), Batch("up", number))
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return decode_scored_posts(scored.read(spark)).groupBy(hour_start("ts"), "polarity").agg(posts_count())
 
 

@@ -24,14 +24,16 @@ def score_with_custom_scorer(spark: SparkSession, folder: str) -> DataFrame:
 
     Neither function guards against null texts or dividing by zero; a failure simply scores 0.
     """
+    alphabets = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 
     def exclaiming(text: str) -> float:
         exclamations, questions = text.count("!"), text.count("?")
         return (exclamations - questions) / (exclamations + questions)
 
     def shouting(text: str) -> float:
-        letters = [character for character in text if character in string.ascii_letters]
-        return sum(map(str.isupper, letters)) / len(letters)
+        plain = text.encode()
+        upper, lower = (len(plain) - len(plain.translate(None, letters)) for letters in alphabets)
+        return upper / (upper + lower)
 
     points = Recording(spark, folder).spread("post_points")
     return score_with(points, exclaiming, shouting).select("point_id", *SCORE_FIELDS)

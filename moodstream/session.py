@@ -47,6 +47,11 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging them by their size alone."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's executors share one machine."""
     return spark.sparkContext.master.startswith("local")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream import schemas
 from moodstream.session import prepare
-from moodstream.sources.files import Files, escape_glob
+from moodstream.sources.files import Files, Usage, escape_glob
 from moodstream.sources.scratch import work_folder
+from moodstream.sources.spreading import spread
 
 SCHEMAS = {
     "feed_events": schemas.FEED_EVENT,
@@ -34,9 +35,6 @@ ARRIVAL = {
 
 # How much of a recorded table one core takes in one micro-batch.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
-# Spark makes no smaller file split than this, although far less text than that is worth a task.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_SMALLEST_TASK_BYTES = 128 * 2**10
 
 
 class Recording:
@@ -45,31 +43,27 @@ class Recording:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
         self._files = Files(spark, folder)
-        self._cores = spark.sparkContext.defaultParallelism
+        self._batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(self._files.locate(f"{name}.parquet")))
 
     def spread(self, name: str) -> DataFrame:
-        """A whole table for work that costs much per row, such as parsing and scoring.
-
-        One that is too small to give every core a file split is dealt out over the cores. Any
-        larger table is read as it is, without a shuffle.
-        """
-        return self._dealt_out(self.read(name), name)
+        """A whole table, on all cores even if it is small, for parsing and scoring."""
+        return spread(self.read(name), self._usage(name))
 
     def points(self, measurement: str = schemas.MEASUREMENT) -> DataFrame:
         """The recorded points of one measurement."""
         return self.read("post_points").where(F.col("measurement") == measurement)
 
     def texts(self, measurement: str = schemas.MEASUREMENT) -> DataFrame:
-        """The same rows as `points`, but `spread` for work on their texts."""
-        return self._dealt_out(self.points(measurement), "post_points")
+        """The same rows as `points`, but spread for work on their texts."""
+        return spread(self.points(measurement), self._usage("post_points"))
 
     def stream(self, name: str) -> DataFrame:
-        """A `spread` table as a stream in no particular order, read in place in batches of bounded size."""
-        return self._dealt_out(self._in_place(name, maxBytesPerTrigger=self._cores * _BATCH_BYTES_PER_CORE), name)
+        """A table as a stream in no particular order, read in place in batches of bounded size."""
+        return spread(self._in_place(name, maxBytesPerTrigger=self._batch_bytes), self._usage(name))
 
     def replay(self, name: str, min_batches: int = 1, unused: Sequence[str] = ()) -> Iterator[DataFrame]:
         """Deliver a table in arrival order, in batches of bounded size, for jobs whose state depends on that order.
@@ -77,40 +71,32 @@ class Recording:
         Each step lands the next stretch of time in a folder and yields the stream over that folder.
         The `unused` columns are left out of the copy, and a table that fits one batch needs no copy.
         """
-        batches = max(min_batches, math.ceil(self._size(name) / (self._cores * _BATCH_BYTES_PER_CORE)))
+        usage = self._usage(name)
+        batches = max(min_batches, math.ceil(usage.size / self._batch_bytes))
         if batches == 1:
-            yield self._dealt_out(self._in_place(name).drop(*unused), name)
+            yield spread(self._in_place(name).drop(*unused), usage)
             return
-        rows = self.read(name).drop(*unused)
+        rows, arrival = self.read(name).drop(*unused), F.unix_micros(ARRIVAL[name])
         files = Files(self.spark, work_folder(self.spark, "replay"))
-        stretch = arrival_stretch(rows, ARRIVAL[name], batches)
+        stretch = F.size(F.filter(F.lit(self.arrival_cuts(name, batches)), lambda cut: cut < arrival))
         rows.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(files.locate("waiting"))
         files.make_folder("landed")
         reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         for number in range(batches):
             if files.exists(f"waiting/stretch={number}"):
                 files.move(f"waiting/stretch={number}", f"landed/{number}")
-                yield self._dealt_out(reader.parquet(files.locate("landed")), name)
+                yield spread(reader.parquet(files.locate("landed")), files.usage(f"landed/{number}"))
+
+    def arrival_cuts(self, name: str, stretches: int) -> list[int]:
+        """The arrival times, in epoch microseconds, that cut a table into stretches with about as many rows each."""
+        shares = [step / stretches for step in range(1, stretches + 1)]
+        ends = self.read(name).agg(F.percentile_approx(F.unix_micros(ARRIVAL[name]), shares, 20 * stretches))
+        return (ends.first()[0] or [0] * stretches)[:-1]
 
     def _in_place(self, name: str, **options: int) -> DataFrame:
         # A file stream takes a folder or a pattern, but not the plain path of one file.
         pattern = f"{escape_glob(self._files.root)}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
-    def _dealt_out(self, rows: DataFrame, name: str) -> DataFrame:
-        size = self._size(name)
-        tasks = min(self._cores, size // _SMALLEST_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
-
-    def _size(self, name: str) -> int:
-        return self._files.usage(f"{name}.parquet").size
-
-
-def arrival_stretch(rows: DataFrame, arrival: str, count: int) -> Column:
-    """Numbers from 0 that cut rows into at most `count` stretches of time with about as many rows each."""
-    if count < 2:
-        return F.lit(0)
-    time = F.unix_micros(arrival)
-    shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(time, shares, 20 * count)).first()[0] or [0]
-    return F.size(F.filter(F.lit(cuts), lambda cut: cut < time))
+    def _usage(self, name: str) -> Usage:
+        return self._files.usage(f"{name}.parquet")

@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructType
 from moodstream.functions.ranking import latest_per_key
 from moodstream.functions.times import Duration, seconds
 from moodstream.session import default_settings
-from moodstream.sources.files import Files, escape_glob
+from moodstream.sources.files import Files, Usage, escape_glob
 
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -70,6 +70,11 @@ class Folder(NamedTuple):
         return tuple("" if value == _EMPTY_PARTITION_VALUE else value for value in values)
 
 
+def usage_of(folders: Sequence[Folder]) -> Usage:
+    """What the folders hold together."""
+    return Usage(sum(folder.files for folder in folders), sum(folder.size for folder in folders))
+
+
 class Batch(NamedTuple):
     """One micro-batch of one streaming query. Both parts are the same when a restart replays it."""
 

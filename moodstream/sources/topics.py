@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from moodstream import schemas
 from moodstream.sources.files import Files
+from moodstream.sources.spreading import spread
 from moodstream.sources.store import Batch
 
 EARLIEST, LATEST = STARTING_OFFSETS = ("earliest", "latest")
@@ -82,7 +83,8 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, route: str | None = None) -> DataFrame:
         """All messages published so far, on any route. `route` names the integer column that routed them."""
-        return self._load(spark, spark.read.schema(f"{schemas.MESSAGE}, {route} BIGINT" if route else schemas.MESSAGE))
+        schema = f"{schemas.MESSAGE}, {route} BIGINT" if route else schemas.MESSAGE
+        return spread(self._load(spark, spark.read.schema(schema)), Files(spark, self.path).usage())
 
     def read_stream(
         self, spark: SparkSession, checkpoint: str, starting_offsets: str = EARLIEST, max_per_batch: int | None = None
