@@ -17,7 +17,7 @@ from moodstream.operators.graphs import find_roots, page_rank
 from moodstream.operators.posts import with_clean_text
 from moodstream.operators.scoring import Scorer
 from moodstream.schemas import KEYWORD, LANGUAGE
-from moodstream.sources.scratch import checkpointed, checkpointed_with, written
+from moodstream.sources.scratch import checkpointed_with, written
 from moodstream.sources.store import Table
 
 # A sketch of the accounts seen in each hour. Sketches of any hours, even repeated ones, can be merged.
@@ -120,7 +120,7 @@ def reply_threads(events: DataFrame, scorer: Scorer) -> DataFrame:
 
 def account_influence(posts: DataFrame, iterations: int = 20) -> DataFrame:
     """Rank accounts by PageRank over who replies to whom. Replies to oneself do not count."""
-    links = posts.select("seq", F.col("did").alias("source"), feed.addressed_account(F.col("parent_uri")).alias("target"))
+    links = posts.select("seq", "did", feed.addressed_account(F.col("parent_uri"))).toDF("seq", "source", "target")
     between_accounts = feed.each_event_once(links.where(F.col("source") != F.col("target")), "source", "target")
     return page_rank(between_accounts, iterations).toDF("did", "replies_sent", "replies_received", "influence")
 
@@ -141,10 +141,11 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
         F.lit("all"),
         F.lit(None),
     )
+    accounts = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("accounts")
     return (
         sketches.select("deliveries", "sketch", F.explode(periods).alias("grain", "period_start"))
         .groupBy("grain", "period_start")
-        .agg(F.sum("deliveries").alias("deliveries"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("accounts"))
+        .agg(F.sum("deliveries").alias("deliveries"), accounts)
     )
 
 

@@ -18,6 +18,8 @@ from moodstream.sources.scratch import checkpointed_with
 
 # Bounds the size of the model, which every task gets a copy of.
 MAX_VOCABULARY = 20_000
+# Rarer words are no candidates, which bounds how many are gathered in one place to choose the commonest from.
+_MIN_WORD_SHARE = 1e-5
 
 _STEPS = 16
 # A step learns from a random part of the texts: an eighth of them, but this many if there are so few.
@@ -36,9 +38,10 @@ def with_topics(
     """
     worded = points.select(_content_words(F.col("text")).alias("terms")).distinct()
     texts, measured = checkpointed_with(worded.repartition(shuffle_tasks(points.sparkSession)), count=F.count("*"))
-    most_texts = max(float(min_texts), max_share * measured["count"])
+    fewest_texts = max(float(min_texts), _MIN_WORD_SHARE * measured["count"])
+    most_texts = max(fewest_texts, max_share * measured["count"])
     counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=min_texts, maxDF=most_texts
+        inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=fewest_texts, maxDF=most_texts
     ).fit(texts)
     vocabulary = counter.vocabulary
     if not vocabulary:

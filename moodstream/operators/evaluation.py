@@ -69,7 +69,8 @@ def sampled_daily_sentiment(
         wanted=F.sum(F.least("posts", F.lit(sample_size))),
     )
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "point_id"), 11) / 2**53
-    drawn = dated.withColumn("draw", draw).join(broadcast_if(measured["size"] <= MAX_BROADCAST_BYTES, days), "load_date")
+    few_days = measured["size"] <= MAX_BROADCAST_BYTES
+    drawn = dated.withColumn("draw", draw).join(broadcast_if(few_days, days), "load_date")
     while True:
         likely = drawn.where(F.col("draw") * F.col("posts") < oversampling * sample_size)
         sample = scorer(top_per_group(likely, ["load_date"], ["draw", "point_id"], sample_size))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,7 +152,6 @@ def sent_log(posts: DataFrame, length: int = 40) -> DataFrame:
     return posts.select("seq", "feed_time", preview(F.col("text"), length).alias("preview"))
 
 
-@cache
 def _parsed_event() -> Column:
     line = F.col("value")
 

@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 
 # Bounds the size of a model, which every task gets a copy of.
 MAX_TERMS = 2**18
+# Rarer terms are no candidates, which bounds how many are gathered in one place to choose the commonest from.
+_MIN_TERM_SHARE = 1e-6
 
 _ITERATIONS = 20
 _L1_SHARE = 0.3
@@ -191,7 +193,10 @@ def _fit(estimator: Estimator, examples: DataFrame, outcomes: Sequence[int]) ->
     prepared, measured = checkpointed_with(prepared, count=F.count("*"))
     penalty = _PENALTY_SCALE / math.sqrt(measured["count"])
     estimator.setParams(maxIter=_ITERATIONS, regParam=penalty, elasticNetParam=_L1_SHARE)
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True).fit(prepared)
+    fewest_texts = max(1.0, _MIN_TERM_SHARE * measured["count"])
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=fewest_texts, binary=True
+    ).fit(prepared)
     # An estimator reads its input several times before it keeps a copy.
     features = checkpointed(counter.transform(prepared).select("features", "label"))
     return PipelineModel([counter, estimator.fit(features)])

@@ -18,12 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.lookup import dictionary
+from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.sentiment import polarity_label, subjectivity_label
 from moodstream.functions.sizing import collect_if_small
 from moodstream.functions.text import is_negator, tokens
-from moodstream.sources.scratch import written
+from moodstream.sources.scratch import checkpointed
 
 MAX_INLINE_WORDS = 100_000
 
@@ -158,7 +158,7 @@ def _inline_scores(entries: list) -> Column:
 
 def _joined_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     # The ids are written down before they are used twice, so that a retried task cannot change them.
-    numbered = written(posts.withColumn("row_id", F.monotonically_increasing_id()))
+    numbered = checkpointed(posts.withColumn("row_id", F.monotonically_increasing_id()))
     in_context = (
         with_columns_once(numbered, sequence=tokens(F.col("text")))
         .select("row_id", "sequence", F.posexplode("sequence").alias("index", "word"))

@@ -23,7 +23,9 @@ def account_weighted_sentiment(
     return audience.account_weighted_mood(_scored_posts(Recording(spark, folder), keyword, lang))
 
 
-def like_weighted_sentiment(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
+def like_weighted_sentiment(
+    spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE
+) -> DataFrame:
     """The hourly mood, weighted by how many accounts liked each post."""
     recording = Recording(spark, folder)
     likes = feed.likes(recording.spread("feed_events"))

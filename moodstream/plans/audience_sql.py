@@ -42,7 +42,8 @@ REPLY_SENTIMENT_SHIFT = statement(
 REPLY_THREAD_SENTIMENT = statement(
     SCORED_FEED,
     """nodes AS MATERIALIZED (
-        SELECT * FROM scored WHERE address IS NOT NULL QUALIFY row_number() OVER (PARTITION BY address ORDER BY seq) = 1)""",
+        SELECT * FROM scored WHERE address IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY address ORDER BY seq) = 1)""",
     """descent AS (
         SELECT seq AS root_seq, 0 AS level, address, did, polarity_v FROM nodes n
         WHERE NOT EXISTS (SELECT 1 FROM nodes parent WHERE parent.address = n.parent_uri)
@@ -59,7 +60,8 @@ def _rank_step(step: int) -> str:
     return f"""
     ranks_{step + 1} AS MATERIALIZED (
         SELECT a.did, a.replies_sent, a.replies_received, a.n,
-            0.15 / a.n + 0.85 * (coalesce(f.amount, 0) + sum(if(a.replies_sent = 0, a.influence, 0)) OVER () / a.n) AS influence
+            0.15 / a.n + 0.85 * (coalesce(f.amount, 0) + sum(if(a.replies_sent = 0, a.influence, 0)) OVER () / a.n)
+                AS influence
         FROM ranks_{step} a LEFT JOIN (
             SELECT target, sum(influence / replies_sent) AS amount
             FROM links JOIN ranks_{step} ON did = source GROUP BY target) f ON f.target = a.did)"""

@@ -22,7 +22,8 @@ INGEST_FUNNEL = statement(
 KEYWORD_POSTS_BY_LANGUAGE = statement(
     FEED,
     """declared AS (
-        SELECT DISTINCT seq, in_english, unnest(if(len(langs) > 0, langs, [NULL])) AS lang FROM posts WHERE has_keyword)""",
+        SELECT DISTINCT seq, in_english, unnest(if(len(langs) > 0, langs, [NULL])) AS lang
+        FROM posts WHERE has_keyword)""",
     "SELECT lang, count(*) AS posts, count(*) FILTER (in_english) AS kept_posts FROM declared GROUP BY ALL",
 )
 
@@ -35,7 +36,8 @@ KEYWORD_MATCH_AUDIT = statement(
 
 FEED_OUTAGES = statement(
     f"moments AS (SELECT DISTINCT {utc('feed_time')} AS gap_end FROM feed_events)",
-    """SELECT lag(gap_end) OVER (ORDER BY gap_end) AS gap_start, gap_end, epoch_us(gap_end) - epoch_us(gap_start) AS gap_us
+    """SELECT lag(gap_end) OVER (ORDER BY gap_end) AS gap_start, gap_end,
+        epoch_us(gap_end) - epoch_us(gap_start) AS gap_us
     FROM moments QUALIFY gap_us >= 60000000""",
 )
 
@@ -65,7 +67,8 @@ EVENT_TIME_AUDIT = statement(
 
 WATERMARK_LOSS_BY_DELAY = statement(
     POINTS,
-    "trials AS (SELECT delay_seconds, unnest([false, true]) AS guarded FROM unnest([10, 60, 300, 3600]) t(delay_seconds))",
+    """trials AS (
+        SELECT delay_seconds, unnest([false, true]) AS guarded FROM unnest([10, 60, 300, 3600]) t(delay_seconds))""",
     """marked AS (
         SELECT delay_seconds, guarded, point_time,
             max(point_time) OVER (

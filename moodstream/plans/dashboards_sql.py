@@ -68,7 +68,8 @@ VOLUME_SPIKES = statement(
     """SELECT window_start, posts, coalesce(sum(posts) OVER earlier, 0)::BIGINT AS prior_posts,
         p_sum / p_n AS avg_polarity, sum(p_sum) OVER earlier / sum(p_n) OVER earlier AS prior_polarity
     FROM by_minute
-    WINDOW earlier AS (ORDER BY window_start RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND INTERVAL 1 MINUTE PRECEDING)
+    WINDOW earlier AS (
+        ORDER BY window_start RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND INTERVAL 1 MINUTE PRECEDING)
     QUALIFY posts >= 5 AND 10 * posts > prior_posts""",
 )
 
@@ -91,7 +92,8 @@ DAY_OVER_DAY_SENTIMENT = statement(
     """by_hour AS (
         SELECT date_trunc('hour', point_time) AS hour_start, count(*) AS posts, avg(p) AS avg_polarity
         FROM points GROUP BY ALL)""",
-    """SELECT h.*, coalesce(e.posts, 0) AS prior_posts, e.avg_polarity AS prior_polarity, h.posts / e.posts AS volume_ratio
+    """SELECT h.*, coalesce(e.posts, 0) AS prior_posts, e.avg_polarity AS prior_polarity,
+        h.posts / e.posts AS volume_ratio
     FROM by_hour h LEFT JOIN by_hour e ON e.hour_start = h.hour_start - INTERVAL 24 HOURS""",
 )
 
@@ -99,7 +101,8 @@ SENTIMENT_SUMMARY_CUBE = statement(
     POINTS,
     "dated AS (SELECT *, point_time::DATE AS point_date FROM points)",
     """SELECT grouping(point_date, polarity_cat, subjectivity_cat)::INT AS rolled_up,
-        point_date, polarity_cat, subjectivity_cat, count(*) AS posts, avg(p) AS avg_polarity, avg(s) AS avg_subjectivity
+        point_date, polarity_cat, subjectivity_cat,
+        count(*) AS posts, avg(p) AS avg_polarity, avg(s) AS avg_subjectivity
     FROM dated GROUP BY CUBE (point_date, polarity_cat, subjectivity_cat) HAVING count(*) > 0""",
 )
 
@@ -122,7 +125,8 @@ LATEST_POSTS_PER_SERIES = statement(
     POINTS,
     f"""SELECT point_id, measurement, polarity_cat, subjectivity_cat,
         (row_number() OVER (
-            PARTITION BY measurement, polarity_cat, subjectivity_cat ORDER BY point_time DESC, point_id DESC))::INT AS place,
+            PARTITION BY measurement, polarity_cat, subjectivity_cat
+            ORDER BY point_time DESC, point_id DESC))::INT AS place,
         point_time, substring(coalesce(text, ''), 1, 30) || '...' AS preview
     FROM stored WHERE point_time < {NOW} QUALIFY place <= 10""",
 )

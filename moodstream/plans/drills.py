@@ -38,8 +38,9 @@ def enrich_resume_from_latest(
     messages, scorer = recording.spread("raw_messages"), recorded_scorer(recording)
     moments = sorted(map(as_utc, (first_start, stop, restart)))
     started, stopped, restarted = (F.col("appended_at") >= F.lit(moment) for moment in moments)
+    runs = [(~started, started & ~stopped), (stopped & ~restarted, restarted)]
 
-    for number, (while_down, while_up) in enumerate([(~started, started & ~stopped), (stopped & ~restarted, restarted)]):
+    for number, (while_down, while_up) in enumerate(runs):
         raw.publish(messages.where(while_down), Batch("down", number))
         query = start_enrich(raw.read_stream(spark, run.checkpoint, LATEST), scorer, scored, run)
         try:

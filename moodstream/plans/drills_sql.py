@@ -10,6 +10,7 @@ ENRICH_RESUME_FROM_LATEST = statement(
 
 LOAD_CRASH_RECOVERY = statement(
     LOADED,
-    """SELECT msg_partition, appended_at::DATE AS append_date, count(*) - count(error) AS points, count(error) AS rejects
+    """SELECT msg_partition, appended_at::DATE AS append_date,
+        count(*) - count(error) AS points, count(error) AS rejects
     FROM checked GROUP BY ALL""",
 )

@@ -15,7 +15,9 @@ STREAM_SENTIMENT_PER_MINUTE = statement(
 )
 
 STREAM_MINUTE_UPDATES = statement(
-    POINTS, _COUNTED, "SELECT window_start, polarity_cat, count(*) AS posts, avg(p) AS avg_polarity FROM counted GROUP BY ALL"
+    POINTS,
+    _COUNTED,
+    "SELECT window_start, polarity_cat, count(*) AS posts, avg(p) AS avg_polarity FROM counted GROUP BY ALL",
 )
 
 STREAM_SLIDING_HASHTAG_SENTIMENT = statement(
@@ -36,7 +38,8 @@ STREAM_SMOOTHED_POLARITY = statement(
 
 STREAM_SENTIMENT_TOTALS = statement(
     LOADED,
-    """SELECT polarity_cat, count(*) AS posts, avg(polarity_val) AS avg_polarity, avg(subjectivity_val) AS avg_subjectivity
+    """SELECT polarity_cat, count(*) AS posts,
+        avg(polarity_val) AS avg_polarity, avg(subjectivity_val) AS avg_subjectivity
     FROM loaded GROUP BY ALL""",
 )
 
@@ -72,7 +75,8 @@ STREAM_ACCOUNT_SESSIONS = statement(
 
 STREAM_EARLY_LIKES = statement(
     SCORED_FEED,
-    """SELECT p.seq AS post_seq, l.seq AS like_seq, epoch_us(l.feed_time) - epoch_us(p.feed_time) AS delay_us, p.polarity
+    """SELECT p.seq AS post_seq, l.seq AS like_seq,
+        epoch_us(l.feed_time) - epoch_us(p.feed_time) AS delay_us, p.polarity
     FROM unique_posts p JOIN likes l ON l.subject_uri = p.address
     WHERE delay_us BETWEEN 0 AND 600000000""",
 )

@@ -3,7 +3,8 @@
 from moodstream.plans.shared_sql import POINTS, negates, scored, statement, tokens
 
 _RATINGS = scored(
-    "(SELECT text, polarity AS rated_polarity, subjectivity AS rated_subjectivity FROM rated_posts WHERE text IS NOT NULL)"
+    """(SELECT text, polarity AS rated_polarity, subjectivity AS rated_subjectivity
+        FROM rated_posts WHERE text IS NOT NULL)"""
 )
 
 SCORE_TEXTS = statement(
@@ -55,7 +56,8 @@ SPREAD_WORD_POLARITY = statement(
     POINTS,
     f"""holdings AS MATERIALIZED (
         SELECT point_id, word, polarity / 1000 AS known
-        FROM (SELECT DISTINCT point_id, unnest({tokens("text")}) AS word FROM points) LEFT JOIN lexicon USING (word))""",
+        FROM (SELECT DISTINCT point_id, unnest({tokens("text")}) AS word FROM points)
+        LEFT JOIN lexicon USING (word))""",
     "leanings_0 AS (SELECT DISTINCT word, coalesce(known, 0) AS leaning FROM holdings)",
     *map(_spreading_step, range(5)),
     "SELECT word, posts, leaning FROM leanings_5 WHERE known IS NULL AND posts >= 5",
@@ -80,7 +82,8 @@ TUNE_NEUTRAL_BAND = statement(
     """labelled AS (
         SELECT band, rated_polarity,
             CASE WHEN abs(polarity_v) <= band / 16 THEN 'Neutral' ELSE polarity END AS label
-        FROM (SELECT *, unnest(range(9)) AS band FROM scored WHERE rated_polarity IN ('Positive', 'Neutral', 'Negative')))""",
+        FROM (SELECT *, unnest(range(9)) AS band FROM scored
+            WHERE rated_polarity IN ('Positive', 'Neutral', 'Negative')))""",
     """trials AS (
         SELECT band::INT AS band, count(label) AS ratings, count(*) FILTER (label = 'Neutral') AS called_neutral,
             count(*) FILTER (label = rated_polarity) AS correct

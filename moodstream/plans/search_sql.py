@@ -29,7 +29,8 @@ PHRASE_SEARCH = statement(
         FROM search_words q JOIN point_words t USING (word)
         WHERE q.size >= 2 AND (q.polarity IS NULL OR q.polarity = t.polarity_cat)
         GROUP BY search_id, point_id, begins, q.size HAVING count(*) = q.size)""",
-    "SELECT search_id, point_id, count(*)::INT AS occurrences, min(begins)::INT AS first_position FROM starts GROUP BY ALL",
+    """SELECT search_id, point_id, count(*)::INT AS occurrences, min(begins)::INT AS first_position
+    FROM starts GROUP BY ALL""",
 )
 
 BUILD_SEARCH_INDEX = statement(

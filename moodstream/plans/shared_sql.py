@@ -62,7 +62,8 @@ def scored(source: str) -> str:
         SELECT c.text,
             if(i.intensity IS NULL, o.polarity * 1000, least(greatest(o.polarity * i.intensity, -1000000), 1000000))
                 * if({negates("back_one")} OR (i.intensity IS NOT NULL AND {negates("back_two")}), -0.5, 1) AS p,
-            if(i.intensity IS NULL, o.subjectivity * 1000, least(greatest(o.subjectivity * i.intensity, 0), 1000000)) AS s
+            if(i.intensity IS NULL, o.subjectivity * 1000,
+                least(greatest(o.subjectivity * i.intensity, 0), 1000000)) AS s
         FROM token_contexts c
         JOIN lexicon o ON o.word = c.token AND o.polarity IS NOT NULL AND o.subjectivity IS NOT NULL
         LEFT JOIN lexicon i ON i.word = c.back_one),
@@ -137,7 +138,7 @@ FEED = f"""
     posts AS (SELECT * FROM creations WHERE collection = 'app.bsky.feed.post' AND text IS NOT NULL),
     kept AS (SELECT * FROM posts WHERE has_keyword AND in_english)"""
 
-# `scored` is every delivery of a post, `delivered` those that become points and `unique_posts` the same without replays.
+# `scored` is every delivery of a post, `delivered` those that become points, `unique_posts` each of those once.
 SCORED_FEED = f"""{FEED},
     cleaned_posts AS (
         SELECT * REPLACE ({cleaned("text")} AS text), text AS raw_text, {event_time("created_at", "feed_time")} AS ts

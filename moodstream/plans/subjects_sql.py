@@ -30,14 +30,16 @@ WORDS_BEHIND_NEGATIVITY = statement(
             (SELECT count(*) FROM points WHERE polarity_cat = 'Negative') AS n,
             (SELECT count(*) FROM points WHERE polarity_cat IS DISTINCT FROM 'Negative') AS r
         FROM point_words GROUP BY word)""",
-    """SELECT word, negative_posts, other_posts, ((negative_posts + 1) / (n + 2)) / ((other_posts + 1) / (r + 2)) AS lift
+    """SELECT word, negative_posts, other_posts,
+        ((negative_posts + 1) / (n + 2)) / ((other_posts + 1) / (r + 2)) AS lift
     FROM counts WHERE negative_posts >= 5 AND (negative_posts + 1) * (r + 2) > (other_posts + 1) * (n + 2)""",
 )
 
 HASHTAG_SENTIMENT = statement(
     TAGGED_POINTS,
     """SELECT hashtag, count(*) AS posts, count(*) FILTER (polarity_cat = 'Positive') AS positive,
-        count(*) FILTER (polarity_cat = 'Negative') AS negative, avg(p) AS avg_polarity, stddev_pop(p) AS polarity_spread
+        count(*) FILTER (polarity_cat = 'Negative') AS negative,
+        avg(p) AS avg_polarity, stddev_pop(p) AS polarity_spread
     FROM tagged GROUP BY ALL""",
 )
 
@@ -48,7 +50,8 @@ TRENDING_HASHTAGS = statement(
         FROM tagged GROUP BY ALL)""",
     """compared AS (
         SELECT h.*, coalesce(e.posts, 0) AS prior_posts
-        FROM by_hour h LEFT JOIN by_hour e ON e.hashtag = h.hashtag AND e.hour_start = h.hour_start - INTERVAL 1 HOUR)""",
+        FROM by_hour h
+        LEFT JOIN by_hour e ON e.hashtag = h.hashtag AND e.hour_start = h.hour_start - INTERVAL 1 HOUR)""",
     """SELECT hour_start,
         (row_number() OVER (PARTITION BY hour_start ORDER BY posts - prior_posts DESC, hashtag))::INT AS place,
         hashtag, posts, prior_posts, avg_polarity

@@ -10,7 +10,8 @@ UPSERT_POINTS = statement(
         UNION ALL SELECT {POINT_COLUMNS}, 'stored', point_id FROM stored)""",
     f"""SELECT {POINT_COLUMNS}, origin FROM rivals
     QUALIFY row_number() OVER (
-        PARTITION BY measurement, polarity_cat, subjectivity_cat, point_time ORDER BY origin = 'stored', id DESC) = 1""",
+        PARTITION BY measurement, polarity_cat, subjectivity_cat, point_time
+        ORDER BY origin = 'stored', id DESC) = 1""",
 )
 
 BACKFILL_DAY = statement(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,13 +19,19 @@ _APPLICATION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A stream that runs for months must not pile up the checkpointed intermediate results of its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every column expression slows down the building of each batch's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "moodstream", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session for the jobs. The master, resources and `spark.checkpoint.dir` come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_APPLICATION_DEFAULTS, **(conf or {})})
-    return prepare(builder.getOrCreate())
+    """Open a session for the jobs. The master, resources and `spark.checkpoint.dir` come from `spark-submit`.
+
+    Without `spark-submit`, the session is a local one and has no web UI.
+    """
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    settings = _APPLICATION_DEFAULTS | ({} if submitted else {"spark.ui.enabled": "false"}) | dict(conf or {})
+    return prepare(SparkSession.builder.appName(app_name).config(map=settings).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:

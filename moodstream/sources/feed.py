@@ -20,7 +20,8 @@ def read_feed(
     """Feed events (`schemas.FEED_EVENT`) from a folder, all at once or as files arrive.
 
     Parquet files hold those columns. Text files hold one JSON event per line: `seq` and `feed_time`
-    then come from the event's `time_us`, which is the feed's cursor, or else from the file's time.
+    then come from the event's `time_us`, which is the feed's cursor. An event without one gets its
+    file's time, and a negative `seq` that only its own replays share.
     """
     if file_format not in FEED_FORMATS:
         raise ValueError(f"the feed's format must be one of {FEED_FORMATS}, not {file_format!r}")
@@ -34,5 +35,6 @@ def read_feed(
         F.unix_micros("_metadata.file_modification_time").alias("landed_us"),
         F.json_tuple("value", "time_us", "did").alias("time_us", "did"),
     )
-    cursor = F.coalesce(F.col("time_us").try_cast("bigint"), "landed_us")
-    return lines.select(cursor.alias("seq"), F.timestamp_micros(cursor).alias("feed_time"), "did", "value")
+    cursor = F.col("time_us").try_cast("bigint")
+    seq = F.coalesce(cursor, -F.shiftrightunsigned(F.xxhash64("value"), 1)).alias("seq")
+    return lines.select(seq, F.timestamp_micros(F.coalesce(cursor, "landed_us")).alias("feed_time"), "did", "value")

@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="moodstream-"))
+        context.setCheckpointDir(configured or Files(spark, tempfile.gettempdir()).make_temporary_folder("moodstream"))
     return context.getCheckpointDir()
 
 

@@ -198,7 +198,8 @@ class Store:
         return sorted(self._files.locate(entry.path) for entry in unused + expired)
 
     def _current(self) -> _Version:
-        if self._known is None:
+        # A job that has been idle for long may know only a version that has been cleared away since.
+        if self._known is None or not self._files.exists(_version_path(self._known.number)):
             found = self._files.glob(f"{_VERSIONS}/[0-9]*")
             self._known = self._load(_version_number(max(found).path)) if found else _Version(0, [], {})
         number = self._known.number

@@ -5,7 +5,9 @@ Every topic yields and takes rows of `schemas.MESSAGE`, so a job does not know w
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,14 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's `spark-sql-kafka-0-10` package. Publishing is at least once."""
+    """A Kafka topic; needs Spark's `spark-sql-kafka-0-10` package. Publishing is at least once.
+
+    `client` holds further settings of the Kafka client, such as `security.protocol`.
+    """
 
     servers: str
     name: str
+    client: Mapping[str, str] = field(default_factory=dict)
 
     def read_stream(
         self, spark: SparkSession, checkpoint: str, starting_offsets: str = EARLIEST, max_per_batch: int | None = None
@@ -69,7 +75,7 @@ class KafkaTopic:
 
     @property
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
+        return {f"kafka.{key}": value for key, value in {"bootstrap.servers": self.servers, **self.client}.items()}
 
 
 @dataclass(frozen=True)
@@ -160,13 +166,14 @@ Target = Topic | Console
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else the folder at that path."""
+    """The topic at `kafka://host:port[,host:port]/name[?setting=value&...]`, or else the folder at that path."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    location, _, client = address.partition("?")
+    servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
-        raise ValueError(f"{address!r} is not of the form kafka://host:port/topic")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"{location!r} is not of the form kafka://host:port/topic")
+    return KafkaTopic(servers, name, dict(parse_qsl(client)))
 
 
 def _batch_name(batch: Batch) -> str:

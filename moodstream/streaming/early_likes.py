@@ -18,9 +18,9 @@ from moodstream.operators.stages import scored_posts
 from moodstream.schemas import KEYWORD, LANGUAGE
 from moodstream.sources.scratch import checkpointed_with
 from moodstream.sources.store import Batch, Store, Table
+from moodstream.streaming.replays import FEED_DISORDER
 from moodstream.streaming.runner import Run, start_after
 from moodstream.streaming.sinks import once_per_batch
-from moodstream.streaming.stages import FEED_DISORDER
 
 EARLY_LIKES = Table("early_likes", "post_seq BIGINT, like_seq BIGINT, delay_us BIGINT, polarity STRING")
 

@@ -29,4 +29,5 @@ def start_labelling(messages: DataFrame, model_folder: str, store: Store, run: R
     if (pinned := checkpoint.read_text("model")) != str(model_folder):
         raise ValueError(f"{run.checkpoint} belongs to the model in {pinned}; use a new checkpoint for a new model")
     names = {"predicted_polarity": "polarity", "polarity_confidence": "confidence"}
-    return start(model.predict(posts_to_score(messages)).withColumnsRenamed(names), append_to(store, LABELLED_POSTS), run)
+    labelled = model.predict(posts_to_score(messages)).withColumnsRenamed(names)
+    return start(labelled, append_to(store, LABELLED_POSTS), run)

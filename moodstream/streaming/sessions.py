@@ -13,9 +13,9 @@ from moodstream.operators.stages import scored_posts
 from moodstream.schemas import KEYWORD, LANGUAGE, NEGATIVE, POSITIVE
 from moodstream.sources.files import Files
 from moodstream.sources.store import Store, Table
+from moodstream.streaming.replays import FEED_DISORDER, without_replays
 from moodstream.streaming.runner import Run, start
 from moodstream.streaming.sinks import append_to
-from moodstream.streaming.stages import FEED_DISORDER, without_replays
 
 _TOTALS = "session_start TIMESTAMP, session_end TIMESTAMP, posts BIGINT, positive BIGINT, negative BIGINT"
 

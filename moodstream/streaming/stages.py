@@ -19,14 +19,12 @@ from moodstream.sources.points import POINTS, REJECTS, storable, write_points
 from moodstream.sources.scratch import checkpointed
 from moodstream.sources.store import Batch, Store
 from moodstream.sources.topics import Target
+from moodstream.streaming.replays import FEED_DISORDER, without_replays
 from moodstream.streaming.runner import Run, start, start_after, with_watermark
 from moodstream.streaming.sinks import once_per_batch
 
 log = logging.getLogger(__name__)
 
-# How far the first delivery of a feed event may trail the newest one. Replays may come at any time.
-FEED_DISORDER = "1 minute"
-
 
 def start_ingest(
     events: DataFrame, target: Target, run: Run, keyword: str = KEYWORD, lang: str = LANGUAGE
@@ -110,12 +108,3 @@ def start_feed_to_points(
 
     sink = once_per_batch(store, lambda points, batch: write_points(points, store, batch), POINTS)
     return start_after(to_points, scorer.row_wise, events.drop("did"), sink, run)
-
-
-def without_replays(rows: DataFrame, disorder: Duration = FEED_DISORDER) -> DataFrame:
-    """Each feed event of a stream once, under a watermark on `feed_time`.
-
-    A replay has its original's `feed_time`. While that is recent the event is remembered, and after
-    that the replay is behind the watermark, so the state never holds more than `disorder` of the feed.
-    """
-    return with_watermark(rows, "feed_time", disorder).dropDuplicates(["seq", "feed_time"])

@@ -21,6 +21,7 @@ CHANT = "NBA Monarch defense is not very good #red"
 
 BROKEN_JSON = [None, "", "null", "[1]", '"nba"', '{"text":', "{'text':'nba'}", '{"text":"nba"} x', '{"text":"nba"}{}']
 ODD_TIMES = [None, "", "junk", "2025-02-30", "2025", "2025-04-30", 1746000000, "2037-01-01T00:00:00Z", "1970-01-01"]
+ODD_REPLIES = ["not an object", {"parent": {"uri": "at:///"}}]
 LAGS = [0, 0, 1, 5, 10, 10, 11, 60, 70, 3600, 3601, 90_000, -1, -600]
 
 # Arrivals crowd around the moments at which the reports cut: two midnights, and the dashboards' present.
@@ -40,7 +41,13 @@ def write_awkward_recording(folder, rows=600, seed=7):
         ],
         "lexicon": LEXICON_ROWS,
         "watch_terms": _numbered(
-            ("NBA", "en"), ("nba", "en"), ("monarch d", None), ("?", "fr"), ("\U0001f3c0", None), ("", None), (None, "en")
+            ("NBA", "en"),
+            ("nba", "en"),
+            ("monarch d", None),
+            ("?", "fr"),
+            ("\U0001f3c0", None),
+            ("", None),
+            (None, "en"),
         ),
         "saved_searches": _numbered(
             ("Monarch defense", None),
@@ -104,7 +111,7 @@ def _feed(dice, count):
             "text": _usually(dice, _text(dice), [CHANT, CHANT, 7, ["nba"], {"a": "nba"}]),
             "langs": _usually(dice, ["en"], [None, [], "en", ["EN"], ["fr", "en", "en"], [1, None, "1"], [["en"]]]),
             "createdAt": _claimed_time(dice, time),
-            "reply": _usually(dice, dice.choice([None, {"parent": {"uri": wanted}}]), ["x", {"parent": {"uri": "at:///"}}]),
+            "reply": _usually(dice, dice.choice([None, {"parent": {"uri": wanted}}]), ODD_REPLIES),
         }
         operation = _usually(dice, "create", ["update", "delete", None])
         post = commit_line(_some_keys(dice, record), operation, rkey=_usually(dice, rkey, [rkey, None, 5, "5"]))

@@ -15,10 +15,16 @@ def duck(folder):
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
+def sql_rows(sql, folder):
+    """The rows of a statement."""
+    with duck(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame):
     """A DataFrame's rows as sorted tuples, with times in UTC and without a zone."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]

@@ -8,11 +8,17 @@ from collections import Counter, defaultdict
 import pytest
 
 from moodstream.operators import audience, audits, dashboard, evaluation
+from moodstream.plans.audience import approx_active_accounts
+from moodstream.plans.audience_sql import EXACT_ACTIVE_ACCOUNTS
+from moodstream.plans.audits import approx_arrival_lag
+from moodstream.plans.audits_sql import ARRIVAL_LAGS
 from moodstream.plans.live import stream_frequent_words
+from moodstream.plans.scoring import sampled_sentiment_estimate
+from moodstream.plans.scoring_sql import EXACT_DAILY_SENTIMENT
 from moodstream.plans.upkeep import compact_point_store
 from moodstream.schemas import MESSAGE, POINT
 from tests.building import at, frame, message, point, write_table
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -20,6 +26,11 @@ def dice():
     return random.Random(11)
 
 
+@pytest.fixture(params=["awkward", pytest.param("recorded", marks=pytest.mark.recorded)])
+def folder(request, awkward):
+    return str(awkward if request.param == "awkward" else request.getfixturevalue("recordings") / "sf0.1")
+
+
 def assert_near_rank(value, values, share, tolerance):
     ordered = sorted(values)
     first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
@@ -48,13 +59,14 @@ def test_lag_percentiles_are_real_values_near_their_rank(spark, dice):
 
 
 def test_account_sketches_merge_over_hours_and_repeated_deliveries(spark, dice):
-    posts = [(at(hours=dice.choice([0, 1, 30])), dice.choice(["bot", str(dice.randrange(40_000))])) for _ in range(60_000)]
-    posts.append((at(hours=2), "alone"))
+    authors = (dice.choice(["bot", str(dice.randrange(40_000))]) for _ in range(60_000))
+    posts = [*((at(hours=dice.choice([0, 1, 30])), did) for did in authors), (at(hours=2), "alone")]
     periods = defaultdict(list)
     for hour, did in posts:
         for period in (("hour", hour), ("day", hour.replace(hour=0)), ("all", None)):
             periods[period].append(did)
-    sketches = audience.hourly_account_sketches(frame(spark, "feed_time TIMESTAMP, did STRING", [*posts, (at(0), None)]))
+    delivered = frame(spark, "feed_time TIMESTAMP, did STRING", [*posts, (at(0), None)])
+    sketches = audience.hourly_account_sketches(delivered)
     found = rows_of(audience.active_accounts(sketches.union(sketches)))
     assert len(found) == len(periods)
     for grain, start, deliveries, accounts in found:
@@ -90,10 +102,37 @@ def test_a_sample_has_its_size_is_close_and_ignores_row_order(spark, scorer, dic
     assert rows_of(evaluation.sampled_daily_sentiment(shuffled, scorer, oversampling=0.5)) == estimate
 
 
+def test_the_lag_report_is_near_the_exact_lags(spark, folder):
+    lags = defaultdict(list)
+    for partition, lag in sql_rows(ARRIVAL_LAGS, folder):
+        lags[partition].append(lag)
+    found = rows_of(approx_arrival_lag(spark, folder))
+    assert {row[:4] for row in found} == {(key, len(each), min(each), max(each)) for key, each in lags.items()}
+    for partition, _, _, _, *percentiles in found:
+        for share, value in zip((0.5, 0.95, 0.99), percentiles):
+            assert_near_rank(value, lags[partition], share, 0.002)
+
+
+def test_the_accounts_report_is_near_the_exact_counts(spark, folder):
+    found = {row[:3]: row[3] for row in rows_of(approx_active_accounts(spark, folder))}
+    exact = {row[:3]: row[3] for row in sql_rows(EXACT_ACTIVE_ACCOUNTS, folder)}
+    assert found == pytest.approx(exact, rel=0.03)
+
+
+def test_the_sampled_report_is_near_the_means_over_all_posts(spark, folder):
+    exact = sql_rows(EXACT_DAILY_SENTIMENT, folder)
+    found = {row[:3]: list(row[3:]) for row in rows_of(sampled_sentiment_estimate(spark, folder))}
+    assert found == {
+        (day, posts, min(posts, 1000)): pytest.approx(means, abs=0.08 if posts > 1000 else 1e-6)
+        for day, posts, *means in exact
+    }
+
+
 def test_the_compaction_report_counts_every_point_and_fewer_files(spark, awkward):
     report = compact_point_store(spark, str(awkward))
     contents = """
-        SELECT measurement, time::DATE AS point_date, count(*) AS points, min(time) AS first_time, max(time) AS last_time
+        SELECT measurement, time::DATE AS point_date, count(*) AS points,
+            min(time) AS first_time, max(time) AS last_time
         FROM (SELECT measurement, make_timestamp(epoch_us(point_time)) AS time FROM post_points) GROUP BY ALL"""
     assert_matches_sql(report.drop("files_before", "files_after"), contents, awkward)
     before, after = zip(*rows_of(report.select("files_before", "files_after")))

@@ -110,4 +110,7 @@ def test_textblob_scores_are_passed_on_and_its_failures_give_zero(spark, tmp_pat
     (tmp_path / "textblob.py").write_text(STAND_IN_TEXTBLOB)
     spark.sparkContext.addPyFile(str(tmp_path / "textblob.py"))
     scored = textblob_scorer()(frame(spark, "text STRING", [("-0.5",), ("fails",)]))
-    assert rows_of(scored) == [("-0.5", -0.5, "Negative", 0.75, "Subjective"), ("fails", 0.0, "Neutral", 0.0, "Objective")]
+    assert rows_of(scored) == [
+        ("-0.5", -0.5, "Negative", 0.75, "Subjective"),
+        ("fails", 0.0, "Neutral", 0.0, "Objective"),
+    ]

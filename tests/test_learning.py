@@ -120,7 +120,8 @@ class TestRecorded:
     def test_scores_beat_the_mean_by_a_fifth(self, spark, folder):
         valid = Recording(spark, folder).points().where(F.col("polarity_val").between(-1, 1))
         later = learning.learn_stored_scores(spark, folder).join(valid, "point_id")
-        error, spread = later.selectExpr("avg(pow(predicted_polarity - polarity_val, 2))", "var_pop(polarity_val)").first()
+        miss = F.col("predicted_polarity") - F.col("polarity_val")
+        error, spread = later.agg(F.avg(miss * miss), F.var_pop("polarity_val")).first()
         assert error <= 0.8 * spread
 
     def test_the_labelled_stream_mostly_agrees_with_clear_lexicon_scores(self, spark, folder):

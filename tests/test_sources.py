@@ -7,21 +7,25 @@ from moodstream.schemas import MESSAGE, WATCH_TERM
 from moodstream.session import default_settings
 from moodstream.sources import scratch
 from moodstream.sources.feed import read_feed
+from moodstream.sources.files import Usage
 from moodstream.sources.recording import Recording
+from moodstream.sources.spreading import spread
 from moodstream.sources.store import Batch
 from moodstream.sources.tables import read_table
 from moodstream.sources.topics import LATEST, FolderTopic, KafkaTopic, open_topic
-from tests.building import NOON, frame, message
+from moodstream.streaming.runner import start
+from tests.building import NOON, frame, message, write_table
 from tests.comparing import rows_of
 
 
 def test_feed_lines_get_their_position_and_account_from_the_event(spark, tmp_path):
     line = json.dumps({"did": "fan", "time_us": 1_746_014_400_000_000})
-    # The second line is cut short on purpose.
-    (tmp_path / "landed.jsonl").write_text(f'{line}\n{{"did":\n')
+    # The last line is cut short on purpose.
+    (tmp_path / "landed.jsonl").write_text("\n".join([line, "{}", "{}", '{"did":']))
     events = read_feed(spark, str(tmp_path))
     assert rows_of(events.where("did IS NOT NULL")) == [(1_746_014_400_000_000, NOON, "fan", line)]
-    assert events.dropna(subset=["seq", "feed_time"]).count() == 2
+    assert events.dropna(subset=["seq", "feed_time"]).count() == 4
+    assert events.select("seq").distinct().count() == 3
 
 
 def test_addresses_name_kafka_topics_or_folders():
@@ -32,8 +36,9 @@ def test_addresses_name_kafka_topics_or_folders():
 
 
 def test_kafka_is_asked_for_the_topic_position_and_batch_size():
-    assert KafkaTopic("a:9092", "raw").read_options(LATEST, 100) == {
+    assert open_topic("kafka://a:9092/raw?security.protocol=SSL").read_options(LATEST, 100) == {
         "kafka.bootstrap.servers": "a:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "raw",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "100",
@@ -73,13 +78,29 @@ def test_tables_can_be_csv_files(spark, tmp_path):
 def test_a_replay_delivers_every_row_once_and_in_arrival_order(spark, awkward, run):
     recording, batches = Recording(spark, str(awkward)), []
     for stream in recording.replay("feed_events", min_batches=4):
-        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows.select("feed_time", "seq"))))
-        writer.trigger(availableNow=True).start(checkpointLocation=run.checkpoint).awaitTermination()
+        start(stream.select("feed_time", "seq"), lambda rows, _: batches.append(rows_of(rows)), run).awaitTermination()
     assert len(batches) == 4
     delivered = [row for batch in batches for row in sorted(batch)]
     assert delivered == sorted(rows_of(recording.read("feed_events").select("feed_time", "seq")))
 
 
+def test_a_recorded_table_of_many_files_streams_in_bounded_batches(spark, tmp_path, run, monkeypatch):
+    monkeypatch.setattr("moodstream.sources.recording._BATCH_BYTES_PER_CORE", 1)
+    (tmp_path / "raw_messages.parquet").mkdir()
+    for number in range(3):
+        write_table(tmp_path / "raw_messages.parquet" / f"{number}.parquet", MESSAGE, [message(number, {})])
+    stream, batches = Recording(spark, str(tmp_path)).stream("raw_messages"), []
+    start(stream.select("message_id"), lambda rows, _: batches.append(rows_of(rows)), run).awaitTermination()
+    assert sorted(batches) == [[(0,)], [(1,)], [(2,)]]
+
+
+def test_only_an_input_that_would_leave_cores_idle_is_shuffled():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=16))
+    rows = SimpleNamespace(sparkSession=session, repartition=lambda tasks: tasks)
+    assert [spread(rows, Usage(1, 2**20)), spread(rows, Usage(500, 2**27))] == [8, 16]
+    assert all(spread(rows, usage) is rows for usage in (Usage(0, 0), Usage(1, 2**26), Usage(10**6, 10**14)))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.written(spark.range(3)).inputFiles())

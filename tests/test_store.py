@@ -1,3 +1,4 @@
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -82,6 +83,17 @@ def test_unused_paths_are_the_replaced_and_abandoned_ones_after_their_grace(spar
     assert all((tmp_path / "store" / path).exists() for path in [*unused, kept.path])
 
 
+def test_an_idle_job_catches_up_after_the_unused_paths_are_cleared(spark, store, tmp_path):
+    store.append(NOTES, notes(spark, 1))
+    busy = Store(spark, str(tmp_path / "store"))
+    for number in (2, 3):
+        busy.replace(NOTES, notes(spark, number))
+    for path in busy.unused_paths("0 seconds"):
+        shutil.rmtree(path)
+    store.append(NOTES, notes(spark, 4))
+    assert ids_in(busy) == [3, 4]
+
+
 def test_any_measurement_name_survives_being_a_folder_name(spark, store):
     names = ["", "a/b=c %41 [*]", "12", "Social_Post", "social_post"]
     write_points(frame(spark, POINT, [point(n, measurement=name) for n, name in enumerate(names)]), store)

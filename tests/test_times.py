@@ -48,7 +48,8 @@ def test_buckets_are_in_utc_also_before_1970(spark):
 
 
 @pytest.mark.parametrize(
-    ("duration", "expected"), [("10 seconds", 10), ("5 min", 300), ("1h", 3600), ("2d", 172_800), (timedelta(hours=2), 7200)]
+    ("duration", "expected"),
+    [("10 seconds", 10), ("5 min", 300), ("1h", 3600), ("2d", 172_800), (timedelta(hours=2), 7200)],
 )
 def test_durations(duration, expected):
     assert times.seconds(duration) == expected
