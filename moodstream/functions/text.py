@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,12 @@ def words(text: Column) -> Column:
     return _lower_matches(text, WORD, 0)
 
 
+def words_of(text: str) -> list[str]:
+    """`words` for a single text that is not in a table, such as a search."""
+    runs = groupby(text, lambda character: character.isalpha() or character.isdecimal())
+    return ["".join(run).lower() for is_word, run in runs if is_word]
+
+
 def hashtags(text: Column) -> Column:
     """The text's distinct hashtags, lower-cased and without the `#`. Null text has none."""
     return F.array_distinct(_lower_matches(text, HASHTAG, 1))

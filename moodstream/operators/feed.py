@@ -97,24 +97,19 @@ def to_raw_posts(posts: DataFrame) -> DataFrame:
 
 
 def new_posts(events: DataFrame) -> DataFrame:
-    """Every newly created post with a text, whatever its subject or language."""
-    return (
-        events.transform(decode_feed)
-        .transform(drop_malformed)
-        .transform(filter_collection)
-        .transform(filter_creates)
-        .transform(extract_record)
-        .where(F.col("text").isNotNull())
-    )
+    """Every newly created post with a text, whatever its subject or language.
+
+    Most of a feed is likes and other events without a text, and those lines are skipped without being parsed.
+    """
+    return _parsed_posts(events.where(json_values.may_contain(F.col("value"), "text", any_case=False)))
 
 
 def keyword_posts(events: DataFrame, keyword: str = KEYWORD, lang: str | None = LANGUAGE) -> DataFrame:
     """The new posts that mention the keyword and declare the language, or any language for None.
 
-    Most of a feed is about something else, and those lines are skipped without being parsed.
+    Lines without the keyword are skipped without being parsed.
     """
-    candidates = events.where(json_values.may_contain(F.col("value"), keyword))
-    posts = filter_keyword(new_posts(candidates), keyword)
+    posts = filter_keyword(_parsed_posts(events.where(json_values.may_contain(F.col("value"), keyword))), keyword)
     return posts if lang is None else filter_language(posts, lang)
 
 
@@ -152,6 +147,17 @@ def sent_log(posts: DataFrame, length: int = 40) -> DataFrame:
     return posts.select("seq", "feed_time", preview(F.col("text"), length).alias("preview"))
 
 
+def _parsed_posts(events: DataFrame) -> DataFrame:
+    return (
+        events.transform(decode_feed)
+        .transform(drop_malformed)
+        .transform(filter_collection)
+        .transform(filter_creates)
+        .transform(extract_record)
+        .where(F.col("text").isNotNull())
+    )
+
+
 def _parsed_event() -> Column:
     line = F.col("value")
 

@@ -67,30 +67,35 @@ def page_rank(
     """Each `node` of the `source` to `target` links with its `links_out`, `links_in` and `rank`.
 
     Repeated links each count. A node without outgoing links shares its rank among all nodes.
+
+    Each iteration gives all nodes the same base, which then travels along the links. The travelling is
+    done once for a base of 1, so that no iteration waits for a global sum, and is weighted afterwards.
     """
     edges = checkpointed(links.groupBy("source", "target").agg(F.count("*").alias("links")))
     ends = edges.selectExpr("stack(2, source, links, 0L, target, 0L, links) AS (node, links_out, links_in)")
     degrees = ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("links_out", "links_in")))
     nodes, measured = checkpointed_with(degrees, count=F.count("*"), size=total_bytes())
-    count, small = measured["count"] or 1, measured["size"] <= max_broadcast_bytes
+    small = measured["size"] <= max_broadcast_bytes
     shares = checkpointed(
         edges.withColumnRenamed("source", "node")
         .join(broadcast_if(small, nodes), "node")
-        .select("node", "target", (F.col("links") / F.col("links_out")).alias("share"))
+        .select("node", "target", (damping * F.col("links") / F.col("links_out")).alias("share"))
     )
 
-    # A rank is a base that all nodes have in common plus the damped inflow over the node's own links.
-    base, inflows = 1 / count, nodes.select("node", F.lit(0.0).alias("inflow"))
-
-    def with_rank(rows: DataFrame) -> DataFrame:
-        joined = rows.join(broadcast_if(small, inflows), "node", "left")
-        return joined.withColumn("rank", base + damping * F.zeroifnull("inflow")).drop("inflow")
-
+    waves = [nodes.select("node", F.lit(1.0).alias("mass"))]
     for _ in range(iterations):
-        flows = with_rank(shares).groupBy("target").agg(F.sum(F.col("rank") * F.col("share")))
-        inflows, sent = checkpointed_with(flows.toDF("node", "inflow"), total=F.zeroifnull(F.sum("inflow")))
-        base = (1 - damping * sent["total"]) / count
-    return with_rank(nodes)
+        sent = shares.join(broadcast_if(small, waves[-1]), "node").groupBy(F.col("target").alias("node"))
+        waves.append(checkpointed(sent.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
+    aged = reduce(DataFrame.union, (wave.withColumn("age", F.lit(age)) for age, wave in enumerate(waves)))
+
+    # A base makes up for whatever the older ones have lost, so that the ranks always add up to 1.
+    left_at_age = dict(aged.groupBy("age").sum("mass").collect())
+    bases: list[float] = []
+    for _ in waves:
+        travelling = sum(base * left_at_age.get(age, 0) for age, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - travelling) / (measured["count"] or 1))
+    ranks = aged.groupBy("node").agg(F.sum(F.col("mass") * F.lit(bases)[F.col("age")]).alias("rank"))
+    return nodes.join(ranks, "node")
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:

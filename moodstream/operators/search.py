@@ -14,7 +14,7 @@ from moodstream.functions.once import with_columns_once
 from moodstream.functions.ranking import top_per_group
 from moodstream.functions.sentiment import avg_polarity
 from moodstream.functions.sizing import MAX_BROADCAST_BYTES, broadcast_if, can_broadcast
-from moodstream.functions.text import words
+from moodstream.functions.text import words, words_of
 from moodstream.operators.anchors import AnchoredRules
 from moodstream.operators.dashboard import filter_tags
 from moodstream.schemas import NEGATIVE
@@ -41,9 +41,12 @@ BM25_B = 0.75
 
 def search_posts(points: DataFrame, terms: str | Sequence[str], polarity: str | None = None) -> DataFrame:
     """The points, of one polarity tag if given, whose text has every word of `terms`. No words match nothing."""
-    wanted = _search_words(terms)
-    has_all = (F.size(wanted) > 0) & (F.size(F.array_except(wanted, words(F.col("text")))) == 0)
-    return filter_tags(points, polarity_cat=polarity).where(has_all)
+    text, wanted = F.col("text"), _search_words(terms)
+    found = filter_tags(points, polarity_cat=polarity).where(F.lit(bool(wanted)))
+    # Few texts pass a substring test, and only those are cut into words. Beyond ASCII, case depends on context.
+    for word in filter(str.isascii, wanted):
+        found = found.where(F.lower(text).contains(word))
+    return found.where(F.size(F.array_except(F.lit(wanted), words(text))) == 0)
 
 
 class SavedSearches:
@@ -84,7 +87,7 @@ class SavedSearches:
         )
 
     def _candidates(self, points: DataFrame) -> DataFrame:
-        worded = points.withColumn("text_words", words(F.col("text")))
+        worded = with_columns_once(points, text_words=words(F.col("text")))
         return self._rules.candidates(worded, F.col("text_words"), "point_id").where(_polarity_fits())
 
 
@@ -144,17 +147,16 @@ def read_index(store: Store) -> DataFrame:
 
 def search_index(store: Store, terms: str | Sequence[str]) -> DataFrame:
     """The `point_id` of each indexed point that has every word of `terms`, without reading any text."""
-    wanted = F.array_distinct(_search_words(terms))
-    sought, buckets = store.spark.range(1).select(wanted, F.transform(wanted, lambda word: _bucket(word))).first()
-    folders = [folder for folder in store.folders(POSTINGS) if int(folder.partition[0]) in buckets]
-    found = store.read(POSTINGS, folders).where(F.col("word").isin(sought))
-    return found.groupBy("point_id").count().where(F.col("count") == len(sought)).select("point_id")
+    wanted = _search_words(terms)
+    buckets = [_bucket(F.lit(word)) for word in wanted]
+    found = store.read(POSTINGS).where(F.col("bucket").isin(buckets) & F.col("word").isin(wanted))
+    return found.groupBy("point_id").count().where(F.col("count") == len(wanted)).select("point_id")
 
 
 def _occurrences(points: DataFrame, *carried: str) -> DataFrame:
     """Every `word` of every text, with its `index` from 0 and the number of `text_words`."""
-    worded = points.select("point_id", *carried, words(F.col("text")).alias("words"))
-    sized = worded.withColumn("text_words", F.size("words"))
+    worded = with_columns_once(points, words=words(F.col("text")))
+    sized = worded.select("point_id", *carried, "words", F.size("words").alias("text_words"))
     return sized.select("*", F.posexplode("words").alias("index", "word")).drop("words")
 
 
@@ -163,8 +165,8 @@ def _counted(occurrences: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").cast("int").alias("uses"), (F.min("index") + 1).alias("first_position"))
 
 
-def _search_words(terms: str | Sequence[str]) -> Column:
-    return words(F.lit(terms if isinstance(terms, str) else " ".join(terms)))
+def _search_words(terms: str | Sequence[str]) -> list[str]:
+    return sorted(set(words_of(terms if isinstance(terms, str) else " ".join(terms))))
 
 
 def _parsed(searches: DataFrame) -> DataFrame:

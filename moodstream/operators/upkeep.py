@@ -114,17 +114,14 @@ def compact(store: Store, table: Table = POINTS, target_bytes: int = TARGET_FILE
 
     Folders whose files are large enough already are left alone. A keyed table also sheds outdated rows.
     """
-    small: dict[tuple[str, ...], list[Folder]] = defaultdict(list)
+    partitions: dict[tuple[str, ...], list[Folder]] = defaultdict(list)
     for folder in store.folders(table):
-        if folder.size < folder.files * target_bytes / 2:
-            small[folder.partition].append(folder)
+        partitions[folder.partition].append(folder)
     files_wanted, merged = {}, []
-    for partition, folders in small.items():
-        usage = usage_of(folders)
-        wanted = math.ceil(usage.size / target_bytes)
-        if wanted < usage.files:
-            files_wanted["/".join(partition)] = wanted
-            merged += folders
+    for partition, folders in partitions.items():
+        if due := _outweighed(folders) if table.key else _fragmented(folders, target_bytes):
+            files_wanted["/".join(partition)] = math.ceil(usage_of(due).size / target_bytes)
+            merged += due
     if not merged:
         return
     rows = store.read(table, merged)
@@ -148,6 +145,24 @@ def file_counts(store: Store) -> DataFrame:
     return store.spark.createDataFrame(listed).groupBy(*partition).agg(F.sum("files").alias("files"))
 
 
+def _fragmented(folders: list[Folder], target_bytes: int) -> list[Folder]:
+    """The folders of small files, if merging them would leave fewer files."""
+    small = [folder for folder in folders if folder.size < folder.files * target_bytes / 2]
+    usage = usage_of(small)
+    return small if math.ceil(usage.size / target_bytes) < usage.files else []
+
+
+def _outweighed(folders: list[Folder]) -> list[Folder]:
+    """All folders from the oldest one that is no larger than those after it, which may have superseded its rows.
+
+    A large folder is thus rewritten ever more rarely, and the table stays within twice the size of its largest.
+    """
+    for index, folder in enumerate(folders):
+        if folder.size <= usage_of(folders[index + 1 :]).size:
+            return folders[index:]
+    return []
+
+
 def _summarise(points: DataFrame) -> DataFrame:
     groups = points.groupBy("measurement", hour_start("point_time"), *TAGS)
     return groups.agg(posts_count(), *score_totals("polarity"), *score_totals("subjectivity"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from moodstream.operators import dashboard, stages
+from moodstream.operators.search import extend_index, search_index
 from moodstream.plans import dashboards, search, subjects
 from moodstream.schemas import POINT
 from moodstream.sources.points import write_points
@@ -69,5 +70,14 @@ def test_leaders_are_picked_in_each_task_before_the_shuffle(spark, awkward, plan
 
 
 @pytest.mark.parametrize("report", [search.saved_search_summary, search.phrase_search, subjects.watch_term_sentiment])
-def test_rules_meet_posts_without_a_join_of_all_to_all(spark, awkward, plan_of, report):
-    assert not re.search("NestedLoop|Cartesian", plan_of(report(spark, str(awkward))))
+def test_rules_meet_posts_without_a_join_of_all_to_all_or_a_second_look_at_the_text(spark, awkward, plan_of, report):
+    plan = plan_of(report(spark, str(awkward)))
+    assert not re.search("NestedLoop|Cartesian", plan)
+    assert not re.search(r"Condition : .*regexp_extract_all\(coalesce\(text", plan)
+
+
+def test_an_index_lookup_reads_one_bucket_and_no_text(recording, store, plan_of):
+    extend_index(store, recording.points())
+    plan = plan_of(search_index(store, "Monarch"))
+    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan)
+    assert "EqualTo(word,monarch)" in plan

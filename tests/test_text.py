@@ -59,6 +59,7 @@ def test_words_are_runs_of_letters_and_digits_in_any_script(spark):
         None: [],
     }
     assert_maps(spark, text.words, expected)
+    assert all(text.words_of(each or "") == words for each, words in expected.items())
 
 
 def test_hashtags_count_once_whatever_their_case(spark):

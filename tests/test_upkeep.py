@@ -6,7 +6,7 @@ from moodstream.operators import upkeep
 from moodstream.operators.scoring import LexiconScorer
 from moodstream.schemas import POINT
 from moodstream.sources.points import POINTS, point_folders, read_points, write_points
-from moodstream.sources.store import Store
+from moodstream.sources.store import Store, Table
 from tests.building import at, frame, point
 from tests.comparing import assert_same_rows, rows_of
 
@@ -96,6 +96,23 @@ def test_compaction_leaves_files_that_are_large_enough(store):
     assert store.folders(POINTS) == before
 
 
+def test_a_keyed_table_sheds_outdated_rows_once_newer_ones_outweigh_them(spark, store):
+    table = Table("latest", "id INT, version BIGINT", key=("id",))
+
+    def upsert(version, keys):
+        store.append(table, frame(spark, table.schema, [(key, version) for key in range(keys)]))
+
+    for version, keys in enumerate([5000, 1, 1, 1]):
+        upsert(version, keys)
+    large = store.folders(table)[0]
+    upkeep.compact(store, table)
+    assert store.folders(table)[:-1] == [large]
+    upsert(4, 5000)
+    upkeep.compact(store, table, target_bytes=5000)
+    assert len(store.folders(table)) == 1
+    assert rows_of(store.read(table).groupBy("version").count()) == [(4, 5000)]
+
+
 def test_a_compaction_that_stops_midway_loses_and_doubles_nothing(store, monkeypatch):
     append(store, point(1))
     append(store, point(2))
