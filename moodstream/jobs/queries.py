@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodstream.operators import dashboard, hashtags, series, upkeep, vocabulary
+from moodstream.operators import audits, dashboard, discovery, hashtags, series, upkeep, vocabulary
 from moodstream.operators.search import search_index, search_posts
 from moodstream.plans.catalog import reports
 from moodstream.schemas import MEASUREMENT, POINT_FIELDS, TAGS
@@ -34,13 +34,21 @@ PANELS: dict[str, Callable[[DataFrame, Timeframe], DataFrame]] = {
     "spikes": lambda points, frame: series.volume_spikes(points, every=frame.every),
     "negative_episodes": lambda points, frame: series.negative_episodes(points, frame.every),
     "label_shares": lambda points, _: series.hourly_label_shares(points),
+    "day_over_day": lambda points, _: series.compare_with_earlier_hours(points),
+    "cube": lambda points, _: dashboard.summary_cube(points),
     "polarity_band": lambda points, _: dashboard.polarity_band(points),
     "heatmap": lambda points, _: dashboard.score_heatmap(points),
     "extremes": lambda points, _: dashboard.hourly_extremes(points),
     "latest": lambda points, frame: dashboard.latest_per_series(points, frame.now),
     "top_words": lambda points, _: vocabulary.top_words(points),
+    "negative_words": lambda points, _: vocabulary.words_behind_negativity(points),
     "hashtags": lambda points, _: hashtags.hashtag_sentiment(points),
     "trending": lambda points, _: hashtags.trending_hashtags(points),
+    "hashtag_groups": lambda points, _: hashtags.topic_groups(points),
+    "topics": lambda points, _: discovery.topic_sentiment(points),
+    "repeats": lambda points, _: audits.repeated_posts(points),
+    "mismatches": lambda points, _: audits.label_score_mismatches(points),
+    "watermark_loss": lambda points, frame: audits.watermark_loss(points, every=frame.every),
 }
 
 

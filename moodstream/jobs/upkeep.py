@@ -16,6 +16,7 @@ from moodstream.sources.feed import read_feed
 from moodstream.sources.points import read_points
 from moodstream.sources.store import Store
 from moodstream.sources.tables import read_table
+from moodstream.sources.topics import FolderTopic
 
 
 def backfill(
@@ -36,9 +37,10 @@ def backfill(
     upkeep.replace_day(Store(spark, store), points, day, measurement)
 
 
-def merge(spark: SparkSession, points: str, store: str) -> None:
-    """Merge a table of points into the store, keeping one point per measurement, tags and time."""
-    upkeep.upsert_points(Store(spark, store), read_table(spark, points, schemas.POINT))
+def merge(spark: SparkSession, messages: str, store: str, measurement: str = MEASUREMENT) -> None:
+    """Merge scored messages into the store, keeping only the last point per measurement, tags and time."""
+    points, _ = stages.load(FolderTopic(messages).read(spark), measurement)
+    upkeep.upsert_points(Store(spark, store), points)
 
 
 def rescore(

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from moodstream.operators.scoring import LexiconScorer
+from moodstream.sources.files import Files
 from moodstream.sources.points import write_points
 from moodstream.sources.recording import Recording
 from moodstream.sources.scratch import work_folder
@@ -25,13 +26,14 @@ class Workspace:
     """Lives in the shared checkpoint folder until the application ends."""
 
     def __init__(self, spark: SparkSession):
-        self._root = work_folder(spark, "workspace")
+        self._files = Files(spark, work_folder(spark, "workspace"))
         self.store = Store(spark, self.path("store"))
 
     def path(self, name: str) -> str:
-        return f"{self._root}/{name}"
+        return self._files.locate(name)
 
     def topic(self, name: str) -> FolderTopic:
+        self._files.make_folder(f"topics/{name}")
         return FolderTopic(self.path(f"topics/{name}"))
 
     def run(self, job: str) -> Run:

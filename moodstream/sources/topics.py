@@ -90,7 +90,7 @@ class FolderTopic:
     def read(self, spark: SparkSession, route: str | None = None) -> DataFrame:
         """All messages published so far, on any route. `route` names the integer column that routed them."""
         schema = f"{schemas.MESSAGE}, {route} BIGINT" if route else schemas.MESSAGE
-        return spread(self._load(spark, spark.read.schema(schema)), Files(spark, self.path).usage())
+        return spread(self._load(spark.read.schema(schema)), Files(spark, self.path).usage())
 
     def read_stream(
         self, spark: SparkSession, checkpoint: str, starting_offsets: str = EARLIEST, max_per_batch: int | None = None
@@ -105,7 +105,9 @@ class FolderTopic:
         reader = spark.readStream.schema(schemas.MESSAGE)
         if max_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_per_batch)
-        messages = self._load(spark, reader)
+        # A reader may start before the job that publishes to it.
+        Files(spark, self.path).make_folder()
+        messages = self._load(reader)
         start = self._starting_position(spark, checkpoint, starting_offsets)
         return messages.where(_file_time() > start) if start else messages
 
@@ -133,8 +135,7 @@ class FolderTopic:
                 files.make_folder(topic)
                 files.move(written.path, f"{topic}/{_batch_name(batch)}")
 
-    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        Files(spark, self.path).make_folder()
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
     def _starting_position(self, spark: SparkSession, checkpoint: str, starting_offsets: str) -> int:
