@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
+import shlex
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,9 @@ TABLES: dict[str, Callable[[Store], DataFrame]] = {
     "labelled_posts": _reader(learned.LABELLED_POSTS),
 }
 
+# How to read a report's parameter from text, by the type of its default.
+_PARAMETER_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, tuple: str.split}
+
 
 def query(
     spark: SparkSession,
@@ -107,6 +112,26 @@ def show(spark: SparkSession, store: str, table: str) -> DataFrame:
     return TABLES[table](Store(spark, store))
 
 
-def report(spark: SparkSession, name: str, recording: str) -> DataFrame:
+def report(spark: SparkSession, name: str, recording: str, parameters: str | None = None) -> DataFrame:
     """Run a ready-made report over a recording."""
-    return reports()[name](spark, recording)
+    chosen, given = reports()[name], {}
+    defaults = _defaults(chosen)
+    for assignment in shlex.split(parameters or ""):
+        key, _, text = assignment.partition("=")
+        if key not in defaults:
+            raise ValueError(f"{name} has the parameters {list(defaults)}, but not {key!r}")
+        given[key] = _PARAMETER_READERS.get(type(defaults[key]), str)(text)
+    return chosen(spark, recording, **given)
+
+
+def describe_reports() -> str:
+    """Every report with its parameters and what it returns."""
+    return "\n".join(
+        f"{name}({', '.join(_defaults(each))})\n    {inspect.getdoc(each).splitlines()[0]}"
+        for name, each in reports().items()
+    )
+
+
+def _defaults(function: Callable) -> dict[str, object]:
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}

@@ -18,10 +18,14 @@ class AnchoredRules:
     def candidates(self, posts: DataFrame, keys: Column, post_id: str) -> DataFrame:
         """Each post with the columns of each rule whose anchor is among the post's `keys`.
 
-        Rules that can be broadcast are matched in place. Otherwise only the keys and the unique
-        `post_id` are shuffled, and the matching posts are fetched afterwards.
+        Rules that can be broadcast are matched in place. Otherwise only the keys and `post_id` are
+        shuffled, and the matching posts are fetched afterwards. Rows that share an id must be copies.
+
+        Filter the result without lambda functions. They would take the join out of generated code, and
+        the whole post would then be copied once for each of its keys.
         """
         anchors = F.explode(F.array_distinct(keys)).alias("anchor")
         if self._small:
             return posts.select("*", anchors).join(F.broadcast(self._rules), "anchor").drop("anchor")
-        return posts.join(posts.select(post_id, anchors).join(self._rules, "anchor").drop("anchor"), post_id)
+        found = posts.select(post_id, anchors).join(self._rules, "anchor").drop("anchor").distinct()
+        return posts.join(found, post_id)

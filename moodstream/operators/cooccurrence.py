@@ -14,6 +14,7 @@ deal with the wide ones:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,64 +40,63 @@ def linked_items(
     def links(shared: Column) -> Column:
         return suffices(shared, F.col("a_total") + F.col("b_total") - shared)
 
-    is_wide = F.col("width") > narrow_width
-    items = checkpointed(_describe_items(members, is_wide, suffices))
-    is_twin = F.col("item") != F.col("spokesman")
-    held, found = checkpointed_with(
-        members.join(items.where(~is_twin).drop("spokesman"), "item"), wide=F.count_if(is_wide)
-    )
+    items = checkpointed(_describe_items(members, narrow_width, suffices))
+    is_twin, proposes = F.col("item") != F.col("stand_in"), F.col("width") <= F.col("reach")
+    held, found = checkpointed_with(members.join(items.where(~is_twin), "item"), held_back=F.count_if(~proposes))
 
-    def side(rows: DataFrame, name: str, *others: Column | str) -> DataFrame:
-        totals = (F.col(total).alias(f"{name}_{total}") for total in ("total", "wide_total"))
-        return rows.select("basket", F.col("item").alias(name), *totals, *others)
+    def side(name: str, *others: str) -> DataFrame:
+        total, rank = F.col("total").alias(f"{name}_total"), F.struct("reach", "item").alias(f"{name}_rank")
+        return held.where(proposes).select("basket", F.col("item").alias(name), total, rank, *others)
 
-    proposing = held.where(~is_wide | (F.col("width") <= F.col("reach")))
-    narrow_weight = F.when(is_wide, 0).otherwise(F.col("weight")).alias("narrow_weight")
+    # `a` has the shorter reach, so only the baskets that it holds back can be missing from `shared`.
     pairs = (
-        side(proposing, "a", narrow_weight)
-        .join(side(proposing, "b"), "basket")
-        .where((F.col("a") < F.col("b")) & links(F.least("a_total", "b_total")))
-        .groupBy("a", "b", "a_total", "b_total", F.least("a_wide_total", "b_wide_total").alias("uncounted"))
-        .agg(F.sum("narrow_weight").alias("shared"))
-        .where(links(F.col("shared") + F.col("uncounted")))
+        side("a", "weight", "held_back")
+        .join(side("b"), "basket")
+        .where((F.col("a_rank") < F.col("b_rank")) & links(F.least("a_total", "b_total")))
+        .groupBy("a", "b", "a_total", "b_total", "held_back")
+        .agg(F.sum("weight").alias("shared"))
+        .where(links(F.col("shared") + F.col("held_back")))
     )
-    if found["wide"]:
+    if found["held_back"]:
         pairs = checkpointed(pairs)
-        in_wide = _shared_weight(pairs.where(~links(F.col("shared"))), held.where(is_wide))
-        pairs = pairs.join(in_wide, ["a", "b"], "left").where(links(F.col("shared") + F.zeroifnull("weight")))
-    return pairs.select("a", "b").union(items.where(is_twin).select("spokesman", "item"))
+        missing = _shared_weight(pairs.where(~links(F.col("shared"))), held.where(~proposes), held)
+        pairs = pairs.join(missing, ["a", "b"], "left").where(links(F.col("shared") + F.zeroifnull("weight")))
+    return pairs.select("a", "b").union(items.where(is_twin).select("stand_in", "item"))
+
 
+def _describe_items(members: DataFrame, narrow_width: int, suffices: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each item that could be linked, with its `total` weight and the twin that is its `stand_in`.
 
-def _describe_items(members: DataFrame, is_wide: Column, suffices) -> DataFrame:
-    """Each item that could be linked: its weights, the `reach` up to which baskets propose, and its `spokesman`."""
+    Its baskets propose pairs up to the width `reach`, and the wider ones weigh `held_back`.
+    """
     # Two sums of 64-bit hashes identify an item's set of baskets without collecting it.
     marks = {f"mark_{seed}": F.xxhash64(F.lit(seed), "basket").cast("decimal(28)") for seed in (1, 2)}
     by_width = members.groupBy("item", "width").agg(
         F.sum("weight").alias("weight"), *(F.sum(mark).alias(name) for name, mark in marks.items())
     )
     item = Window.partitionBy("item")
-    from_here_up = F.sum("weight").over(item.orderBy(F.desc("width")))
+    could_link = suffices(F.sum("weight").over(item.orderBy(F.desc("width"))), F.sum("weight").over(item))
     return (
-        by_width.withColumn("could_link", suffices(from_here_up, F.sum("weight").over(item)))
+        by_width.withColumn("proposes", could_link | (F.col("width") <= narrow_width))
         .groupBy("item")
         .agg(
             F.sum("weight").alias("total"),
-            F.sum(F.when(is_wide, F.col("weight")).otherwise(0)).alias("wide_total"),
-            F.max(F.when(F.col("could_link"), F.col("width"))).alias("reach"),
+            F.max(F.when(F.col("proposes"), F.col("width"))).alias("reach"),
+            F.sum(F.when(F.col("proposes"), 0).otherwise(F.col("weight"))).alias("held_back"),
             *(F.sum(name).alias(name) for name in marks),
         )
-        .where(F.col("reach").isNotNull())
-        .withColumn("spokesman", F.min("item").over(Window.partitionBy("total", *marks)))
+        .where(suffices(F.col("total"), F.col("total")))
+        .withColumn("stand_in", F.min("item").over(Window.partitionBy("total", *marks)))
         .drop(*marks)
     )
 
 
-def _shared_weight(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The `weight` of the baskets that hold both items of a pair."""
+def _shared_weight(pairs: DataFrame, baskets_of_a: DataFrame, baskets_of_b: DataFrame) -> DataFrame:
+    """For each pair, the `weight` of the given baskets of `a` that also hold `b`."""
     return (
         pairs.select("a", "b")
-        .join(members.select(F.col("item").alias("a"), "basket", "weight"), "a")
-        .join(members.select(F.col("item").alias("b"), "basket"), ["b", "basket"])
+        .join(baskets_of_a.select(F.col("item").alias("a"), "basket", "weight"), "a")
+        .join(baskets_of_b.select(F.col("item").alias("b"), "basket"), ["b", "basket"])
         .groupBy("a", "b")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -13,7 +13,7 @@ from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.sentiment import avg_polarity, label_counts, posts_count
 from moodstream.functions.text import words
 from moodstream.schemas import NEGATIVE, POSITIVE
-from moodstream.session import shuffle_tasks
+from moodstream.session import ALL_CORES, default_settings
 from moodstream.sources.scratch import checkpointed_with
 
 # Bounds the size of the model, which every task gets a copy of.
@@ -37,7 +37,8 @@ def with_topics(
     `min_texts` and at most `max_share` of them. A point without any such word has a null topic.
     """
     worded = points.select(_content_words(F.col("text")).alias("terms")).distinct()
-    texts, measured = checkpointed_with(worded.repartition(shuffle_tasks(points.sparkSession)), count=F.count("*"))
+    with default_settings(points.sparkSession, ALL_CORES):
+        texts, measured = checkpointed_with(worded, count=F.count("*"))
     fewest_texts = max(float(min_texts), _MIN_WORD_SHARE * measured["count"])
     most_texts = max(fewest_texts, max_share * measured["count"])
     counter = CountVectorizer(

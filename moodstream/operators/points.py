@@ -32,7 +32,7 @@ def decode_scored_posts(messages: DataFrame) -> DataFrame:
         ts=parse_event_time(F.col("body.ts")),
         polarity_v=_number(F.col("body.polarity_v")),
         subjectivity_v=_number(F.col("body.subjectivity_v")),
-    )
+    ).withColumns({name: finite(F.col(name)) for name in ("polarity_v", "subjectivity_v")})
     source = F.col("json")
     error = (
         F.when(F.col("body").isNull(), F.when(json_values.is_json(source), "not_object").otherwise("bad_json"))
@@ -100,4 +100,4 @@ def load_stats(checked: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def _number(spelling: Column) -> Column:
-    return finite(F.regexp_extract(spelling, _NUMBER, 0).try_cast("double"))
+    return F.when(spelling.rlike(_NUMBER), spelling.try_cast("double"))

@@ -18,7 +18,6 @@ from moodstream.functions.text import words, words_of
 from moodstream.operators.anchors import AnchoredRules
 from moodstream.operators.dashboard import filter_tags
 from moodstream.schemas import NEGATIVE
-from moodstream.session import shuffle_tasks
 from moodstream.sources.scratch import written
 from moodstream.sources.store import Store, Table
 
@@ -46,7 +45,7 @@ def search_posts(points: DataFrame, terms: str | Sequence[str], polarity: str |
     # Few texts pass a substring test, and only those are cut into words. Beyond ASCII, case depends on context.
     for word in filter(str.isascii, wanted):
         found = found.where(F.lower(text).contains(word))
-    return found.where(F.size(F.array_except(F.lit(wanted), words(text))) == 0)
+    return found.where(_holds_all(words(text), F.lit(wanted)))
 
 
 class SavedSearches:
@@ -59,7 +58,7 @@ class SavedSearches:
 
     def matches(self, points: DataFrame) -> DataFrame:
         """Each point once for every `search_id` whose words it all holds, in any order."""
-        complete = self._candidates(points).where(F.forall("search_words", lambda w: F.array_contains("text_words", w)))
+        complete = self._candidates(points).where(_holds_all(F.col("text_words"), F.col("search_words")))
         return complete.select("search_id", *points.columns)
 
     def summary(self, points: DataFrame) -> DataFrame:
@@ -123,11 +122,11 @@ def ranked_search(
 
 
 def postings(points: DataFrame) -> DataFrame:
-    """`POSTING_FIELDS` for each distinct word of each distinct point.
+    """`POSTING_FIELDS` for each distinct word of each point. Rows with the same `point_id` are one point.
 
     Texts are smaller than their postings, so it is they that are shuffled, and the counting needs no shuffle.
     """
-    texts = points.select("point_id", "text").repartition(shuffle_tasks(points.sparkSession), "point_id").distinct()
+    texts = points.select("point_id", "text").dropDuplicates(["point_id"])
     return _counted(_occurrences(texts)).select(*POSTING_FIELDS)
 
 
@@ -175,6 +174,10 @@ def _parsed(searches: DataFrame) -> DataFrame:
     )
 
 
+def _holds_all(text_words: Column, wanted: Column) -> Column:
+    return F.size(F.array_except(wanted, text_words)) == 0
+
+
 def _polarity_fits() -> Column:
     return F.col("wanted_polarity").isNull() | (F.col("wanted_polarity") == F.col("polarity_cat"))
 

@@ -50,7 +50,7 @@ class WatchTerms:
         return with_columns_once(posts, clues=met["term_id"]).where(F.size("clues") > 0)
 
     def route(self, screened: DataFrame) -> DataFrame:
-        """Each screened post, of which there must be one per `seq`, once for every `term_id` that it meets."""
+        """Each screened post once for every `term_id` that it meets."""
         if not self._anchored:
             return screened.withColumn("term_id", F.explode("clues")).drop("clues")
         text = F.col("clues.text")

@@ -23,6 +23,9 @@ _APPLICATION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a step that costs far more than its bytes suggest: however small a shuffle is, every core gets a part of it.
+ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 def build_session(app_name: str = "moodstream", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session for the jobs. The master, resources and `spark.checkpoint.dir` come from `spark-submit`.
@@ -54,11 +57,6 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions. Naming it keeps Spark from merging them by their size alone."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's executors share one machine."""
     return spark.sparkContext.master.startswith("local")

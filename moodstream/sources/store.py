@@ -24,13 +24,13 @@ from pyspark.sql.types import StringType, StructType
 
 from moodstream.functions.ranking import latest_per_key
 from moodstream.functions.times import Duration, seconds
-from moodstream.session import default_settings
+from moodstream.session import ALL_CORES, default_settings
 from moodstream.sources.files import Files, Usage, escape_glob
 
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Stray dates make many tiny partitions, and opening their files is worth sharing out among tasks.
-_PARTITIONED_WRITE_SETTINGS = _WRITE_SETTINGS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+_PARTITIONED_WRITE_SETTINGS = _WRITE_SETTINGS | ALL_CORES
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
 _VERSION_FILE = "folders.json"

@@ -141,7 +141,8 @@ class FolderTopic:
     def _starting_position(self, spark: SparkSession, checkpoint: str, starting_offsets: str) -> int:
         files, name = Files(spark, checkpoint), "starting-position"
         if not files.exists(name):
-            newest = self.read(spark).agg(F.max(_file_time())).first()[0] if starting_offsets == LATEST else 0
+            backlog = self._load(spark.read.schema(schemas.MESSAGE))
+            newest = backlog.agg(F.max(_file_time())).first()[0] if starting_offsets == LATEST else 0
             files.create_text(name, str(newest or 0))
         return int(files.read_text(name))
 

@@ -15,7 +15,7 @@ from moodstream.plans.workspace import recorded_scorer
 from moodstream.schemas import LABELS, MESSAGE, POINT, RATED_POST
 from moodstream.sources.recording import Recording
 from moodstream.streaming.learned import LABELLED_POSTS, start_labelling
-from tests.building import NOON, Inbox, frame, message, point
+from tests.building import NOON, Inbox, at, frame, message, point, write_table
 from tests.comparing import assert_same_rows, rows_of
 
 SLANG = {
@@ -88,6 +88,19 @@ def test_a_score_model_imitates_valid_scores_and_stays_in_range(spark, tmp_path)
     assert all(-1 <= score <= 1 for _, score in rows_of(predicted))
 
 
+def test_reports_predict_every_later_text_and_learn_nothing_from_later_rows(spark, tmp_path):
+    earlier = [(at(0), *post) for post in slang_posts(200, 3)]
+    later = [(at(hours=12), text, "Negative", "Objective", -1.0) for text in ["zesty"] * 500 + [*ODD_TEXTS, None]]
+    rows = list(enumerate(earlier + later))
+    write_table(tmp_path / "rated_posts.parquet", RATED_POST, [(n, *row[:-1]) for n, row in rows])
+    write_table(tmp_path / "post_points.parquet", POINT, [point(n, row[0], row[-1], row[1]) for n, row in rows])
+    labels = {n: labels for n, *labels in rows_of(learning.learn_sentiment_labels(spark, str(tmp_path)))}
+    scores = dict(rows_of(learning.learn_stored_scores(spark, str(tmp_path))))
+    assert sorted(labels) == sorted(scores) == list(range(200, len(rows) - 1))
+    assert labels[200] == ["Positive", "Subjective"]
+    assert scores[200] == pytest.approx(0.8, abs=0.1)
+
+
 def test_planted_topics_are_found_and_every_point_is_counted(spark):
     dice = random.Random(6)
     themes = {1.0: "rain wind storm cloud frost hail sun fog", -1.0: "drum bass gig album song riff band tour"}

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from moodstream.operators import dashboard, stages
-from moodstream.operators.search import extend_index, search_index
+from moodstream.operators import dashboard, feed, stages
+from moodstream.operators.search import SavedSearches, extend_index, search_index
+from moodstream.operators.watch import WatchTerms
 from moodstream.plans import dashboards, search, subjects
 from moodstream.schemas import POINT
 from moodstream.sources.points import write_points
@@ -76,6 +77,15 @@ def test_rules_meet_posts_without_a_join_of_all_to_all_or_a_second_look_at_the_t
     assert not re.search(r"Condition : .*regexp_extract_all\(coalesce\(text", plan)
 
 
+def test_rules_are_joined_in_generated_code_so_that_a_post_is_not_copied_for_each_word(recording, plan_of):
+    terms = WatchTerms(recording.read("watch_terms"), max_inline_terms=0)
+    searches = SavedSearches(recording.read("saved_searches"))
+    routed = terms.route(terms.screen(feed.new_posts(recording.read("feed_events"))))
+    for matches in (routed, searches.matches(recording.points()), searches.phrase_matches(recording.points())):
+        assert matches.collect()
+        assert re.search(r"\* BroadcastHashJoin.*\n(.*\* (Project|Filter).*\n)*.*\* Generate", plan_of(matches))
+
+
 def test_an_index_lookup_reads_one_bucket_and_no_text(recording, store, plan_of):
     extend_index(store, recording.points())
     plan = plan_of(search_index(store, "Monarch"))
