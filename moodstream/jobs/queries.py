@@ -49,6 +49,7 @@ PANELS: dict[str, Callable[[DataFrame, Timeframe], DataFrame]] = {
     "hashtag_groups": lambda points, _: hashtags.topic_groups(points),
     "topics": lambda points, _: discovery.topic_sentiment(points),
     "repeats": lambda points, _: audits.repeated_posts(points),
+    "collisions": lambda points, _: audits.point_collisions(points),
     "mismatches": lambda points, _: audits.label_score_mismatches(points),
     "watermark_loss": lambda points, frame: audits.watermark_loss(points, every=frame.every),
 }

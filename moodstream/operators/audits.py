@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.once import with_columns_once
-from moodstream.functions.sentiment import avg_polarity, polarity_label, posts_count, subjectivity_label
+from moodstream.functions.sentiment import avg_polarity, label_counts, polarity_label, posts_count, subjectivity_label
 from moodstream.functions.text import clean_text, mentions, words
 from moodstream.functions.times import Duration, hour_start, micros, parse_event_time, seconds, slot, slot_start
 from moodstream.operators import feed
 from moodstream.operators.ordered import Blocks
 from moodstream.operators.posts import decode_raw_posts
-from moodstream.schemas import ALLOWED_LATENESS, KEYWORD, LANGUAGE
+from moodstream.operators.scoring import Scorer
+from moodstream.schemas import ALLOWED_LATENESS, KEYWORD, LANGUAGE, POINT_IDENTITY, POLARITY_LABELS
 
 
 def ingest_funnel(events: DataFrame, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
@@ -54,6 +55,25 @@ def keyword_matches(events: DataFrame, keyword: str = KEYWORD, lang: str = LANGU
     return matches.groupBy("word").agg(posts_count())
 
 
+def mood_by_fate(events: DataFrame, scorer: Scorer, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
+    """The mood that keyword posts had when first ingested, by whether their last change edits or deletes them.
+
+    Ingest ignores both, so this shows how far posts that were taken back sway the dashboards.
+    """
+    ingested = (F.col("operation") == "create") & feed.is_keyword_post(keyword, lang)
+    changes = scorer(with_columns_once(feed.post_changes(events), text=F.when(ingested, clean_text(F.col("text")))))
+
+    def ends_with(operation: str) -> Column:
+        return F.max_by(F.col("operation") == operation, "seq")
+
+    posts = changes.groupBy("did", "rkey").agg(
+        F.min_by("polarity_v", F.when(F.col("text") != "", F.col("seq"))).alias("polarity_val"),
+        F.when(ends_with("delete"), "deleted").when(ends_with("update"), "edited").otherwise("unchanged").alias("fate"),
+    )
+    labelled = posts.dropna(subset="polarity_val").withColumn("polarity", polarity_label(F.col("polarity_val")))
+    return labelled.groupBy("fate").agg(posts_count(), *label_counts("polarity", *POLARITY_LABELS), avg_polarity())
+
+
 def feed_outages(events: DataFrame, min_gap: Duration = "60 seconds") -> DataFrame:
     """The silences of at least `min_gap` between one event and the next.
 
@@ -164,6 +184,22 @@ def repeated_posts(points: DataFrame) -> DataFrame:
     ).where(F.col("posts") > 1)
 
 
+def point_collisions(points: DataFrame) -> DataFrame:
+    """The hours in which keeping one point per measurement, tags and time would lose some.
+
+    `overwritten` counts the points that would go. `texts_lost` leaves out the harmless ones, which
+    only repeat the text of another point with the same tags and time.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    rivals = points.groupBy(*POINT_IDENTITY).agg(F.count("*").alias("points"), F.count_distinct(digest).alias("texts"))
+    hours = rivals.groupBy("measurement", hour_start("point_time")).agg(
+        F.sum("points").alias("points"),
+        F.sum(F.col("points") - 1).alias("overwritten"),
+        F.sum(F.col("texts") - 1).alias("texts_lost"),
+    )
+    return hours.where(F.col("overwritten") > 0)
+
+
 def _with_lag(messages: DataFrame) -> DataFrame:
     lag = F.unix_millis("appended_at") - F.unix_millis(parse_event_time(F.col("created_at")))
     return with_columns_once(decode_raw_posts(messages), lag_ms=lag)

@@ -22,7 +22,7 @@ from moodstream.functions.times import hour_start
 from moodstream.operators.dashboard import filter_measurement
 from moodstream.operators.points import to_points
 from moodstream.operators.scoring import Scorer
-from moodstream.schemas import MEASUREMENT, TAGS
+from moodstream.schemas import MEASUREMENT, POINT_IDENTITY, TAGS
 from moodstream.sources.points import POINTS, point_folders, read_points, storable
 from moodstream.sources.scratch import written
 from moodstream.sources.spreading import spread
@@ -30,9 +30,6 @@ from moodstream.sources.store import Folder, Store, Table, usage_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# What makes two points the same to a time-series database.
-IDENTITY = ("measurement", *TAGS, "point_time")
-
 # What is left of points past their retention. Late points add further rows for an hour.
 SUMMARIES = Table(
     "hourly_summaries",
@@ -47,7 +44,7 @@ _RESCORED = replace(POINTS, schema=f"{POINTS.schema}, old_label STRING, old_pola
 
 
 def upsert_points(store: Store, points: DataFrame) -> None:
-    """Merge points into the store so that the dates they touch keep one point per `IDENTITY`.
+    """Merge points into the store so that the dates they touch keep one point per `POINT_IDENTITY`.
 
     A point from a topic beats an imported one, and then the greater id wins. The outcome is
     therefore the same in whatever order and batches the points are merged.
@@ -59,7 +56,7 @@ def upsert_points(store: Store, points: DataFrame) -> None:
         touched = {tuple(partition) for partition in partitions.collect()}
         affected = [folder for folder in affected if folder.partition in touched]
     rivals = store.read(POINTS, affected).unionByName(incoming)
-    winners = latest_per_key(rivals, IDENTITY, F.col("msg_partition").isNotNull(), "point_id")
+    winners = latest_per_key(rivals, POINT_IDENTITY, F.col("msg_partition").isNotNull(), "point_id")
     store.commit(store.write(POINTS, winners), affected)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodstream.functions.times import Duration
 from moodstream.operators import audits
+from moodstream.plans.workspace import recorded_scorer
 from moodstream.schemas import KEYWORD, LANGUAGE
 from moodstream.sources.recording import Recording
 
@@ -27,6 +28,14 @@ def keyword_match_audit(spark: SparkSession, folder: str, keyword: str = KEYWORD
     return audits.keyword_matches(Recording(spark, folder).spread("feed_events"), keyword, lang)
 
 
+def retracted_post_sentiment(
+    spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE
+) -> DataFrame:
+    """The mood of keyword posts that were later edited or deleted, beside that of the rest."""
+    recording = Recording(spark, folder)
+    return audits.mood_by_fate(recording.spread("feed_events"), recorded_scorer(recording), keyword, lang)
+
+
 def feed_outages(spark: SparkSession, folder: str, min_gap: Duration = "60 seconds") -> DataFrame:
     """The silences in the feed, where a dropped connection may have lost posts."""
     return audits.feed_outages(Recording(spark, folder).read("feed_events"), min_gap)
@@ -55,3 +64,8 @@ def label_score_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_posts_report(spark: SparkSession, folder: str) -> DataFrame:
     """The chants and redelivered posts that inflate the counts, and their mood."""
     return audits.repeated_posts(Recording(spark, folder).points())
+
+
+def point_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, the posts that a merge would lose because they share their tags and time with another."""
+    return audits.point_collisions(Recording(spark, folder).read("post_points"))

@@ -1,6 +1,16 @@
 """What the audits return, stated for DuckDB."""
 
-from moodstream.plans.shared_sql import FEED, POINTS, RAW_POSTS, cleaned, parsed_time, statement, utc, words
+from moodstream.plans.shared_sql import (
+    FEED,
+    POINTS,
+    RAW_POSTS,
+    SCORED_FEED,
+    cleaned,
+    parsed_time,
+    statement,
+    utc,
+    words,
+)
 
 INGEST_FUNNEL = statement(
     FEED,
@@ -34,6 +44,24 @@ KEYWORD_MATCH_AUDIT = statement(
     FROM kept k LEFT JOIN kept_words w ON w.seq = k.seq AND contains(w.word, 'nba') GROUP BY ALL""",
 )
 
+RETRACTED_POST_SENTIMENT = statement(
+    SCORED_FEED,
+    "originals AS (SELECT * FROM unique_posts QUALIFY row_number() OVER (PARTITION BY did, rkey ORDER BY seq) = 1)",
+    """fates AS (
+        SELECT did, rkey,
+            CASE arg_max(operation, seq) WHEN 'delete' THEN 'deleted' WHEN 'update' THEN 'edited' ELSE 'unchanged' END
+                AS fate
+        FROM feed
+        WHERE kind = 'commit' AND collection = 'app.bsky.feed.post' AND operation IN ('create', 'update', 'delete')
+        GROUP BY did, rkey)""",
+    """SELECT fate, count(*) AS posts,
+        count(*) FILTER (polarity = 'Positive') AS positive,
+        count(*) FILTER (polarity = 'Neutral') AS neutral,
+        count(*) FILTER (polarity = 'Negative') AS negative,
+        avg(polarity_v) AS avg_polarity
+    FROM originals JOIN fates USING (did, rkey) GROUP BY fate""",
+)
+
 FEED_OUTAGES = statement(
     f"moments AS (SELECT DISTINCT {utc('feed_time')} AS gap_end FROM feed_events)",
     """SELECT lag(gap_end) OVER (ORDER BY gap_end) AS gap_start, gap_end,
@@ -107,3 +135,16 @@ REPEATED_POSTS_REPORT = statement(
         min(point_time) AS first_time, max(point_time) AS last_time, avg(p) AS avg_polarity
     FROM points WHERE text IS NOT NULL GROUP BY text HAVING count(*) >= 2""",
 )
+
+POINT_COLLISIONS = statement(
+    POINTS,
+    """rivals AS (
+        SELECT measurement, point_time,
+            row_number() OVER same > 1 AS follows, coalesce(text, '') <> lag(coalesce(text, '')) OVER same AS differs
+        FROM stored
+        WINDOW same AS (
+            PARTITION BY measurement, polarity_cat, subjectivity_cat, point_time ORDER BY coalesce(text, '')))""",
+    """SELECT measurement, date_trunc('hour', point_time) AS hour_start, count(*) AS points,
+        count(*) FILTER (follows) AS overwritten, count(*) FILTER (differs) AS texts_lost
+    FROM rivals GROUP BY ALL HAVING overwritten > 0""",
+)

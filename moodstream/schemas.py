@@ -19,6 +19,9 @@ POINT = (
 TAGS = ("polarity_cat", "subjectivity_cat")
 POINT_FIELDS = ("measurement", *TAGS, "polarity_val", "subjectivity_val", "text", "point_time")
 
+# What makes two points the same to a time-series database.
+POINT_IDENTITY = ("measurement", *TAGS, "point_time")
+
 # Lexicon numbers are thousandths. Opinion words have both scores, intensifiers a multiplier.
 LEXICON = "word STRING, polarity INT, subjectivity INT, intensity INT"
 RATED_POST = "rating_id BIGINT, rated_at TIMESTAMP, text STRING, polarity STRING, subjectivity STRING"

@@ -53,7 +53,7 @@ class Files:
         self._system.mkdirs(self._path(path))
 
     def glob(self, pattern: str) -> list[Entry]:
-        """The files and folders that match a pattern such as `versions/*.json`."""
+        """The files and folders that match a pattern such as `points/write=*`."""
         depth = pattern.count("/") + 1
         found = self._system.globStatus(self._path_class(f"{escape_glob(self.root)}/{pattern}")) or []
         return [
@@ -104,7 +104,8 @@ class Files:
         if not moved and not self.exists(target):
             raise OSError(f"could not move {self.locate(source)} to {self.locate(target)}")
         # A folder that loses the race for a name ends up inside the winner.
-        return moved and not self.exists(f"{target}/{source.rpartition('/')[2]}")
+        is_folder = self._system.getFileStatus(self._path(target)).isDirectory()
+        return moved and not (is_folder and self.exists(f"{target}/{source.rpartition('/')[2]}"))
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Create a folder with a new name, removed when the application ends, and return its location."""

@@ -10,11 +10,11 @@ tables. Nothing is ever overwritten or deleted here; `Store.unused_paths` says w
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import time
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -36,7 +36,7 @@ _VERSIONS = "_versions"
 _VERSION_FILE = "folders.json"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A table's name and layout. With a `key`, only each key's row with the greatest `version` counts."""
 
@@ -125,6 +125,11 @@ class Store:
             rows = rows.fillna("", [c for c in table.partition_by if schema[c].dataType == StringType()])
         return latest_per_key(rows, table.key, table.version) if table.key else rows
 
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """A keyed table's rows for some keys. If those are marked for broadcast, no other row is shuffled."""
+        versions = self.read(dataclasses.replace(table, key=()))
+        return latest_per_key(versions.join(keys, list(table.key), "semi"), table.key, table.version)
+
     def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[Folder]:
         """Write rows to new folders, which stay invisible until they are committed.
 

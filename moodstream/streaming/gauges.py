@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.functions.sentiment import finite
+from moodstream.functions.sizing import MAX_BROADCAST_BYTES, broadcast_if, can_broadcast
 from moodstream.operators.hashtags import by_hashtag
 from moodstream.operators.ordered import with_range_blocks
-from moodstream.sources.store import Batch, Store, Table
+from moodstream.sources.scratch import checkpointed
+from moodstream.sources.store import Batch, Store, Table, usage_of
 from moodstream.streaming.runner import Run, start
 from moodstream.streaming.sinks import once_per_batch, upsert
 
@@ -24,22 +26,32 @@ GAUGES = Table(
 )
 
 
-def start_gauges(points: DataFrame, store: Store, run: Run, weight: float = 0.1) -> StreamingQuery:
+def start_gauges(
+    points: DataFrame, store: Store, run: Run, weight: float = 0.1, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> StreamingQuery:
     """Keep `GAUGES` current from points in order of arrival, writing only the gauges that a batch moves.
 
     A gauge starts at its first point's polarity, and each further point moves it by `weight` of the difference.
     """
 
     def advance(readings: DataFrame, batch: Batch) -> None:
-        upsert(store, GAUGES, advance_gauges(store.read(GAUGES), readings, weight), batch)
+        runs = fold_readings(readings, weight)
+        if usage_of(store.folders(GAUGES)).size <= max_broadcast_bytes:
+            gauges = store.read(GAUGES)
+        else:
+            # Most hashtags are silent in any one batch, and their gauges need not be shuffled.
+            runs = checkpointed(runs)
+            moving = runs.select("hashtag")
+            gauges = store.look_up(GAUGES, broadcast_if(can_broadcast(moving, max_broadcast_bytes), moving))
+        upsert(store, GAUGES, advance_gauges(gauges, runs, weight), batch)
 
     scored = points.where(finite(F.col("polarity_val")).isNotNull())
     readings = by_hashtag(scored).select("hashtag", "loaded_at", "point_id", "polarity_val")
     return start(readings, once_per_batch(store, advance, GAUGES), run)
 
 
-def advance_gauges(gauges: DataFrame, readings: DataFrame, weight: float) -> DataFrame:
-    """The new state of each gauge that has readings, which are taken by `loaded_at` and then `point_id`."""
+def fold_readings(readings: DataFrame, weight: float) -> DataFrame:
+    """One run for each hashtag's readings, which are taken by `loaded_at` and then `point_id`."""
     single = with_range_blocks(readings, "hashtag", "loaded_at", "point_id").withColumns(
         {
             "posts": F.lit(1),
@@ -49,7 +61,11 @@ def advance_gauges(gauges: DataFrame, readings: DataFrame, weight: float) -> Dat
         }
     )
     blocks = _fold(single, ["hashtag", "block"], ["loaded_at", "point_id"], 1 - weight)
-    runs = _fold(blocks, ["hashtag"], ["block"], 1 - weight)
+    return _fold(blocks, ["hashtag"], ["block"], 1 - weight)
+
+
+def advance_gauges(gauges: DataFrame, runs: DataFrame, weight: float) -> DataFrame:
+    """The new state of each gauge that has a run."""
     known = gauges.select("hashtag", "gauge", F.col("posts").alias("earlier_posts"))
     return runs.join(known, "hashtag", "left").select(
         "hashtag",

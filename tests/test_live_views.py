@@ -104,11 +104,16 @@ def test_sliding_windows_that_cannot_change_leave_the_state(spark, points, store
     assert (store.read(windows.HASHTAG_WINDOWS).count(), rows_in_state(spark, run)) == (6, 3)
 
 
-def test_gauges_move_once_per_point_across_restarts(points, store, run, crash_after_commit):
-    gauges.start_gauges(points.land(point(1, polarity=1.0, text="#a #b")), store, run).awaitTermination()
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 100, 0], ids=["small table", "large table", "large batch"])
+def test_gauges_move_once_per_point_across_restarts(points, store, run, crash_after_commit, max_broadcast_bytes):
+    def start_job():
+        return gauges.start_gauges(points.stream, store, run, max_broadcast_bytes=max_broadcast_bytes)
+
+    points.land(point(1, polarity=1.0, text="#a #b"))
+    start_job().awaitTermination()
     points.land(point(3, at(1), -1.0, "#a"), point(2, at(1), 0.0, "#a"), point(4, at(2), None, "#b"))
-    crash_after_commit(lambda: gauges.start_gauges(points.stream, store, run))
-    gauges.start_gauges(points.stream, store, run).awaitTermination()
+    crash_after_commit(start_job)
+    start_job().awaitTermination()
     assert_same_rows(rows_of(store.read(gauges.GAUGES)), [("a", 3, 0.71, at(1), 2), ("b", 1, 1.0, at(0), 1)])
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodstream.operators import dashboard, feed, stages
 from moodstream.operators.search import SavedSearches, extend_index, search_index
@@ -11,6 +12,7 @@ from moodstream.plans import dashboards, search, subjects
 from moodstream.schemas import POINT
 from moodstream.sources.points import write_points
 from moodstream.sources.recording import Recording
+from moodstream.streaming.gauges import GAUGES
 from tests.building import at, frame, point
 
 
@@ -86,6 +88,12 @@ def test_rules_are_joined_in_generated_code_so_that_a_post_is_not_copied_for_eac
         assert re.search(r"\* BroadcastHashJoin.*\n(.*\* (Project|Filter).*\n)*.*\* Generate", plan_of(matches))
 
 
+def test_a_keyed_table_is_narrowed_to_the_wanted_keys_before_its_shuffle(spark, store, plan_of):
+    store.append(GAUGES, frame(spark, GAUGES.schema, [("a", 1, 0.5, at(0), 1)]))
+    plan = plan_of(store.look_up(GAUGES, F.broadcast(frame(spark, "hashtag STRING", [("a",), ("b",)]))))
+    assert plan.index("- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
+
+
 def test_an_index_lookup_reads_one_bucket_and_no_text(recording, store, plan_of):
     extend_index(store, recording.points())
     plan = plan_of(search_index(store, "Monarch"))
