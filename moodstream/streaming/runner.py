@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import signal
 import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -88,19 +89,30 @@ def start_after(
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
-    """Wait for a query to end, raising its error if it has one. Ctrl-C or SIGTERM stops it cleanly."""
+    """Wait for a query to end, raising its error if it has one. Ctrl-C or SIGTERM stops it after its batch."""
     stopping = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
     handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in signals}
     try:
         while not query.awaitTermination(1):
             if stopping.is_set():
-                query.stop()
+                _stop_after_batch(query)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
 
 
+def _stop_after_batch(query: StreamingQuery) -> None:
+    def last_finished() -> int | None:
+        progress = query.lastProgress
+        return progress.batchId if progress else None
+
+    before = last_finished()
+    while query.status["isTriggerActive"] and last_finished() == before:
+        time.sleep(0.02)
+    query.stop()
+
+
 def _with_batch(sink: BatchSink) -> Callable[[DataFrame, int], None]:
     # The query's id is kept in its checkpoint: it survives a restart, and a new checkpoint gets a new one.
     def write(rows: DataFrame, number: int) -> None:

@@ -3,6 +3,7 @@
 import os
 import signal
 import threading
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -123,10 +124,39 @@ def test_the_direct_stream_resumes(feed, store, run, any_scorer):
     assert rows_of(points) == [(1, at(1), 0.3), (2, at(2), -0.2)]
 
 
-def test_a_signal_stops_an_endless_job_cleanly(feed, target, run):
+def test_a_signal_stops_an_idle_job(feed, target, run):
     handler = signal.getsignal(signal.SIGTERM)
-    query = start_ingest(feed.stream, target, Run(run.checkpoint, "1 second"))
+    query = start_ingest(feed.stream, target, Run(run.checkpoint))
     threading.Timer(0.5, os.kill, (os.getpid(), signal.SIGTERM)).start()
     run_until_stopped(query)
     assert not query.isActive
     assert signal.getsignal(signal.SIGTERM) is handler
+
+
+def test_a_signal_lets_the_batch_under_way_finish(source, store, run, monkeypatch):
+    write = store.write
+
+    def write_after_signal(*arguments):
+        time.sleep(0.5)
+        os.kill(os.getpid(), signal.SIGTERM)
+        time.sleep(2)
+        return write(*arguments)
+
+    monkeypatch.setattr(store, "write", write_after_signal)
+    run_until_stopped(Loader(store).start(source.land(message(1, {})), Run(run.checkpoint, "1 second")))
+    assert read_points(store).count() == 1
+
+
+def test_stages_run_side_by_side_and_may_start_before_their_sources(spark, feed, store, scorer, tmp_path):
+    raw, scored = (FolderTopic(str(tmp_path / name)) for name in ("raw", "scored"))
+    loading, enriching, ingesting = (Run(str(tmp_path / name)) for name in ("load", "enrich", "ingest"))
+    queries = [
+        Loader(store).start(scored.read_stream(spark, loading.checkpoint), loading),
+        start_enrich(raw.read_stream(spark, enriching.checkpoint, LATEST), scorer, scored, enriching),
+        start_ingest(feed.stream, raw, ingesting),
+    ]
+    feed.land(event(1, "nba solid"))
+    for query in reversed(queries):
+        query.processAllAvailable()
+        query.stop()
+    assert rows_of(read_points(store).select("point_id", "polarity_val")) == [(1, 0.3)]
