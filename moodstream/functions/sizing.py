@@ -10,7 +10,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 def total_bytes() -> Column:
     """An aggregate that measures rows by their length as JSON."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    return F.coalesce(F.sum(_row_bytes()), F.lit(0))
 
 
 def can_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -23,7 +23,15 @@ def broadcast_if(small: bool, rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if small else rows
 
 
-def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
-    """All rows if there are at most `max_rows`, else None. Never fetches more than one row beyond that."""
-    head = rows.take(max_rows + 1)
-    return head if len(head) <= max_rows else None
+def collect_if_small(rows: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> list[Row] | None:
+    """All rows if there are at most `max_rows` and none exceeds its even share of `max_bytes`, else None.
+
+    Finding that out fetches no oversized row, and at most one row too many.
+    """
+    fits = _row_bytes() <= max_bytes // (max_rows + 1)
+    head = [row for (row,) in rows.select(F.when(fits, F.struct("*"))).take(max_rows + 1)]
+    return head if len(head) <= max_rows and None not in head else None
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*")))
