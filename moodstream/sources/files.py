@@ -42,6 +42,10 @@ class Files:
         """The full location of a relative path."""
         return f"{self.root}/{path}" if path else self.root
 
+    def uri(self, path: str = "") -> str:
+        """The location with its file system's scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_local(self) -> bool:
         """Whether the root is on an ordinary disk or mount."""
         return self._system.getUri().getScheme() == "file"
@@ -74,10 +78,14 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a new UTF-8 file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -26,12 +28,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, shared_folder(spark)).make_temporary_folder(purpose)
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute rows once into a Parquet table, whose true size then guides the joins that read it."""
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(f"{work_folder(rows.sparkSession, 'table')}/rows", rows, options)
+
+
+@contextmanager
+def staged(rows: DataFrame, **options: str | int) -> Iterator[DataFrame]:
+    """Like `written`, for a large table that is removed as soon as the block ends."""
+    files = Files(rows.sparkSession, shared_folder(rows.sparkSession))
+    with files.draft() as draft:
+        yield _written_to(files.locate(f"{draft}/rows"), rows, options)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -44,3 +51,8 @@ def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     """`checkpointed` rows, and the values of aggregates over all of them."""
     rows = checkpointed(rows)
     return rows, rows.agg(*(column.alias(name) for name, column in aggregates.items())).first().asDict()
+
+
+def _written_to(path: str, rows: DataFrame, options: dict) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
