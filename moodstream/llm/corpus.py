@@ -27,6 +27,13 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 
+def stored_order() -> Column:
+    """A key that orders rows as they lie in their table's files, which Spark does not read in order."""
+    file = F.input_file_name()
+    places = F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()
+    return F.struct(*(place.alias(f"level_{level}") for level, place in enumerate(places)))
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Narrow rows to join to the texts: computed once and measured, so that the texts move only if they must."""
     rows = checkpointed(rows)

@@ -11,14 +11,27 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
-
-from moodstream.llm import near_duplicates, quality, token_files
+from pyspark.sql import functions as F
+
+from moodstream.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    search,
+    secret_scan,
+    token_files,
+    unigrams,
+)
 from moodstream.llm.corpus import in_fold
 from moodstream.llm.minhash import MinMaxHash
 from moodstream.session import prepare
 from moodstream.sources.scratch import work_folder
 
 QUALITY_HELD_OUT_FOLD = 0
+LANGUAGE_MODEL_HELD_OUT_FOLD = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
@@ -28,6 +41,60 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by context mixing (`score`) and by word frequencies (`base_score`).
+
+    Both models learn from all documents but the `held_out` fifth.
+    """
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", in_fold(LANGUAGE_MODEL_HELD_OUT_FOLD))
+    training = docs.where(~F.col("held_out"))
+    scored = language_model.with_language_model_scores(docs, language_model.train_language_model(training))
+    both = unigrams.unigram_scores(scored, unigrams.count_tokens(training), keep=scored.drop("text").columns)
+    return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(read_corpus_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a mix whose sources are weighted by the square roots of their sizes."""
+    return mixing.schedule_sources(read_corpus_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and where."""
+    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.find_secrets(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents by BM25 for the whole text of every twentieth document, which may find itself."""
+    docs = read_corpus_table(spark, folder, "documents")
+    queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_k(search.build_index(docs), queries, k=10)
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files in `doc_id` order, and read back where each starts, its length and CRC."""
     return through_token_files(read_corpus_table(spark, folder, "documents"))

@@ -68,11 +68,10 @@ def write_token_files(
     id_type = np.min_scalar_type(id_limit - 1)
 
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(definition), folder, end_id, id_type)
-    tokenized = docs.where(F.col("doc_id").isNotNull()).select(
-        (F.lit(0) if order is None else order).alias("place"),
-        F.col("doc_id").cast("bigint"),
-        column_function(spark, tokenize, "binary", 2 * SLICE_BYTES)(whole_text()).alias("ids"),
-    )
+    ids = column_function(spark, tokenize, "binary", 2 * SLICE_BYTES)(whole_text())
+    identified = docs.where(F.col("doc_id").isNotNull())
+    placed = identified.select((F.lit(0) if order is None else order).alias("place"), "doc_id", "text")
+    tokenized = placed.select("place", F.col("doc_id").cast("bigint"), ids.alias("ids"))
     with staged(tokenized, compression="zstd") as stored:
         ranked_ids = _by_frequency(stored, id_type, id_limit)
         rank_of = np.zeros(id_limit, np.uint32)
