@@ -93,7 +93,8 @@ def train_quality_model(
         yield {"model": [_descend(pairs, passes, learning_rate, seed).to_bytes()]}
 
     together = examples.repartition(1).sortWithinPartitions("doc_id", "quality")
-    return QualityModel.from_bytes(map_batches(together, fit, "model binary").first().model)
+    fitted = map_batches(together, fit, "model binary").first()
+    return QualityModel.from_bytes(fitted.model) if fitted else _descend([], 1, learning_rate, seed)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
