@@ -24,13 +24,17 @@ def broadcast_if(small: bool, rows: DataFrame) -> DataFrame:
 
 
 def collect_if_small(rows: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> list[Row] | None:
-    """All rows if there are at most `max_rows` and none exceeds its even share of `max_bytes`, else None.
+    """All rows if there are at most `max_rows` and together they have at most `max_bytes`, else None.
 
-    Finding that out fetches no oversized row, and at most one row too many.
+    The first look fetches only rows within an even share of the bytes. If any is larger, the table is measured.
     """
     fits = _row_bytes() <= max_bytes // (max_rows + 1)
     head = [row for (row,) in rows.select(F.when(fits, F.struct("*"))).take(max_rows + 1)]
-    return head if len(head) <= max_rows and None not in head else None
+    if len(head) > max_rows:
+        return None
+    if None not in head:
+        return head
+    return rows.collect() if can_broadcast(rows, max_bytes) else None
 
 
 def _row_bytes() -> Column:

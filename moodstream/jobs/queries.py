@@ -70,7 +70,7 @@ TABLES: dict[str, Callable[[Store], DataFrame]] = {
     "frequent_words": windows.read_frequent_words,
     "load_counters": _reader(windows.LOAD_COUNTERS),
     "alerts": _reader(alerts.ALERTS),
-    "sessions": _reader(sessions.SESSIONS),
+    "sessions": sessions.read_sessions,
     "early_likes": _reader(early_likes.EARLY_LIKES),
     "live_posts": live_posts.read_live_posts,
     "labelled_posts": _reader(learned.LABELLED_POSTS),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodstream import schemas
@@ -165,12 +169,14 @@ def serve(
     source: str,
     store: str,
     checkpoint: str,
+    delay: str | None = None,
     trigger: str | None = None,
     max_per_batch: int | None = None,
 ) -> None:
     """Keep a live view of the scored posts current, in the table of the same name."""
     points = _arriving_points(spark, source, checkpoint, max_per_batch)
-    run_until_stopped(POINT_VIEWS[view](points, Store(spark, store), Run(checkpoint, trigger)))
+    start_view = _with_settings(POINT_VIEWS[view], view, delay=delay)
+    run_until_stopped(start_view(points, Store(spark, store), Run(checkpoint, trigger)))
 
 
 def alert(
@@ -211,6 +217,7 @@ def follow(
     language: str = LANGUAGE,
     scorer: str = LEXICON,
     lexicon: str | None = None,
+    retention: str | None = None,
     feed_format: str = "text",
     trigger: str | None = None,
     max_per_batch: int | None = None,
@@ -218,7 +225,8 @@ def follow(
     """Follow accounts' posting sessions or the early likes of posts, into the table of the same name."""
     events, run = read_feed(spark, feed, True, feed_format, max_per_batch), Run(checkpoint, trigger)
     chosen = open_scorer(spark, scorer, lexicon)
-    run_until_stopped(ACTIVITIES[activity](events, chosen, Store(spark, store), run, keyword, language))
+    start_following = _with_settings(ACTIVITIES[activity], activity, retention=retention)
+    run_until_stopped(start_following(events, chosen, Store(spark, store), run, keyword, language))
 
 
 def apply_edits(
@@ -237,6 +245,13 @@ def apply_edits(
     run_until_stopped(start_live_posts(events, Store(spark, store), Run(checkpoint, trigger), keyword, language))
 
 
+def _with_settings(start_job: Callable, name: str, **settings: str | None) -> Callable:
+    given = {key: value for key, value in settings.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(start_job).parameters.keys():
+        raise ValueError(f"{name} has no use for a {' or '.join(unknown)}")
+    return partial(start_job, **given)
+
+
 def _arriving_points(spark: SparkSession, source: str, checkpoint: str, max_per_batch: int | None) -> DataFrame:
     points, _ = stages.load(open_topic(source).read_stream(spark, checkpoint, EARLIEST, max_per_batch))
     return points

@@ -88,7 +88,7 @@ def stream_account_sessions(spark: SparkSession, folder: str, batches: int = 1)
     scorer, run = recorded_scorer(recording), work.run("sessions")
     for events in recording.replay("feed_events", batches):
         sessions.start_sessions(events, scorer, work.store, run).awaitTermination()
-    return work.store.read(sessions.SESSIONS).unionByName(sessions.open_sessions(work.store, run))
+    return sessions.read_sessions(work.store)
 
 
 def stream_early_likes(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:

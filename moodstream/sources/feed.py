@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream import schemas
+from moodstream.sources.spreading import batch_limit
 
 FEED_FORMATS = ("text", "parquet")
 
+_HASH_BITS = 10
+
 
 def read_feed(
     spark: SparkSession,
@@ -19,15 +22,15 @@ def read_feed(
 ) -> DataFrame:
     """Feed events (`schemas.FEED_EVENT`) from a folder, all at once or as files arrive.
 
-    Parquet files hold those columns. Text files hold one JSON event per line: `seq` and `feed_time`
-    then come from the event's `time_us`, which is the feed's cursor. An event without one gets its
-    file's time, and a negative `seq` that only its own replays share.
+    Parquet files hold those columns. Text files hold one JSON event per line: `feed_time` then is the
+    event's `time_us`, and `seq` is that followed by ten bits of the line's hash, so it rises with time and
+    nearly always tells the events of one microsecond apart. An event without a usable time gets its file's
+    as a stand-in, and a negative `seq` from the hash alone. A stream comes in batches of bounded size.
     """
     if file_format not in FEED_FORMATS:
         raise ValueError(f"the feed's format must be one of {FEED_FORMATS}, not {file_format!r}")
-    reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", True)
-    if streaming and max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.options(**batch_limit(spark, max_files_per_batch)) if streaming else spark.read
+    reader = reader.option("recursiveFileLookup", True)
     if file_format == "parquet":
         return reader.schema(schemas.FEED_EVENT).parquet(path)
     lines = reader.text(path).select(
@@ -35,6 +38,13 @@ def read_feed(
         F.unix_micros("_metadata.file_modification_time").alias("landed_us"),
         F.json_tuple("value", "time_us", "did").alias("time_us", "did"),
     )
-    cursor = F.col("time_us").try_cast("bigint")
-    seq = F.coalesce(cursor, -F.shiftrightunsigned(F.xxhash64("value"), 1)).alias("seq")
+    claimed, line_hash = F.col("time_us").try_cast("bigint"), F.xxhash64("value")
+    cursor = F.when(claimed.between(0, 2 ** (63 - _HASH_BITS) - 1), claimed)
+    in_time_order = F.shiftleft(cursor, _HASH_BITS) + F.shiftrightunsigned(line_hash, 64 - _HASH_BITS)
+    seq = F.coalesce(in_time_order, -1 - F.shiftrightunsigned(line_hash, 1)).alias("seq")
     return lines.select(seq, F.timestamp_micros(F.coalesce(cursor, "landed_us")).alias("feed_time"), "did", "value")
+
+
+def own_time() -> Column:
+    """An event's `feed_time` if all of its deliveries have the same, and null if it is a stand-in."""
+    return F.when(F.col("seq") >= 0, F.col("feed_time"))

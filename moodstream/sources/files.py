@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder, by its path below the root and its modification time in epoch milliseconds."""
+    """A file or folder, by its path below the root, its modification time in epoch milliseconds and its bytes."""
 
     path: str
     modified: int
+    size: int
 
 
 class Usage(NamedTuple):
@@ -61,8 +62,8 @@ class Files:
         depth = pattern.count("/") + 1
         found = self._system.globStatus(self._path_class(f"{escape_glob(self.root)}/{pattern}")) or []
         return [
-            Entry("/".join(status.getPath().toString().split("/")[-depth:]), status.getModificationTime())
-            for status in found
+            Entry("/".join(each.getPath().toString().split("/")[-depth:]), each.getModificationTime(), each.getLen())
+            for each in found
         ]
 
     def usage(self, path: str = "") -> Usage:

@@ -12,7 +12,7 @@ from moodstream import schemas
 from moodstream.session import prepare
 from moodstream.sources.files import Files, Usage, escape_glob
 from moodstream.sources.scratch import work_folder
-from moodstream.sources.spreading import spread
+from moodstream.sources.spreading import batch_bytes, batch_limit, spread
 
 SCHEMAS = {
     "feed_events": schemas.FEED_EVENT,
@@ -33,9 +33,6 @@ ARRIVAL = {
     "post_points": "loaded_at",
 }
 
-# How much of a recorded table one core takes in one micro-batch.
-_BATCH_BYTES_PER_CORE = 256 * 2**20
-
 
 class Recording:
     """The tables `<folder>/<name>.parquet`, each a file or a folder of files."""
@@ -43,7 +40,6 @@ class Recording:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
         self._files = Files(spark, folder)
-        self._batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
@@ -63,7 +59,7 @@ class Recording:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream in no particular order, read in place in batches of bounded size."""
-        return spread(self._in_place(name, maxBytesPerTrigger=self._batch_bytes), self._usage(name))
+        return spread(self._in_place(name, **batch_limit(self.spark)), self._usage(name))
 
     def replay(self, name: str, min_batches: int = 1, unused: Sequence[str] = ()) -> Iterator[DataFrame]:
         """Deliver a table in arrival order, in batches of bounded size, for jobs whose state depends on that order.
@@ -72,7 +68,7 @@ class Recording:
         The `unused` columns are left out of the copy, and a table that fits one batch needs no copy.
         """
         usage = self._usage(name)
-        batches = max(min_batches, math.ceil(usage.size / self._batch_bytes))
+        batches = max(min_batches, math.ceil(usage.size / batch_bytes(self.spark)))
         if batches == 1:
             yield spread(self._in_place(name).drop(*unused), usage)
             return

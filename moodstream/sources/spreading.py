@@ -1,10 +1,10 @@
-"""Keeping all cores busy on a small input whose rows cost much more to work on than to read."""
+"""Fitting input to the cores: a small one is spread to keep them all busy, and a large one comes in batches."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moodstream.sources.files import Usage
 
@@ -15,6 +15,19 @@ _LARGEST_SPLIT = 128 * 2**20
 # This much compressed text takes long enough to parse or score to be worth a task.
 _SMALLEST_TASK = 128 * 2**10
 
+# How much of a stream's files one core takes in one micro-batch.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The bytes of files that one micro-batch takes."""
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+
+
+def batch_limit(spark: SparkSession, max_files: int | None = None) -> dict[str, int]:
+    """The option that bounds a file stream's batches. What does not fit waits for the next one."""
+    return {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": batch_bytes(spark)}
+
 
 def spread(rows: DataFrame, source: Usage) -> DataFrame:
     """Deal rows out over the cores if the splits of their files would leave half of them idle.

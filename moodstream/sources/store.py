@@ -14,6 +14,7 @@ import dataclasses
 import json
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -26,6 +27,7 @@ from moodstream.functions.ranking import latest_per_key
 from moodstream.functions.times import Duration, seconds
 from moodstream.session import ALL_CORES, default_settings
 from moodstream.sources.files import Files, Usage, escape_glob
+from moodstream.sources.streamed import StreamedTable
 
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -38,7 +40,10 @@ _VERSION_FILE = "folders.json"
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A table's name and layout. With a `key`, only each key's row with the greatest `version` counts."""
+    """A table's name and layout. With a `key`, only each key's row with the greatest `version` counts.
+
+    A `streamed` table lies beside the others as a `StreamedTable`, and is not part of any version.
+    """
 
     name: str
     schema: str
@@ -46,6 +51,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     version: str = "version"
+    streamed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +69,11 @@ class Folder(NamedTuple):
     def table(self) -> str:
         return self.path.split("/")[0]
 
+    @property
+    def write(self) -> str:
+        """The name of the write that made it."""
+        return self.path.split("/")[1].removeprefix("write=")
+
     @property
     def partition(self) -> tuple[str, ...]:
         """The values of the table's partition columns, as text."""
@@ -81,6 +92,12 @@ class Batch(NamedTuple):
     stream: str
     number: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, number: int) -> Batch:
+        """The batch that `foreachBatch` is handing over."""
+        # The query's id is kept in its checkpoint: it survives a restart, and a new checkpoint gets a new one.
+        return cls(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job replaced the folders that this one was rewriting. Running it again is safe."""
@@ -114,6 +131,8 @@ class Store:
 
     def read(self, table: Table, folders: Sequence[Folder] | None = None) -> DataFrame:
         """A table, or the given folders of it, as it is now. Later changes do not affect the result."""
+        if table.streamed and self.streamed(table).has_batches():
+            return self.streamed(table).read()
         folders = self.folders(table) if folders is None else folders
         schema = StructType.fromDDL(table.schema)
         if not folders:
@@ -125,13 +144,17 @@ class Store:
             rows = rows.fillna("", [c for c in table.partition_by if schema[c].dataType == StringType()])
         return latest_per_key(rows, table.key, table.version) if table.key else rows
 
+    def streamed(self, table: Table) -> StreamedTable:
+        """Where a `streamed` table is kept."""
+        return StreamedTable(self.spark, self._files.locate(table.name), table.schema)
+
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """A keyed table's rows for some keys. If those are marked for broadcast, no other row is shuffled."""
         versions = self.read(dataclasses.replace(table, key=()))
         return latest_per_key(versions.join(keys, list(table.key), "semi"), table.key, table.version)
 
-    def write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[Folder]:
-        """Write rows to new folders, which stay invisible until they are committed.
+    def write(self, table: Table, rows: DataFrame, rebalance: bool = True, label: str = "w") -> list[Folder]:
+        """Write rows to new folders, which stay invisible until they are committed. `label` begins the write's name.
 
         Rebalancing merges small partitions into one file each and splits large ones over many
         tasks. Turn it off for rows that are already spread the way their files should be.
@@ -141,13 +164,15 @@ class Store:
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        target = f"{table.name}/write=w{uuid.uuid4().hex}"
+        target = f"{table.name}/write={label}{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         settings = _PARTITIONED_WRITE_SETTINGS if table.partition_by else _WRITE_SETTINGS
         with default_settings(rows.sparkSession, settings):
             writer.parquet(self._files.locate(target), partitionBy=list(table.partition_by) or None)
-        made = self._files.glob(target + "/*=*" * len(table.partition_by))
-        return [Folder(entry.path, *self._files.usage(entry.path)) for entry in made]
+        sizes = defaultdict(list)
+        for file in self._files.glob(target + "/*=*" * len(table.partition_by) + "/part-*"):
+            sizes[file.path.rpartition("/")[0]].append(file.size)
+        return [Folder(path, len(files), sum(files)) for path, files in sizes.items()]
 
     def commit(self, add: Iterable[Folder], drop: Iterable[Folder] = (), batch: Batch | None = None) -> None:
         """Add and drop folders in one step, on top of whatever other jobs have committed meanwhile.

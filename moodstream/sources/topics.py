@@ -9,13 +9,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
 
+import pyspark
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from moodstream import schemas
 from moodstream.sources.files import Files
-from moodstream.sources.spreading import spread
+from moodstream.sources.spreading import batch_limit, spread
 from moodstream.sources.store import Batch
 
 EARLIEST, LATEST = STARTING_OFFSETS = ("earliest", "latest")
@@ -23,10 +24,13 @@ EARLIEST, LATEST = STARTING_OFFSETS = ("earliest", "latest")
 # A Kafka offset is unique within a partition only, so message ids keep the partition in their low bits.
 _PARTITION_BITS = 16
 
+KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+MAX_KAFKA_MESSAGES = 1_000_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's `spark-sql-kafka-0-10` package. Publishing is at least once.
+    """A Kafka topic; needs Spark's `KAFKA_PACKAGE`. Publishing is at least once.
 
     `client` holds further settings of the Kafka client, such as `security.protocol`.
     """
@@ -54,7 +58,7 @@ class KafkaTopic:
 
     def read_options(self, starting_offsets: str, max_per_batch: int | None) -> dict[str, str]:
         """The options of Spark's Kafka source."""
-        limit = {"maxOffsetsPerTrigger": str(max_per_batch)} if max_per_batch else {}
+        limit = {"maxOffsetsPerTrigger": str(max_per_batch or MAX_KAFKA_MESSAGES)}
         return {**self._connection, "subscribe": self.name, "startingOffsets": starting_offsets, **limit}
 
     @staticmethod
@@ -95,16 +99,14 @@ class FolderTopic:
     def read_stream(
         self, spark: SparkSession, checkpoint: str, starting_offsets: str = EARLIEST, max_per_batch: int | None = None
     ) -> DataFrame:
-        """The messages as a stream, at most `max_per_batch` files at a time.
+        """The messages as a stream, in batches of bounded bytes or of at most `max_per_batch` files.
 
         `latest` skips, without reading them, the files that were there on the job's first start.
         That position is kept in `checkpoint`, so a restart does not move it.
         """
         if starting_offsets not in STARTING_OFFSETS:
             raise ValueError(f"a folder starts at one of {STARTING_OFFSETS}, not {starting_offsets!r}")
-        reader = spark.readStream.schema(schemas.MESSAGE)
-        if max_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_per_batch)
+        reader = spark.readStream.schema(schemas.MESSAGE).options(**batch_limit(spark, max_per_batch))
         # A reader may start before the job that publishes to it.
         Files(spark, self.path).make_folder()
         messages = self._load(reader)
@@ -112,11 +114,14 @@ class FolderTopic:
         return messages.where(_file_time() > start) if start else messages
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.path)
+        """Streams go through `publish` too, so that a job can change between the two on any restart."""
+        return messages.writeStream.foreachBatch(lambda rows, number: self.publish(rows, Batch.of(rows, number)))
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Add one batch of messages, which appear together. Publishing it again changes nothing."""
         files = Files(messages.sparkSession, self.path)
+        if files.exists("_spark_metadata"):
+            raise ValueError(f"readers of {self.path} follow the log of a file sink and would miss these messages")
         with files.draft() as draft:
             messages.write.parquet(files.locate(draft))
             files.move(draft, _batch_name(batch))

@@ -1,31 +1,37 @@
 """Keyword posts paired with the likes that they draw at once.
 
 Spark's join of two streams keeps a key in one task, and one viral post can draw a third of all likes.
-Each micro-batch is therefore joined as a batch, where Spark splits hot keys, and the few minutes of
-events that later batches need are kept in a table.
+Each micro-batch is therefore joined as a batch, where Spark splits hot keys, and the events
+that later batches need are kept in a table.
 """
 
 from __future__ import annotations
 
+import logging
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodstream.functions.times import Duration, micros
+from moodstream.functions.times import Duration, micros, seconds
 from moodstream.operators import feed
 from moodstream.operators.scoring import Scorer
 from moodstream.operators.stages import scored_posts
 from moodstream.schemas import KEYWORD, LANGUAGE
-from moodstream.sources.scratch import checkpointed_with
 from moodstream.sources.store import Batch, Store, Table
-from moodstream.streaming.replays import FEED_DISORDER
+from moodstream.streaming.replays import Arrivals, event_table, with_digest
 from moodstream.streaming.runner import Run, start_after
 from moodstream.streaming.sinks import once_per_batch
 
+log = logging.getLogger(__name__)
+
 EARLY_LIKES = Table("early_likes", "post_seq BIGINT, like_seq BIGINT, delay_us BIGINT, polarity STRING")
 
 # The posts and likes whose partner or replay may still arrive. Only posts have a polarity.
-RECENT_EVENTS = Table("recent_events", "seq BIGINT, time_us BIGINT, address STRING, polarity STRING")
+RECENT_EVENTS = event_table("recent_events", "address STRING", "polarity STRING")
+
+RETENTION = "7 days"
 
 
 def start_early_likes(
@@ -36,33 +42,31 @@ def start_early_likes(
     keyword: str = KEYWORD,
     lang: str = LANGUAGE,
     period: Duration = "10 minutes",
-    disorder: Duration = FEED_DISORDER,
+    retention: Duration = RETENTION,
 ) -> StreamingQuery:
-    """Append to `EARLY_LIKES` each like that a keyword post draws within `period`, and then forget the post.
+    """Append to `EARLY_LIKES` each like that a keyword post draws within `period`, in any order of arrival.
 
-    An event that trails an earlier batch by more than `disorder` is taken for a replay.
+    A batch reads only the stored events within `period` of its own. Posts and likes are forgotten once the
+    feed has moved on by `retention` more, which is therefore how late a file can land and find its partners.
     """
-    time = F.col("time_us")
 
     def posts_and_likes(rows: DataFrame) -> DataFrame:
-        posts = scored_posts(rows, scorer, keyword, lang).select("seq", "feed_time", feed.post_address(), "polarity")
-        both = posts.unionByName(feed.likes(rows).select("seq", "feed_time", "address"), allowMissingColumns=True)
-        return both.withColumn("time_us", F.unix_micros("feed_time")).select(*RECENT_EVENTS.columns)
-
-    def pair(arrivals: DataFrame, batch: Batch) -> None:
-        outdated = store.folders(RECENT_EVENTS)
-        remembered = store.read(RECENT_EVENTS, outdated)
-        trailing = remembered.agg(F.max(time)).scalar() - time > micros(disorder)
-        fresh = arrivals.where(~F.coalesce(trailing, F.lit(False))).withColumn("new", F.lit(True))
-        both = fresh.union(remembered.withColumn("new", F.lit(False)))
-        known, found = checkpointed_with(
-            both.groupBy(*RECENT_EVENTS.columns).agg(F.bool_and("new").alias("new")), newest=F.zeroifnull(F.max(time))
-        )
-        lifetime = micros(disorder) + F.when(F.col("polarity").isNull(), 0).otherwise(micros(period)).cast("bigint")
-        recent = store.write(RECENT_EVENTS, known.where(time + lifetime >= found["newest"]))
-        store.commit(store.write(EARLY_LIKES, _new_pairs(known, micros(period))) + recent, outdated, batch)
-
-    return start_after(posts_and_likes, scorer.row_wise, events, once_per_batch(store, pair, EARLY_LIKES), run)
+        rows, identity = with_digest(rows), ("seq", "digest", "feed_time")
+        posts = scored_posts(rows, scorer, keyword, lang).select(*identity, feed.post_address(), "polarity")
+        return posts.unionByName(feed.likes(rows).select(*identity, "address"), allowMissingColumns=True)
+
+    def pair(rows: DataFrame, batch: Batch) -> None:
+        arrivals = Arrivals(rows, store, RECENT_EVENTS)
+        fresh = arrivals.first_deliveries().select(*RECENT_EVENTS.columns, F.lit(True).alias("new"))
+        known = fresh.union(arrivals.remembered(period).withColumn("new", F.lit(False)))
+        pairs = _new_pairs(known.withColumn("time_us", F.unix_micros("feed_time")), micros(period))
+        expired = arrivals.expired(timedelta(seconds=seconds(period) + seconds(retention)))
+        store.commit(store.write(EARLY_LIKES, pairs) + store.write(RECENT_EVENTS, fresh), expired, batch)
+        if expired:
+            log.info("Forgot the posts and likes up to %s", *max(folder.partition for folder in expired))
+
+    sink = once_per_batch(store, pair, EARLY_LIKES, RECENT_EVENTS)
+    return start_after(posts_and_likes, scorer.row_wise, events, sink, run)
 
 
 def _new_pairs(known: DataFrame, period_us: int) -> DataFrame:

@@ -9,11 +9,11 @@ from moodstream.operators.learning import LabelModel
 from moodstream.operators.stages import posts_to_score
 from moodstream.sources.files import Files
 from moodstream.sources.store import Store, Table
-from moodstream.streaming.runner import Run, start
-from moodstream.streaming.sinks import append_to
+from moodstream.streaming.runner import Run
+from moodstream.streaming.sinks import start_appending
 
 LABELLED_POSTS = Table(
-    "labelled_posts", "message_id BIGINT, text STRING, ts TIMESTAMP, polarity STRING, confidence DOUBLE"
+    "labelled_posts", "message_id BIGINT, text STRING, ts TIMESTAMP, polarity STRING, confidence DOUBLE", streamed=True
 )
 
 
@@ -30,4 +30,4 @@ def start_labelling(messages: DataFrame, model_folder: str, store: Store, run: R
         raise ValueError(f"{run.checkpoint} belongs to the model in {pinned}; use a new checkpoint for a new model")
     names = {"predicted_polarity": "polarity", "polarity_confidence": "confidence"}
     labelled = model.predict(posts_to_score(messages)).withColumnsRenamed(names)
-    return start(labelled, append_to(store, LABELLED_POSTS), run)
+    return start_appending(labelled, store, LABELLED_POSTS, run)

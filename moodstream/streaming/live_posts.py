@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.functions.once import with_columns_once
 from moodstream.functions.ranking import latest_per_key
+from moodstream.functions.sizing import broadcast_if, can_broadcast
 from moodstream.operators import feed
 from moodstream.schemas import KEYWORD, LANGUAGE
 from moodstream.sources.store import Batch, Store, Table
@@ -44,5 +47,10 @@ def start_live_posts(
 
 
 def read_live_posts(store: Store) -> DataFrame:
-    """The keyword posts that exist, each as of its latest change."""
-    return store.read(POST_STATES).where(F.col("text").isNotNull())
+    """The keyword posts that exist, each as of its latest change.
+
+    Most posts were never on topic, and their rows are left behind before anything is ranked.
+    """
+    snapshot, has_text = store.snapshot(), F.col("text").isNotNull()
+    ever_on_topic = snapshot.read(replace(POST_STATES, key=())).where(has_text).select(*POST_STATES.key)
+    return snapshot.look_up(POST_STATES, broadcast_if(can_broadcast(ever_on_topic), ever_on_topic)).where(has_text)

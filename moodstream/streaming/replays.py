@@ -1,32 +1,76 @@
-"""Taking each feed event once, although the feed sends some of them again after a reconnect."""
+"""Taking each feed event once, although the feed sends some of them again and files can land in any order.
+
+The events that a job has taken are kept in a table by date and time. A replay has its original's time, so a
+batch looks only at the stretch that its own events span, however late it comes and however long the history.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import date, timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodstream.functions.times import Duration, micros, utc_date
+from moodstream.sources.feed import own_time
+from moodstream.sources.scratch import checkpointed, checkpointed_with
+from moodstream.sources.store import Folder, Store, Table
+
+_NO_DATE = ("",)
+
+
+def event_table(name: str, *columns: str) -> Table:
+    """A table of taken events with some more columns. Those without a time of their own have no date."""
+    schema = ", ".join(["seq BIGINT, digest BINARY, feed_time TIMESTAMP", *columns, "feed_date DATE"])
+    return Table(name, schema, partition_by=("feed_date",), sort_by=("feed_time",))
 
-from moodstream.functions.times import Duration
-from moodstream.streaming.runner import with_watermark
 
-# How far the first delivery of a feed event may trail the newest one. Replays may come at any time.
-FEED_DISORDER = "1 minute"
+def with_digest(events: DataFrame) -> DataFrame:
+    """Add the `digest` of each event's line. Two deliveries are one event if that and `seq` are equal."""
+    return events.withColumn("digest", F.unhex(F.sha2("value", 256)))
 
 
-def without_replays(rows: DataFrame, disorder: Duration = FEED_DISORDER) -> DataFrame:
-    """Each feed event of a stream once, under a watermark on `feed_time`.
+class Arrivals:
+    """One batch of events with digests, set against the `event_table` of earlier batches.
 
-    A replay has its original's `feed_time`. While that is recent the event is remembered, and after
-    that the replay is behind the watermark, so the state never holds more than `disorder` of the feed.
+    `events` has each event of the batch once, with the number of its `deliveries`.
     """
 
-    # On a stream Spark shuffles every copy before it drops any, which would send a flood of one event to one task.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["seq"].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+    def __init__(self, rows: DataFrame, store: Store, table: Table):
+        self._store, self._table = store, table
+        same_in_every_delivery = [name for name in rows.columns if name != "feed_time"]
+        events = rows.groupBy(same_in_every_delivery).agg(
+            F.min("feed_time").alias("feed_time"), F.count("*").alias("deliveries")
+        )
+        time = F.unix_micros(own_time())
+        self.events, self._times = checkpointed_with(
+            events.withColumn("feed_date", utc_date(own_time())),
+            first=F.zeroifnull(F.min(time)),
+            middle=F.zeroifnull(F.percentile_approx(time, 0.5, 10)),
+            last=F.zeroifnull(F.max(time)),
+        )
+
+    def remembered(self, margin: Duration = "0 seconds") -> DataFrame:
+        """The earlier events from `margin` before the batch to `margin` after it, and those without a date."""
+        first, last = self._times["first"] - micros(margin), self._times["last"] + micros(margin)
+        folders = [
+            folder
+            for folder in self._store.folders(self._table)
+            if folder.partition == _NO_DATE or _partition(first) <= folder.partition <= _partition(last)
+        ]
+        nearby = F.col("feed_time").between(*(F.timestamp_micros(F.lit(time)) for time in (first, last)))
+        return self._store.read(self._table, folders).where(nearby | (F.col("seq") < 0))
+
+    def first_deliveries(self) -> DataFrame:
+        """The `events` that no earlier batch had. The job commits them to the table along with its results."""
+        return checkpointed(self.events.join(self.remembered(), ["seq", "digest"], "anti"))
+
+    def expired(self, retention: Duration) -> list[Folder]:
+        """The table's dates that ended over `retention` before the batch's median time, which no stray event moves."""
+        oldest_kept = _partition(self._times["middle"] - micros(retention))
+        return [folder for folder in self._store.folders(self._table) if _NO_DATE < folder.partition < oldest_kept]
+
 
-    thinned = rows.mapInArrow(thin_out, rows.schema)
-    return with_watermark(thinned, "feed_time", disorder).dropDuplicates(["seq", "feed_time"])
+def _partition(time_us: int) -> tuple[str]:
+    epoch = date(1970, 1, 1)
+    return ((epoch + min(timedelta(microseconds=time_us), date.max - epoch)).isoformat(),)

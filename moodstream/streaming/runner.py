@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import signal
 import threading
 import time
@@ -16,8 +17,11 @@ from moodstream.schemas import ALLOWED_LATENESS
 from moodstream.session import default_settings, is_local
 from moodstream.sources.files import Files
 from moodstream.sources.store import Batch
+from moodstream.sources.streamed import StreamedTable
 from moodstream.sources.topics import Target
 
+log = logging.getLogger(__name__)
+
 BatchSink = Callable[[DataFrame, Batch], None]
 
 AVAILABLE = "available"
@@ -31,10 +35,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join keeps one state store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # A busy account's posts are merged into sessions within each task, before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # On an ordinary disk, Spark's default way to rename a checkpoint file starts several processes.
@@ -62,13 +62,16 @@ def with_watermark(stream: DataFrame, column: str = "ts", delay: Duration = ALLO
     return stream.withWatermark(column, interval(delay))
 
 
-def start(stream: DataFrame, sink: Target | BatchSink, run: Run, mode: str = "append") -> StreamingQuery:
-    """Send a stream to a topic, the console or a function of each batch.
+def start(stream: DataFrame, sink: Target | StreamedTable | BatchSink, run: Run, mode: str = "append") -> StreamingQuery:
+    """Send a stream to a topic, the console, a table or a function of each batch.
 
     `mode` is `append` for each new row once, `update` for the rows of an aggregate that changed,
     or `complete` for the whole aggregate after every batch.
     """
-    writer = stream.writeStream.foreachBatch(_with_batch(sink)) if callable(sink) else sink.writer(stream)
+    if callable(sink):
+        writer = stream.writeStream.foreachBatch(lambda rows, number: sink(rows, Batch.of(rows, number)))
+    else:
+        writer = sink.writer(stream)
     writer = writer.outputMode(mode).option("checkpointLocation", str(run.checkpoint))
     if run.trigger == AVAILABLE:
         writer = writer.trigger(availableNow=True)
@@ -89,14 +92,16 @@ def start_after(
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
-    """Wait for a query to end, raising its error if it has one. Ctrl-C or SIGTERM stops it after its batch."""
-    stopping = threading.Event()
+    """Wait for a query to end, logging its batches and raising its error. Ctrl-C or SIGTERM stops it after a batch."""
+    stopping, reported = threading.Event(), -1
     signals = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
     handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in signals}
     try:
         while not query.awaitTermination(1):
+            reported = _report_progress(query, reported)
             if stopping.is_set():
                 _stop_after_batch(query)
+        _report_progress(query, reported)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
@@ -113,12 +118,20 @@ def _stop_after_batch(query: StreamingQuery) -> None:
     query.stop()
 
 
-def _with_batch(sink: BatchSink) -> Callable[[DataFrame, int], None]:
-    # The query's id is kept in its checkpoint: it survives a restart, and a new checkpoint gets a new one.
-    def write(rows: DataFrame, number: int) -> None:
-        sink(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
-
-    return write
+def _report_progress(query: StreamingQuery, reported: int) -> int:
+    """Log what the batches after number `reported` observed and dropped, and return the last one's number."""
+    last = query.lastProgress
+    if last is None or last.batchId <= reported:
+        return reported
+    for progress in [last] if last.batchId == reported + 1 else query.recentProgress:
+        # An idle stream also reports, under the number of the batch to come.
+        if progress.batchId > reported and "addBatch" in progress.durationMs:
+            reported = progress.batchId
+            for name, counts in progress.observedMetrics.items():
+                log.info("Batch %d, %s: %s", reported, name, counts.asDict())
+            if dropped := sum(step.numRowsDroppedByWatermark for step in progress.stateOperators):
+                log.warning("Batch %d dropped %d row groups behind the watermark; raise the delay", reported, dropped)
+    return reported
 
 
 def _defaults(spark: SparkSession, run: Run) -> dict[str, str]:

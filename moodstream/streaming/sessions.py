@@ -1,25 +1,33 @@
-"""Live-posting sessions: the runs of keyword posts that an account writes without a long pause."""
+"""Live-posting sessions: the runs of keyword posts that an account writes without a long pause.
+
+Posts of one account in the same slot of one gap's length are always in one session. Each batch stores its totals
+per account and slot, and `read_sessions` chains those up. A post can thus come any time later and still extend
+a session or join two, which a watermark would not allow, and a busy account is summed up before the shuffle.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.functions.sentiment import label_counts, posts_count
-from moodstream.functions.times import Duration, interval
+from moodstream.functions.times import Duration, micros, slot
 from moodstream.operators.scoring import Scorer
 from moodstream.operators.stages import scored_posts
 from moodstream.schemas import KEYWORD, LANGUAGE, NEGATIVE, POSITIVE
-from moodstream.sources.files import Files
-from moodstream.sources.store import Store, Table
-from moodstream.streaming.replays import FEED_DISORDER, without_replays
-from moodstream.streaming.runner import Run, start
-from moodstream.streaming.sinks import append_to
-
-_TOTALS = "session_start TIMESTAMP, session_end TIMESTAMP, posts BIGINT, positive BIGINT, negative BIGINT"
+from moodstream.sources.store import Batch, Store, Table
+from moodstream.streaming.replays import Arrivals, event_table, with_digest
+from moodstream.streaming.runner import Run, start_after
+from moodstream.streaming.sinks import once_per_batch
 
-SESSIONS = Table("sessions", f"did STRING, {_TOTALS}", sort_by=("session_start",))
+SESSION_PARTS = Table(
+    "session_parts",
+    "did STRING, first_time TIMESTAMP, last_time TIMESTAMP, open_until TIMESTAMP, "
+    "posts BIGINT, positive BIGINT, negative BIGINT",
+    sort_by=("did", "first_time"),
+)
+SESSION_EVENTS = event_table("session_events")
 
 
 def start_sessions(
@@ -30,30 +38,36 @@ def start_sessions(
     keyword: str = KEYWORD,
     lang: str = LANGUAGE,
     gap: Duration = "5 minutes",
-    disorder: Duration = FEED_DISORDER,
 ) -> StreamingQuery:
-    """Append an account's run of keyword posts to `SESSIONS` once it has been silent for longer than `gap`."""
-    if not scorer.row_wise:
-        raise ValueError("sessions are scored before a stateful step, so they need a row-wise scorer")
-    posts = scored_posts(events.where(F.col("did").isNotNull()), scorer, keyword, lang)
-    sessions = (
-        without_replays(posts.select("seq", "feed_time", "did", "polarity"), disorder)
-        .groupBy("did", F.session_window("feed_time", interval(gap)))
-        .agg(
-            F.min("feed_time").alias("session_start"),
-            F.max("feed_time").alias("session_end"),
+    """Keep the sessions current. An account's posts are in one session while they are at most `gap` apart."""
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        posts = scored_posts(with_digest(rows.where(F.col("did").isNotNull())), scorer, keyword, lang)
+        return posts.select("seq", "digest", "feed_time", "did", "polarity")
+
+    def add(rows: DataFrame, batch: Batch) -> None:
+        posts = Arrivals(rows, store, SESSION_EVENTS).first_deliveries()
+        parts = posts.groupBy("did", slot("feed_time", gap)).agg(
+            F.min("feed_time").alias("first_time"),
+            F.max("feed_time").alias("last_time"),
+            F.timestamp_micros(F.unix_micros(F.max("feed_time")) + micros(gap)).alias("open_until"),
             posts_count(),
             *label_counts("polarity", POSITIVE, NEGATIVE),
         )
-    )
-    return start(sessions, append_to(store, SESSIONS), run)
-
-
-def open_sessions(store: Store, run: Run) -> DataFrame:
-    """The sessions that had not ended at the job's last batch, read from its checkpoint."""
-    if not Files(store.spark, run.checkpoint).glob("commits/[0-9]*"):
-        return store.read(SESSIONS, [])
-    # The state holds the grouping columns and then the aggregates, in order but without their names.
-    state = store.spark.read.format("statestore").load(str(run.checkpoint))
-    named = F.col("value").cast(f"struct<did STRING, span struct<start TIMESTAMP, end TIMESTAMP>, {_TOTALS}>")
-    return state.select(named.alias("session")).select("session.*").drop("span")
+        store.commit(store.write(SESSION_PARTS, parts) + store.write(SESSION_EVENTS, posts), batch=batch)
+
+    sink = once_per_batch(store, add, SESSION_PARTS, SESSION_EVENTS)
+    return start_after(labelled, scorer.row_wise, events, sink, run)
+
+
+def read_sessions(store: Store) -> DataFrame:
+    """Every session so far, those that may still go on included."""
+    in_turn = Window.partitionBy("did").orderBy("first_time")
+    open_until = F.max("open_until").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    marked = store.read(SESSION_PARTS).withColumn("after_pause", F.col("first_time") > open_until)
+    sessions = marked.withColumn("session", F.count_if("after_pause").over(in_turn)).groupBy("did", "session")
+    return sessions.agg(
+        F.min("first_time").alias("session_start"),
+        F.max("last_time").alias("session_end"),
+        *(F.sum(name).alias(name) for name in ("posts", "positive", "negative")),
+    ).drop("session")

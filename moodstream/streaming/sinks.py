@@ -6,10 +6,12 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.operators.upkeep import compact
+from moodstream.sources.files import Files
 from moodstream.sources.store import Batch, ConcurrentChange, Store, Table
-from moodstream.streaming.runner import BatchSink
+from moodstream.streaming.runner import BatchSink, Run, start
 
 COMPACT_EVERY = 50
 
@@ -34,9 +36,13 @@ def once_per_batch(store: Store, write: BatchSink, *compacted: Table) -> BatchSi
     return sink
 
 
-def append_to(store: Store, table: Table) -> BatchSink:
-    """A sink for append mode: adds each batch's rows."""
-    return once_per_batch(store, lambda rows, batch: store.append(table, rows, batch), table)
+def start_appending(stream: DataFrame, store: Store, table: Table, run: Run) -> StreamingQuery:
+    """Append mode: add each batch's rows to a `streamed` table."""
+    target = store.streamed(table)
+    # The file sink knows batches by number alone, and would skip the first ones of a new checkpoint.
+    if target.has_batches() and not Files(store.spark, run.checkpoint).exists("offsets"):
+        raise ValueError(f"{target.path} was written under another checkpoint than {run.checkpoint}")
+    return start(stream, target, run)
 
 
 def replace_in(store: Store, table: Table) -> BatchSink:

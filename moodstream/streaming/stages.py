@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.functions.times import Duration
@@ -16,33 +17,44 @@ from moodstream.operators.scoring import Scorer
 from moodstream.operators.watch import WatchTerms
 from moodstream.schemas import ALLOWED_LATENESS, KEYWORD, LANGUAGE, MEASUREMENT
 from moodstream.sources.points import POINTS, REJECTS, storable, write_points
-from moodstream.sources.scratch import checkpointed
 from moodstream.sources.store import Batch, Store
 from moodstream.sources.topics import Target
-from moodstream.streaming.replays import FEED_DISORDER, without_replays
+from moodstream.streaming.replays import Arrivals, event_table, with_digest
 from moodstream.streaming.runner import Run, start, start_after, with_watermark
 from moodstream.streaming.sinks import once_per_batch
 
 log = logging.getLogger(__name__)
 
+WATCHED_EVENTS = event_table("watched_events")
+
 
 def start_ingest(
     events: DataFrame, target: Target, run: Run, keyword: str = KEYWORD, lang: str = LANGUAGE
 ) -> StreamingQuery:
-    """Publish the feed's keyword posts as raw-post messages. Malformed events are skipped."""
-    return start(stages.ingest(events, keyword, lang), target, run)
+    """Publish the feed's keyword posts as raw-post messages. Malformed events are skipped.
 
+    Each batch's progress has the numbers of events read and sent; the others were skipped.
+    """
+    messages = stages.ingest(events.observe("read", F.count("*").alias("events")), keyword, lang)
+    return start(messages.observe("sent", F.count("*").alias("posts")), target, run)
 
-def start_watch(
-    events: DataFrame, terms: WatchTerms, target: Target, run: Run, disorder: Duration = FEED_DISORDER
-) -> StreamingQuery:
-    """Publish each post once for every watch term it meets, on the target's route for that `term_id`."""
-    posts = new_posts(events).select("seq", "feed_time", "text", "langs", "created_at")
 
-    def publish(unique: DataFrame, batch: Batch) -> None:
-        target.publish_routed(stages.to_raw_messages(terms.route(checkpointed(unique))), "term_id", batch)
+def start_watch(events: DataFrame, terms: WatchTerms, target: Target, run: Run) -> StreamingQuery:
+    """Publish each post once for every watch term it meets, on the target's route for that `term_id`.
+
+    The events that were published are remembered in the checkpoint.
+    """
+    posts = new_posts(with_digest(events)).select("seq", "digest", "feed_time", "text", "langs", "created_at")
+    memory = Store(events.sparkSession, f"{run.checkpoint}/memory")
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        fresh = Arrivals(rows, memory, WATCHED_EVENTS).first_deliveries()
+        routed = terms.route(fresh.select(rows.columns).drop("digest"))
+        # Publishing comes first: a batch replayed after a failure here still finds the earlier memory.
+        target.publish_routed(stages.to_raw_messages(routed), "term_id", batch)
+        memory.append(WATCHED_EVENTS, fresh, batch)
 
-    return start(without_replays(terms.screen(posts), disorder), publish, run)
+    return start(terms.screen(posts), once_per_batch(memory, publish, WATCHED_EVENTS), run)
 
 
 def start_enrich(
@@ -77,7 +89,8 @@ class Loader:
         return line
 
     def _write(self, checked: DataFrame, batch: Batch) -> None:
-        checked.persist()
+        # Only rejects keep their raw bytes, which halves what is held for the two writes.
+        checked = checked.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value"))).persist()
         try:
             processed, failed, last_text = load_stats(checked).first()
             points, rejects = split_rejects(checked)

@@ -3,6 +3,8 @@
 Clients set their own clocks, and a single future date would push a watermark past all good data. The
 jobs here therefore judge each point by its own arrival time first. The watermark then drops nothing
 more, so results do not depend on where batches happen to end, and it only serves to forget windows.
+That holds while points come in order of arrival. Those of a topic partition that lags by more than `delay`
+do fall behind the watermark, and `run_until_stopped` logs each batch in which any did.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ from moodstream.operators.series import sentiment_over_time
 from moodstream.schemas import ALLOWED_LATENESS
 from moodstream.sources.store import Store, Table
 from moodstream.streaming.runner import Run, start, with_watermark
-from moodstream.streaming.sinks import append_to, replace_in, upsert_into
+from moodstream.streaming.sinks import replace_in, start_appending, upsert_into
 
 FINAL_WINDOWS = Table(
     "final_windows",
     "window_start TIMESTAMP, posts BIGINT, avg_polarity DOUBLE, avg_subjectivity DOUBLE",
-    sort_by=("window_start",),
+    streamed=True,
 )
 SCOREBOARD = Table("scoreboard", "polarity_cat STRING, posts BIGINT, avg_polarity DOUBLE, avg_subjectivity DOUBLE")
 LABEL_WINDOWS = Table(
@@ -74,7 +76,7 @@ def start_final_windows(
     points: DataFrame, store: Store, run: Run, every: Duration = "1 minute", delay: Duration = ALLOWED_LATENESS
 ) -> StreamingQuery:
     """Append each window's sentiment to `FINAL_WINDOWS` once, when it can no longer change."""
-    return start(stream_sentiment(points, every, delay), append_to(store, FINAL_WINDOWS), run, "append")
+    return start_appending(stream_sentiment(points, every, delay), store, FINAL_WINDOWS, run)
 
 
 def start_scoreboard(points: DataFrame, store: Store, run: Run) -> StreamingQuery:
@@ -120,7 +122,7 @@ def start_frequent_words(
     run: Run,
     min_share: float = 0.004,
     max_error: float = 0.001,
-    disorder: Duration = "1 hour",
+    delay: Duration = "1 hour",
 ) -> StreamingQuery:
     """Keep `FREQUENT_WORDS` current: the words that make up `min_share` of a load date's words.
 
@@ -129,7 +131,7 @@ def start_frequent_words(
     most, tracked = int(1 / (min_share - max_error)) + 1, int(_SKETCH_ERROR_FACTOR / max_error) + 1
     top = F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(max(tracked, most)))
     days = (
-        with_watermark(points, "loaded_at", disorder)
+        with_watermark(points, "loaded_at", delay)
         .select("loaded_at", F.explode(words(F.col("text"))).alias("word"))
         .groupBy(F.window("loaded_at", "1 day"))
         .agg(top.cast("array<struct<word: string, uses: bigint>>").alias("top"), F.count("*").alias("day_words"))

@@ -1,6 +1,7 @@
 """Small inputs for tests. All accounts, posts and links here and in the tests are made up."""
 
 import json
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from moodstream.schemas import LIKE_COLLECTION, MEASUREMENT, POST_COLLECTION
 
 NOON = datetime(2025, 4, 30, 12)
+NOON_US = 1_746_014_400_000_000
 
 LEXICON_ROWS = [
     ("great", 800, 700, None),
@@ -77,6 +79,20 @@ def like_line(liked):
     return commit_line({"subject": {"uri": liked}}, collection=LIKE_COLLECTION)
 
 
+def timed(line, seconds, did="fan"):
+    """A feed line as a collector lands it, with its account and its time relative to `NOON`."""
+    return json.dumps({"did": did, "time_us": NOON_US + seconds * 10**6, **json.loads(line)})
+
+
+def land_lines(folder, files):
+    """Write text files, given by the hours after `NOON` at which they land, and return their folder."""
+    folder.mkdir(exist_ok=True)
+    for hours, lines in files.items():
+        (folder / f"{hours}.jsonl").write_text("\n".join(lines))
+        os.utime(folder / f"{hours}.jsonl", (0, NOON_US // 10**6 + hours * 3_600))
+    return str(folder)
+
+
 def address(did, rkey):
     return f"at://{did}/{POST_COLLECTION}/{rkey}"
 

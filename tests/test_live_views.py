@@ -1,5 +1,7 @@
 """What the live views write, remember and forget from batch to batch. The job restarts for every batch."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from moodstream.operators.search import SavedSearches
 from moodstream.schemas import FEED_EVENT, MESSAGE, POINT, SAVED_SEARCH
 from moodstream.sources.topics import FolderTopic
 from moodstream.streaming import alerts, early_likes, gauges, live_posts, redeliveries, sessions, windows
-from moodstream.streaming.runner import start, with_watermark
+from moodstream.streaming.runner import Run, run_until_stopped, start, with_watermark
 from tests.building import Inbox, address, at, frame, like_line, message, point, post_line
 from tests.comparing import assert_same_rows, rows_of
 
@@ -61,7 +63,7 @@ def test_output_modes_and_a_row_behind_the_watermark(points, run, mode, emitted)
     assert [(time.minute, count) for time, count in seen] == emitted
 
 
-def test_a_window_is_appended_once_when_it_closes_and_then_forgotten(spark, points, store, run, crash_after_commit):
+def test_a_window_is_appended_once_when_it_closes_and_then_forgotten(spark, points, store, run):
     def closed_after(*batch):
         windows.start_final_windows(points.land(*batch), store, run).awaitTermination()
         return rows_of(store.read(windows.FINAL_WINDOWS).select("window_start", "posts"))
@@ -69,12 +71,25 @@ def test_a_window_is_appended_once_when_it_closes_and_then_forgotten(spark, poin
     assert closed_after(point(1, at(5)), point(2, at(days=4000), loaded=at(6))) == []
     assert closed_after(point(3, at(59), loaded=at(69.999)), point(4, at(69.999))) == []
     points.land(point(5, at(59), loaded=at(70)), point(6, at(70)))
-    crash_after_commit(lambda: windows.start_final_windows(points.stream, store, run))
+    windows.start_final_windows(points.stream, store, run).awaitTermination()
+    # Without its last commit, the checkpoint is what a crash just after writing the batch would leave.
+    last_commit = max(Path(run.checkpoint, "commits").glob("[0-9]*"))
+    for file in last_commit.parent.glob(f"*{last_commit.name}*"):
+        file.unlink()
     windows.start_final_windows(points.stream, store, run).awaitTermination()
     assert closed_after(point(7, at(71))) == [(at(0), 2)]
     assert rows_in_state(spark, run) == 1
 
 
+def test_points_of_a_lagging_partition_are_reported_if_they_are_dropped(points, store, run, caplog):
+    for number, minutes in enumerate([60, 61, 0]):
+        assert "dropped" not in caplog.text
+        run_until_stopped(windows.start_final_windows(points.land(point(number, at(minutes=minutes))), store, run))
+    assert "dropped 1 row groups behind the watermark" in caplog.text
+    with pytest.raises(ValueError, match="another checkpoint"):
+        windows.start_final_windows(points.stream, store, Run(f"{run.checkpoint}-new"))
+
+
 def test_a_serving_table_gets_only_changed_rows_also_from_a_replayed_batch(points, store, run, crash_after_commit):
     def start_job():
         return windows.start_label_windows(points.stream, store, run)
@@ -142,8 +157,11 @@ def test_a_session_survives_a_gap_of_exactly_five_minutes(feed, store, run, scor
     first, second, third = ((n, at(time), "fan", post_line("nba good")) for n, time in enumerate([0, 300, 600.000001]))
     for batch in ([first], [first, second], [third, (9, at(700), "other", post_line("nba"))]):
         sessions.start_sessions(feed.land(*batch), scorer, store, run).awaitTermination()
-    assert rows_of(store.read(sessions.SESSIONS)) == [("fan", at(0), at(300), 2, 2, 0)]
-    assert rows_of(sessions.open_sessions(store, run).select("did", "posts")) == [("fan", 1), ("other", 1)]
+    assert rows_of(sessions.read_sessions(store)) == [
+        ("fan", at(0), at(300), 2, 2, 0),
+        ("fan", third[1], third[1], 1, 1, 0),
+        ("other", at(700), at(700), 1, 0, 0),
+    ]
 
 
 def test_likes_pair_across_batches_until_the_post_is_forgotten(feed, store, run, scorer):
@@ -151,7 +169,8 @@ def test_likes_pair_across_batches_until_the_post_is_forgotten(feed, store, run,
         return seq, at(second), "fan", like_line(address("star", "key"))
 
     post = (2, at(0), "star", post_line("nba bad"))
-    for batch in ([like(1, -1), like(3, 0)], [post, like(4, 600)], [post, like(4, 600), like(5, 601), like(6, 900)]):
+    weeks_later = [like(6, 900_000)]
+    for batch in ([like(1, -1), like(3, 0)], [post, like(4, 600)], [post, like(4, 600), like(5, 601)], weeks_later):
         early_likes.start_early_likes(feed.land(*batch), scorer, store, run).awaitTermination()
     assert rows_of(store.read(early_likes.EARLY_LIKES)) == [(2, 3, 0, "Negative"), (2, 4, 600_000_000, "Negative")]
     assert rows_of(store.read(early_likes.RECENT_EVENTS).select("seq")) == [(6,)]

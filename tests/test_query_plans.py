@@ -13,6 +13,7 @@ from moodstream.schemas import POINT
 from moodstream.sources.points import write_points
 from moodstream.sources.recording import Recording
 from moodstream.streaming.gauges import GAUGES
+from moodstream.streaming.live_posts import POST_STATES, read_live_posts
 from tests.building import at, frame, point
 
 
@@ -94,6 +95,12 @@ def test_a_keyed_table_is_narrowed_to_the_wanted_keys_before_its_shuffle(spark,
     assert plan.index("- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
 
 
+def test_live_posts_are_narrowed_to_those_ever_on_topic_before_the_shuffle(spark, store, plan_of):
+    store.append(POST_STATES, frame(spark, POST_STATES.schema, [("fan", "a", 1, "create", "nba", None)]))
+    plan = plan_of(read_live_posts(store))
+    assert plan.rindex("- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
+
+
 def test_an_index_lookup_reads_one_bucket_and_no_text(recording, store, plan_of):
     extend_index(store, recording.points())
     plan = plan_of(search_index(store, "Monarch"))

@@ -20,12 +20,14 @@ from tests.comparing import rows_of
 
 def test_feed_lines_get_their_position_and_account_from_the_event(spark, tmp_path):
     line = json.dumps({"did": "fan", "time_us": 1_746_014_400_000_000})
+    same_time, later = (json.dumps({"time_us": 1_746_014_400_000_000 + step}) for step in (0, 1))
     # The last line is cut short on purpose.
-    (tmp_path / "landed.jsonl").write_text("\n".join([line, "{}", "{}", '{"did":']))
+    (tmp_path / "landed.jsonl").write_text("\n".join([later, line, same_time, "{}", "{}", '{"did":']))
     events = read_feed(spark, str(tmp_path))
-    assert rows_of(events.where("did IS NOT NULL")) == [(1_746_014_400_000_000, NOON, "fan", line)]
-    assert events.dropna(subset=["seq", "feed_time"]).count() == 4
-    assert events.select("seq").distinct().count() == 3
+    assert rows_of(events.where("did IS NOT NULL").drop("seq")) == [(NOON, "fan", line)]
+    assert events.dropna(subset=["seq", "feed_time"]).count() == 6
+    assert events.select("seq").distinct().count() == 5
+    assert max(events.collect()).value == later
 
 
 def test_addresses_name_kafka_topics_or_folders():
@@ -62,6 +64,23 @@ def test_a_folder_takes_each_batch_once(spark, tmp_path):
     assert rows_of(topic.read(spark)) == rows_of(messages) * 2
 
 
+def test_a_folder_that_a_file_sink_wrote_is_not_published_to(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="would miss"):
+        FolderTopic(str(tmp_path)).publish(frame(spark, MESSAGE, []), Batch("job", 0))
+
+
+def test_topics_come_in_bounded_batches_without_being_asked_to(spark, tmp_path, run, monkeypatch):
+    monkeypatch.setattr("moodstream.sources.spreading.BATCH_BYTES_PER_CORE", 1)
+    topic, batches = FolderTopic(str(tmp_path / "topic")), []
+    for number in range(3):
+        topic.publish(frame(spark, MESSAGE, [message(number, {})]), Batch("job", number))
+    stream = topic.read_stream(spark, run.checkpoint).select("message_id")
+    start(stream, lambda rows, _: batches.append(rows_of(rows)), run).awaitTermination()
+    assert batches == [[(0,)], [(1,)], [(2,)]]
+    assert "maxOffsetsPerTrigger" in KafkaTopic("a:9092", "raw").read_options(LATEST, None)
+
+
 def test_each_route_of_a_folder_is_a_topic_of_its_own(spark, tmp_path):
     messages = frame(spark, f"{MESSAGE}, term_id BIGINT", [(*message(n, b"x"), n % 2) for n in range(5)])
     for _ in range(2):
@@ -85,7 +104,7 @@ def test_a_replay_delivers_every_row_once_and_in_arrival_order(spark, awkward, r
 
 
 def test_a_recorded_table_of_many_files_streams_in_bounded_batches(spark, tmp_path, run, monkeypatch):
-    monkeypatch.setattr("moodstream.sources.recording._BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("moodstream.sources.spreading.BATCH_BYTES_PER_CORE", 1)
     (tmp_path / "raw_messages.parquet").mkdir()
     for number in range(3):
         write_table(tmp_path / "raw_messages.parquet" / f"{number}.parquet", MESSAGE, [message(number, {})])

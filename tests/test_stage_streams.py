@@ -76,6 +76,23 @@ def test_enrich_declares_a_watermark_but_drops_no_late_post(spark, source, targe
     assert rows_of(scored) == [(0, 0.6), (1, 0.6), (2, 0.6)]
 
 
+def test_no_message_is_lost_when_the_lexicon_outgrows_the_plan_and_shrinks_again(
+    spark, source, target, store, run, lexicon, tmp_path
+):
+    loading = Run(str(tmp_path / "load"), run.trigger)
+    for number, max_inline_words in enumerate([1000, 0, 1000]):
+        stream, scorer = source.land(message(number, {"text": "good"})), LexiconScorer(lexicon, max_inline_words)
+        start_enrich(stream, scorer, target, run).awaitTermination()
+        Loader(store).start(target.read_stream(spark, loading.checkpoint), loading).awaitTermination()
+    assert rows_of(read_points(store).select("point_id", "polarity_val")) == [(0, 0.6), (1, 0.6), (2, 0.6)]
+
+
+def test_a_running_ingest_logs_what_it_read_and_sent(feed, target, run, caplog):
+    with caplog.at_level("INFO", "moodstream"):
+        run_until_stopped(start_ingest(feed.land(event(1, "nba"), event(2, "other")), target, run))
+    assert {"Batch 0, read: {'events': 2}", "Batch 0, sent: {'posts': 1}"} <= set(caplog.messages)
+
+
 def test_starting_at_the_latest_skips_the_backlog_but_not_the_downtime(spark, tmp_path, target, run, scorer):
     raw = FolderTopic(str(tmp_path / "raw"))
     for number in range(3):
