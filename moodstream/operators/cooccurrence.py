@@ -2,7 +2,7 @@
 
 Two items are linked if they share at least `min_shared` baskets, and those are at least `min_overlap`
 of the baskets holding either. Pairing up everything in a basket would let one post with thousands
-of hashtags make millions of pairs, so only narrow baskets are paired up directly. Three exact rules
+of hashtags make millions of pairs, so only narrow baskets are paired up directly. Four exact rules
 deal with the wide ones:
 
 * Items in fewer than `min_shared` baskets cannot be linked.
@@ -10,6 +10,8 @@ deal with the wide ones:
 * An item's widest baskets propose no pairs while together they fall short of a link, since any link
   must then show in a narrower one. This is the prefix filter of Chaudhuri, Ganti and Kaushik,
   "A Primitive Operator for Similarity Joins in Data Cleaning" (ICDE 2006).
+* Only chains of links matter. Each item of a wide basket is first tried with a few others, and the items that
+  this connects are never paired up. What is left of the basket is shared out in blocks over many tasks.
 """
 
 from __future__ import annotations
@@ -20,9 +22,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodstream.operators.graphs import connected_components
+from moodstream.session import ALL_CORES, default_settings
 from moodstream.sources.scratch import checkpointed, checkpointed_with
 
 NARROW_WIDTH = 12
+BLOCK_ITEMS = 128
+
+_NEIGHBOURS = 3
 
 
 def linked_items(
@@ -40,28 +47,36 @@ def linked_items(
     def links(shared: Column) -> Column:
         return suffices(shared, F.col("a_total") + F.col("b_total") - shared)
 
-    items = checkpointed(_describe_items(members, narrow_width, suffices))
+    items = _describe_items(members, narrow_width, suffices)
     is_twin, proposes = F.col("item") != F.col("stand_in"), F.col("width") <= F.col("reach")
-    held, found = checkpointed_with(members.join(items.where(~is_twin), "item"), held_back=F.count_if(~proposes))
-
-    def side(name: str, *others: str) -> DataFrame:
-        total, rank = F.col("total").alias(f"{name}_total"), F.struct("reach", "item").alias(f"{name}_rank")
-        return held.where(proposes).select("basket", F.col("item").alias(name), total, rank, *others)
+    is_wide, blocks = F.col("width") > narrow_width, F.ceil(F.col("width") / BLOCK_ITEMS)
+    held = members.join(items.where(~is_twin), "item").withColumn("blocks", blocks)
+    held, found = checkpointed_with(
+        held.withColumn("block", F.pmod(F.xxhash64("item", "basket"), blocks)),
+        held_back=F.count_if(~proposes),
+        wide=F.count_if(proposes & is_wide),
+    )
+    edges = items.where(is_twin).select("stand_in", "item").toDF("a", "b")
+    if found["wide"]:
+        near = _neighbour_links(held.where(proposes & is_wide), held, links)
+        edges, proposing = edges.union(near), _with_groups(held.where(proposes), near)
+    else:
+        proposing = held.where(proposes).withColumns({"group": F.col("item"), "inside": F.lit(False)})
 
     # `a` has the shorter reach, so only the baskets that it holds back can be missing from `shared`.
     pairs = (
-        side("a", "weight", "held_back")
-        .join(side("b"), "basket")
-        .where((F.col("a_rank") < F.col("b_rank")) & links(F.least("a_total", "b_total")))
+        _open_pairs(proposing)
+        .where(links(F.least("a_total", "b_total")))
         .groupBy("a", "b", "a_total", "b_total", "held_back")
         .agg(F.sum("weight").alias("shared"))
         .where(links(F.col("shared") + F.col("held_back")))
     )
-    if found["held_back"]:
+    with default_settings(members.sparkSession, ALL_CORES):
         pairs = checkpointed(pairs)
+    if found["held_back"]:
         missing = _shared_weight(pairs.where(~links(F.col("shared"))), held.where(~proposes), held)
         pairs = pairs.join(missing, ["a", "b"], "left").where(links(F.col("shared") + F.zeroifnull("weight")))
-    return pairs.select("a", "b").union(items.where(is_twin).select("stand_in", "item"))
+    return edges.union(pairs.select("a", "b"))
 
 
 def _describe_items(members: DataFrame, narrow_width: int, suffices: Callable[[Column, Column], Column]) -> DataFrame:
@@ -76,7 +91,7 @@ def _describe_items(members: DataFrame, narrow_width: int, suffices: Callable[[C
     )
     item = Window.partitionBy("item")
     could_link = suffices(F.sum("weight").over(item.orderBy(F.desc("width"))), F.sum("weight").over(item))
-    return (
+    items = checkpointed(
         by_width.withColumn("proposes", could_link | (F.col("width") <= narrow_width))
         .groupBy("item")
         .agg(
@@ -86,9 +101,46 @@ def _describe_items(members: DataFrame, narrow_width: int, suffices: Callable[[C
             *(F.sum(name).alias(name) for name in marks),
         )
         .where(suffices(F.col("total"), F.col("total")))
-        .withColumn("stand_in", F.min("item").over(Window.partitionBy("total", *marks)))
-        .drop(*marks)
     )
+    stand_ins = checkpointed(items.groupBy("total", *marks).agg(F.min("item").alias("stand_in")))
+    return checkpointed(items.join(stand_ins, ["total", *marks]).drop(*marks))
+
+
+def _neighbour_links(wide: DataFrame, held: DataFrame, links: Callable[[Column], Column]) -> DataFrame:
+    """The links among those pairs that stand close together when each block of a wide basket is shuffled."""
+    own, shuffled = F.struct("total", "item"), Window.partitionBy("basket", "block").orderBy(F.hash("item", "basket"))
+    following = F.array(*(F.lead(own, step).over(shuffled) for step in range(1, _NEIGHBOURS + 1)))
+    tried = wide.withColumn("following", following).withColumn("other", F.explode(F.array_compact("following")))
+    # The baskets of `a` are gone through, so it is the one with fewer.
+    a, b = F.least(own, "other"), F.greatest(own, "other")
+    pairs = tried.select(a["item"], b["item"], a["total"], b["total"]).toDF("a", "b", "a_total", "b_total")
+    pairs = checkpointed(pairs.where(links(F.col("a_total"))).distinct())
+    counted = pairs.join(_shared_weight(pairs, held, held), ["a", "b"])
+    return checkpointed(counted.where(links(F.col("weight"))).select("a", "b"))
+
+
+def _with_groups(members: DataFrame, known_links: DataFrame) -> DataFrame:
+    """Add the `group` that known links put each item in, and whether that is its basket's largest: `inside`."""
+    joined = members.join(connected_components(known_links).toDF("item", "group"), "item", "left")
+    grouped = checkpointed(joined.withColumn("group", F.coalesce("group", "item")))
+    sizes = grouped.groupBy("basket", "group").count()
+    largest = checkpointed(sizes.groupBy("basket").agg(F.max_by("group", F.struct("count", "group")).alias("largest")))
+    return checkpointed(grouped.join(largest, "basket").withColumn("inside", F.col("group") == F.col("largest")))
+
+
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Each basket's pairs from different groups, once each. Two items `inside` never even meet."""
+
+    def side(name: str, *others: Column | str) -> DataFrame:
+        named = {name: F.col("item"), f"{name}_rank": F.struct("reach", "item")}
+        named |= {f"{name}_{column}": F.col(column) for column in ("total", "group")}
+        return members.select("basket", *(column.alias(alias) for alias, column in named.items()), *others)
+
+    partners = F.explode(F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))).alias("inside")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = side("a", "weight", "held_back", "blocks", partners).withColumn("block", every_block)
+    met = a.join(side("b", "inside", "block"), ["basket", "inside", "block"])
+    return met.where((F.col("a_rank") < F.col("b_rank")) & (F.col("a_group") != F.col("b_group")))
 
 
 def _shared_weight(pairs: DataFrame, baskets_of_a: DataFrame, baskets_of_b: DataFrame) -> DataFrame:

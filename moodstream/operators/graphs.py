@@ -1,7 +1,10 @@
 """Iterative graph jobs over edge tables.
 
-Every iteration ends in a reliable checkpoint, so plans stay short and a lost executor costs one
-step at most. Both sides of each join are checkpoints, which lets Spark split the join's hot keys.
+Every iteration ends in the shared folder, so plans stay short and a lost executor costs one step at
+most. Both sides of each join are read from there, which lets Spark split the join's hot keys.
+
+A step that joins its input to itself ends in a table, whose size Spark measures. A checkpoint would keep
+the estimate, which such a join squares, until planning did nothing but multiply numbers of a million digits.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions.sizing import MAX_BROADCAST_BYTES, broadcast_if, total_bytes
-from moodstream.sources.scratch import checkpointed, checkpointed_with
+from moodstream.sources.scratch import checkpointed, checkpointed_with, written
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -33,11 +36,12 @@ def find_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
             F.coalesce("next_settled", F.lit(True)).alias("settled"),
         )
-        jumped, counts = checkpointed_with(jumped, nodes=F.count("*"), settled=F.count_if("settled"))
+        jumped = written(jumped)
+        n_nodes, n_settled = jumped.agg(F.count("*"), F.count_if("settled")).first()
         finished.append(jumped.where("settled"))
         pending = jumped.where(~F.col("settled"))
         # The shallowest pending node of a tree always settles, so a step without any has only cycles left.
-        if counts["settled"] in (0, counts["nodes"]):
+        if n_settled in (0, n_nodes):
             return reduce(DataFrame.union, finished).drop("settled")
 
 
@@ -100,5 +104,5 @@ def page_rank(
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    distinct, measured = checkpointed_with(ordered.distinct(), count=F.count("*"))
-    return distinct, measured["count"]
+    distinct = written(ordered.distinct())
+    return distinct, distinct.count()

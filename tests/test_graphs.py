@@ -55,7 +55,8 @@ def test_page_rank_equals_its_definition(spark, max_broadcast_bytes):
 
 
 @pytest.mark.parametrize("narrow_width", [1, 3, 100])
-def test_links_connect_the_same_items_as_trying_every_pair(spark, narrow_width):
+def test_links_connect_the_same_items_as_trying_every_pair(spark, narrow_width, monkeypatch):
+    monkeypatch.setattr("moodstream.operators.cooccurrence.BLOCK_ITEMS", 3)
     dice = random.Random(narrow_width)
     baskets = []
     for _ in range(150):
@@ -77,3 +78,12 @@ def test_a_wall_of_hashtags_makes_no_more_edges_than_hashtags(spark):
     baskets = [(range(3000), 2), (range(3000, 6000), 1)]
     edges = rows_of(linked_items(members_of(spark, baskets), 2, Fraction(1, 5)))
     assert sorted(edges) == [(0, item) for item in range(1, 3000)]
+
+
+def test_wide_posts_that_overlap_are_connected_without_pairing_all_of_their_hashtags(spark):
+    dice = random.Random(1)
+    baskets = [(dice.sample(range(9_600), 2_400), 1) for _ in range(24)]
+    linkable = [item for item, count in Counter(item for items, _ in baskets for item in items).items() if count > 1]
+    edges = linked_items(members_of(spark, baskets), 2, Fraction(1, 5))
+    assert edges.count() < 3 * 24 * 2_400
+    assert rows_of(connected_components(edges).groupBy("root").count()) == [(min(linkable), len(linkable) - 1)]
