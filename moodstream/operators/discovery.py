@@ -1,66 +1,47 @@
-"""Finding out what posts are about without being given keywords, by latent Dirichlet allocation."""
+"""Finding out what posts are about without being given keywords.
+
+A short post is nearly always about one thing, so topics are a mixture of word distributions, fitted by expectation
+maximisation (Nigam, McCallum, Thrun and Mitchell, 2000). Words are hashed into buckets, which bounds the model
+without dropping any, and every step reads every distinct text.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.lookup import dictionary
-from moodstream.functions.once import let, with_columns_once
+from moodstream.functions.once import with_columns_once
+from moodstream.functions.ranking import top_per_group
 from moodstream.functions.sentiment import avg_polarity, label_counts, posts_count
 from moodstream.functions.text import words
 from moodstream.schemas import NEGATIVE, POSITIVE
-from moodstream.session import ALL_CORES, default_settings
-from moodstream.sources.scratch import checkpointed_with
+from moodstream.sources.scratch import checkpointed
 
-# Bounds the size of the model, which every task gets a copy of.
-MAX_VOCABULARY = 20_000
-# Rarer words are no candidates, which bounds how many are gathered in one place to choose the commonest from.
-_MIN_WORD_SHARE = 1e-5
+WORD_BUCKETS = 2**17
 
 _STEPS = 16
-# A step learns from a random part of the texts: an eighth of them, but this many if there are so few.
-_MIN_TEXTS_PER_STEP = 4_000
-# A short post is nearly always about one thing.
-_TOPIC_CONCENTRATION = 0.05
+_SMOOTHING = 0.1
 
 
-def with_topics(
-    points: DataFrame, topics: int = 8, top_words: int = 8, min_texts: int = 3, max_share: float = 0.2, seed: int = 1
-) -> DataFrame:
+def with_topics(points: DataFrame, topics: int = 8, top_words: int = 8, seed: int = 1) -> DataFrame:
     """Add to every point its likeliest `topic` and that topic's most distinctive `top_words`.
 
-    Topics are learned from distinct texts, so that a chant counts once, and from the words in at least
-    `min_texts` and at most `max_share` of them. A point without any such word has a null topic.
+    Topics are learned from distinct texts, so that a chant counts once. A point with nothing but
+    numbers, English stop words and words of under three characters has a null topic.
     """
-    worded = points.select(_content_words(F.col("text")).alias("terms")).distinct()
-    with default_settings(points.sparkSession, ALL_CORES):
-        texts, measured = checkpointed_with(worded, count=F.count("*"))
-    fewest_texts = max(float(min_texts), _MIN_WORD_SHARE * measured["count"])
-    most_texts = max(fewest_texts, max_share * measured["count"])
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=fewest_texts, maxDF=most_texts
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return points.withColumns({"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")})
-
-    model = LDA(
-        k=topics,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(1 / 8, _MIN_TEXTS_PER_STEP / measured["count"])),
-        learningOffset=1.0,
-        docConcentration=[_TOPIC_CONCENTRATION],
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(counter.transform(texts))
-
-    weights = model.topicsMatrix().toArray()
-    assigned = with_columns_once(points, topic=_likeliest_topic(F.col("text"), weights, vocabulary))
-    return assigned.withColumn("top_words", F.get(F.lit(_leading_words(weights, vocabulary, top_words)), "topic"))
+    texts = checkpointed(points.select(_content_words(F.col("text")).alias("terms")).distinct())
+    model = points.sparkSession.sparkContext.broadcast(_fit(texts, topics, seed))
+    names = _leading_words(with_columns_once(texts, topic=_likeliest_topic(model)), top_words)
+    worded = with_columns_once(points, terms=_content_words(F.col("text")))
+    assigned = with_columns_once(worded, topic=_likeliest_topic(model)).drop("terms")
+    return assigned.withColumn("top_words", F.get(F.lit([names.get(topic, "") for topic in range(topics)]), "topic"))
 
 
 def topic_sentiment(points: DataFrame, topics: int = 8) -> DataFrame:
@@ -78,25 +59,72 @@ def _content_words(text: Column) -> Column:
     return F.sort_array(F.filter(F.array_distinct(words(text)), carries_meaning))
 
 
-def _likeliest_topic(text: Column, weights: np.ndarray, vocabulary: list[str]) -> Column:
-    """The one topic under which a text's known words are the most probable; null without any."""
-    log_chances = np.log(weights / weights.sum(axis=0)).round(4)
-    chances_of = dictionary(dict(zip(vocabulary, log_chances.tolist())), "array<double>")
+def _buckets() -> Column:
+    return F.transform("terms", lambda word: F.pmod(F.hash(word), WORD_BUCKETS))
+
+
+def _fit(texts: DataFrame, topics: int, seed: int) -> np.ndarray:
+    """A row per topic with the logarithm of each bucket's chance in it."""
+    counts = np.random.default_rng(seed).gamma(100, size=(topics, WORD_BUCKETS))
+    for _ in range(_STEPS):
+        model = texts.sparkSession.sparkContext.broadcast(_log_chances(counts))
+        counts = _expected_counts(texts, model, topics)
+        model.destroy()
+    return _log_chances(counts)
+
+
+def _log_chances(counts: np.ndarray) -> np.ndarray:
+    # Empty buckets get no share of the smoothing, so the number of buckets does not blur the topics.
+    totals = counts.sum(axis=1, keepdims=True) + _SMOOTHING * (counts.any(axis=0).sum() + 1)
+    return np.log((counts + _SMOOTHING) / totals).astype(np.float32)
+
+
+def _memberships(model: Broadcast) -> Callable[[pa.ListArray], np.ndarray]:
+    """A function for the executors that gives, in a row per topic, the chance that each text belongs to it."""
+
+    def of_texts(texts: pa.ListArray) -> np.ndarray:
+        text, bucket = texts.value_parent_indices().to_numpy(), texts.flatten().to_numpy()
+        logs = np.array([np.bincount(text, row[bucket], len(texts)) for row in model.value], float)
+        return np.exp(logs - np.logaddexp.reduce(logs))
+
+    return of_texts
+
+
+def _expected_counts(texts: DataFrame, model: Broadcast, topics: int) -> np.ndarray:
+    memberships, names = _memberships(model), [f"topic_{topic}" for topic in range(topics)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(model.value.shape)
+        for batch in batches:
+            text, bucket = batch[0].value_parent_indices().to_numpy(), batch[0].flatten().to_numpy()
+            counts += [np.bincount(bucket, row[text], counts.shape[1]) for row in memberships(batch[0])]
+        filled = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([filled, *counts[:, filled]], ["bucket", *names])
+
+    parts = texts.select(_buckets()).mapInArrow(count, f"bucket bigint, {' double, '.join(names)} double")
+    filled, *sums = parts.groupBy("bucket").sum(*names).toArrow().columns
+    counts = np.zeros((topics, WORD_BUCKETS))
+    counts[:, filled.to_numpy()] = [column.to_numpy() for column in sums]
+    return counts
 
-    def best(known: Column) -> Column:
-        def add(totals: Column, chances: Column) -> Column:
-            return F.array(*(totals[topic] + chances[topic] for topic in range(weights.shape[1])))
 
-        def position(totals: Column) -> Column:
-            return (F.array_position(totals, F.array_max(totals)) - 1).cast("int")
+def _likeliest_topic(model: Broadcast) -> Column:
+    memberships = _memberships(model)
 
-        return F.when(F.size(known) > 0, F.aggregate(known, F.lit([0.0] * weights.shape[1]), add, position))
+    @F.arrow_udf("int")
+    def likeliest(texts: pa.Array) -> pa.Array:
+        return pa.array(memberships(texts).argmax(axis=0), pa.int32(), mask=texts.value_lengths().to_numpy() == 0)
 
-    return let(F.array_compact(F.transform(F.array_distinct(words(text)), lambda word: chances_of(word))), best)
+    return likeliest(_buckets())
 
 
-def _leading_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
+def _leading_words(assigned: DataFrame, count: int) -> dict[int, str]:
     """Per topic, the words that are both common in it and more so than in general."""
-    in_topic, in_general = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
-    distinctiveness = in_topic * np.log(in_topic / in_general)
-    return [" ".join(vocabulary[index] for index in np.argsort(-column)[:count]) for column in distinctiveness.T]
+    uses = checkpointed(assigned.select("topic", F.explode("terms").alias("word")).groupBy("topic", "word").count())
+    sizes = dict(uses.groupBy(F.col("topic").cast("string")).sum("count").collect())
+    in_topic = F.col("count") / dictionary(sizes, "bigint")(F.col("topic").cast("string"))
+    in_general = F.sum("count").over(Window.partitionBy("word")) / sum(sizes.values())
+    weighed = uses.withColumn("weight", in_topic * F.log(in_topic / in_general))
+    leaders = top_per_group(weighed, ["topic"], [F.desc("weight"), F.desc("count"), "word"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return dict(leaders.groupBy("topic").agg(F.array_join(in_order, " ")).collect())

@@ -32,10 +32,8 @@ from moodstream.sources.scratch import checkpointed, checkpointed_with
 
 log = logging.getLogger(__name__)
 
-# Bounds the size of a model, which every task gets a copy of.
-MAX_TERMS = 2**18
-# Rarer terms are no candidates, which bounds how many are gathered in one place to choose the commonest from.
-_MIN_TERM_SHARE = 1e-6
+# Terms are hashed into so many buckets. That bounds the model, which every task gets a copy of, and drops no term.
+TERM_BUCKETS = 2**20
 
 _ITERATIONS = 20
 _L1_SHARE = 0.3
@@ -189,21 +187,24 @@ def _fit(estimator: Estimator, examples: DataFrame, outcomes: Sequence[int]) ->
     # One blank text for each outcome is a weak prior, which keeps the fit defined however few examples there are.
     prior = examples.sparkSession.range(1).select(F.lit("").alias("text"), F.explode(F.lit(list(outcomes))))
     texts = examples.where(F.col("text").isNotNull()).select("text", "label").union(prior.coalesce(1))
-    prepared = texts.select(learning_terms(F.col("text")).alias("terms"), F.col("label").cast("double"))
+    prepared = texts.select(_hashed_terms().alias("terms"), F.col("label").cast("double"))
     prepared, measured = checkpointed_with(prepared, count=F.count("*"))
     penalty = _PENALTY_SCALE / math.sqrt(measured["count"])
     estimator.setParams(maxIter=_ITERATIONS, regParam=penalty, elasticNetParam=_L1_SHARE)
-    fewest_texts = max(1.0, _MIN_TERM_SHARE * measured["count"])
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=fewest_texts, binary=True
-    ).fit(prepared)
+    # Every bucket that occurs becomes a feature. Leaving out the empty ones spares the solver their weights.
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TERM_BUCKETS, binary=True).fit(prepared)
     # An estimator reads its input several times before it keeps a copy.
     features = checkpointed(counter.transform(prepared).select("features", "label"))
     return PipelineModel([counter, estimator.fit(features)])
 
 
+def _hashed_terms() -> Column:
+    terms = learning_terms(F.col("text"))
+    return F.transform(terms, lambda term: F.pmod(F.xxhash64(term), TERM_BUCKETS).cast("string"))
+
+
 def _apply(model: PipelineModel, posts: DataFrame, *results: Column) -> DataFrame:
-    return model.transform(posts.withColumn("terms", learning_terms(F.col("text")))).select(*posts.columns, *results)
+    return model.transform(posts.withColumn("terms", _hashed_terms())).select(*posts.columns, *results)
 
 
 def _validly_scored(points: DataFrame) -> DataFrame:
