@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from moodstream.functions.once import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
-_END_MARK = '{"_end":true}'
 
 # How Spark spells objects, arrays, numbers and booleans in a field that is declared as a string.
 _SPELLING = r'(?s)\A(?:[\[{].*[\]}]|-?\d[\d.E-]*|"-?Infinity"|true|false)\z'
@@ -28,17 +27,17 @@ def parse_object(text: Column, fields: str) -> Column:
     """
 
     def checked(parsed: Column) -> Column:
-        flawless = parsed["_flaw"].isNull() & F.get(parsed["_enclosed"], 1)["_end"]
+        flawless = parsed["_flaw"].isNull() & (F.get(parsed["_enclosed"], 1)["_end"] == F.xxhash64(text))
         return F.when(flawless | is_json(text), F.get(parsed["_enclosed"], 0))
 
-    return let(_parse_enclosed(text, f"struct<{fields}, _end: boolean>"), checked)
+    return let(_parse_enclosed(text, f"struct<{fields}, _end: bigint>"), checked)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value of any type."""
 
     def flawless(parsed: Column) -> Column:
-        return parsed["_flaw"].isNull() & F.get(parsed["_enclosed"], 1).eqNullSafe(_END_MARK)
+        return parsed["_flaw"].isNull() & F.get(parsed["_enclosed"], 1).eqNullSafe(_end_mark(text))
 
     return let(_parse_enclosed(text, "string"), flawless)
 
@@ -75,10 +74,15 @@ def to_message_value(*fields: str) -> Column:
 
 def _parse_enclosed(text: Column, value_type: str) -> Column:
     # Spark ignores whatever follows the first value. A mark after the text shows whether both ended together.
-    enclosed = F.concat(F.lit('{"_enclosed":['), text, F.lit(f",{_END_MARK}]}}"))
+    enclosed = F.concat(F.lit('{"_enclosed":['), text, F.lit(","), _end_mark(text), F.lit("]}"))
     return F.from_json(enclosed, f"struct<_enclosed: array<{value_type}>, _flaw: string>", _STRICT)
 
 
+def _end_mark(text: Column) -> Column:
+    # A text cannot bring its own hash along, so it cannot forge the mark.
+    return F.concat(F.lit('{"_end":'), F.xxhash64(text).cast("string"), F.lit("}"))
+
+
 def _read_again(source: Column, path: str, data_type: str) -> Column:
     parent, _, name = path.rpartition(".")
     holder = f"struct<{name}: {data_type}>"

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 Duration = str | timedelta
 
-# The extended ISO 8601 forms that count as a time. Spark's own cast accepts much more.
+# The ISO 8601 forms that count as a time. Spark's own cast accepts much more, and only the extended ones.
 _MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ZONED = rf"\A{_MINUTE}{_SECONDS}{_ZONE}\z"
-_ZONED_MINUTE = rf"\A{_MINUTE}{_ZONE}\z"
 _ZONELESS = rf"\A(?:\d{{4}}(?:-\d\d){{0,2}}|{_MINUTE}(?:{_SECONDS})?)\z"
 _START_OF_YEAR = "YYYY-01-01T00:00:00"
 
+# The rarer date-times: without separators, with a decimal comma, or cut short after the hour or the minute.
+_ANY_FORM = rf"\A(\d{{4}})(-?)(\d\d)\2(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_ZONE})?\z"
+_EXTENDED_FORM = "$1-$3-$4T$5:$6:$7.$8\\0$9"
+_EMPTY_FIELD = r"(?<=:)(?=[:.])"
+_NO_ZONE = r"\.\d+\z"
+
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
 
 
@@ -63,10 +68,11 @@ def within(time: Column, now: datetime, period: Duration) -> Column:
 def parse_event_time(text: Column) -> Column:
     """Read an ISO 8601 date-time, date or year, as UTC if it has no zone. Anything else is null."""
     missing_part = F.substr(F.lit(_START_OF_YEAR), F.length(text) + 1)
+    extended = F.regexp_replace(F.regexp_replace(text, _ANY_FORM, _EXTENDED_FORM), _EMPTY_FIELD, "00")
     complete = (
         F.when(text.rlike(_ZONED), text)
         .when(text.rlike(_ZONELESS), F.concat(text, missing_part, F.lit("Z")))
-        .when(text.rlike(_ZONED_MINUTE), F.overlay(text, F.lit(":00"), len("YYYY-MM-DDThh:mm") + 1, 0))
+        .when(text.rlike(_ANY_FORM), F.regexp_replace(extended, _NO_ZONE, "$0Z"))
     )
     return complete.try_cast("timestamp")
 

@@ -23,6 +23,8 @@ TEXTS = [
     '{"a":"x"}{"a":"y"}',
     '{"a":"x"},{"a":"y"}',
     '{"a":"x"}]}',
+    '{"a":"x"},{"_end":true}',
+    '{"a":"x"},{"_end":0}]}',
     '{"a":"x"}],"b":[1',
     '{"a":"x",}',
     '{"a":"x"',

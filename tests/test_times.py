@@ -20,6 +20,11 @@ def test_iso_times_are_read_as_utc_unless_they_have_a_zone(spark):
         "2024-12-01T10:00:00.123456789Z": utc(2024, 12, 1, 10, 0, 0, 123456),
         "2024-12-01T10:00:00.5": utc(2024, 12, 1, 10, 0, 0, 500000),
         "2024-12-01 10:00": utc(2024, 12, 1, 10),
+        "20241201T100005Z": utc(2024, 12, 1, 10, 0, 5),
+        "20241201T1030-0100": utc(2024, 12, 1, 11, 30),
+        "2024-12-01T10:00:00,5Z": utc(2024, 12, 1, 10, 0, 0, 500000),
+        "2024-12-01T10Z": utc(2024, 12, 1, 10),
+        "2024-12-01T10": utc(2024, 12, 1, 10),
         "2024-12-01": utc(2024, 12, 1),
         "2024": utc(2024, 1, 1),
     }
