@@ -30,6 +30,9 @@ from moodstream.sources.store import Folder, Store, Table, usage_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# The label of writes that hold no identity twice.
+_MERGED = "merged-"
+
 # What is left of points past their retention. Late points add further rows for an hour.
 SUMMARIES = Table(
     "hourly_summaries",
@@ -44,20 +47,22 @@ _RESCORED = replace(POINTS, schema=f"{POINTS.schema}, old_label STRING, old_pola
 
 
 def upsert_points(store: Store, points: DataFrame) -> None:
-    """Merge points into the store so that the dates they touch keep one point per `POINT_IDENTITY`.
+    """Merge points into the store so that it keeps one point per `POINT_IDENTITY`.
 
     A point from a topic beats an imported one, and then the greater id wins. The outcome is
-    therefore the same in whatever order and batches the points are merged.
+    therefore the same in whatever order and batches the points are merged. A date is rewritten if
+    points come for it, or if anything but a merge has written to it since the last one.
     """
-    incoming, affected = storable(points).select(*POINTS.columns), store.folders(POINTS)
-    if affected:
-        incoming = written(incoming)
-        partitions = incoming.select(*(F.col(name).cast("string") for name in POINTS.partition_by)).distinct()
-        touched = {tuple(partition) for partition in partitions.collect()}
-        affected = [folder for folder in affected if folder.partition in touched]
+    incoming, stored = written(storable(points).select(*POINTS.columns)), store.folders(POINTS)
+    unsettled = {folder.partition for folder in stored if not folder.write.startswith(_MERGED)}
+    if any(folder.partition not in unsettled for folder in stored):
+        known = incoming.join(file_counts(store), list(POINTS.partition_by), "semi")
+        partitions = known.select(*(F.col(name).cast("string") for name in POINTS.partition_by)).distinct()
+        unsettled |= set(map(tuple, partitions.collect()))
+    affected = [folder for folder in stored if folder.partition in unsettled]
     rivals = store.read(POINTS, affected).unionByName(incoming)
     winners = latest_per_key(rivals, POINT_IDENTITY, F.col("msg_partition").isNotNull(), "point_id")
-    store.commit(store.write(POINTS, winners), affected)
+    store.commit(store.write(POINTS, winners, label=_MERGED), affected)
 
 
 def replace_day(store: Store, points: DataFrame, day: date, measurement: str = MEASUREMENT) -> None:

@@ -29,6 +29,7 @@ def files_in(store):
 def test_the_last_write_wins_a_merge(spark, store, batches):
     append(store, point(8, text="stored", tag=None), point(9, at(1), text="alone"), point(10, at(days=-1), text="old"))
     incoming = {1: point(1, text="first", tag=None), 2: point(2, text=None, tag=None), 3: point(3, text="other tag")}
+    upkeep.upsert_points(store, frame(spark, POINT, []))
     untouched = point_folders(store, last=date(2025, 4, 29))
     for batch in batches:
         upkeep.upsert_points(store, frame(spark, f"{POINT}, msg_partition INT", [(*incoming[n], 0) for n in batch]))
@@ -36,6 +37,13 @@ def test_the_last_write_wins_a_merge(spark, store, batches):
     assert point_folders(store, last=date(2025, 4, 29)) == untouched
 
 
+def test_a_merge_also_settles_the_dates_that_no_incoming_point_touches(spark, store):
+    for loaded in ([1, 2], [3]):
+        append(store, *(point(number, at(days=-1)) for number in loaded))
+        upkeep.upsert_points(store, frame(spark, POINT, [point(9)]))
+        assert stored(store, "point_id") == [(max(loaded),), (9,)]
+
+
 def test_a_backfill_replaces_one_measurement_and_day_however_often_it_runs(spark, store):
     append(store, point(1), point(2, measurement="other"), point(3, at(hours=12)), point(3, at(hours=12)))
     rebuilt = frame(spark, POINT, [point(7), point(7), point(8, at(days=-1)), point(9, measurement="other")])
