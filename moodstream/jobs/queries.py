@@ -5,18 +5,22 @@ from __future__ import annotations
 import inspect
 import shlex
 from collections.abc import Callable
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodstream.functions.times import Duration, floor_time, seconds, trailing_period
 from moodstream.operators import audits, dashboard, discovery, hashtags, series, upkeep, vocabulary
-from moodstream.operators.search import search_index, search_posts
+from moodstream.operators.search import search_posts
+from moodstream.operators.word_index import search_index
 from moodstream.plans.catalog import reports
 from moodstream.schemas import MEASUREMENT, POINT_FIELDS, TAGS
 from moodstream.sources.points import REJECTS, read_points
 from moodstream.sources.store import Store, Table
-from moodstream.streaming import alerts, early_likes, gauges, learned, live_posts, sessions, windows
+from moodstream.streaming import alerts, backlog, early_likes, gauges, learned, live_posts, recorder, sessions, windows
+from moodstream.streaming.series import REPAIRED_SERIES, SET_ASIDE, read_series
 
 
 class Timeframe(NamedTuple):
@@ -55,6 +59,22 @@ PANELS: dict[str, Callable[[DataFrame, Timeframe], DataFrame]] = {
 }
 
 
+class LookBack(NamedTuple):
+    """A panel's column of window starts, how many earlier windows each needs, and their length if it is fixed."""
+
+    start_column: str
+    windows: int
+    every: str | None = None
+
+
+LOOK_BACKS = {
+    "moving_average": LookBack("window_start", series.MOVING_WINDOWS - 1),
+    "spikes": LookBack("window_start", series.SPIKE_PRIOR_WINDOWS),
+    "day_over_day": LookBack("hour_start", series.HOURS_BACK, "1 hour"),
+    "trending": LookBack("hour_start", 1, "1 hour"),
+}
+
+
 def _reader(table: Table) -> Callable[[Store], DataFrame]:
     return lambda store: store.read(table).drop("version")
 
@@ -68,6 +88,12 @@ TABLES: dict[str, Callable[[Store], DataFrame]] = {
     "hashtag_windows": _reader(windows.HASHTAG_WINDOWS),
     "hashtag_gauges": _reader(gauges.GAUGES),
     "frequent_words": windows.read_frequent_words,
+    "live_series": read_series,
+    "repaired_series": lambda store: read_series(store, REPAIRED_SERIES),
+    "set_aside": _reader(SET_ASIDE),
+    "feed_archive": _reader(recorder.ARCHIVE),
+    "feed_counters": recorder.read_counters,
+    "load_ledger": _reader(backlog.LEDGER),
     "load_counters": _reader(windows.LOAD_COUNTERS),
     "alerts": _reader(alerts.ALERTS),
     "sessions": sessions.read_sessions,
@@ -94,18 +120,27 @@ def query(
 ) -> DataFrame:
     """Fill a dashboard panel from the stored points of a period that have the given tags and words."""
     frame = Timeframe(now or datetime.now(timezone.utc), period, every)
-    recent = dashboard.recent_points(Store(spark, store), frame.now, period, measurement)
-    tagged = dashboard.filter_tags(recent, polarity_cat=polarity, subjectivity_cat=subjectivity)
-    return PANELS[panel](tagged if words is None else search_posts(tagged, words), frame)
+
+    def panel_over(length: Duration) -> DataFrame:
+        recent = dashboard.recent_points(Store(spark, store), frame.now, length, measurement)
+        tagged = dashboard.filter_tags(recent, polarity_cat=polarity, subjectivity_cat=subjectivity)
+        return PANELS[panel](tagged if words is None else search_posts(tagged, words), frame)
+
+    if panel not in LOOK_BACKS:
+        return panel_over(period)
+    start_column, earlier, fixed_length = LOOK_BACKS[panel]
+    window = fixed_length or every
+    # One window more covers the part of the first one that lies before the period.
+    with_history = panel_over(timedelta(seconds=seconds(period) + (earlier + 1) * seconds(window)))
+    first_window = floor_time(F.lit(trailing_period(frame.now, period)[0]), window)
+    return with_history.where(F.col(start_column) >= first_window)
 
 
 def search(
     spark: SparkSession, store: str, words: str, polarity: str | None = None, measurement: str = MEASUREMENT
 ) -> DataFrame:
     """Find posts of any time that have all of the words, through the word index."""
-    snapshot = Store(spark, store).snapshot()
-    points = dashboard.filter_tags(read_points(snapshot, measurement), polarity_cat=polarity)
-    return points.join(search_index(snapshot, words), "point_id").select("point_id", *POINT_FIELDS)
+    return search_index(Store(spark, store), words, polarity, measurement).select("point_id", *POINT_FIELDS)
 
 
 def show(spark: SparkSession, store: str, table: str) -> DataFrame:

@@ -18,14 +18,16 @@ from moodstream.sources.feed import read_feed
 from moodstream.sources.store import Store
 from moodstream.sources.tables import read_table
 from moodstream.sources.topics import EARLIEST, LATEST, Console, open_topic
-from moodstream.streaming import windows
-from moodstream.streaming.alerts import start_alerts
+from moodstream.streaming import series, windows
+from moodstream.streaming.alerts import ALERTS, start_alerts
+from moodstream.streaming.backlog import MAX_MESSAGES, start_draining
 from moodstream.streaming.early_likes import start_early_likes
 from moodstream.streaming.gauges import start_gauges
 from moodstream.streaming.learned import start_labelling
 from moodstream.streaming.live_posts import start_live_posts
+from moodstream.streaming.recorder import start_recorder
 from moodstream.streaming.redeliveries import start_redelivery_filter
-from moodstream.streaming.runner import Run, run_until_stopped
+from moodstream.streaming.runner import AVAILABLE, Run, run_until_stopped
 from moodstream.streaming.sessions import start_sessions
 from moodstream.streaming.stages import Loader, start_enrich, start_feed_to_points, start_ingest, start_watch
 
@@ -38,9 +40,13 @@ POINT_VIEWS = {
     "hashtag_windows": windows.start_hashtag_windows,
     "hashtag_gauges": start_gauges,
     "frequent_words": windows.start_frequent_words,
+    "repaired_series": series.start_repaired_series,
 }
 ACTIVITIES = {"sessions": start_sessions, "early_likes": start_early_likes}
 
+# The greatest batch limit that a stream takes.
+_WHOLE_BACKLOG = 2**31 - 1
+
 
 def ingest(
     spark: SparkSession,
@@ -86,18 +92,33 @@ def load(
     store: str,
     checkpoint: str,
     measurement: str = MEASUREMENT,
+    indexed: bool = True,
     trigger: str | None = None,
     max_per_batch: int | None = None,
 ) -> None:
     """Store scored posts as points, from the earliest on, and set bad messages aside."""
     messages = open_topic(source).read_stream(spark, checkpoint, EARLIEST, max_per_batch)
-    loader = Loader(Store(spark, store), measurement)
+    loader = Loader(Store(spark, store), measurement, indexed)
     try:
         run_until_stopped(loader.start(messages, Run(checkpoint, trigger)))
     finally:
         loader.report()
 
 
+def drain(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    checkpoint: str,
+    measurement: str = MEASUREMENT,
+    max_messages: int = MAX_MESSAGES,
+) -> None:
+    """Load all scored posts that wait, so many at a time, note each in the table load_ledger, and stop."""
+    messages = open_topic(source).read_stream(spark, checkpoint, EARLIEST, _WHOLE_BACKLOG)
+    loader = Loader(Store(spark, store), measurement)
+    start_draining(messages, loader, Run(checkpoint, AVAILABLE), max_messages).awaitTermination()
+
+
 def direct(
     spark: SparkSession,
     feed: str,
@@ -108,14 +129,36 @@ def direct(
     scorer: str = LEXICON,
     lexicon: str | None = None,
     measurement: str = MEASUREMENT,
+    searches: str | None = None,
+    indexed: bool = True,
     feed_format: str = "text",
     trigger: str | None = None,
     max_per_batch: int | None = None,
 ) -> None:
-    """Ingest, enrich and load in a single stream, with no topics in between."""
+    """Ingest, enrich and load in a single stream, which also keeps the tables live_series and alerts current."""
     events, run = read_feed(spark, feed, True, feed_format, max_per_batch), Run(checkpoint, trigger)
     chosen = open_scorer(spark, scorer, lexicon)
-    run_until_stopped(start_feed_to_points(events, chosen, Store(spark, store), run, keyword, language, measurement))
+    views = [(series.LIVE_SERIES, series.minute_totals)]
+    if searches:
+        views.append((ALERTS, SavedSearches(read_table(spark, searches, schemas.SAVED_SEARCH)).matches))
+    opened = Store(spark, store)
+    run_until_stopped(start_feed_to_points(events, chosen, opened, run, keyword, language, measurement, views, indexed))
+
+
+def record(
+    spark: SparkSession,
+    feed: str,
+    target: str,
+    store: str,
+    checkpoint: str,
+    keyword: str = KEYWORD,
+    language: str = LANGUAGE,
+    trigger: str | None = None,
+    max_per_batch: int | None = None,
+) -> None:
+    """Ingest each landed event once, into the topic and the tables feed_archive and feed_counters."""
+    events, run = read_feed(spark, feed, True, max_files_per_batch=max_per_batch), Run(checkpoint, trigger)
+    run_until_stopped(start_recorder(events, open_topic(target), Store(spark, store), run, keyword, language))
 
 
 def watch(

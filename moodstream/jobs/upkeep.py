@@ -10,13 +10,15 @@ from moodstream import schemas
 from moodstream.jobs.scorers import LEXICON, open_scorer
 from moodstream.operators import stages, upkeep
 from moodstream.operators.learning import split_by_time, train_label_models
-from moodstream.operators.search import extend_index
+from moodstream.operators.line_protocol import export_lines
+from moodstream.operators.word_index import refresh_index
 from moodstream.schemas import KEYWORD, LANGUAGE, MEASUREMENT
 from moodstream.sources.feed import read_feed
 from moodstream.sources.points import read_points
 from moodstream.sources.store import Store
 from moodstream.sources.tables import read_table
 from moodstream.sources.topics import FolderTopic
+from moodstream.streaming.series import repair_series
 
 
 def backfill(
@@ -65,10 +67,20 @@ def list_unused(spark: SparkSession, store: str, grace: str = "1 day") -> list[s
     return Store(spark, store).unused_paths(grace)
 
 
-def index(spark: SparkSession, store: str, measurement: str = MEASUREMENT, since: date | None = None) -> None:
-    """Add the stored points that are not yet in the word index to it."""
-    opened = Store(spark, store)
-    extend_index(opened, read_points(opened, measurement, first=since))
+def index(spark: SparkSession, store: str) -> None:
+    """Bring the word index up to date, such as after a backfill while no loader runs."""
+    refresh_index(Store(spark, store))
+
+
+def repair(spark: SparkSession, store: str) -> list[str]:
+    """Fold the late and future points that were set aside into the table repaired_series."""
+    return [f"repaired with {repair_series(Store(spark, store))} points"]
+
+
+def export(spark: SparkSession, store: str, lines: str, since: date | None = None) -> list[str]:
+    """Write the stored points as line-protocol text files, apart from those that the folder has already."""
+    counts = export_lines(read_points(Store(spark, store), first=since), lines)
+    return [f"{name.replace('_', ' ')}: {count}" for name, count in counts._asdict().items()]
 
 
 def train(spark: SparkSession, ratings: str, model: str, test_from: datetime) -> None:

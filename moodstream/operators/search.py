@@ -1,4 +1,4 @@
-"""Full-text search over points: ad hoc, by saved searches, by phrase, ranked, and through a stored index.
+"""Full-text search over points: ad hoc, by saved searches, by phrase and ranked.
 
 A word is a run of letters or digits in any script, and letter case never matters.
 """
@@ -19,19 +19,8 @@ from moodstream.operators.anchors import AnchoredRules
 from moodstream.operators.dashboard import filter_tags
 from moodstream.schemas import NEGATIVE
 from moodstream.sources.scratch import written
-from moodstream.sources.store import Store, Table
 
 POSTING_FIELDS = ("word", "point_id", "uses", "first_position", "text_words")
-INDEX_BUCKETS = 16
-
-# One row per word and point. A lookup reads one bucket, and in it only the pages around the word.
-POSTINGS = Table(
-    "postings",
-    "word STRING, point_id BIGINT, uses INT, first_position INT, text_words INT, bucket INT",
-    partition_by=("bucket",),
-    sort_by=("word", "point_id"),
-)
-INDEXED_POINTS = Table("indexed_points", "point_id BIGINT", sort_by=("point_id",))
 
 # The customary BM25 constants: how fast repeats of a word saturate, and how much length counts.
 BM25_K1 = 1.2
@@ -40,7 +29,7 @@ BM25_B = 0.75
 
 def search_posts(points: DataFrame, terms: str | Sequence[str], polarity: str | None = None) -> DataFrame:
     """The points, of one polarity tag if given, whose text has every word of `terms`. No words match nothing."""
-    text, wanted = F.col("text"), _search_words(terms)
+    text, wanted = F.col("text"), search_words(terms)
     found = filter_tags(points, polarity_cat=polarity).where(F.lit(bool(wanted)))
     # Few texts pass a substring test, and only those are cut into words. Beyond ASCII, case depends on context.
     for word in filter(str.isascii, wanted):
@@ -56,18 +45,25 @@ class SavedSearches:
         longest = F.array_max(F.transform("search_words", lambda word: F.struct(F.length(word), word.alias("word"))))
         self._rules = AnchoredRules(_parsed(searches).withColumn("anchor", longest["word"]), max_broadcast_bytes)
 
+    def words(self) -> DataFrame:
+        """Each `search_id` with each distinct `word` of it, and how many of those are `needed`."""
+        distinct = F.array_distinct("search_words")
+        needed, word = F.size(distinct).alias("needed"), F.explode(distinct).alias("word")
+        return _parsed(self._searches).select("search_id", needed, word)
+
     def matches(self, points: DataFrame) -> DataFrame:
         """Each point once for every `search_id` whose words it all holds, in any order."""
         complete = self._candidates(points).where(_holds_all(F.col("text_words"), F.col("search_words")))
         return complete.select("search_id", *points.columns)
 
     def summary(self, points: DataFrame) -> DataFrame:
-        """Every search, with or without hits, with their number, mood and latest time."""
+        """Every search, with or without hits, with their number, mood and times."""
         hits = self.matches(points).groupBy("search_id")
         totals = hits.agg(
             F.count("*").alias("hits"),
             F.count_if(F.col("polarity_cat") == NEGATIVE).alias("negative_hits"),
             avg_polarity(),
+            F.min("point_time").alias("first_time"),
             F.max("point_time").alias("last_time"),
         )
         return self._searches.select("search_id").join(totals, "search_id", "left").fillna(0, ["hits", "negative_hits"])
@@ -121,35 +117,18 @@ def ranked_search(
     return best.select("search_id", "place", "point_id", "relevance")
 
 
-def postings(points: DataFrame) -> DataFrame:
-    """`POSTING_FIELDS` for each distinct word of each point. Rows with the same `point_id` are one point.
+def postings(points: DataFrame, *carried: str) -> DataFrame:
+    """`POSTING_FIELDS` and the `carried` columns for each distinct word of each point. Repeated rows count once.
 
     Texts are smaller than their postings, so it is they that are shuffled, and the counting needs no shuffle.
     """
-    texts = points.select("point_id", "text").dropDuplicates(["point_id"])
-    return _counted(_occurrences(texts)).select(*POSTING_FIELDS)
-
-
-def extend_index(store: Store, points: DataFrame) -> None:
-    """Add to the store's index those of the points that are not in it yet. Nothing is rebuilt."""
-    if store.folders(INDEXED_POINTS):
-        lowest = points.agg(F.min("point_id")).first()[0]
-        points = points.join(store.read(INDEXED_POINTS).where(F.col("point_id") >= lowest), "point_id", "left_anti")
-    entries = postings(points).withColumn("bucket", _bucket(F.col("word")))
-    store.commit(store.write(POSTINGS, entries) + store.write(INDEXED_POINTS, points))
-
-
-def read_index(store: Store) -> DataFrame:
-    """The stored index, as `POSTING_FIELDS`."""
-    return store.read(POSTINGS).select(*POSTING_FIELDS)
+    texts = points.select("point_id", "text", *carried).repartition("point_id").distinct()
+    return _counted(_occurrences(texts, *carried)).select(*POSTING_FIELDS, *carried)
 
 
-def search_index(store: Store, terms: str | Sequence[str]) -> DataFrame:
-    """The `point_id` of each indexed point that has every word of `terms`, without reading any text."""
-    wanted = _search_words(terms)
-    buckets = [_bucket(F.lit(word)) for word in wanted]
-    found = store.read(POSTINGS).where(F.col("bucket").isin(buckets) & F.col("word").isin(wanted))
-    return found.groupBy("point_id").count().where(F.col("count") == len(wanted)).select("point_id")
+def search_words(terms: str | Sequence[str]) -> list[str]:
+    """The distinct words of a search."""
+    return sorted(set(words_of(terms if isinstance(terms, str) else " ".join(terms))))
 
 
 def _occurrences(points: DataFrame, *carried: str) -> DataFrame:
@@ -164,10 +143,6 @@ def _counted(occurrences: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").cast("int").alias("uses"), (F.min("index") + 1).alias("first_position"))
 
 
-def _search_words(terms: str | Sequence[str]) -> list[str]:
-    return sorted(set(words_of(terms if isinstance(terms, str) else " ".join(terms))))
-
-
 def _parsed(searches: DataFrame) -> DataFrame:
     return searches.select(
         "search_id", F.col("polarity").alias("wanted_polarity"), words(F.col("search_text")).alias("search_words")
@@ -180,7 +155,3 @@ def _holds_all(text_words: Column, wanted: Column) -> Column:
 
 def _polarity_fits() -> Column:
     return F.col("wanted_polarity").isNull() | (F.col("wanted_polarity") == F.col("polarity_cat"))
-
-
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(INDEX_BUCKETS))

@@ -15,6 +15,10 @@ from moodstream.operators.dashboard import sentiment_totals, time_range
 from moodstream.operators.ordered import Blocks, with_trailing_sums
 from moodstream.schemas import NEGATIVE, POLARITY_LABELS, POSITIVE, SUBJECTIVE
 
+MOVING_WINDOWS = 15
+SPIKE_PRIOR_WINDOWS = 30
+HOURS_BACK = 24
+
 _POLARITY_TOTALS = ("posts", "polarity_n", "polarity_sum")
 
 
@@ -53,7 +57,7 @@ def filled_series(
     )
 
 
-def moving_average(points: DataFrame, windows: int = 15, every: Duration = "1 minute") -> DataFrame:
+def moving_average(points: DataFrame, windows: int = MOVING_WINDOWS, every: Duration = "1 minute") -> DataFrame:
     """For each window with posts, the mean scores over all posts of the last `windows` clock windows."""
     series = _per_slot(points, every, *score_totals("polarity"), *score_totals("subjectivity"))
     summed = [*_POLARITY_TOTALS, "subjectivity_n", "subjectivity_sum"]
@@ -67,7 +71,11 @@ def moving_average(points: DataFrame, windows: int = 15, every: Duration = "1 mi
 
 
 def volume_spikes(
-    points: DataFrame, prior_windows: int = 30, factor: int = 3, min_posts: int = 5, every: Duration = "1 minute"
+    points: DataFrame,
+    prior_windows: int = SPIKE_PRIOR_WINDOWS,
+    factor: int = 3,
+    min_posts: int = 5,
+    every: Duration = "1 minute",
 ) -> DataFrame:
     """The windows with over `factor` times the posting rate of the windows before them, and both moods."""
     series = _per_slot(points, every, *score_totals("polarity"))
@@ -85,7 +93,7 @@ def volume_spikes(
     )
 
 
-def compare_with_earlier_hours(points: DataFrame, hours_back: int = 24) -> DataFrame:
+def compare_with_earlier_hours(points: DataFrame, hours_back: int = HOURS_BACK) -> DataFrame:
     """Each hour's volume and mood beside those of the hour `hours_back` earlier."""
     series = _per_slot(points, "1 hour", *score_totals("polarity"))
     return with_trailing_sums(series, hours_back, hours_back, "prior", _POLARITY_TOTALS).select(

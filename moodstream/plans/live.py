@@ -9,15 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodstream.functions.sentiment import avg_polarity, polarity_label, posts_count
+from moodstream.functions.times import floor_time
 from moodstream.operators.dashboard import filter_measurement
 from moodstream.operators.search import SavedSearches
 from moodstream.operators.stages import load
 from moodstream.plans.workspace import Workspace, recorded_scorer
+from moodstream.schemas import ALLOWED_LATENESS, KEYWORD, LANGUAGE, NEGATIVE
 from moodstream.sources.recording import Recording
 from moodstream.sources.store import Store
-from moodstream.streaming import alerts, early_likes, gauges, live_posts, sessions, windows
+from moodstream.streaming import alerts, early_likes, gauges, live_posts, series, sessions, windows
 from moodstream.streaming.redeliveries import start_redelivery_filter
+from moodstream.streaming.stages import start_feed_to_points
 
 
 def stream_sentiment_per_minute(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
@@ -108,6 +113,31 @@ def stream_edits_and_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return live_posts.read_live_posts(work.store)
 
 
+def feed_to_live_views(
+    spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE, batches: int = 3
+) -> DataFrame:
+    """Posts and mood per minute, overall and for each saved search, as one stream from the feed keeps them."""
+    recording, work = Recording(spark, folder), Workspace(spark)
+    scorer, searches, run = recorded_scorer(recording), SavedSearches(recording.read("saved_searches")), work.run("direct")
+    views = [(series.LIVE_SERIES, series.minute_totals), (alerts.ALERTS, searches.matches)]
+    for events in recording.replay("feed_events", batches, unused=["did"]):
+        start_feed_to_points(events, scorer, work.store, run, keyword, lang, views=views).awaitTermination()
+    minute, negative = floor_time("point_time", "1 minute"), polarity_label(F.col("polarity_val")) == NEGATIVE
+    raised = work.store.read(alerts.ALERTS).groupBy("search_id", minute.alias("window_start"))
+    by_search = raised.agg(posts_count(), F.count_if(negative).alias("negative"), avg_polarity())
+    return by_search.unionByName(series.read_series(work.store), allowMissingColumns=True).select(by_search.columns)
+
+
+def repair_late_minutes(spark: SparkSession, folder: str, delay: str = ALLOWED_LATENESS, batches: int = 2) -> DataFrame:
+    """Each minute's mood as it was shown live, and after repairs have added the late and future points."""
+    work = Workspace(spark)
+    for points in Recording(spark, folder).replay("post_points", batches):
+        query = series.start_repaired_series(filter_measurement(points), work.store, work.run("series"), delay=delay)
+        query.awaitTermination()
+        series.repair_series(work.store)
+    return series.read_series(work.store, series.REPAIRED_SERIES).drop("negative")
+
+
 def _replay_points(
     spark: SparkSession, folder: str, start_job: Callable, batches: int, unused: Sequence[str] = ()
 ) -> Store:

@@ -1,6 +1,16 @@
 """What the live views hold at the end, stated for DuckDB without any batches."""
 
-from moodstream.plans.shared_sql import FEED, LOADED, POINTS, SCORED_FEED, SEARCH_HITS, TAGGED_POINTS, statement, utc
+from moodstream.plans.shared_sql import (
+    FEED,
+    LOADED,
+    POINTS,
+    SCORED_FEED,
+    SEARCH_HITS,
+    TAGGED_POINTS,
+    is_hit,
+    statement,
+    utc,
+)
 
 _COUNTED = """
     counted AS (
@@ -91,3 +101,25 @@ STREAM_EDITS_AND_DELETES = statement(
     """SELECT did, rkey, seq, operation, text, created_at
     FROM deciding WHERE operation <> 'delete' AND has_keyword AND in_english""",
 )
+
+FEED_TO_LIVE_VIEWS = statement(
+    SCORED_FEED,
+    f"""counted AS (
+        SELECT NULL::BIGINT AS search_id, * FROM delivered
+        UNION ALL SELECT search_id, d.* FROM delivered d JOIN saved_searches q ON {is_hit("d.text", "d.polarity")})""",
+    """SELECT search_id, date_trunc('minute', ts) AS window_start, count(*) AS posts,
+        count(*) FILTER (polarity = 'Negative') AS negative, avg(polarity_v::VARCHAR::DOUBLE) AS avg_polarity
+    FROM counted GROUP BY ALL""",
+)
+
+REPAIR_LATE_MINUTES = statement(
+    POINTS,
+    """judged AS (
+        SELECT p, date_trunc('minute', point_time) AS window_start,
+            loaded_at >= window_start + INTERVAL 70 SECONDS AS late, point_time > loaded_at AS future
+        FROM points)""",
+    """SELECT window_start, count(*) AS posts, count(*) FILTER (NOT late AND NOT future) AS live_posts,
+        count(*) FILTER (late) AS late_posts, count(*) FILTER (future) AS future_posts,
+        avg(p) FILTER (NOT late AND NOT future) AS live_polarity, avg(p) AS avg_polarity
+    FROM judged GROUP BY window_start""",
+)

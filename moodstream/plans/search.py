@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.functions.times import as_utc
-from moodstream.operators import search
-from moodstream.plans.workspace import START_OF_YESTERDAY, Workspace
+from moodstream.operators import search, upkeep, word_index
+from moodstream.plans.workspace import START_OF_TODAY, START_OF_YESTERDAY, YESTERDAY, Workspace
 from moodstream.schemas import NEGATIVE
 from moodstream.sources.recording import Recording
+from moodstream.sources.scratch import checkpointed
+from moodstream.sources.store import Batch
+from moodstream.streaming.stages import Loader
 
 _HIT_FIELDS = ("point_id", "point_time", "polarity_val", "text")
 
@@ -26,7 +30,7 @@ def search_negative_posts(
 def saved_search_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved search's hits and mood over the whole history."""
     recording = Recording(spark, folder)
-    return search.SavedSearches(recording.read("saved_searches")).summary(recording.texts())
+    return search.SavedSearches(recording.read("saved_searches")).summary(recording.texts()).drop("first_time")
 
 
 def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,15 +47,41 @@ def ranked_search(spark: SparkSession, folder: str, limit: int = 10) -> DataFram
 
 def build_search_index(spark: SparkSession, folder: str, first_built: datetime = START_OF_YESTERDAY) -> DataFrame:
     """The word index, built for the points loaded before `first_built` and then extended with the rest."""
-    points, store = Recording(spark, folder).texts(), Workspace(spark).store
+    points, store = Recording(spark, folder).points(), Workspace(spark).store
     early = F.col("loaded_at") < F.lit(as_utc(first_built))
-    search.extend_index(store, points.where(early))
-    search.extend_index(store, points.where(~early))
-    return search.read_index(store)
+    word_index.extend_index(store, points.where(early))
+    word_index.extend_index(store, points.where(~early))
+    return word_index.read_index(store)
 
 
 def indexed_search(spark: SparkSession, folder: str, terms: str = "Monarch defense") -> DataFrame:
     """The posts that hold the search words, found through the word index instead of their texts."""
-    points, store = Recording(spark, folder).texts(), Workspace(spark).store
-    search.extend_index(store, points)
-    return points.join(search.search_index(store, terms), "point_id").select(*_HIT_FIELDS)
+    points, store = Recording(spark, folder).points(), Workspace(spark).store
+    word_index.extend_index(store, points)
+    return word_index.search_index(store, terms).select(*_HIT_FIELDS)
+
+
+def search_while_loading(
+    spark: SparkSession,
+    folder: str,
+    first_pause: datetime = START_OF_YESTERDAY,
+    second_pause: datetime = START_OF_TODAY,
+    keep_from: date = YESTERDAY,
+) -> DataFrame:
+    """Every saved search's hits through the index: at two pauses of the loader, at its end, and after retention."""
+    recording, work = Recording(spark, folder), Workspace(spark)
+    messages, searches = recording.spread("scored_messages"), search.SavedSearches(recording.read("saved_searches"))
+    topic, run, answers = work.topic("scored"), work.run("load"), []
+
+    def answer() -> None:
+        summary = word_index.summarise_searches(work.store, searches).withColumn("moment", F.lit(len(answers) + 1))
+        answers.append(checkpointed(summary.select("moment", "search_id", "hits", "first_time", "last_time")))
+
+    first, second = (F.col("appended_at") < F.lit(pause) for pause in sorted(map(as_utc, (first_pause, second_pause))))
+    for number, arrived in enumerate([first, second & ~first, ~second]):
+        topic.publish(messages.where(arrived), Batch("recording", number))
+        Loader(work.store, indexed=True).start(topic.read_stream(spark, run.checkpoint), run).awaitTermination()
+        answer()
+    upkeep.downsample(work.store, keep_from)
+    answer()
+    return reduce(DataFrame.union, answers)

@@ -1,6 +1,16 @@
 """What the searches return, stated for DuckDB."""
 
-from moodstream.plans.shared_sql import POINT_WORDS, POINTS, SEARCH_HITS, SEARCH_WORDS, statement, words
+from moodstream.plans.shared_sql import (
+    LOADED,
+    POINT_WORDS,
+    POINTS,
+    SEARCH_HITS,
+    SEARCH_WORDS,
+    YESTERDAY,
+    is_hit,
+    statement,
+    words,
+)
 
 SEARCH_NEGATIVE_POSTS = statement(
     POINT_WORDS,
@@ -57,3 +67,16 @@ RANKED_SEARCH = statement(
         point_id, relevance
     FROM relevances QUALIFY place <= 10""",
 )
+
+SEARCH_WHILE_LOADING = statement(
+    LOADED,
+    f"hits AS (SELECT * FROM loaded JOIN saved_searches q ON {is_hit('text', 'polarity_cat')})",
+    "asked AS (SELECT unnest([1, 2, 3, 4]) AS moment, search_id FROM saved_searches)",
+    f"""answered AS (
+        SELECT moment, search_id, if(CASE moment
+            WHEN 1 THEN appended_at < {YESTERDAY} WHEN 2 THEN appended_at < {YESTERDAY} + 1
+            WHEN 3 THEN true ELSE point_time >= {YESTERDAY} END, point_time, NULL) AS hit_time
+        FROM asked LEFT JOIN hits USING (search_id))""",
+    """SELECT moment, search_id, count(hit_time) AS hits, min(hit_time) AS first_time, max(hit_time) AS last_time
+    FROM answered GROUP BY ALL""",
+)

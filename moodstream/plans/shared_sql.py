@@ -40,6 +40,12 @@ def words(text: str) -> str:
     return rf"[lower(w) FOR w IN regexp_extract_all(coalesce({text}, ''), '[\p{{L}}\p{{Nd}}]+')]"
 
 
+def is_hit(text: str, label: str) -> str:
+    """Whether a text and its polarity label match the saved search `q`."""
+    wanted = words("q.search_text")
+    return f"len({wanted}) > 0 AND list_has_all({words(text)}, {wanted}) AND coalesce(q.polarity, {label}) = {label}"
+
+
 def tokens(text: str) -> str:
     return f"regexp_extract_all(replace(lower({text}), chr(8217), ''''), '[a-z]+(?:''[a-z]+)?')"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodstream.functions.sentiment import avg_polarity, avg_subjectivity, label_counts, posts_count
@@ -16,6 +18,7 @@ from moodstream.schemas import KEYWORD, LANGUAGE, POINT_FIELDS, POLARITY_LABELS,
 from moodstream.sources.points import REJECTS, read_points
 from moodstream.sources.recording import Recording
 from moodstream.sources.store import Store
+from moodstream.streaming.backlog import LEDGER, start_draining
 from moodstream.streaming.stages import Loader, start_enrich, start_feed_to_points, start_ingest, start_watch
 
 
@@ -88,6 +91,14 @@ def feed_to_dashboard(spark: SparkSession, folder: str, keyword: str = KEYWORD,
     )
 
 
+def drain_topic_backlog(spark: SparkSession, folder: str, shares: int = 8, min_limit: int = 100) -> DataFrame:
+    """Which batch loaded each waiting message, when a batch takes one of `shares` parts, or `min_limit` if more."""
+    recording, work = Recording(spark, folder), Workspace(spark)
+    limit = max(min_limit, math.ceil(recording.read("scored_messages").count() / shares))
+    start_draining(recording.backlog("scored_messages"), Loader(work.store), work.run("drain"), limit).awaitTermination()
+    return work.store.read(LEDGER)
+
+
 def _loaded(messages: DataFrame, work: Workspace) -> Store:
     loader = Loader(work.store)
     loader.start(messages, work.run("load")).awaitTermination()

@@ -36,3 +36,13 @@ FEED_TO_DASHBOARD = statement(
         avg(polarity_v::VARCHAR::DOUBLE) AS avg_polarity, avg(subjectivity_v::VARCHAR::DOUBLE) AS avg_subjectivity
     FROM delivered GROUP BY ALL""",
 )
+
+DRAIN_TOPIC_BACKLOG = statement(
+    LOADED,
+    """numbered AS (
+        SELECT *, row_number() OVER (ORDER BY message_id) AS place, count(*) OVER () AS total FROM checked)""",
+    "batched AS (SELECT *, (place - 1) // greatest(100, (total + 7) // 8) + 1 AS batch_no FROM numbered)",
+    """SELECT message_id, msg_partition, error IS NULL AS accepted, batch_no,
+        total - max(place) OVER (PARTITION BY batch_no) AS still_waiting
+    FROM batched""",
+)

@@ -61,6 +61,10 @@ class Recording:
         """A table as a stream in no particular order, read in place in batches of bounded size."""
         return spread(self._in_place(name, **batch_limit(self.spark)), self._usage(name))
 
+    def backlog(self, name: str) -> DataFrame:
+        """A table as a stream that hands over all of it at once, for a job that cuts its own batches."""
+        return self._in_place(name)
+
     def replay(self, name: str, min_batches: int = 1, unused: Sequence[str] = ()) -> Iterator[DataFrame]:
         """Deliver a table in arrival order, in batches of bounded size, for jobs whose state depends on that order.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +17,23 @@ from moodstream.operators.points import check_messages, load_stats, split_reject
 from moodstream.operators.posts import encode_scored_posts
 from moodstream.operators.scoring import Scorer
 from moodstream.operators.watch import WatchTerms
+from moodstream.operators.word_index import refresh_index
 from moodstream.schemas import ALLOWED_LATENESS, KEYWORD, LANGUAGE, MEASUREMENT
-from moodstream.sources.points import POINTS, REJECTS, storable, write_points
-from moodstream.sources.store import Batch, Store
+from moodstream.sources.points import POINTS, REJECTS, storable
+from moodstream.sources.scratch import checkpointed
+from moodstream.sources.store import Batch, ConcurrentChange, Folder, Store, Table
 from moodstream.sources.topics import Target
 from moodstream.streaming.replays import Arrivals, event_table, with_digest
-from moodstream.streaming.runner import Run, start, start_after, with_watermark
+from moodstream.streaming.runner import BatchSink, Run, start, start_after, with_watermark
 from moodstream.streaming.sinks import once_per_batch
 
 log = logging.getLogger(__name__)
 
 WATCHED_EVENTS = event_table("watched_events")
 
+# Further tables, each with the function that makes its new rows from a batch.
+Views = Sequence[tuple[Table, Callable[[DataFrame], DataFrame]]]
+
 
 def start_ingest(
     events: DataFrame, target: Target, run: Run, keyword: str = KEYWORD, lang: str = LANGUAGE
@@ -68,19 +75,21 @@ def start_enrich(
 class Loader:
     """Loads scored messages into the store, committing each batch's points and rejects together.
 
-    `processed` and `failed` count the messages that this loader has committed.
+    `processed` and `failed` count the messages that this loader has committed. If `indexed`, each
+    batch is added to the word index as well.
     """
 
-    def __init__(self, store: Store, measurement: str = MEASUREMENT):
-        self._store = store
-        self._measurement = measurement
+    def __init__(self, store: Store, measurement: str = MEASUREMENT, indexed: bool = False):
+        self.store = store
+        self.measurement = measurement
         self.processed = 0
         self.failed = 0
+        self._indexed = indexed
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """A bad message becomes a reject. A failed write ends the query, and a restart replays its batch."""
-        sink = once_per_batch(self._store, self._write, POINTS, REJECTS)
-        return start(check_messages(messages, self._measurement), sink, run)
+        sink = once_per_batch(self.store, self.commit, POINTS, REJECTS)
+        return start(check_messages(messages, self.measurement), _indexing(sink, self.store, self._indexed), run)
 
     def report(self) -> str:
         """Log the counts so far, and return that line."""
@@ -88,21 +97,22 @@ class Loader:
         log.info("Loader totals: %s", line)
         return line
 
-    def _write(self, checked: DataFrame, batch: Batch) -> None:
-        # Only rejects keep their raw bytes, which halves what is held for the two writes.
+    def commit(self, checked: DataFrame, batch: Batch | None, views: Views = (), drop: Sequence[Folder] = ()) -> None:
+        """Store one batch from `check_messages`, in a single commit with what `views` make of it and with `drop`."""
+        # Only rejects keep their raw bytes, which halves what is held between the writes.
         checked = checked.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value"))).persist()
         try:
             processed, failed, last_text = load_stats(checked).first()
             points, rejects = split_rejects(checked)
-            folders = self._store.write(POINTS, storable(points.withColumnsRenamed(stages.MESSAGE_AS_POINT)))
+            folders = self.store.write(POINTS, storable(points.withColumnsRenamed(stages.MESSAGE_AS_POINT)))
             if failed:
-                folders += self._store.write(REJECTS, rejects)
-            self._store.commit(folders, batch=batch)
+                folders += self.store.write(REJECTS, rejects)
+            self.store.commit(folders + _write_views(self.store, views, checked), drop, batch)
         finally:
             checked.unpersist()
         self.processed += processed
         self.failed += failed
-        log.info("Batch %d: processed %d, failed %d, last text %r", batch.number, processed, failed, last_text)
+        log.info("Stored a batch: processed %d, failed %d, last text %r", processed, failed, last_text)
 
 
 def start_feed_to_points(
@@ -113,11 +123,34 @@ def start_feed_to_points(
     keyword: str = KEYWORD,
     lang: str = LANGUAGE,
     measurement: str = MEASUREMENT,
+    views: Views = (),
+    indexed: bool = False,
 ) -> StreamingQuery:
-    """Store the feed's keyword posts as points, with no topics in between."""
+    """Store the feed's keyword posts as points, with no topics in between.
+
+    What `views` make of a batch's points is committed along with them. If `indexed`, they enter the word index.
+    """
 
     def to_points(rows: DataFrame) -> DataFrame:
         return stages.feed_to_points(rows, scorer, keyword, lang, measurement)
 
-    sink = once_per_batch(store, lambda points, batch: write_points(points, store, batch), POINTS)
-    return start_after(to_points, scorer.row_wise, events.drop("did"), sink, run)
+    def write(points: DataFrame, batch: Batch) -> None:
+        scored_once = checkpointed(points) if views else points
+        store.commit(_write_views(store, [(POINTS, storable), *views], scored_once), batch=batch)
+
+    sink = once_per_batch(store, write, POINTS, *(table for table, _ in views))
+    return start_after(to_points, scorer.row_wise, events.drop("did"), _indexing(sink, store, indexed), run)
+
+
+def _write_views(store: Store, views: Views, rows: DataFrame) -> list[Folder]:
+    return [folder for table, derive in views for folder in store.write(table, derive(rows))]
+
+
+def _indexing(sink: BatchSink, store: Store, indexed: bool) -> BatchSink:
+    def write_and_index(rows: DataFrame, batch: Batch) -> None:
+        sink(rows, batch)
+        # Searches are complete without it, so losing a race with another job costs only speed until the next batch.
+        with suppress(ConcurrentChange):
+            refresh_index(store)
+
+    return write_and_index if indexed else sink

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,8 @@ from moodstream.sources.store import Store, Table
 from moodstream.streaming.runner import Run, start, with_watermark
 from moodstream.streaming.sinks import replace_in, start_appending, upsert_into
 
+LIVE, LATE, FUTURE = ARRIVALS = ("live", "late", "future")
+
 FINAL_WINDOWS = Table(
     "final_windows",
     "window_start TIMESTAMP, posts BIGINT, avg_polarity DOUBLE, avg_subjectivity DOUBLE",
@@ -59,16 +61,21 @@ FREQUENT_WORDS = Table(
 _SKETCH_ERROR_FACTOR = 3.5
 
 
+def arrival(every: Duration, delay: Duration) -> Column:
+    """`FUTURE` if a point claims a time after its arrival, `LATE` if it comes `delay` after its window, else `LIVE`."""
+    deadline = F.unix_seconds(slot_start(slot("point_time", every) + 1, every)) + seconds(delay)
+    is_future, is_late = F.col("point_time") > F.col("loaded_at"), F.unix_seconds("loaded_at") >= deadline
+    return F.when(is_future, FUTURE).when(is_late, LATE).otherwise(LIVE)
+
+
 def stream_sentiment(
     points: DataFrame, every: Duration = "1 minute", delay: Duration = ALLOWED_LATENESS, by: Sequence[str] = ()
 ) -> DataFrame:
     """`sentiment_over_time` on a stream of points in order of arrival.
 
-    A point is left out if it claims a time after its arrival, or arrives `delay` or more after its
-    window's end. A window closes once a counted point lies `delay` or more after its end.
+    Only points whose `arrival` is live count. A window closes once one of them lies `delay` or more after its end.
     """
-    deadline = F.unix_seconds(slot_start(slot("point_time", every) + 1, every)) + seconds(delay)
-    counted = points.where((F.col("point_time") <= F.col("loaded_at")) & (F.unix_seconds("loaded_at") < deadline))
+    counted = points.where(arrival(every, delay) == LIVE)
     return sentiment_over_time(with_watermark(counted, "point_time", delay), every, by)
 
 

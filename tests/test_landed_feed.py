@@ -10,10 +10,11 @@ from moodstream.schemas import LEXICON, WATCH_TERM
 from moodstream.sources.feed import read_feed
 from moodstream.sources.topics import FolderTopic
 from moodstream.streaming.early_likes import EARLY_LIKES, start_early_likes
+from moodstream.streaming.recorder import ARCHIVE, read_counters, start_recorder
 from moodstream.streaming.runner import Run
 from moodstream.streaming.sessions import read_sessions, start_sessions
 from moodstream.streaming.stages import start_ingest, start_watch
-from tests.building import LEXICON_ROWS, address, at, frame, land_lines, like_line, post_line, timed
+from tests.building import LEXICON_ROWS, NOON_US, address, at, frame, land_lines, like_line, post_line, timed
 from tests.comparing import rows_of
 
 UNTIMED = json.dumps({"did": "clockless", **json.loads(post_line("nba good"))})
@@ -58,3 +59,15 @@ def test_a_late_post_joins_two_sessions(spark, events, store, run, max_inline_wo
 def test_late_posts_and_late_likes_find_their_partners_once(events, store, run, scorer):
     start_early_likes(events, scorer, store, run).awaitTermination()
     assert rows_of(store.read(EARLY_LIKES).select("delay_us", "polarity")) == [(0, "Positive"), (15 * 10**7, "Negative")]
+
+
+def test_the_recorder_takes_each_line_once_and_believes_only_valid_times(spark, tmp_path, store, run, crash_after_commit):
+    # These lines are damaged on purpose.
+    odd = [FIRST[:-1], *(json.dumps({"time_us": time}) for time in (str(NOON_US), float(NOON_US), -1, 10**18, 10**30))]
+    folder = land_lines(tmp_path / "feed", {20: [*FILES[20], "", *odd], 23: [*FILES[23], *odd]})
+    events, topic = read_feed(spark, folder, True, max_files_per_batch=1), FolderTopic(str(tmp_path / "raw"))
+    crash_after_commit(lambda: start_recorder(events, topic, store, run))
+    start_recorder(events, topic, store, run).awaitTermination()
+    assert rows_of(read_counters(store)) == [(None, 14, 1, 6, "nba good..."), (at(0), 6, 3, 1, "nba...")]
+    assert sorted(row.value for row in store.read(ARCHIVE).collect()) == sorted(FILES[20] + odd)
+    assert topic.read(spark).count() == 4

@@ -3,13 +3,12 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from moodstream.operators.search import SavedSearches
 from moodstream.schemas import FEED_EVENT, MESSAGE, POINT, SAVED_SEARCH
 from moodstream.sources.topics import FolderTopic
-from moodstream.streaming import alerts, early_likes, gauges, live_posts, redeliveries, sessions, windows
+from moodstream.streaming import alerts, early_likes, gauges, live_posts, redeliveries, series, sessions, windows
 from moodstream.streaming.runner import Run, run_until_stopped, start, with_watermark
 from tests.building import Inbox, address, at, frame, like_line, message, point, post_line
 from tests.comparing import assert_same_rows, rows_of
@@ -29,23 +28,6 @@ def rows_in_state(spark, run):
     return spark.read.format("statestore").load(run.checkpoint).count()
 
 
-@pytest.fixture
-def crash_after_commit(store, monkeypatch):
-    """Runs a job so that it dies between committing to the store and saving its position."""
-    commit = store.commit
-
-    def commit_and_fail(*arguments, **options):
-        commit(*arguments, **options)
-        raise OSError("crashed")
-
-    def crash(start_job):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crashed"):
-            patched.setattr(store, "commit", commit_and_fail)
-            start_job().awaitTermination()
-
-    return crash
-
-
 @pytest.mark.parametrize(
     ("mode", "emitted"),
     [
@@ -132,6 +114,22 @@ def test_gauges_move_once_per_point_across_restarts(points, store, run, crash_af
     assert_same_rows(rows_of(store.read(gauges.GAUGES)), [("a", 3, 0.71, at(1), 2), ("b", 1, 1.0, at(0), 1)])
 
 
+def test_points_that_were_set_aside_count_once_after_a_repair(points, store, run, crash_after_commit):
+    def start_job():
+        return series.start_repaired_series(points.stream, store, run)
+
+    def minutes():
+        return rows_of(series.read_series(store, series.REPAIRED_SERIES).drop("negative"))
+
+    points.land(point(1, at(0), 1.0, loaded=at(69.999)), point(2, at(0), 0.0, loaded=at(70)), point(3, at(61), loaded=at(60)))
+    crash_after_commit(start_job)
+    start_job().awaitTermination()
+    assert minutes() == [(at(0), 1, 1, 0, 0, 1.0, 1.0)]
+    assert [series.repair_series(store) for _ in range(2)] == [2, 0]
+    assert minutes() == [(at(0), 2, 1, 1, 0, 1.0, 0.5), (at(60), 1, 0, 0, 1, None, 0.5)]
+    assert rows_of(store.read(series.SET_ASIDE).select("point_id", "arrival")) == [(2, "late"), (3, "future")]
+
+
 def test_no_alert_is_raised_twice(spark, points, store, run, crash_after_commit):
     searches = SavedSearches(frame(spark, SAVED_SEARCH, [(7, "Monarch", None)]))
     points.land(point(1, text="#MONARCH"), point(2, text="Monarchs"))

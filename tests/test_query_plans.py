@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodstream.operators import dashboard, feed, stages
-from moodstream.operators.search import SavedSearches, extend_index, search_index
+from moodstream.operators.search import SavedSearches
 from moodstream.operators.watch import WatchTerms
+from moodstream.operators.word_index import extend_index, search_index
 from moodstream.plans import dashboards, search, subjects
 from moodstream.schemas import POINT
 from moodstream.sources.points import write_points
@@ -101,8 +102,9 @@ def test_live_posts_are_narrowed_to_those_ever_on_topic_before_the_shuffle(spark
     assert plan.rindex("- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
 
 
-def test_an_index_lookup_reads_one_bucket_and_no_text(recording, store, plan_of):
-    extend_index(store, recording.points())
-    plan = plan_of(search_index(store, "Monarch"))
-    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan)
-    assert "EqualTo(word,monarch)" in plan
+def test_an_index_lookup_opens_only_the_dates_and_times_of_its_hits(spark, store, plan_of):
+    extend_index(store, frame(spark, POINT, [point(1, text="Monarch"), point(2, at(days=-1)), point(3, at(days=1))]))
+    found = search_index(store, "Monarch")
+    (only_file,) = found.inputFiles()
+    assert re.search("/points/.*/point_date=2025-04-30/", only_file)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(point_time", plan_of(found))

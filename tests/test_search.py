@@ -1,8 +1,9 @@
 import pytest
 
-from moodstream.operators import search
+from moodstream.operators import search, upkeep, word_index
 from moodstream.schemas import POINT, SAVED_SEARCH
-from tests.building import frame, point
+from moodstream.sources.points import POINTS, read_points, write_points
+from tests.building import NOON, at, frame, point
 from tests.comparing import rows_of
 
 TEXTS = ["MONARCH", "#Monarch's defense", "Monarchs #GoMonarch", "go go, GO! Monarch", "ΟΔΟΣ's été", "?!", None]
@@ -19,10 +20,10 @@ def ids(rows):
 
 
 def test_texts_and_index_agree_on_whole_words_in_any_case_and_order(points, store):
-    search.extend_index(store, points)
+    word_index.extend_index(store, points)
     expected = {"Monarch": [0, 1, 3], "defense, monarch MONARCH": [1], "ÉTÉ οδος": [4], "monarch x": [], "?!": []}
     assert {terms: ids(search.search_posts(points, terms)) for terms in expected} == expected
-    assert {terms: ids(search.search_index(store, terms)) for terms in expected} == expected
+    assert {terms: ids(word_index.search_index(store, terms)) for terms in expected} == expected
 
 
 def test_a_search_can_require_a_polarity(points):
@@ -35,10 +36,29 @@ def test_phrases_may_overlap(spark, points):
 
 
 def test_extending_the_index_adds_only_new_points_and_rewrites_nothing(points, store):
-    search.extend_index(store, points.where("point_id % 2 = 1"))
-    first = set(store.folders(search.POSTINGS))
+    word_index.extend_index(store, points.where("point_id % 2 = 1"))
+    first = set(store.folders(word_index.POSTINGS))
     for _ in range(2):
-        search.extend_index(store, points.union(points))
-        assert rows_of(search.read_index(store)) == rows_of(search.postings(points))
-    assert first < set(store.folders(search.POSTINGS))
-    assert rows_of(search.read_index(store).where("point_id = 3")) == [("go", 3, 3, 1, 4), ("monarch", 3, 1, 4, 4)]
+        word_index.extend_index(store, points.union(points))
+        assert rows_of(word_index.read_index(store)) == rows_of(search.postings(points))
+    assert first < set(store.folders(word_index.POSTINGS))
+    assert rows_of(word_index.read_index(store).where("point_id = 3")) == [("go", 3, 3, 1, 4), ("monarch", 3, 1, 4, 4)]
+
+
+def test_the_index_finds_what_the_texts_hold_after_every_change_to_the_store(spark, store):
+    def load(*rows):
+        write_points(frame(spark, POINT, rows), store)
+
+    changes = [
+        lambda: load(point(1, text="alpha"), point(1, text="beta"), point(2, at(days=-1), text="?")),
+        lambda: word_index.refresh_index(store),
+        lambda: load(point(3, text="beta alpha")),
+        lambda: upkeep.replace_day(store, frame(spark, POINT, [point(1, text="beta again")]), NOON.date()),
+        lambda: word_index.refresh_index(store),
+    ]
+    for change in changes:
+        change()
+        for terms in ("beta", "alpha beta"):
+            expected = rows_of(search.search_posts(read_points(store), terms))
+            assert rows_of(word_index.search_index(store, terms)) == expected
+    assert len(store.folders(word_index.POSTINGS)) == len(store.folders(POINTS)) == 2

@@ -17,6 +17,7 @@ from moodstream.sources.points import POINTS, REJECTS, read_points
 from moodstream.sources.store import Batch
 from moodstream.sources.topics import LATEST, Console, FolderTopic
 from moodstream.streaming import sinks
+from moodstream.streaming.backlog import LEDGER, start_draining
 from moodstream.streaming.runner import Run, run_until_stopped
 from moodstream.streaming.stages import Loader, start_enrich, start_feed_to_points, start_ingest, start_watch
 from tests.building import Inbox, at, frame, message, post_line
@@ -134,6 +135,30 @@ def test_a_loader_counts_its_messages_and_merges_its_small_files(source, store,
     assert read_points(store).count() == 3
 
 
+def test_a_drain_goes_on_after_the_last_batch_that_it_stored(source, store, run, monkeypatch):
+    source.land(*(message(number, {} if number != 4 else [], partition=number % 2) for number in (5, 3, 1, 4, 2)))
+    failing, resuming = Loader(store), Loader(store)
+
+    def commit_and_fail(*arguments, **options):
+        Loader.commit(failing, *arguments, **options)
+        raise OSError("crashed")
+
+    monkeypatch.setattr(failing, "commit", commit_and_fail)
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        start_draining(source.stream, failing, run, max_messages=2).awaitTermination()
+    start_draining(source.stream, resuming, run, max_messages=2).awaitTermination()
+    start_draining(source.land(message(6, {})), resuming, run).awaitTermination()
+    assert rows_of(store.read(LEDGER).drop("msg_partition")) == [
+        (1, True, 1, 3),
+        (2, True, 1, 3),
+        (3, True, 2, 1),
+        (4, False, 2, 1),
+        (5, True, 3, 0),
+        (6, True, 4, 0),
+    ]
+    assert (resuming.processed, read_points(store).count(), store.read(REJECTS).count()) == (3, 5, 1)
+
+
 def test_the_direct_stream_resumes(feed, store, run, any_scorer):
     for batch in ([event(1, "nba solid")], [event(2, "nba slow"), event(3, "other")]):
         start_feed_to_points(feed.land(*batch), any_scorer, store, run).awaitTermination()
