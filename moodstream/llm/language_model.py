@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,9 +24,18 @@ MAX_TABLE_BITS = 26
 
 _GRAMS_PER_LEARNER = 2**17
 _SUMMED_AT_ONCE = 2**21
+_SCORES = "score double, bits_per_byte double"
 
 
-def train_language_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained mixer. If `as_words`, it reads a text as its words with A-Z in lower case and single spaces between."""
+
+    mixer: ContextMixer
+    as_words: bool = False
+
+
+def train_language_model(docs: DataFrame, table_bits: int = TABLE_BITS, as_words: bool = False) -> LanguageModel:
     """Learn from every byte of every text. The model takes `8 * 2**table_bits` bytes, whatever the corpus.
 
     Grams are counted exactly over all rows, and the hashed counts follow from those. The distinct grams are
@@ -35,35 +45,34 @@ def train_language_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> Conte
     if not 0 < table_bits <= MAX_TABLE_BITS:
         raise ValueError(f"table_bits must be from 1 to {MAX_TABLE_BITS}, since every task needs the table")
     texts = docs.select(whole_text().cast("binary").alias("text"))
-    grams = written(_totals(map_batches(texts, _count_grams, "key bigint, count bigint")))
+    grams = written(_totals(map_batches(texts, partial(_count_grams, as_words), "key bigint, count bigint")))
     cells = _totals(map_batches(grams, partial(_count_cells, table_bits), "key int, count bigint"))
     filled = cells.select("key", F.col("count").cast("float")).toArrow()
     counts = np.zeros((2**table_bits, 2), np.float32)
     counts.ravel()[filled["key"].to_numpy()] = filled["count"].to_numpy()
-    model = ContextMixer(counts)
-    if not len(filled):
-        return model
-
-    shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
-    turn = F.xxhash64("key")
-    dealt = grams.withColumns({"turn": turn, "learner": F.pmod(turn, math.ceil(grams.count() / _GRAMS_PER_LEARNER))})
-    learned = dealt.groupBy("learner").applyInArrow(lambda own: _learn(shared_counts, own), "place bigint, value float")
-    averages = learned.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("float").alias("value"))
-    weights, corrections = np.split(averages.toArrow().sort_by("place")["value"].to_numpy(), [model.weights.size])
-    shared_counts.destroy()
-    return ContextMixer(counts, weights.reshape(model.weights.shape), corrections)
+    return LanguageModel(_learned(grams, counts) if len(filled) else ContextMixer(counts), as_words)
 
 
-def with_language_model_scores(docs: DataFrame, model: ContextMixer) -> DataFrame:
+def with_language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace `score`, the log10 probability of the UTF-8 text and its end, and `bits_per_byte` of both.
 
     Texts of any length count in full. A null or empty text is its end alone. Equal texts get equal scores,
     and every row stays, also if it is repeated or has no id.
     """
-    spark = docs.sparkSession
-    bits = column_function(spark, partial(_code_lengths, spark.sparkContext.broadcast(model)), "double")(whole_text())
-    scored = docs.withColumn("score", bits * -math.log10(2))
-    return scored.withColumn("bits_per_byte", F.col("score") / -math.log10(2) / (F.octet_length(whole_text()) + 1))
+    spark, names = docs.sparkSession, ("score", "bits_per_byte")
+    scores = column_function(spark, partial(_scores, spark.sparkContext.broadcast(model)), _SCORES)(whole_text())
+    return docs.withColumn("score", scores).withColumns({name: F.col("score")[name] for name in names})
+
+
+def _learned(grams: DataFrame, counts: np.ndarray) -> ContextMixer:
+    shared_counts, untrained = grams.sparkSession.sparkContext.broadcast(counts), ContextMixer(counts)
+    turn = F.xxhash64("key")
+    dealt = grams.withColumns({"turn": turn, "learner": F.pmod(turn, math.ceil(grams.count() / _GRAMS_PER_LEARNER))})
+    learned = dealt.groupBy("learner").applyInArrow(lambda own: _learn(shared_counts, own), "place bigint, value float")
+    averages = learned.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("float").alias("value"))
+    weights, corrections = np.split(averages.toArrow().sort_by("place")["value"].to_numpy(), [untrained.weights.size])
+    shared_counts.destroy()
+    return ContextMixer(counts, weights.reshape(untrained.weights.shape), corrections)
 
 
 def _totals(counts: DataFrame) -> DataFrame:
@@ -78,8 +87,12 @@ def _summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[dict]:
         yield {"key": keys.astype(np.int64), "count": np.bincount(codes, counts).astype(np.int64)}
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return _summed(part for rows in text_slices(batches) for part in count_grams(rows["text"].to_pylist()))
+def _read(texts: pa.Array, as_words: bool) -> list[bytes]:
+    return [b" ".join(text.lower().split()) if as_words else text for text in texts.to_pylist()]
+
+
+def _count_grams(as_words: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return _summed(part for rows in text_slices(batches) for part in count_grams(_read(rows["text"], as_words)))
 
 
 def _count_cells(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -98,5 +111,7 @@ def _learn(counts: Broadcast, grams: pa.Table) -> pa.Table:
     return pa.table({"place": np.arange(len(values)), "value": values})
 
 
-def _code_lengths(model: Broadcast, texts: pa.Array) -> np.ndarray:
-    return model.value.code_lengths(texts.to_pylist())
+def _scores(model: Broadcast, texts: pa.Array) -> list[tuple[float, float]]:
+    read = _read(texts, model.value.as_words)
+    lengths = model.value.mixer.code_lengths(read)
+    return [(-bits * math.log10(2), bits / (len(text) + 1)) for text, bits in zip(read, lengths.tolist())]

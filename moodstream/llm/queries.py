@@ -44,14 +44,16 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by context mixing (`score`) and by word frequencies (`base_score`).
 
-    Both models learn from all documents but the `held_out` fifth.
+    Both models read the same lower-case words, and learn from all documents but the `held_out` fifth.
     """
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     docs = docs.withColumn("held_out", in_fold(LANGUAGE_MODEL_HELD_OUT_FOLD))
     training = docs.where(~F.col("held_out"))
-    scored = language_model.with_language_model_scores(docs, language_model.train_language_model(training))
+    model = language_model.train_language_model(training, as_words=True)
+    scored = language_model.with_language_model_scores(docs, model)
     both = unigrams.unigram_scores(scored, unigrams.count_tokens(training), keep=scored.drop("text").columns)
-    return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return both.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

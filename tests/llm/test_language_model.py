@@ -8,10 +8,10 @@ import pytest
 
 from moodstream.llm import context_mixing, queries
 from moodstream.llm.context_mixing import ContextMixer
-from moodstream.llm.language_model import train_language_model, with_language_model_scores
+from moodstream.llm.language_model import LanguageModel, train_language_model, with_language_model_scores
 from moodstream.llm.unigrams import count_tokens, unigram_scores
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose, recorded_rows, spaced_words
+from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, recorded_rows, spaced_words
 
 TRAINING = list(enumerate([*(prose(seed, 300) for seed in range(60)), *ODD_TEXTS]))
 SCORED = [*enumerate([*ODD_TEXTS, prose(100, 40_000), "KA Lo unseen"]), (1, "ka"), (1, "ka"), (None, "ka")]
@@ -23,7 +23,7 @@ def model(spark):
 
 
 def bits_per_byte(model, text):
-    return model.code_lengths([text.encode()])[0] / (len(text.encode()) + 1)
+    return model.mixer.code_lengths([text.encode()])[0] / (len(text.encode()) + 1)
 
 
 def by_word_frequencies(training, scored):
@@ -37,38 +37,39 @@ def by_word_frequencies(training, scored):
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     for context in (b"ka l", b"\xff\xff\xff\xff", b"#$%&"):
-        seen = model._predict(int.from_bytes(context) << 8 | np.arange(256, dtype=np.uint64))
+        seen = model.mixer._predict(int.from_bytes(context) << 8 | np.arange(256, dtype=np.uint64))
         chances = 1 / (1 + np.exp(-seen.refined * (2 * seen.bits - 1)))
         assert chances.reshape(256, 8).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_unseen_prose_costs_far_less_than_its_shuffled_letters(model):
     text = prose(200, 500)
-    assert bits_per_byte(model, text) < 2.3 < 5 < bits_per_byte(model, "".join(random.Random(0).sample(text, len(text))))
+    shuffled = "".join(random.Random(0).sample(text, len(text)))
+    assert bits_per_byte(model, text) < 2.3 < 5 < bits_per_byte(model, shuffled)
 
 
 def test_learned_weights_beat_even_ones(model):
     text = prose(201, 80)
-    assert bits_per_byte(model, text) < 0.98 * bits_per_byte(ContextMixer(model.counts), text)
+    assert bits_per_byte(model, text) < 0.98 * bits_per_byte(LanguageModel(ContextMixer(model.mixer.counts)), text)
 
 
 def test_the_last_mixer_adapts_to_a_foreign_text_and_then_forgets_it(model):
     phrase = b"some other tongue than it knows "
-    once, many, again = model.code_lengths([phrase * 16, phrase * 1600, phrase * 16])
+    once, many, again = model.mixer.code_lengths([phrase * 16, phrase * 1600, phrase * 16])
     assert many < 0.8 * 100 * once
     assert once == again
 
 
 def test_a_text_costs_the_same_however_its_pieces_are_grouped(model, monkeypatch):
     texts = [prose(300, 40_000).encode(), random.Random(1).randbytes(200_000).hex().encode(), b"ka"]
-    together = model.code_lengths(texts)
+    together = model.mixer.code_lengths(texts)
     monkeypatch.setattr(context_mixing, "_GROUP_BYTES", 1)
-    assert model.code_lengths(texts) == pytest.approx(together, rel=1e-9)
+    assert model.mixer.code_lengths(texts) == pytest.approx(together, rel=1e-9)
 
 
 def test_training_does_not_depend_on_partitions(spark, model):
     other = train_language_model(documents(spark, TRAINING[::-1], partitions=1), table_bits=20)
-    assert all(np.array_equal(table, vars(other)[name]) for name, table in vars(model).items())
+    assert all(np.array_equal(table, vars(other.mixer)[name]) for name, table in vars(model.mixer).items())
 
 
 def test_every_row_gets_the_score_of_its_own_text(spark, model):
@@ -76,11 +77,18 @@ def test_every_row_gets_the_score_of_its_own_text(spark, model):
     texts = [(text or "").encode() for _, text in SCORED]
     expected = [
         (doc_id, -bits * math.log10(2), bits / (len(text) + 1))
-        for (doc_id, _), text, bits in zip(SCORED, texts, model.code_lengths(texts).tolist())
+        for (doc_id, _), text, bits in zip(SCORED, texts, model.mixer.code_lengths(texts).tolist())
     ]
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_model_of_words_sees_neither_case_nor_spacing_and_reads_each_text_once(spark, model):
+    docs = documents(spark, enumerate(["ka lo", " KA\t\nLo "]))
+    found = with_language_model_scores(docs, LanguageModel(model.mixer, as_words=True)).select("score", "bits_per_byte")
+    assert [row.bits_per_byte for row in found.collect()] == [bits_per_byte(model, "ka lo")] * 2
+    assert "pythonUDF1" not in plan_of(found)
+
+
 def test_without_rows_a_byte_takes_eight_bits_and_no_word_is_known(spark):
     nothing = documents(spark, [])
     model, counts = train_language_model(nothing, table_bits=8), count_tokens(nothing)
