@@ -25,7 +25,12 @@ class Rule:
 
 # A value assigned to a telling name, a cloud access key, and a long hexadecimal number.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -95,11 +100,12 @@ def _running_totals(values: Column) -> Column:
     zero, width = F.lit(0).cast("bigint"), F.ceil(F.sqrt(F.size(values))).cast("int")
 
     def totals(some: Column, start: Column) -> Column:
-        return F.aggregate(some, F.array(start), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
+        return F.aggregate(some, F.array(start), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step))
 
     def chunk_totals(chunks: Column) -> Column:
         sums = F.transform(chunks, lambda chunk: F.aggregate(chunk, zero, lambda total, value: total + value))
         before = F.slice(totals(sums, zero), 1, F.size(chunks))
         return F.flatten(F.zip_with(chunks, before, lambda chunk, start: F.slice(totals(chunk, start), 2, width)))
 
-    return let(F.transform(F.sequence(F.lit(1), F.size(values), width), lambda at: F.slice(values, at, width)), chunk_totals)
+    starts = F.sequence(F.lit(1), F.size(values), width)
+    return let(F.transform(starts, lambda start: F.slice(values, start, width)), chunk_totals)

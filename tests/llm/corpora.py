@@ -19,7 +19,14 @@ CLASHING = (
     "place position quality query_id rank row score shingles size slot spans start tokens turns words odd.name"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "İ K ß ΟΔΟΣ é \U0001f3c0 joined \x00 nul", "<|endoftext|> it's"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n\x0b\x0c",
+    "x",
+    "İ \N{KELVIN SIGN} ß ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} \U0001f3c0\xa0joined \x00 nul",
+    "<|endoftext|> it's",
+]
 
 _SYLLABLES = "ka lo mi nu pe ra si to vu wé xi yo za bü de fi".split()
 _WORDS = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(_SYLLABLES, repeat=size)]

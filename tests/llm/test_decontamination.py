@@ -31,7 +31,8 @@ def test_sliding_fingerprints_equal_a_weighted_vote_in_each_window(sizes):
     votes = (np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64) * 2.0 - 1) * weights[:, None]
     for size, found in zip(sizes, window_fingerprints(hashes, weights, sizes)):
         starts = range(len(hashes) - size + 1)
-        expected = [sum(1 << int(bit) for bit in np.flatnonzero(votes[at : at + size].sum(0) > 0)) for at in starts[::97]]
+        majorities = (np.flatnonzero(votes[start : start + size].sum(axis=0) > 0) for start in starts[::97])
+        expected = [sum(1 << int(bit) for bit in bits) for bits in majorities]
         assert (len(found), found[::97].tolist()) == (len(starts), expected)
 
 
@@ -83,7 +84,8 @@ def test_odd_rows_and_odd_items(spark, max_index_bytes):
     twice = f"{prose(7, 200_000)} {ITEMS[1]} {ITEMS[1]}"
     docs = documents(spark, [*enumerate(ODD_TEXTS), (10, twice), (10, twice), (None, ITEMS[3])])
     found = find_contamination(docs, items, max_index_bytes=max_index_bytes)
-    expected = [(number, False, 0.0, []) for number in range(len(ODD_TEXTS))] + [(None, True, 1.0, [(None, 0, 16, 1.0)])]
+    expected = [(number, False, 0.0, []) for number in range(len(ODD_TEXTS))]
+    expected += [(None, True, 1.0, [(None, 0, 16, 1.0)])]
     expected += [(10, True, 1.0, [(1, 200_000, 14, 1.0), (2, 200_000, 14, 1.0)])] * 2
     assert_same_rows([(*row[:3], list(map(tuple, row.matches))) for row in found.collect()], expected)
     assert rows_of(drop_contaminated(docs, items)) == rows_of(docs.where("doc_id < 10"))
@@ -92,7 +94,8 @@ def test_odd_rows_and_odd_items(spark, max_index_bytes):
 def test_no_rows_or_no_items(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS.items())).collect() == []
     for items in ([], [(1, None)]):
-        assert rows_of(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, items))) == [(1, False, 0, [])]
+        found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, items))
+        assert rows_of(found) == [(1, False, 0, [])]
 
 
 @pytest.mark.recorded

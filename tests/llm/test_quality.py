@@ -52,4 +52,5 @@ def test_held_out_labels_of_the_corpus_are_predicted(spark, corpus):
     labels = dict(recorded_rows(corpus, "labels", ("doc_id", "quality")))
     found = queries.quality_scores(spark, corpus).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]) > 0.95
+    tested = [row for row in found if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.95

@@ -15,7 +15,7 @@ from moodstream.llm.token_files import decode_file, read_token_files, write_toke
 from moodstream.llm.tokenizing import TextEncoder, WordEncoder, encoder_for
 from tests.llm.corpora import ODD_TEXTS, documents, prose, recorded_rows
 
-PIECES = [*"abZ'sté İJµªß.,|<>1 \n\x0b\x1f\x85 ̸́̌", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "ΟΣ"]
+PIECES = [*"abZ'sté İJµªß.,|<>1 \n\x0b\x1f\x85\u00a0\u0301\u030c\u0338", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "ΟΣ"]
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ from moodstream.llm.tasks import row_slices
 from moodstream.llm.words import LETTERS_AND_DIGITS, LOWER_CASE, split_words
 from tests.llm.corpora import plain_words, shingles, spaced_words
 
-TEXTS = st.lists(st.text("abAB É\n\t\x0b\x00\x1f .-1", max_size=30), max_size=6)
+TEXTS = st.lists(st.text("abAB É\n\t\x0b\x00\x1f\u00a0.-1", max_size=30), max_size=6)
 
 
 def binary(texts):
