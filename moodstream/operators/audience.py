@@ -17,7 +17,7 @@ from moodstream.operators.graphs import find_roots, page_rank
 from moodstream.operators.posts import with_clean_text
 from moodstream.operators.scoring import Scorer
 from moodstream.schemas import KEYWORD, LANGUAGE
-from moodstream.sources.scratch import checkpointed_with, written
+from moodstream.sources.scratch import checkpointed, checkpointed_with, written
 from moodstream.sources.store import Table
 
 # A sketch of the accounts seen in each hour. Sketches of any hours, even repeated ones, can be merged.
@@ -56,11 +56,13 @@ def account_weighted_mood(posts: DataFrame) -> DataFrame:
     )
 
 
-def like_weighted_mood(posts: DataFrame, likes: DataFrame) -> DataFrame:
+def like_weighted_mood(posts_and_likes: DataFrame) -> DataFrame:
     """Each hour's mean polarity, with a post weighing one plus the number of accounts that liked it."""
+    both = checkpointed(posts_and_likes.select("seq", "did", "address", "ts", "polarity", "polarity_v"))
+    posts, likes = both.where(F.col("polarity").isNotNull()), both.where(F.col("polarity").isNull())
     likers = _with_account(likes).groupBy("address").agg(F.count_distinct("did").alias("likers"))
     creations = (
-        feed.each_event_once(posts, feed.post_address(), hour_start("ts"), "polarity_v")
+        feed.each_event_once(posts, "address", hour_start("ts"), "polarity_v")
         .groupBy("address", "hour_start")
         .agg(F.count("*").alias("created"), F.sum("polarity_v").alias("polarity"))
     )

@@ -113,12 +113,15 @@ def keyword_posts(events: DataFrame, keyword: str = KEYWORD, lang: str | None =
     return posts if lang is None else filter_language(posts, lang)
 
 
-def likes(events: DataFrame) -> DataFrame:
-    """Every new like, with the `address` of the post that it is for."""
-    decoded = decode_feed(events.where(json_values.may_contain(F.col("value"), LIKE_COLLECTION, any_case=False)))
-    records = extract_record(filter_creates(decoded).where(F.col("collection") == LIKE_COLLECTION))
-    addressed = records.where(F.col("subject_uri").isNotNull()).withColumn("address", F.col("subject_uri"))
-    return addressed.drop(*_ENVELOPE, "text", "created_at")
+def keyword_posts_and_likes(events: DataFrame, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
+    """The `keyword_posts` and every new like in one pass, each with the `address` of its post. Likes have no text."""
+    line, is_like = F.col("value"), F.col("collection").eqNullSafe(LIKE_COLLECTION)
+    may_matter = json_values.may_contain(line, LIKE_COLLECTION, any_case=False) | json_values.may_contain(line, keyword)
+    records = extract_record(filter_creates(decode_feed(events.where(may_matter))))
+    is_wanted_post = in_collection() & is_keyword_post(keyword, lang)
+    wanted = records.where(F.when(is_like, F.col("subject_uri").isNotNull()).otherwise(is_wanted_post))
+    address = F.when(is_like, F.col("subject_uri")).otherwise(post_address())
+    return wanted.withColumns({"address": address, "text": F.when(~is_like, F.col("text"))}).drop(*_ENVELOPE)
 
 
 def post_changes(events: DataFrame) -> DataFrame:

@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.operators.feed import keyword_posts, to_raw_posts
+from moodstream.operators.feed import keyword_posts, keyword_posts_and_likes, to_raw_posts
 from moodstream.operators.points import check_messages, split_rejects, to_points
-from moodstream.operators.posts import clean_posts, decode_raw_posts, encode_raw_posts, encode_scored_posts
+from moodstream.operators.posts import (
+    clean_posts,
+    decode_raw_posts,
+    encode_raw_posts,
+    encode_scored_posts,
+    with_clean_text,
+    with_event_time,
+)
 from moodstream.operators.scoring import Scorer
 from moodstream.schemas import KEYWORD, LANGUAGE, MEASUREMENT
 
@@ -60,6 +67,16 @@ def scored_posts(
     return scorer(clean_posts(keyword_posts(events, keyword, lang), fallback))
 
 
+def scored_posts_and_likes(
+    events: DataFrame, scorer: Scorer, keyword: str = KEYWORD, lang: str = LANGUAGE
+) -> DataFrame:
+    """The `scored_posts` and the likes from one pass over the feed, with their `address`. Likes have no `polarity`."""
+    is_like = F.col("text").isNull()
+    cleaned = with_clean_text(keyword_posts_and_likes(events, keyword, lang)).where(is_like | (F.col("text") != ""))
+    scored = scorer(with_event_time(cleaned, F.col("feed_time")))
+    return scored.withColumn("polarity", F.when(~is_like, F.col("polarity")))
+
+
 def feed_to_points(
     events: DataFrame,
     scorer: Scorer,

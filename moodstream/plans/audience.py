@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodstream.operators import audience, feed
-from moodstream.operators.stages import scored_posts
+from moodstream.operators.stages import scored_posts, scored_posts_and_likes
 from moodstream.plans.workspace import Workspace, recorded_scorer
 from moodstream.schemas import KEYWORD, LANGUAGE
 from moodstream.sources.recording import Recording
@@ -28,8 +28,8 @@ def like_weighted_sentiment(
 ) -> DataFrame:
     """The hourly mood, weighted by how many accounts liked each post."""
     recording = Recording(spark, folder)
-    likes = feed.likes(recording.spread("feed_events"))
-    return audience.like_weighted_mood(_scored_posts(recording, keyword, lang), likes)
+    both = scored_posts_and_likes(recording.spread("feed_events"), recorded_scorer(recording), keyword, lang)
+    return audience.like_weighted_mood(both)
 
 
 def reply_sentiment_shift(spark: SparkSession, folder: str, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:

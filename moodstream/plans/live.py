@@ -91,7 +91,7 @@ def stream_account_sessions(spark: SparkSession, folder: str, batches: int = 1)
     """Each account's live-posting sessions with their mood, those still open included."""
     recording, work = Recording(spark, folder), Workspace(spark)
     scorer, run = recorded_scorer(recording), work.run("sessions")
-    for events in recording.replay("feed_events", batches):
+    for events in recording.replay("feed_events", batches, ordered=False):
         sessions.start_sessions(events, scorer, work.store, run).awaitTermination()
     return sessions.read_sessions(work.store)
 
@@ -118,7 +118,8 @@ def feed_to_live_views(
 ) -> DataFrame:
     """Posts and mood per minute, overall and for each saved search, as one stream from the feed keeps them."""
     recording, work = Recording(spark, folder), Workspace(spark)
-    scorer, searches, run = recorded_scorer(recording), SavedSearches(recording.read("saved_searches")), work.run("direct")
+    scorer, run = recorded_scorer(recording), work.run("direct")
+    searches = SavedSearches(recording.read("saved_searches"))
     views = [(series.LIVE_SERIES, series.minute_totals), (alerts.ALERTS, searches.matches)]
     for events in recording.replay("feed_events", batches, unused=["did"]):
         start_feed_to_points(events, scorer, work.store, run, keyword, lang, views=views).awaitTermination()

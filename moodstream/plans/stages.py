@@ -35,7 +35,7 @@ def ingest_watch_terms(spark: SparkSession, folder: str, batches: int = 1) -> Da
     """The raw-post messages published for each watch term, every event once."""
     recording, work = Recording(spark, folder), Workspace(spark)
     terms, routed = WatchTerms(recording.read("watch_terms")), work.topic("watched")
-    for events in recording.replay("feed_events", batches, unused=["did"]):
+    for events in recording.replay("feed_events", batches, unused=["did"], ordered=False):
         start_watch(events, terms, routed, work.run("watch")).awaitTermination()
     published = decode_raw_posts(routed.read(spark, "term_id")).withColumnRenamed("message_id", "seq")
     return published.select("term_id", "seq", *RAW_POST_FIELDS)
@@ -95,7 +95,8 @@ def drain_topic_backlog(spark: SparkSession, folder: str, shares: int = 8, min_l
     """Which batch loaded each waiting message, when a batch takes one of `shares` parts, or `min_limit` if more."""
     recording, work = Recording(spark, folder), Workspace(spark)
     limit = max(min_limit, math.ceil(recording.read("scored_messages").count() / shares))
-    start_draining(recording.backlog("scored_messages"), Loader(work.store), work.run("drain"), limit).awaitTermination()
+    waiting = recording.backlog("scored_messages")
+    start_draining(waiting, Loader(work.store), work.run("drain"), limit).awaitTermination()
     return work.store.read(LEDGER)
 
 

@@ -65,12 +65,18 @@ class Recording:
         """A table as a stream that hands over all of it at once, for a job that cuts its own batches."""
         return self._in_place(name)
 
-    def replay(self, name: str, min_batches: int = 1, unused: Sequence[str] = ()) -> Iterator[DataFrame]:
+    def replay(
+        self, name: str, min_batches: int = 1, unused: Sequence[str] = (), ordered: bool = True
+    ) -> Iterator[DataFrame]:
         """Deliver a table in arrival order, in batches of bounded size, for jobs whose state depends on that order.
 
         Each step lands the next stretch of time in a folder and yields the stream over that folder.
         The `unused` columns are left out of the copy, and a table that fits one batch needs no copy.
+        Nor does any for a job that takes rows in any order, unless `min_batches` asks for restarts.
         """
+        if min_batches == 1 and not ordered:
+            yield self.stream(name).drop(*unused)
+            return
         usage = self._usage(name)
         batches = max(min_batches, math.ceil(usage.size / batch_bytes(self.spark)))
         if batches == 1:

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.functions.times import Duration, micros, seconds
-from moodstream.operators import feed
 from moodstream.operators.scoring import Scorer
-from moodstream.operators.stages import scored_posts
+from moodstream.operators.stages import scored_posts_and_likes
 from moodstream.schemas import KEYWORD, LANGUAGE
 from moodstream.sources.store import Batch, Store, Table
 from moodstream.streaming.replays import Arrivals, event_table, with_digest
@@ -51,9 +50,8 @@ def start_early_likes(
     """
 
     def posts_and_likes(rows: DataFrame) -> DataFrame:
-        rows, identity = with_digest(rows), ("seq", "digest", "feed_time")
-        posts = scored_posts(rows, scorer, keyword, lang).select(*identity, feed.post_address(), "polarity")
-        return posts.unionByName(feed.likes(rows).select(*identity, "address"), allowMissingColumns=True)
+        both = scored_posts_and_likes(with_digest(rows), scorer, keyword, lang)
+        return both.select("seq", "digest", "feed_time", "address", "polarity")
 
     def pair(rows: DataFrame, batch: Batch) -> None:
         arrivals = Arrivals(rows, store, RECENT_EVENTS)

@@ -41,7 +41,7 @@ _YEAR_10000_US = 253_402_300_800 * 10**6
 def start_recorder(
     events: DataFrame, target: Target, store: Store, run: Run, keyword: str = KEYWORD, lang: str = LANGUAGE
 ) -> StreamingQuery:
-    """Add each new line to `ARCHIVE`, publish the keyword posts among them, and count both. Empty lines are no events."""
+    """Add each new line to `ARCHIVE`, publish the keyword posts among them and count both. Empty lines are ignored."""
 
     def record(rows: DataFrame, batch: Batch) -> None:
         arrivals = Arrivals(rows, store, ARCHIVE)
@@ -51,8 +51,8 @@ def start_recorder(
         # Publishing comes first: a batch replayed after a failure here still finds the earlier archive.
         target.publish(to_raw_messages(posts.drop("time")), batch)
         store.commit(store.write(ARCHIVE, fresh) + store.write(COUNTERS, counters), batch=batch)
-        sent, skipped, latest = totals["sent"], totals["events"] - totals["sent"], totals["latest"]
-        log.info("Batch %d: sent %d, skipped %d, last preview %r", batch.number, sent, skipped, latest and latest.preview)
+        sent, last = totals["sent"], totals["latest"] and totals["latest"].preview
+        log.info("Batch %d: sent %d, skipped %d, last preview %r", batch.number, sent, totals["events"] - sent, last)
 
     lines = with_digest(events.where(F.col("value") != "")).withColumn("time", _stated_time())
     return start(lines, once_per_batch(store, record, ARCHIVE, COUNTERS), run)

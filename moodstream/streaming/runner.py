@@ -62,7 +62,9 @@ def with_watermark(stream: DataFrame, column: str = "ts", delay: Duration = ALLO
     return stream.withWatermark(column, interval(delay))
 
 
-def start(stream: DataFrame, sink: Target | StreamedTable | BatchSink, run: Run, mode: str = "append") -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Target | StreamedTable | BatchSink, run: Run, mode: str = "append"
+) -> StreamingQuery:
     """Send a stream to a topic, the console, a table or a function of each batch.
 
     `mode` is `append` for each new row once, `update` for the rows of an aggregate that changed,

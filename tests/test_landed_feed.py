@@ -58,10 +58,11 @@ def test_a_late_post_joins_two_sessions(spark, events, store, run, max_inline_wo
 
 def test_late_posts_and_late_likes_find_their_partners_once(events, store, run, scorer):
     start_early_likes(events, scorer, store, run).awaitTermination()
-    assert rows_of(store.read(EARLY_LIKES).select("delay_us", "polarity")) == [(0, "Positive"), (15 * 10**7, "Negative")]
+    pairs = store.read(EARLY_LIKES).select("delay_us", "polarity")
+    assert rows_of(pairs) == [(0, "Positive"), (15 * 10**7, "Negative")]
 
 
-def test_the_recorder_takes_each_line_once_and_believes_only_valid_times(spark, tmp_path, store, run, crash_after_commit):
+def test_the_recorder_takes_each_line_once_and_only_valid_times(spark, tmp_path, store, run, crash_after_commit):
     # These lines are damaged on purpose.
     odd = [FIRST[:-1], *(json.dumps({"time_us": time}) for time in (str(NOON_US), float(NOON_US), -1, 10**18, 10**30))]
     folder = land_lines(tmp_path / "feed", {20: [*FILES[20], "", *odd], 23: [*FILES[23], *odd]})

@@ -118,14 +118,14 @@ def test_planted_topics_are_found_and_every_point_is_counted(spark):
 
 def test_no_word_is_too_rare_or_too_common_for_a_topic(spark):
     rare = [" ".join(f"word{text}x{place}" for place in range(100)) for text in range(250)]
-    points = frame(spark, POINT, [point(0, text=text) for text in [*rare, *(f"chant {word}" for word in rare), "chant"]])
+    points = frame(spark, POINT, [point(0, text=text) for text in [*rare, *map("chant {}".format, rare), "chant"]])
     assert with_topics(points).where("topic IS NULL OR top_words = ''").isEmpty()
 
 
 def test_a_model_learns_from_more_terms_than_it_has_weights(spark, monkeypatch):
     monkeypatch.setattr("moodstream.operators.learning.TERM_BUCKETS", 64)
     words = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)]
-    points = frame(spark, POINT, [point(0, polarity=0.9, text=word) for word in words] + [point(0, NOON, -0.9, "")] * 900)
+    points = frame(spark, POINT, [point(0, NOON, 0.9, word) for word in words] + [point(0, NOON, -0.9, "")] * 900)
     learned = ScoreModel.train(points).predict(texts(spark, words)).where("predicted_polarity > 0")
     # The few words that share a bucket with the mark that opens every text look like the empty one.
     assert learned.count() > 0.9 * len(words)

@@ -121,7 +121,8 @@ def test_points_that_were_set_aside_count_once_after_a_repair(points, store, run
     def minutes():
         return rows_of(series.read_series(store, series.REPAIRED_SERIES).drop("negative"))
 
-    points.land(point(1, at(0), 1.0, loaded=at(69.999)), point(2, at(0), 0.0, loaded=at(70)), point(3, at(61), loaded=at(60)))
+    just_in_time, late = point(1, at(0), 1.0, loaded=at(69.999)), point(2, at(0), 0.0, loaded=at(70))
+    points.land(just_in_time, late, point(3, at(61), loaded=at(60)))
     crash_after_commit(start_job)
     start_job().awaitTermination()
     assert minutes() == [(at(0), 1, 1, 0, 0, 1.0, 1.0)]

@@ -71,7 +71,8 @@ def test_raw_messages_hold_the_untouched_text_and_time_only(spark):
 def test_likes_name_the_post_that_they_are_for(spark):
     liked = address("star", "k1")
     lines = [like_line(liked), like_line(None), like_line(liked).replace("create", "delete"), post_line("nba")]
-    assert rows_of(feed.likes(events(spark, lines)).select("seq", "address")) == [(0, liked)]
+    likes = feed.keyword_posts_and_likes(events(spark, lines)).where("text IS NULL")
+    assert rows_of(likes.select("seq", "address")) == [(0, liked)]
 
 
 def test_scored_messages_hold_six_fields_in_order(spark, scorer):
