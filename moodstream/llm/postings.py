@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from moodstream.llm.arrays import bounds_of, owners, portions, runs
 from moodstream.llm.tasks import SLICE_BYTES, text_slices
@@ -56,9 +57,16 @@ class Postings:
 
     @classmethod
     def from_row(cls, row: pa.StructScalar) -> Postings:
-        packed = {name: np.frombuffer(row[name].as_buffer(), kind) for name, kind in _PACKED.items()}
+        packed = {name: _unpacked(row[name], kind) for name, kind in _PACKED.items()}
         return cls(row["terms"].values, row["sizes"].values.to_numpy(), **packed)
 
+    def terms_by_document(self, numbers: np.ndarray) -> list[np.ndarray]:
+        """For each document, the `numbers` of its terms. Terms with a negative number are left out."""
+        pairs = np.left_shift(self.docs, 32, dtype=np.int64)
+        pairs |= np.repeat(numbers, self.sizes)
+        pairs.sort()
+        return np.split(pairs.astype(np.int32), np.searchsorted(pairs, np.arange(len(self.ids)) << 32))[1:]
+
     def to_row(self) -> dict:
         """The columns of `SCHEMA`, with one value each."""
         whole = [0, len(self.terms)]
@@ -67,7 +75,7 @@ class Postings:
             "n_words": [self.lengths.sum()],
             "terms": pa.ListArray.from_arrays(whole, self.terms),
             "sizes": pa.ListArray.from_arrays(whole, self.sizes),
-            **{name: [getattr(self, name).astype(kind, copy=False).tobytes()] for name, kind in _PACKED.items()},
+            **{name: [_packed(getattr(self, name), kind)] for name, kind in _PACKED.items()},
         }
 
 
@@ -77,3 +85,12 @@ def shard_rows(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[di
     parts = (Postings.of_texts(rows["doc_id"].to_numpy().copy(), rows["text"]) for rows in slices)
     for some in portions(parts, lambda part: len(part.ids) + part.lengths.sum(), max_words):
         yield Postings.merged(some).to_row()
+
+
+def _packed(values: np.ndarray, kind: str) -> bytes:
+    """Spark copies a row several times on its way to a task, so the arrays stay compressed until they are there."""
+    return zstandard.compress(values.astype(kind, copy=False), level=1)
+
+
+def _unpacked(value: pa.BinaryScalar, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(value.as_buffer()), kind)

@@ -22,15 +22,19 @@ from pyspark.sql import functions as F
 from moodstream.llm.arrays import bounds_of
 from moodstream.llm.corpus import identified_texts
 from moodstream.llm.postings import SCHEMA, Postings, shard_rows
-from moodstream.llm.tasks import map_batches
+from moodstream.llm.tasks import SLICE_BYTES, map_batches
 from moodstream.llm.wand import SCORE_UNIT, Bm25, ScoredShard
+from moodstream.session import default_settings
 from moodstream.sources.scratch import written
 
 SHARD_WORDS = 4_500_000
 
 _BLOCK_BYTES = 16 * 2**20
 _MAX_SHARDS_PER_TASK = 32
+_HITS = "query_id bigint, doc_id bigint, score double"
 _ONE_ROW_PER_FILE = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": "false"}
+# A task holds a whole shard, so what Spark sends it next has to come in small helpings.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ def build_index(docs: DataFrame, k1: float = 1.2, b: float = 0.75, shard_words:
     A null or empty text is a document without terms. A text is never cut, so a very long one makes a larger
     shard. Repeated rows are each a document, and rows without a `doc_id` are left out.
     """
-    shards = written(_shards(identified_texts(docs), shard_words), **_ONE_ROW_PER_FILE)
+    shards = _stored(_shards(identified_texts(docs), shard_words))
     n_docs, n_words = shards.agg(*(F.zeroifnull(F.sum(name)) for name in ("n_docs", "n_words"))).first()
     return SearchIndex(shards, Bm25(n_docs, n_words / (n_docs or 1), k1, b))
 
@@ -66,7 +70,7 @@ def top_k(index: SearchIndex, queries: DataFrame, k: int = 10, block_words: int
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     dealt = texts.distinct().repartition(n_bytes // _BLOCK_BYTES + 1)
     numbered = _shards(dealt, block_words).withColumn("block_id", F.monotonically_increasing_id())
-    blocks = written(_with_frequencies(written(numbered, **_ONE_ROW_PER_FILE), index), **_ONE_ROW_PER_FILE)
+    blocks = _stored(_with_frequencies(_stored(numbered), index))
 
     cores, n_blocks = queries.sparkSession.sparkContext.defaultParallelism, max(blocks.count(), 1)
     runs = max(math.ceil(index.shards.count() / _MAX_SHARDS_PER_TASK), math.ceil(2 * cores / n_blocks))
@@ -76,7 +80,8 @@ def top_k(index: SearchIndex, queries: DataFrame, k: int = 10, block_words: int
         .coalesce(runs)
         .join(blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl"))
     )
-    hits = map_batches(meetings, partial(_search, index.ranking, k), "query_id bigint, doc_id bigint, score double")
+    with default_settings(queries.sparkSession, _SMALL_BATCHES):
+        hits = written(map_batches(meetings, partial(_search, index.ranking, k), _HITS))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
 
@@ -85,6 +90,11 @@ def _shards(texts: DataFrame, max_words: int) -> DataFrame:
     return map_batches(texts.select("doc_id", F.col("text").cast("binary")), partial(shard_rows, max_words), SCHEMA)
 
 
+def _stored(shards: DataFrame) -> DataFrame:
+    with default_settings(shards.sparkSession, _SMALL_BATCHES):
+        return written(shards, **_ONE_ROW_PER_FILE)
+
+
 def _with_frequencies(blocks: DataFrame, index: SearchIndex) -> DataFrame:
     """The blocks that have terms, with the number of indexed documents that hold each of them."""
     in_shards = index.shards.select(F.inline(F.arrays_zip("terms", "sizes"))).toDF("term", "size")
@@ -104,8 +114,8 @@ def _search(ranking: Bm25, k: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 best[key] = queries.ids.copy(), np.zeros(shape), np.zeros(shape, np.int64)
             _search_shard(ranking, Postings.from_row(shard), queries, block["frequencies"].values, *best[key][1:])
     for query_ids, scores, doc_ids in best.values():
-        query, place = scores.nonzero()
-        yield {"query_id": query_ids[query], "doc_id": doc_ids[query, place], "score": scores[query, place] * SCORE_UNIT}
+        hits = scores.nonzero()
+        yield {"query_id": query_ids[hits[0]], "doc_id": doc_ids[hits], "score": scores[hits] * SCORE_UNIT}
 
 
 def _search_shard(
@@ -116,8 +126,5 @@ def _search_shard(
     known = np.zeros(len(postings.terms))
     known[in_shard[in_shard >= 0]] = frequencies.to_numpy()[in_shard >= 0]
     shard = ScoredShard(postings, ranking.impacts(postings, known))
-    terms = np.repeat(in_shard, queries.sizes)
-    pairs = np.sort(queries.docs[terms >= 0].astype(np.int64) << 32 | terms[terms >= 0])
-    starts = np.searchsorted(pairs, np.arange(1, len(queries.ids)) << 32)
-    for query, own_terms in enumerate(np.split(pairs.astype(np.int32), starts)):
-        shard.improve(own_terms, scores[query], ids[query])
+    for query, terms in enumerate(queries.terms_by_document(in_shard)):
+        shard.improve(terms, scores[query], ids[query])

@@ -39,8 +39,10 @@ class Bm25:
         """What each posting adds to a score, in units, given how many documents of the corpus hold each term."""
         idf = np.log(1 + (self.n_docs - frequencies + 0.5) / (frequencies + 0.5))
         damping = self.k1 * (1 - self.b + self.b * postings.lengths / (self.average_length or 1))
-        impacts = np.repeat(idf * (self.k1 + 1) / SCORE_UNIT, postings.sizes)
-        impacts *= postings.counts / (damping[postings.docs] + postings.counts)
+        impacts = damping[postings.docs]
+        impacts += postings.counts
+        np.divide(postings.counts, impacts, out=impacts)
+        impacts *= np.repeat(idf * (self.k1 + 1) / SCORE_UNIT, postings.sizes)
         return np.ceil(impacts, out=impacts)
 
 
