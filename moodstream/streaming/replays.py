@@ -1,11 +1,12 @@
 """Taking each feed event once, although the feed sends some of them again and files can land in any order.
 
 The events that a job has taken are kept in a table by date and time. A replay has its original's time, so a
-batch looks only at the stretch that its own events span, however late it comes and however long the history.
+batch looks only at the dates and times of its own events, however late it comes and however long the history.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from moodstream.sources.scratch import checkpointed, checkpointed_with
 from moodstream.sources.store import Folder, Store, Table
 
 _NO_DATE = ("",)
+_DAY_US = micros("1 day")
 
 
 def event_table(name: str, *columns: str) -> Table:
@@ -48,16 +50,16 @@ class Arrivals:
             first=F.zeroifnull(F.min(time)),
             middle=F.zeroifnull(F.percentile_approx(time, 0.5, 10)),
             last=F.zeroifnull(F.max(time)),
+            days=F.collect_set(F.unix_date("feed_date")),
         )
 
     def remembered(self, margin: Duration = "0 seconds") -> DataFrame:
-        """The earlier events from `margin` before the batch to `margin` after it, and those without a date."""
+        """The earlier events within `margin` of the batch's dates and times, and those without a date."""
         first, last = self._times["first"] - micros(margin), self._times["last"] + micros(margin)
-        folders = [
-            folder
-            for folder in self._store.folders(self._table)
-            if folder.partition == _NO_DATE or _partition(first) <= folder.partition <= _partition(last)
-        ]
+        reach = math.ceil(micros(margin) / _DAY_US)
+        days = {day + step for day in self._times["days"] for step in range(-reach, reach + 1)}
+        wanted = {_NO_DATE, *(_partition(day) for day in days if first // _DAY_US <= day <= last // _DAY_US)}
+        folders = [folder for folder in self._store.folders(self._table) if folder.partition in wanted]
         nearby = F.col("feed_time").between(*(F.timestamp_micros(F.lit(time)) for time in (first, last)))
         return self._store.read(self._table, folders).where(nearby | (F.col("seq") < 0))
 
@@ -67,10 +69,10 @@ class Arrivals:
 
     def expired(self, retention: Duration) -> list[Folder]:
         """The table's dates that ended over `retention` before the batch's median time, which no stray event moves."""
-        oldest_kept = _partition(self._times["middle"] - micros(retention))
+        oldest_kept = _partition((self._times["middle"] - micros(retention)) // _DAY_US)
         return [folder for folder in self._store.folders(self._table) if _NO_DATE < folder.partition < oldest_kept]
 
 
-def _partition(time_us: int) -> tuple[str]:
+def _partition(day: int) -> tuple[str]:
     epoch = date(1970, 1, 1)
-    return ((epoch + min(timedelta(microseconds=time_us), date.max - epoch)).isoformat(),)
+    return ((epoch + min(timedelta(days=day), date.max - epoch)).isoformat(),)

@@ -82,6 +82,24 @@ def crash_after_commit(store, monkeypatch):
     return crash
 
 
+@pytest.fixture
+def executor_losses(spark, monkeypatch):
+    """Drops all shuffle output and cached blocks after every checkpoint, and lists those checkpoints."""
+    environment, frame_class = spark._jvm.org.apache.spark.SparkEnv.get(), type(spark.range(0))
+    checkpoint, losses = frame_class.checkpoint, []
+
+    def checkpoint_and_lose_executors(rows):
+        saved = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        losses.append(saved)
+        return saved
+
+    monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_lose_executors)
+    return losses
+
+
 @pytest.fixture
 def printed(spark, capsys):
     """A function that returns what Python and Spark's console sink, which runs in the JVM, have printed."""
