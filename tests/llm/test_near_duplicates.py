@@ -45,7 +45,7 @@ def test_odd_rows_chains_and_the_threshold_group_as_by_comparing_all_pairs(spark
     assert_same_rows(rows_of(found), grouped_by_all_pairs(rows, 2))
 
 
-def test_tiles_find_every_link_of_a_bucket_that_its_hub_misses(spark):
+def test_tiles_find_every_link_of_a_bucket_that_its_hub_misses_even_if_executors_are_lost(spark, executor_losses):
     cousins = [edited(prose(4, 150), seed, 3) for seed in range(40)]
     texts = [*cousins, *(edited(cousins[seed % 30], 100 + seed, 1 + seed % 4) for seed in range(90))]
     # So few and so short bands put nearly all texts into the same two buckets, where one hub can link only few.
@@ -55,6 +55,7 @@ def test_tiles_find_every_link_of_a_bucket_that_its_hub_misses(spark):
     assert 30 < sum(kept for *_, kept in expected) < 80
     found = near_duplicate_groups(documents(spark, enumerate(texts)), hashing, tile_shingles=3_000)
     assert_same_rows(rows_of(found), expected)
+    assert executor_losses
 
 
 def test_one_row_of_each_group_stays_with_all_of_its_columns(spark):
