@@ -8,22 +8,24 @@ similarity. Shingles that many items share, such as the wording of a question, w
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import portions
-from moodstream.llm.corpus import whole_text
+from moodstream.llm.corpus import lookup_side, whole_text
 from moodstream.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 from moodstream.llm.tasks import column_function
 from moodstream.llm.words import LETTERS_AND_DIGITS, split_words
+from moodstream.sources.scratch import checkpointed
 
 MAX_INDEX_BYTES = 32 * 2**20
 
@@ -50,15 +52,17 @@ def find_contamination(
     full. Null or empty texts, and those with fewer words than a shingle, match nothing, and an empty benchmark
     leaves all documents clean. Repeated items count once, and an item without an id is reported with null.
     Every row of `docs` gives one row, also if it is repeated or has no id.
+
+    A benchmark whose index exceeds `max_index_bytes` is searched for part by part, in a pass over the texts each.
     """
-    found = docs.select("doc_id", _matches(benchmark, matching, max_index_bytes).alias("matches"))
+    found = _with_matches(docs, benchmark, matching, max_index_bytes).select("row.doc_id", "matches")
     best = F.coalesce(F.array_max("matches.similarity"), F.lit(0.0))
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), best.alias("similarity"), "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all of their columns."""
-    return docs.where(F.size(_matches(benchmark, matching, MAX_INDEX_BYTES)) == 0)
+    return _with_matches(docs, benchmark, matching, MAX_INDEX_BYTES).where(F.size("matches") == 0).select("row.*")
 
 
 class ItemIndex:
@@ -143,17 +147,40 @@ def _window_size(item_size: int) -> int:
     return size
 
 
-def _matches(benchmark: DataFrame, matching: Matching, max_index_bytes: int) -> Column:
-    """The matches of a row's text. A large benchmark makes several indexes, each within the broadcast bound."""
-    spark = benchmark.sparkSession
+def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, max_index_bytes: int) -> DataFrame:
+    """Each whole `row` with the sorted `matches` of its text."""
+    spark, rows = docs.sparkSession, docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+
+    def search(index: Broadcast) -> Column:
+        return column_function(spark, partial(_search, index), _MATCHES)(F.col("text"))
+
+    def search_pass(items: list[Row]) -> DataFrame:
+        index = spark.sparkContext.broadcast(ItemIndex(items, matching))
+        found = checkpointed(rows.select(_digest(), F.explode(search(index)).alias("match")).distinct())
+        index.destroy()
+        return found
+
+    parts = _benchmark_parts(benchmark, matching, max_index_bytes)
+    first, second = next(parts, []), next(parts, None)
+    if second is None:
+        only_index = spark.sparkContext.broadcast(ItemIndex(first, matching))
+        return rows.withColumn("matches", F.sort_array(search(only_index)))
+    of_all_parts = reduce(DataFrame.union, map(search_pass, itertools.chain([first, second], parts)))
+    by_text = of_all_parts.groupBy("digest").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    joined = rows.select("row", _digest()).join(lookup_side(by_text), "digest", "left")
+    return joined.withColumn("matches", F.coalesce("matches", F.array()))
+
+
+def _benchmark_parts(benchmark: DataFrame, matching: Matching, max_index_bytes: int) -> Iterator[list[Row]]:
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().cast("binary").alias("text")).distinct()
-    per_item = HammingIndex.bytes_per_fingerprint(matching.radius) * 2
+    # An item has two fingerprints, and at most one eight-byte shingle for every two bytes of its text.
+    per_item = 2 * HammingIndex.bytes_per_fingerprint(matching.radius)
     in_order = items.orderBy("item_id", "text").toLocalIterator(prefetchPartitions=True)
-    found = [F.array().cast(_MATCHES)]
-    for some in portions(in_order, lambda item: per_item + 4 * len(item.text), max_index_bytes):
-        index = spark.sparkContext.broadcast(ItemIndex(some, matching))
-        found.append(column_function(spark, partial(_search, index), _MATCHES)(whole_text()))
-    return F.sort_array(F.concat(*found))
+    return portions(in_order, lambda item: per_item + 4 * len(item.text), max_index_bytes)
+
+
+def _digest() -> Column:
+    return F.sha2("text", 256).alias("digest")
 
 
 def _search(index: Broadcast, texts: pa.Array) -> list[list[tuple]]:

@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, recorded_row
 STATED = (RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]+", 0, 24), *RULES[3:])
 
 LEAKS = [
-    f"é\U0001f3c0 PassWord' = \"{'ab12' * 8}\" and API_KEY:abcdef, apikey=short, secret=\nabcdefgh, to\u212aen=abcdefgh",
+    f"é\U0001f3c0 PassWord' = \"{'ab12' * 8}\" API_KEY:abcdef apikey=short secret=\nabcdefgh, to\u212aen=abcdefgh",
     f"token=token:abcdefg AKIA{'X' * 15} AKIAAKIA{'7' * 12} {'f' * 23} {'0' * 24}G{'1' * 25} AKIA{'2' * 24}",
     f"-----BEGIN TEST PRIVATE KEY----- ghp_{'x' * 36} xoxb-{'x' * 10} AIza{'x' * 35} sk_live_{'x' * 24}",
     f"eyJ{'x' * 8}.eyJ{'y' * 8}.{'z' * 8} https://someone:madeup@example.com",
