@@ -17,7 +17,7 @@ from moodstream.operators.search import search_posts
 from moodstream.operators.word_index import search_index
 from moodstream.plans.catalog import reports
 from moodstream.schemas import MEASUREMENT, POINT_FIELDS, TAGS
-from moodstream.sources.points import REJECTS, read_points
+from moodstream.sources.points import REJECTS
 from moodstream.sources.store import Store, Table
 from moodstream.streaming import alerts, backlog, early_likes, gauges, learned, live_posts, recorder, sessions, windows
 from moodstream.streaming.series import REPAIRED_SERIES, SET_ASIDE, read_series
