@@ -56,15 +56,15 @@ class SavedSearches:
         complete = self._candidates(points).where(_holds_all(F.col("text_words"), F.col("search_words")))
         return complete.select("search_id", *points.columns)
 
-    def summary(self, points: DataFrame) -> DataFrame:
-        """Every search, with or without hits, with their number, mood and times."""
+    def summary(self, points: DataFrame, *more: Column) -> DataFrame:
+        """Every search, with or without hits, with their number, mood, latest time and any `more` aggregates."""
         hits = self.matches(points).groupBy("search_id")
         totals = hits.agg(
             F.count("*").alias("hits"),
             F.count_if(F.col("polarity_cat") == NEGATIVE).alias("negative_hits"),
             avg_polarity(),
-            F.min("point_time").alias("first_time"),
             F.max("point_time").alias("last_time"),
+            *more,
         )
         return self._searches.select("search_id").join(totals, "search_id", "left").fillna(0, ["hits", "negative_hits"])
 

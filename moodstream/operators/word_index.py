@@ -79,8 +79,9 @@ def search_index(
 
 
 def summarise_searches(store: Store, searches: SavedSearches, measurement: str = MEASUREMENT) -> DataFrame:
-    """`SavedSearches.summary` over all stored points, through the index."""
-    return searches.summary(_candidates(store.snapshot(), searches.words(), measurement))
+    """`SavedSearches.summary` and each search's `first_time` over all stored points, through the index."""
+    candidates = _candidates(store.snapshot(), searches.words(), measurement)
+    return searches.summary(candidates, F.min("point_time").alias("first_time"))
 
 
 def _coverage(snapshot: Store, folders: list[Folder]) -> tuple[dict[Folder, Folder], list[Folder]]:
