@@ -20,6 +20,8 @@ SCHEMA = (
 
 _PACKED = {"ids": "<i8", "lengths": "<i8", "docs": "<i4", "counts": "<i4"}
 _BYTES_PER_WORD = 6
+# Shorter texts count as so many words, which bounds the number of documents in a shard as well.
+_FEWEST_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def shard_rows(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[di
     """Index a partition's `doc_id` and binary `text` as shards of about `max_words` words."""
     slices = text_slices(batches, min(SLICE_BYTES, max_words * _BYTES_PER_WORD))
     parts = (Postings.of_texts(rows["doc_id"].to_numpy().copy(), rows["text"]) for rows in slices)
-    for some in portions(parts, lambda part: len(part.ids) + part.lengths.sum(), max_words):
+    for some in portions(parts, lambda part: max(part.lengths.sum(), len(part.ids) * _FEWEST_WORDS), max_words):
         yield Postings.merged(some).to_row()
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from moodstream.llm.arrays import binary_array, bounds_of
 from moodstream.llm.postings import Postings
@@ -20,7 +19,7 @@ from moodstream.llm.postings import Postings
 # so bounds hold to the last bit and equal texts tie in whichever shards they lie.
 SCORE_UNIT = 2.0**-24
 
-BLOCK_DOCS = 8
+BLOCK_DOCS = 4
 LONG_LIST_SHARE = 1 / 8
 
 _FIRST_STEP = 64
@@ -53,38 +52,52 @@ class ScoredShard:
         n_docs, bounds = len(postings.ids), bounds_of(postings.sizes)
         long_terms = np.flatnonzero(postings.sizes > max(n_docs * LONG_LIST_SHARE, BLOCK_DOCS))
         self._ids = postings.ids
-        self._docs, self._impacts = binary_array(postings.docs, bounds), binary_array(impacts, bounds)
         self._long_row = np.full(len(postings.sizes), -1, np.int32)
         self._long_row[long_terms] = np.arange(len(long_terms))
         self._long = np.zeros((n_docs, len(long_terms)))
         for row, term in enumerate(long_terms):
             span = slice(bounds[term], bounds[term + 1])
             self._long[postings.docs[span], row] = impacts[span]
-        self._block_max = np.maximum.reduceat(self._long, np.arange(0, n_docs, BLOCK_DOCS)).T.copy()
-        self._list_max = self._block_max.max(axis=1)
+        block_max = np.maximum.reduceat(self._long, np.arange(0, n_docs, BLOCK_DOCS))
+        self._list_max = block_max.max(axis=0)
+        # Bounds need not be tight to the last bit, and 16-bit ones are four times as quick to add up.
+        self._bound_unit = np.ceil(self._list_max.sum() / 2**15)
+        bound_type = np.min_scalar_type(2**15 + len(long_terms))
+        self._block_max = np.ceil(block_max.T / self._bound_unit).astype(bound_type, order="C")
+
+        # A posting is one number, with its document above its impact, so a list is fetched in one piece.
+        self._impact_bits = 63 - n_docs.bit_length()
+        packed = np.left_shift(postings.docs, self._impact_bits, dtype=np.int64)
+        np.add(packed, impacts, out=packed, dtype=np.int64, casting="unsafe")
+        self._lists = binary_array(packed, bounds).to_numpy(zero_copy_only=False)
 
     def improve(self, terms: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray) -> int:
         """Update a query's best hits, in which a score of 0 is a free place. Return how many documents it scored."""
-        rows = self._long_row[terms]
-        short, rows = pa.array(terms[rows < 0]), rows[rows >= 0]
-        from_short = np.bincount(_lists(self._docs, short, "<i4"), _lists(self._impacts, short, "<f8"), len(self._ids))
-        docs = (from_short >= max(best_scores[-1], 1) - self._list_max[rows].sum()).nonzero()[0]
-        if not len(docs):
+        rows = self._long_row.take(terms)
+        from_short, rows = self._sums(terms[rows < 0]), rows[rows >= 0]
+        if from_short.max() + self._list_max.take(rows).sum() < max(best_scores[-1], 1):
             return 0
-        bounds = from_short[docs] + self._block_max[rows].sum(axis=0)[docs // BLOCK_DOCS]
+        from_long = self._block_max.take(rows, 0).sum(0, self._block_max.dtype) * self._bound_unit
+        bounds = from_short + from_long.repeat(BLOCK_DOCS)[: len(from_short)]
+        docs = (bounds >= max(best_scores[-1], 1)).nonzero()[0]
         in_query = np.bincount(rows, minlength=len(self._list_max)).astype(float)
         step, scored = max(_FIRST_STEP, len(best_ids)), 0
-        while len(alive := (bounds >= max(best_scores[-1], 1)).nonzero()[0]):
-            docs, bounds = docs[alive], bounds[alive]
-            highest = bounds.argpartition(-step)[-step:] if len(docs) > step else slice(None)
-            pivots, bounds[highest] = docs[highest], 0
-            _admit(from_short[pivots] + self._long[pivots] @ in_query, self._ids[pivots], best_scores, best_ids)
+        while len(docs):
+            if len(docs) > step:
+                docs = docs.take(bounds.take(docs).argpartition(-step))
+            docs, pivots = docs[:-step], docs[-step:]
+            scores = from_short.take(pivots) + self._long.take(pivots, 0) @ in_query
+            _admit(scores, self._ids.take(pivots), best_scores, best_ids)
+            docs = docs[bounds.take(docs) >= best_scores[-1]]
             step, scored = step * 8, scored + len(pivots)
         return scored
 
-
-def _lists(lists: pa.Array, terms: pa.Array, kind: str) -> np.ndarray:
-    return np.frombuffer(lists.take(terms).buffers()[2] or b"", kind)
+    def _sums(self, terms: np.ndarray) -> np.ndarray:
+        """What the lists of some terms add to the score of each document."""
+        packed = np.frombuffer(b"".join(self._lists.take(terms).tolist()), np.int64)
+        sums = np.zeros(len(self._long), np.int64)
+        np.add.at(sums, packed >> self._impact_bits, packed)
+        return (sums & 2**self._impact_bits - 1).astype(float)
 
 
 def _admit(scores: np.ndarray, ids: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray) -> None:
