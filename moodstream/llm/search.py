@@ -19,12 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodstream.llm.arrays import bounds_of
 from moodstream.llm.corpus import identified_texts
 from moodstream.llm.postings import SCHEMA, Postings, shard_rows
-from moodstream.llm.tasks import SLICE_BYTES, map_batches
+from moodstream.llm.tasks import map_batches, small_batches
 from moodstream.llm.wand import SCORE_UNIT, Bm25, ScoredShard
-from moodstream.session import default_settings
 from moodstream.sources.scratch import written
 
 SHARD_WORDS = 4_500_000
@@ -33,8 +31,6 @@ _BLOCK_BYTES = 16 * 2**20
 _MAX_SHARDS_PER_TASK = 32
 _HITS = "query_id bigint, doc_id bigint, score double"
 _ONE_ROW_PER_FILE = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": "false"}
-# A task holds a whole shard, so what Spark sends it next has to come in small helpings.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -80,7 +76,7 @@ def top_k(index: SearchIndex, queries: DataFrame, k: int = 10, block_words: int
         .coalesce(runs)
         .join(blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl"))
     )
-    with default_settings(queries.sparkSession, _SMALL_BATCHES):
+    with small_batches(queries.sparkSession):
         hits = written(map_batches(meetings, partial(_search, index.ranking, k), _HITS))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
@@ -91,7 +87,7 @@ def _shards(texts: DataFrame, max_words: int) -> DataFrame:
 
 
 def _stored(shards: DataFrame) -> DataFrame:
-    with default_settings(shards.sparkSession, _SMALL_BATCHES):
+    with small_batches(shards.sparkSession):
         return written(shards, **_ONE_ROW_PER_FILE)
 
 

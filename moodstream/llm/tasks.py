@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from moodstream.llm.arrays import flat_bytes
+from moodstream.session import default_settings
 from moodstream.sources.files import Files
 from moodstream.sources.scratch import work_folder
 
@@ -41,6 +43,11 @@ def supply_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def small_batches(spark: SparkSession, limit: int = 2 * SLICE_BYTES) -> AbstractContextManager:
+    """For jobs whose tasks hold a large model or index: Spark sends them their rows about `limit` bytes at a time."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(limit)})
+
+
 def row_slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most `limit` by their cumulative sizes. A larger row is a slice of its own."""
     start = 0
