@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -26,21 +27,19 @@ SLICE_BYTES = 2 * 2**20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application. A zipped copy has come by `--py-files` already."""
     context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    files, name = Files(spark, work_folder(spark, "code")), f"{_PACKAGE.name}-tasks.zip"
-    files.write_bytes(name, content.getvalue())
-    context.addPyFile(files.uri(name))
-    _supplied.add(context)
+    with _supplying:
+        if context in _supplied or not _PACKAGE.is_dir():
+            return
+        files, name = Files(spark, work_folder(spark, "code")), f"{_PACKAGE.name}-tasks.zip"
+        files.write_bytes(name, _zipped_package())
+        context.addPyFile(files.uri(name))
+        _supplied.add(context)
 
 
 def small_batches(spark: SparkSession, limit: int = 2 * SLICE_BYTES) -> AbstractContextManager:
@@ -93,5 +92,13 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
+
+
 def _typed(values: pa.Array | np.ndarray | list, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)

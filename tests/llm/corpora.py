@@ -6,10 +6,14 @@ import re
 import string
 
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 from pyspark.sql import functions as F
 
 from tests.building import frame
 
+# Property tests try the same cases in every run, however busy the machine is.
+REPEATABLE = settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+
 DOCUMENT = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 LABEL = "doc_id BIGINT, quality INT"
 

@@ -12,7 +12,7 @@ from moodstream.llm.secret_scan import RULES, Rule, find_secrets
 from moodstream.llm.trigrams import ANY_TEXT, search_index, trigram_index, trigram_query
 from moodstream.sources.scratch import written
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, recorded_rows
+from tests.llm.corpora import ODD_TEXTS, REPEATABLE, documents, plan_of, prose, recorded_rows
 
 # The base rules as they are usually stated: match first, and then drop what is too short.
 STATED = (RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]+", 0, 24), *RULES[3:])
@@ -52,7 +52,7 @@ PATTERNS = st.recursive(
 )
 
 
-@settings(deadline=None, max_examples=150, derandomize=True)
+@settings(REPEATABLE, max_examples=150)
 @given(PATTERNS, st.data())
 def test_a_query_admits_every_text_that_its_pattern_matches(pattern, data):
     assert admits(pattern, data.draw(st.from_regex(pattern, fullmatch=True, alphabet="abcB.z")))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from moodstream.llm import queries, varbyte
 from moodstream.llm.token_files import decode_file, read_token_files, write_token_files
 from moodstream.llm.tokenizing import TextEncoder, WordEncoder, encoder_for
-from tests.llm.corpora import ODD_TEXTS, documents, prose, recorded_rows
+from tests.llm.corpora import ODD_TEXTS, REPEATABLE, documents, prose, recorded_rows
 
 PIECES = [*"abZ'sté İJµªß.,|<>1 \n\x0b\x1f\x85\u00a0\u0301\u030c\u0338", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "ΟΣ"]
 
@@ -44,13 +44,14 @@ def test_the_coding_of_a_known_list():
     )
 
 
+@settings(REPEATABLE)
 @given(st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))))
 def test_any_numbers_come_back(numbers):
     control, data = (np.frombuffer(stream, np.uint8) for stream in varbyte.encode(np.array(numbers, np.uint32)))
     assert varbyte.decode(control, data, len(numbers)).tolist() == numbers
 
 
-@settings(deadline=None, max_examples=400)
+@settings(REPEATABLE, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=20).map("".join), max_size=5))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     whole, by_word = (encoder.encode(pa.array(texts, pa.binary())) for encoder in encoders)

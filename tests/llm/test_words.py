@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from moodstream.llm.arrays import bounds_of, portions
 from moodstream.llm.tasks import row_slices
 from moodstream.llm.words import LETTERS_AND_DIGITS, LOWER_CASE, split_words
-from tests.llm.corpora import plain_words, shingles, spaced_words
+from tests.llm.corpora import REPEATABLE, plain_words, shingles, spaced_words
 
 TEXTS = st.lists(st.text("abAB É\n\t\x0b\x00\x1f\u00a0.-1", max_size=30), max_size=6)
 
@@ -17,7 +17,7 @@ def binary(texts):
     return pa.array([b"skipped", *(text.encode() for text in texts)])[1:]
 
 
-@settings(deadline=None)
+@settings(REPEATABLE)
 @given(TEXTS, st.sampled_from([(LOWER_CASE, spaced_words), (LETTERS_AND_DIGITS, plain_words)]))
 def test_words_are_those_of_the_regular_expression(texts, reading):
     spelling, expected = reading
@@ -26,7 +26,7 @@ def test_words_are_those_of_the_regular_expression(texts, reading):
     assert [words[start:stop] for start, stop in itertools.pairwise(bounds)] == list(map(expected, texts))
 
 
-@settings(deadline=None)
+@settings(REPEATABLE)
 @given(TEXTS, st.integers(1, 5))
 def test_shingles_have_equal_hashes_exactly_if_they_are_equal(texts, size):
     hashes, bounds = split_words(binary(texts), LOWER_CASE).shingles(size)
