@@ -7,6 +7,9 @@ The groups are those that comparing every two documents of every bucket would gi
 3. In buckets that still span several groups, a member that shares too few shingles with all other groups
    together can have no further link, and leaves.
 4. Those left outside of a bucket's largest group are compared with all that are left, in tiles of bounded size.
+
+A summary per bucket is checkpointed before it is joined back to the members. Spark would otherwise keep the
+summary's partitioning for the join, and could not split a bucket that holds much of the corpus.
 """
 
 from __future__ import annotations
@@ -86,14 +89,14 @@ def _reaches[T: (Column, np.ndarray)](common: T, both_sizes: T, least: Fraction)
 
 def _copies(sketches: DataFrame) -> DataFrame:
     firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
-    joined = sketches.select("doc_id", "digest").join(firsts.where(F.col("rows") > 1), "digest")
+    joined = sketches.select("doc_id", "digest").join(checkpointed(firsts.where(F.col("rows") > 1)), "digest")
     return joined.where(F.col("doc_id") != F.col("original")).drop("rows")
 
 
 def _with_company(sketches: DataFrame) -> DataFrame:
     """The documents that share buckets, with those `buckets` and the sum of their members as `company`."""
     members = sketches.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = checkpointed(members.groupBy("bucket").count().where(F.col("count") > 1))
     summary = F.min("size").alias("size"), F.collect_set("bucket").alias("buckets"), F.sum("count").alias("company")
     return members.join(shared, "bucket").groupBy("doc_id").agg(*summary)
 
@@ -102,7 +105,7 @@ def _hub_links(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataF
     # The member with the most company lies nearest to the middle of its crowd.
     members = candidates.select("doc_id", "company", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("a"))
-    spokes = members.select("bucket", F.col("doc_id").alias("b")).join(hubs, "bucket")
+    spokes = members.select("bucket", F.col("doc_id").alias("b")).join(checkpointed(hubs), "bucket")
     pairs = spokes.where(F.col("a") != F.col("b")).select("a", "b").distinct()
     with_sets = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
     common = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
@@ -121,11 +124,11 @@ def _undecided(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataF
     buckets = members.groupBy("bucket").agg(spans_groups, F.count("*").alias("count"), F.min("size").alias("smallest"))
     # A bucket of two is its hub and the one member that was compared with it.
     mixed = buckets.where(F.col("spans_groups") & (F.col("count") > 2)).select("bucket", "smallest")
-    members = checkpointed(members.join(mixed, "bucket"))
+    members = checkpointed(members.join(checkpointed(mixed), "bucket"))
 
     with_sets = sets.join(members.select("doc_id", "component_id").distinct(), "doc_id")
     shingles = with_sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
-    crossing = shingles.groupBy("shingle").agg(spans_groups).where("spans_groups")
+    crossing = checkpointed(shingles.groupBy("shingle").agg(spans_groups).where("spans_groups").select("shingle"))
     at_most = shingles.join(crossing, "shingle", "semi").groupBy("doc_id").agg(F.count("*").alias("common"))
     partner = F.greatest("smallest", "common")
     viable = members.join(at_most, "doc_id").where(_reaches(F.col("common"), F.col("size") + partner, least))
@@ -148,7 +151,7 @@ def _tile_links(members: DataFrame, sets: DataFrame, least: Fraction, tile_shing
     as_member = F.transform(F.sequence(F.lit(1), "rows"), lambda row: tile(row, own_column, False))
     as_probe = F.transform(F.sequence(F.lit(1), "columns"), lambda column: tile(own_row, column, True))
     tiles = F.when(F.col("component_id") == F.col("largest"), as_member).otherwise(F.concat(as_member, as_probe))
-    placed = members.join(grids.where(F.col("rows") > 0), "bucket").join(sets, "doc_id")
+    placed = members.join(checkpointed(grids.where(F.col("rows") > 0)), "bucket").join(sets, "doc_id")
     dealt = placed.select("bucket", "component_id", "shingles", F.inline(tiles)).groupBy("bucket", "row", "column")
     return dealt.applyInArrow(lambda rows: _spanning_links(rows, least), "a bigint, b bigint")
 
