@@ -30,7 +30,10 @@ MAX_PART_BYTES = 2**20
 _MARKER_BYTES = len(TURN_START + ROLE_END + TURN_END)
 _TURN = re.compile("(.*?)".join(map(re.escape, (TURN_START, ROLE_END, TURN_END))), re.DOTALL)
 _ORDER = ("turn", "role", "text")
-_FORMATTED = "conv_id bigint, part bigint, n_turns bigint, text string, loss array<struct<start: bigint, end: bigint>>"
+_FORMATTED = (
+    "conv_id bigint, part bigint, n_turns bigint, text string, loss array<struct<start: bigint, end: bigint>>, "
+    "whole boolean"
+)
 _DIGESTS = {
     "conv_id": "bigint",
     "n_turns": "bigint",
@@ -44,11 +47,11 @@ _DIGESTS = {
 def format_conversations(
     turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), max_part_bytes: int = MAX_PART_BYTES
 ) -> DataFrame:
-    """Turn rows of `conv_id`, `turn`, `role` and `text` into `conv_id`, `part`, `n_turns`, `text` and `loss`.
+    """Turn rows of `conv_id`, `turn`, `role` and `text` into `conv_id`, `part`, `n_turns`, `text`, `loss`, `whole`.
 
     `loss` has the `start` and exclusive `end`, in code points of `text`, of what each of the `loss_roles` says.
-    A conversation is one row with part 0. One of over `max_part_bytes` is cut between turns into rows with
-    rising parts, which make up its text when joined. No turn is cut, however long.
+    A conversation is one `whole` row with part 0. One of over `max_part_bytes` is cut between turns into rows
+    with rising parts, which make up its text when joined. No turn is cut, however long.
 
     Turns go by `turn`, with null last, and ties by role and text. Repeated rows are repeated turns. A null role
     or text is an empty one, and the rows without a `conv_id` are one conversation. No rows give no rows.
@@ -59,7 +62,7 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     ).withColumn("size", F.octet_length("role").cast("bigint") + F.octet_length("text") + _MARKER_BYTES)
-    parts = _with_parts(rows, max_part_bytes).groupBy("conversation.conv_id", "part")
+    parts = _with_parts(rows, max_part_bytes).groupBy("conversation.conv_id", "part", "whole")
     gathered = parts.agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"), F.sum("size").alias("size"))
     return map_batches(gathered, partial(_format, tuple(loss_roles)), _FORMATTED)
 
@@ -84,7 +87,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     - `loss_chars` and `loss_sha256` of all that lies under the loss mask, unescaped
     - `formatted_chars`
 
-    SHA-256 cannot be split, so the parts of one conversation pass through one task, one at a time.
+    Whole conversations are read where they are. SHA-256 cannot be split, so the parts of any other pass
+    through one task, one at a time.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -93,21 +97,22 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         for some in itertools.batched(digests, 10_000):
             yield dict(zip(_DIGESTS, zip(*some)))
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(in_order, digest, ", ".join(map(" ".join, _DIGESTS.items())))
+    schema = ", ".join(map(" ".join, _DIGESTS.items()))
+    in_order = formatted.where(~F.col("whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(formatted.where("whole"), digest, schema).union(map_batches(in_order, digest, schema))
 
 
 def _with_parts(rows: DataFrame, max_part_bytes: int) -> DataFrame:
     sizes = rows.groupBy("conversation").agg(F.sum("size").alias("size"))
     oversized = lookup_side(sizes.where(F.col("size") > max_part_bytes).select("conversation"))
-    whole = rows.join(oversized, "conversation", "anti").withColumn("part", F.lit(0).cast("bigint"))
+    whole = rows.join(oversized, "conversation", "anti").selectExpr("*", "0L AS part", "true AS whole")
     if oversized.isEmpty():
         return whole
     blocks = Blocks.of_rows(rows.join(oversized, "conversation", "semi"), "conversation", *_ORDER)
     placed = blocks.with_sum_before(offset=F.col("size"))
     starts = lookup_side(placed.groupBy("conversation").agg(F.min("offset").alias("start")))
     cut = placed.join(starts, "conversation").withColumn("part", F.expr(f"(offset - start) DIV {max_part_bytes}"))
-    return whole.unionByName(cut.drop("offset", "start"))
+    return whole.unionByName(cut.drop("offset", "start").withColumn("whole", F.lit(False)))
 
 
 def _format(loss_roles: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -118,7 +123,8 @@ def _format(loss_roles: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> I
             roles, texts = turns.field("role"), turns.field("text")
             learned = pc.is_in(roles, pa.array(loss_roles, roles.type)).to_numpy(zero_copy_only=False)
             text, loss = _assemble(roles, texts, learned, bounds_of(n_turns))
-            yield {"conv_id": rows["conv_id"], "part": rows["part"], "n_turns": n_turns, "text": text, "loss": loss}
+            keys = {name: rows[name] for name in ("conv_id", "part", "whole")}
+            yield {**keys, "n_turns": n_turns, "text": text, "loss": loss}
 
 
 def _assemble(roles: pa.Array, texts: pa.Array, learned: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:

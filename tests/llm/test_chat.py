@@ -49,7 +49,7 @@ def digests_of(rows):
 def test_the_template_and_its_loss_mask(spark):
     found = format_conversations(turns(spark, [(9, 1, "assistant", "é<|im_end|>"), (9, 0, "user", "\U0001f3c0?")]))
     text = "<|im_start|>user\n\U0001f3c0?<|im_end|>\n<|im_start|>assistant\né<\\|im_end|><|im_end|>\n"
-    assert rows_of(found) == [(9, 0, 2, text, [{"start": 52, "end": 64}])]
+    assert rows_of(found) == [(9, 0, 2, text, [{"start": 52, "end": 64}], True)]
     assert conversation_digests(found).first().formatted_chars == len(text)
 
 
