@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from moodstream.llm.arrays import portions
 from moodstream.llm.context_mixing import ContextMixer, count_cells, count_grams
 from moodstream.llm.corpus import whole_text
-from moodstream.llm.tasks import column_function, map_batches, text_slices
+from moodstream.llm.tasks import column_function, map_batches, small_batches, text_slices
 from moodstream.sources.scratch import written
 
 TABLE_BITS = 22
@@ -45,7 +45,8 @@ def train_language_model(docs: DataFrame, table_bits: int = TABLE_BITS, as_words
     if not 0 < table_bits <= MAX_TABLE_BITS:
         raise ValueError(f"table_bits must be from 1 to {MAX_TABLE_BITS}, since every task needs the table")
     texts = docs.select(whole_text().cast("binary").alias("text"))
-    grams = written(_totals(map_batches(texts, partial(_count_grams, as_words), "key bigint, count bigint")))
+    with small_batches(docs.sparkSession):
+        grams = written(_totals(map_batches(texts, partial(_count_grams, as_words), "key bigint, count bigint")))
     cells = _totals(map_batches(grams, partial(_count_cells, table_bits), "key int, count bigint"))
     filled = cells.select("key", F.col("count").cast("float")).toArrow()
     counts = np.zeros((2**table_bits, 2), np.float32)

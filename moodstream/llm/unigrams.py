@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import bounds_of, owners
 from moodstream.llm.corpus import whole_text
-from moodstream.llm.tasks import SLICE_BYTES, column_function, map_batches, text_slices
+from moodstream.llm.tasks import SLICE_BYTES, column_function, map_batches, small_batches, text_slices
 from moodstream.llm.words import LOWER_CASE, Words, split_words
 from moodstream.sources.scratch import written
 
@@ -39,7 +39,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             yield {"token": tokens.vocabulary, "count": np.bincount(tokens.codes)}
 
     counts = map_batches(docs.select(whole_text().cast("binary").alias("text")), count, "token binary, count bigint")
-    return written(counts.groupBy("token").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession, _SLICE_BYTES):
+        return written(counts.groupBy("token").agg(F.sum("count").alias("count")))
 
 
 def unigram_scores(
@@ -61,7 +62,8 @@ def unigram_scores(
     common = docs.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow())
     look_up = column_function(docs.sparkSession, partial(_look_up, common), _LOOKED_UP, _SLICE_BYTES)
     looked_up = docs.select(F.struct(*keep).alias("kept"), look_up(whole_text()).alias("found"))
-    rows = written(looked_up.select(F.monotonically_increasing_id().alias("row"), "kept", "found.*"))
+    with small_batches(docs.sparkSession, _SLICE_BYTES):
+        rows = written(looked_up.select(F.monotonically_increasing_id().alias("row"), "kept", "found.*"))
     rare = (
         rows.select("row", F.explode("rare").alias("token"))
         .join(counts.where(~is_common), "token")
