@@ -7,6 +7,10 @@ of slots every source is less than one block away from its share.
 
 Weights are whole numbers, so the schedule repeats after as many slots as they add up to. One such period is
 worked out beforehand, and every block finds its slot from that by arithmetic, in parallel.
+
+Sources of equal weight share a lane, which is scheduled at their summed weight and whose slots they take in turn.
+The times of a lane's block lie within those of the source's block that it carries, so the bound still holds, and
+the period has a row per lane however many sources there are.
 """
 
 from __future__ import annotations
@@ -14,13 +18,12 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.sizing import collect_if_small
+from moodstream.functions.sizing import broadcast_if, can_broadcast
 from moodstream.llm.arrays import bounds_of
 from moodstream.llm.corpus import lookup_side, whole_text
 from moodstream.operators.ordered import Blocks
@@ -28,9 +31,10 @@ from moodstream.sources.scratch import checkpointed
 
 BLOCK_CHARS = 8_192
 MAX_PERIOD = 2**18
-MAX_SOURCES = 2**16
 
 _WEIGHT_RESOLUTION = 10_000
+# Sizes have at most 63 bits, so there are fewer than 8,192 lanes, and square roots in one differ by under 0.3%.
+_LANES_PER_DOUBLING = 128
 
 
 def pfair_period(weights: Sequence[int]) -> list[list[int]]:
@@ -67,39 +71,37 @@ def schedule_sources(
     A document is never cut, so a long one fills several blocks and is listed with the first. A null text or source
     is an empty one. A source without a positive weight has no slots, and a weight without documents is ignored.
     Rows that share id and source are one document of their summed size, and rows without an id are left out.
+    There can be any number of sources, and no rows give no rows.
     """
     identified = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id", _source())
-    sized = checkpointed(identified.agg(F.sum(F.length(whole_text()) + 1).alias("size")))
-    totals = collect_if_small(sized.groupBy("source").sum("size"), MAX_SOURCES)
-    if totals is None:
-        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group them into fewer")
-    sources, slots = (
-        F.broadcast(docs.sparkSession.createDataFrame(table))
-        for table in _timetable(dict(sorted(totals)), weights, block_chars, max_shortfall)
-    )
-
+    sized = identified.agg(F.sum(F.length(whole_text()) + 1).alias("size"))
     # One running sum goes over all sources in ranges of even size, so a large source is spread over many tasks.
     shuffled = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     in_line = Blocks.of_rows(shuffled, "source", "draw", "doc_id").with_sum_before(before=F.col("size"))
+    totals = in_line.groupBy("source").agg(F.min("before").alias("source_start"), F.sum("size").alias("total"))
+    sources, slots = _timetable(_with_lanes(totals, weights))
+    periods = _periods_in_mix(sources, block_chars, max_shortfall)
+
     blocks = (
-        in_line.join(sources, "source", "left")
+        in_line.join(broadcast_if(can_broadcast(sources), sources), "source", "left")
         .withColumn("offset", F.col("before") - F.col("source_start"))
         .withColumn("block", F.expr(f"offset DIV {block_chars}"))
-        .withColumn("in_period", F.col("first_in_period") + F.col("block") % F.col("parts"))
-        .join(slots, "in_period", "left")
-        .withColumn("slot", F.expr("block DIV parts * period + slot"))
+        .withColumn("lane_block", F.col("block") * F.col("seats") + F.col("seat"))
+        .withColumn("in_period", F.col("first_in_period") + F.col("lane_block") % F.col("parts"))
+        .join(F.broadcast(slots), "in_period", "left")
+        .withColumn("slot", F.expr("lane_block DIV parts * period + slot"))
     )
     return blocks.select(
         "doc_id",
         "source",
         "size",
-        F.zeroifnull(F.col("parts") / F.col("period")).alias("weight"),
+        F.zeroifnull(F.expr("parts / (seats * period)")).alias("weight"),
         "block",
-        F.expr("block * period DIV parts").alias("release"),
-        F.expr("((block + 1) * period + parts - 1) DIV parts").alias("deadline"),
+        F.expr("block * seats * period DIV parts").alias("release"),
+        F.expr("((block + 1) * seats * period + parts - 1) DIV parts").alias("deadline"),
         "slot",
         (F.col("slot") * block_chars + F.col("offset") % block_chars).alias("position"),
-        (F.col("block") < F.col("blocks_in_mix")).eqNullSafe(True).alias("in_mix"),
+        (_periods_for(F.col("block")) < periods).eqNullSafe(True).alias("in_mix"),
     )
 
 
@@ -114,40 +116,56 @@ def _source() -> Column:
     return whole_text("source").alias("source")
 
 
-def _timetable(
-    sizes: dict[str, int], weights: Mapping[str, int] | None, block_chars: int, max_shortfall: float
-) -> tuple[pa.Table, pa.Table]:
-    """A row per source that takes part, and a row per block of one period. `sizes` are in the order of their names."""
-    weights = _square_root_weights(sizes) if weights is None else weights
-    names = [name for name in sizes if weights.get(name, 0) > 0]
-    divisor = math.gcd(*(weights[name] for name in names))
-    parts = [weights[name] // divisor for name in names]
-    if sum(parts) > MAX_PERIOD:
-        raise ValueError(f"the weights, in lowest terms, must add up to at most {MAX_PERIOD}")
-    periods = _periods_in_mix([-(-sizes[name] // block_chars) for name in names], parts, max_shortfall)
-    starts = dict(zip(sizes, bounds_of(list(sizes.values()))))
-    numbers = {
-        "source_start": [starts[name] for name in names],
-        "parts": parts,
-        "period": [sum(parts)] * len(names),
-        "first_in_period": bounds_of(parts)[:-1],
-        "blocks_in_mix": [math.ceil(periods * part) for part in parts],
-    }
-    sources = {"source": pa.array(names, pa.string()), **{key: pa.array(numbers[key], pa.int64()) for key in numbers}}
+def _with_lanes(totals: DataFrame, weights: Mapping[str, int] | None) -> DataFrame:
+    """The sources that take part, each with its `lane` and its `claim`, which is a weight on any scale."""
+    if weights is None:
+        return totals.withColumns({"lane": F.floor(F.log2("total") * _LANES_PER_DOUBLING), "claim": F.sqrt("total")})
+    claims = pa.table([list(weights), list(weights.values())], pa.schema({"source": pa.string(), "claim": pa.int64()}))
+    wanted = totals.sparkSession.createDataFrame(claims).where(F.col("claim") > 0)
+    return totals.join(wanted, "source").withColumn("lane", F.col("claim"))
+
+
+def _timetable(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sources, each with its `seat` among the `seats` of a lane that has `parts` of the `period`, and the slots.
+
+    The slots are a row per block of one period, so there are at most `MAX_PERIOD`.
+    """
+
+    def table(**columns: Sequence[int]) -> DataFrame:
+        return sources.sparkSession.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.int64()))))
+
+    by_lane = Blocks.of_rows(sources, "lane", "source")
+    summary = by_lane.rows.groupBy("lane").agg(F.count("*").alias("seats"), F.sum("claim").alias("claim"))
+    lanes, seats, claims = summary.toArrow().sort_by("lane").to_pydict().values()
+    parts = _in_lowest_terms(claims)
+    per_lane = table(
+        lane=lanes, seats=seats, parts=parts, first_seat=bounds_of(seats)[:-1], first_in_period=bounds_of(parts)[:-1]
+    )
+    numbered = by_lane.with_sum_before(seat=F.lit(1)).join(per_lane, "lane")
+    seated = numbered.withColumns({"seat": F.col("seat") - F.col("first_seat"), "period": F.lit(sum(parts))})
     slots = [slot for own in pfair_period(parts) for slot in own]
-    schema = pa.schema({"in_period": pa.int64(), "slot": pa.int64()})
-    return pa.table(sources), pa.table([range(len(slots)), slots], schema)
+    return checkpointed(seated), table(in_period=range(len(slots)), slot=slots)
+
+
+def _in_lowest_terms(claims: list[int] | list[float]) -> list[int]:
+    """Whole numbers in the ratio of the claims: exactly if those are whole, and else to `_WEIGHT_RESOLUTION`."""
+    total = sum(claims)
+    if isinstance(total, float):
+        claims = [max(1, round(_WEIGHT_RESOLUTION * claim / total)) for claim in claims]
+    divisor = math.gcd(*claims)
+    if sum(claims) > MAX_PERIOD * divisor:
+        raise ValueError(f"the weights, in lowest terms, must add up to at most {MAX_PERIOD}")
+    return [claim // divisor for claim in claims]
 
 
-def _square_root_weights(sizes: Mapping[str, int]) -> dict[str, int]:
-    total = sum(map(math.sqrt, sizes.values()))
-    return {name: max(1, round(_WEIGHT_RESOLUTION * math.sqrt(size) / total)) for name, size in sizes.items()}
+def _periods_for(n_blocks: Column) -> Column:
+    """How many periods it takes to place so many of a source's blocks."""
+    return n_blocks * F.col("seats") / F.col("parts")
 
 
-def _periods_in_mix(n_blocks: list[int], parts: list[int], max_shortfall: float) -> Fraction:
-    end, dry, allowed = Fraction(0), 0, max_shortfall * sum(parts)
-    for end, part in sorted(zip(map(Fraction, n_blocks, parts), parts)):
-        dry += part
-        if dry > allowed:
-            break
-    return end
+def _periods_in_mix(sources: DataFrame, block_chars: int, max_shortfall: float) -> float:
+    lasting = sources.withColumn("lasts", _periods_for(F.expr(f"(total - 1) DIV {block_chars} + 1")))
+    # Decimals add up to the same in any order.
+    own_parts = (F.col("parts") / F.col("seats")).cast("decimal(24, 15)")
+    in_order = Blocks.of_rows(lasting, "lasts", "source").with_sum_before(dry=own_parts)
+    return in_order.where(F.col("dry") <= max_shortfall * F.col("period")).agg(F.max("lasts")).first()[0] or 0.0
