@@ -3,7 +3,7 @@
 Texts are read as runs of letters, digits and non-ASCII characters, with A-Z in lower case. Windows of
 about an item's size slide over each document one word at a time. Where a window's SimHash lies within
 a radius of an item's, the passage of exactly the item's size is compared with it by weighted Jaccard
-similarity. Shingles that many items share, such as the wording of a question, weigh less.
+similarity. Shingles that many items of the whole benchmark share, such as the wording of a question, weigh less.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ MAX_INDEX_BYTES = 32 * 2**20
 
 _MATCHES = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double>>"
 _WINDOWS_AT_ONCE = 4_096
+_WEIGHT_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ def find_contamination(
     leaves all documents clean. Repeated items count once, and an item without an id is reported with null.
     Every row of `docs` gives one row, also if it is repeated or has no id.
 
-    A benchmark whose index exceeds `max_index_bytes` is searched for part by part, in a pass over the texts each.
+    A benchmark whose index exceeds `max_index_bytes` is searched for part by part, in a pass over the texts each,
+    with the same result.
     """
     found = _with_matches(docs, benchmark, matching, max_index_bytes).select("row.doc_id", "matches")
     best = F.coalesce(F.array_max("matches.similarity"), F.lit(0.0))
@@ -65,25 +67,42 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return _with_matches(docs, benchmark, matching, MAX_INDEX_BYTES).where(F.size("matches") == 0).select("row.*")
 
 
+def shingle_weights(benchmark: DataFrame, shingle_words: int) -> np.ndarray:
+    """A weight for each value of a shingle's leading bits, counted over all distinct items.
+
+    It falls by one each time that the number of items with the shingle grows fourfold. The table has a fixed size,
+    and shingles that meet in one of its cells have the weight of the commonest.
+    """
+
+    def distinct_shingles(texts: pa.Array) -> list[np.ndarray]:
+        hashes, bounds = split_words(texts, LETTERS_AND_DIGITS).shingles(shingle_words)
+        return [np.unique(own) for own in np.split(hashes.view(np.int64), bounds[1:-1])]
+
+    shingles = column_function(benchmark.sparkSession, distinct_shingles, "array<bigint>")(F.col("text"))
+    counts = _items(benchmark).select(F.explode(shingles).alias("shingle")).groupBy("shingle").count()
+    cell = F.shiftrightunsigned("shingle", 64 - _WEIGHT_BITS)
+    common = counts.where(F.col("count") >= 4).groupBy(cell).agg(F.max("count")).toArrow()
+    cells, n_items = (column.to_numpy() for column in common.columns)
+    weights = _even_weights()
+    weights[cells] = np.maximum(MAX_WEIGHT - np.log2(n_items).astype(int) // 2, 1)
+    return weights
+
+
 class ItemIndex:
-    """Some benchmark items, ready to be searched for.
+    """Some benchmark items, ready to be searched for under the whole benchmark's `shingle_weights`, or even ones.
 
     Window sizes go up in steps of a quarter, so that a few passes serve items of all sizes. An item is indexed
     by its first and its last window of the greatest size that fits it, which is four fifths of it or more.
     """
 
-    def __init__(self, items: list[tuple[int | None, bytes]], matching: Matching):
+    def __init__(self, items: list[tuple[int | None, bytes]], matching: Matching, weights: np.ndarray | None = None):
         words = split_words(pa.array([text for _, text in items], pa.large_binary()), LETTERS_AND_DIGITS)
         hashes, bounds = words.shingles(matching.shingle_words)
         usable = np.flatnonzero(np.diff(words.bounds) >= matching.shingle_words)
         self._matching = matching
         self._ids = [items[item][0] for item in usable]
         self._items = [hashes[bounds[item] : bounds[item + 1]] for item in usable]
-
-        shingles, n_items = np.unique(np.concatenate([hashes[:0], *map(np.unique, self._items)]), return_counts=True)
-        # The weight falls by one each time that the number of items with the shingle grows fourfold.
-        weights = np.maximum(MAX_WEIGHT - np.log2(n_items).astype(int) // 2, 1)
-        self._common, self._common_weights = shingles[weights < MAX_WEIGHT], weights[weights < MAX_WEIGHT]
+        self._weights = _even_weights() if weights is None else weights
 
         entries = defaultdict(list)
         for item, own in enumerate(self._items):
@@ -97,10 +116,7 @@ class ItemIndex:
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         """The weight of each shingle."""
-        if not len(self._common):
-            return np.full(len(shingles), MAX_WEIGHT)
-        nearest = np.searchsorted(self._common[:-1], shingles)
-        return np.where(self._common[nearest] == shingles, self._common_weights[nearest], MAX_WEIGHT)
+        return self._weights.take((shingles >> (64 - _WEIGHT_BITS)).view(np.int64))
 
     def similarity(self, first: np.ndarray, second: np.ndarray) -> float:
         """The weighted Jaccard similarity of two passages, in which a shingle counts as often as it occurs."""
@@ -140,6 +156,10 @@ class ItemIndex:
                     yield from map(tuple, found[starts + size <= bounds[texts + 1]].tolist())
 
 
+def _even_weights() -> np.ndarray:
+    return np.full(2**_WEIGHT_BITS, MAX_WEIGHT, np.uint8)
+
+
 def _window_size(item_size: int) -> int:
     size = 1
     while (larger := size + size // 4 + 1) <= item_size:
@@ -150,12 +170,13 @@ def _window_size(item_size: int) -> int:
 def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, max_index_bytes: int) -> DataFrame:
     """Each whole `row` with the sorted `matches` of its text."""
     spark, rows = docs.sparkSession, docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+    weights = shingle_weights(benchmark, matching.shingle_words)
 
     def search(index: Broadcast) -> Column:
         return column_function(spark, partial(_search, index), _MATCHES)(F.col("text"))
 
     def search_pass(items: list[Row]) -> DataFrame:
-        index = spark.sparkContext.broadcast(ItemIndex(items, matching))
+        index = spark.sparkContext.broadcast(ItemIndex(items, matching, weights))
         found = checkpointed(rows.select(_digest(), F.explode(search(index)).alias("match")).distinct())
         index.destroy()
         return found
@@ -163,7 +184,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, max
     parts = _benchmark_parts(benchmark, matching, max_index_bytes)
     first, second = next(parts, []), next(parts, None)
     if second is None:
-        only_index = spark.sparkContext.broadcast(ItemIndex(first, matching))
+        only_index = spark.sparkContext.broadcast(ItemIndex(first, matching, weights))
         return rows.withColumn("matches", F.sort_array(search(only_index)))
     of_all_parts = reduce(DataFrame.union, map(search_pass, itertools.chain([first, second], parts)))
     by_text = of_all_parts.groupBy("digest").agg(F.sort_array(F.collect_list("match")).alias("matches"))
@@ -171,11 +192,14 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, max
     return joined.withColumn("matches", F.coalesce("matches", F.array()))
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("bigint"), whole_text().cast("binary").alias("text")).distinct()
+
+
 def _benchmark_parts(benchmark: DataFrame, matching: Matching, max_index_bytes: int) -> Iterator[list[Row]]:
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().cast("binary").alias("text")).distinct()
     # An item has two fingerprints, and at most one eight-byte shingle for every two bytes of its text.
     per_item = 2 * HammingIndex.bytes_per_fingerprint(matching.radius)
-    in_order = items.orderBy("item_id", "text").toLocalIterator(prefetchPartitions=True)
+    in_order = _items(benchmark).orderBy("item_id", "text").toLocalIterator(prefetchPartitions=True)
     return portions(in_order, lambda item: per_item + 4 * len(item.text), max_index_bytes)
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from moodstream.llm import queries
-from moodstream.llm.decontamination import ItemIndex, Matching, drop_contaminated, find_contamination
+from moodstream.llm.decontamination import ItemIndex, Matching, drop_contaminated, find_contamination, shingle_weights
 from moodstream.llm.simhash import HammingIndex, window_fingerprints
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -19,8 +19,8 @@ def benchmark(spark, rows):
     return frame(spark, "item_id BIGINT, text STRING", rows)
 
 
-def matches(items, texts, matching=Matching()):
-    index = ItemIndex([(number, text.encode()) for number, text in items.items()], matching)
+def matches(items, texts, matching=Matching(), weights=None):
+    index = ItemIndex([(number, text.encode()) for number, text in items.items()], matching, weights)
     return index.matches(pa.array([text.encode() for text in texts]))
 
 
@@ -65,12 +65,22 @@ def test_nearly_all_edited_items_above_the_threshold_are_found_with_their_exact_
     assert found >= 0.9 * expected > 60
 
 
-def test_wording_that_many_items_share_counts_for_less():
+def test_wording_that_many_items_share_counts_for_less(spark):
     wording = prose(5, 40)
     items = {number: f"{wording} {prose(number, 4)} end{number}" for number in range(10, 90)}
     other_question = f"{wording} {prose(10, 2)} quite another question"
     assert matches({10: items[10]}, [other_question], Matching(radius=20)) != [[]]
-    assert matches(items, [other_question, items[10]], Matching(radius=20)) == [[], [(10, 0, 45, 1.0)]]
+    weights = shingle_weights(benchmark(spark, items.items()), shingle_words=2)
+    assert matches(items, [other_question, items[10]], Matching(radius=20), weights) == [[], [(10, 0, 45, 1.0)]]
+
+
+def test_shared_wording_weighs_the_same_however_the_benchmark_is_cut(spark):
+    wording = prose(5, 60)
+    items = benchmark(spark, [(number, f"{wording} end{number}") for number in range(4)])
+    docs = documents(spark, [(1, f"some other words stand in front of it {wording} end0 and more follow")])
+    whole, in_parts = (find_contamination(docs, items, max_index_bytes=size).first() for size in (10**8, 12_000))
+    assert whole == in_parts
+    assert [match.similarity for match in whole.matches] == [1, *[pytest.approx(59 * 3 / (59 * 3 + 2 * 4))] * 3]
 
 
 def test_halves_of_an_item_in_neighbouring_texts_are_no_match():
