@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,9 +20,11 @@ from moodstream.llm.corpus import whole_text
 from moodstream.llm.tasks import column_function, map_batches, small_batches, text_slices
 from moodstream.sources.scratch import written
 
-TABLE_BITS = 22
 MAX_TABLE_BITS = 26
 
+# A gram has eight bits for each of five contexts, but shares most of the shorter contexts with other grams.
+_SLOTS_PER_GRAM = 16
+_MAX_CHOSEN_BITS = 24
 _GRAMS_PER_LEARNER = 2**17
 _SUMMED_AT_ONCE = 2**21
 _SCORES = "score double, bits_per_byte double"
@@ -34,24 +37,41 @@ class LanguageModel:
     mixer: ContextMixer
     as_words: bool = False
 
+    def to_bytes(self) -> bytes:
+        """The model as the content of an `.npz` file, to score other corpora with later."""
+        content = io.BytesIO()
+        np.savez_compressed(content, as_words=self.as_words, **vars(self.mixer))
+        return content.getvalue()
 
-def train_language_model(docs: DataFrame, table_bits: int = TABLE_BITS, as_words: bool = False) -> LanguageModel:
-    """Learn from every byte of every text. The model takes `8 * 2**table_bits` bytes, whatever the corpus.
+    @classmethod
+    def from_bytes(cls, content: bytes) -> LanguageModel:
+        tables = dict(np.load(io.BytesIO(content)))
+        as_words = bool(tables.pop("as_words"))
+        return cls(ContextMixer(**tables), as_words)
+
+
+def train_language_model(docs: DataFrame, table_bits: int | None = None, as_words: bool = False) -> LanguageModel:
+    """Learn from every byte of every text.
+
+    The model takes `8 * 2**table_bits` bytes in every task. Without `table_bits`, the table grows with the number
+    of distinct grams, up to 128 MB. In a fuller table more contexts share a slot, but none is left out.
 
     Grams are counted exactly over all rows, and the hashed counts follow from those. The distinct grams are
     then dealt out by hash to online learners, whose weights are averaged, so partitioning has no effect.
     A null text counts as an empty one and repeated rows count each time. No rows give 8 bits for any byte.
     """
-    if not 0 < table_bits <= MAX_TABLE_BITS:
+    if table_bits is not None and not 0 < table_bits <= MAX_TABLE_BITS:
         raise ValueError(f"table_bits must be from 1 to {MAX_TABLE_BITS}, since every task needs the table")
     texts = docs.select(whole_text().cast("binary").alias("text"))
     with small_batches(docs.sparkSession):
         grams = written(_totals(map_batches(texts, partial(_count_grams, as_words), "key bigint, count bigint")))
+    n_grams = grams.count()
+    table_bits = table_bits or min((max(n_grams, 1) * _SLOTS_PER_GRAM).bit_length(), _MAX_CHOSEN_BITS)
     cells = _totals(map_batches(grams, partial(_count_cells, table_bits), "key int, count bigint"))
     filled = cells.select("key", F.col("count").cast("float")).toArrow()
     counts = np.zeros((2**table_bits, 2), np.float32)
     counts.ravel()[filled["key"].to_numpy()] = filled["count"].to_numpy()
-    return LanguageModel(_learned(grams, counts) if len(filled) else ContextMixer(counts), as_words)
+    return LanguageModel(_learned(grams, n_grams, counts) if n_grams else ContextMixer(counts), as_words)
 
 
 def with_language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -65,10 +85,10 @@ def with_language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFra
     return docs.withColumn("score", scores).withColumns({name: F.col("score")[name] for name in names})
 
 
-def _learned(grams: DataFrame, counts: np.ndarray) -> ContextMixer:
+def _learned(grams: DataFrame, n_grams: int, counts: np.ndarray) -> ContextMixer:
     shared_counts, untrained = grams.sparkSession.sparkContext.broadcast(counts), ContextMixer(counts)
     turn = F.xxhash64("key")
-    dealt = grams.withColumns({"turn": turn, "learner": F.pmod(turn, math.ceil(grams.count() / _GRAMS_PER_LEARNER))})
+    dealt = grams.withColumns({"turn": turn, "learner": F.pmod(turn, math.ceil(n_grams / _GRAMS_PER_LEARNER))})
     learned = dealt.groupBy("learner").applyInArrow(lambda own: _learn(shared_counts, own), "place bigint, value float")
     averages = learned.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("float").alias("value"))
     weights, corrections = np.split(averages.toArrow().sort_by("place")["value"].to_numpy(), [untrained.weights.size])

@@ -72,6 +72,18 @@ def test_training_does_not_depend_on_partitions(spark, model):
     assert all(np.array_equal(table, vars(other.mixer)[name]) for name, table in vars(model.mixer).items())
 
 
+def test_the_table_grows_with_the_corpus_so_that_few_contexts_share_a_slot(spark):
+    small, large = (train_language_model(documents(spark, rows)).mixer.counts for rows in (TRAINING[:1], TRAINING))
+    assert len(large) >= 4 * len(small)
+    assert all(0.1 < counts.any(axis=1).mean() < 0.6 for counts in (small, large))
+
+
+def test_a_saved_model_scores_alike(model):
+    restored = LanguageModel.from_bytes(LanguageModel(model.mixer, as_words=True).to_bytes())
+    assert restored.as_words is True
+    assert bits_per_byte(restored, prose(202, 80)) == bits_per_byte(model, prose(202, 80))
+
+
 def test_every_row_gets_the_score_of_its_own_text(spark, model):
     found = with_language_model_scores(documents(spark, SCORED), model).select("doc_id", "score", "bits_per_byte")
     texts = [(text or "").encode() for _, text in SCORED]
