@@ -4,6 +4,7 @@
 
 Each stage takes all that the one before it kept, and all but the last return the columns that they were given.
 A null text is an empty one throughout, no text is ever cut, and a stage without rows returns no rows.
+With `--stages <folder>` the stages' tables are kept, and a run that was stopped goes on after the last finished one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from moodstream.llm.near_duplicates import drop_near_duplicates
 from moodstream.llm.quality import drop_low_quality
 from moodstream.llm.queries import quality_model, read_corpus_table, through_token_files
 from moodstream.session import build_session
-from moodstream.sources.scratch import written
+from moodstream.sources.files import Files, escape_glob
+from moodstream.sources.scratch import work_folder, written
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +70,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None, tokenizer_path: str | None = None) -> DataFrame:
-    """Apply all stages to the documents of the corpus in `sf_dir`, through a Parquet table after each."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    target: str | None = None,
+    tokenizer_path: str | None = None,
+    stages_folder: str | None = None,
+) -> DataFrame:
+    """Apply all stages to the documents of the corpus in `sf_dir`, through a Parquet table after each.
+
+    A table gets its stage's name in `stages_folder` only once it is complete, and a stage whose table is there is
+    not run again. The folder thus belongs to one state of one corpus. Without it, the tables end with the application.
+    """
+    tables = Files(spark, stages_folder or work_folder(spark, "stages"))
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, sf_dir))
+    for name, stage in STAGES[:-1]:
+        if not tables.exists(name):
+            with tables.draft() as draft:
+                stage(spark, docs, sf_dir).write.parquet(tables.locate(draft))
+                tables.move(draft, name)
+        docs = spark.read.parquet(escape_glob(tables.locate(name)))
     return written(write_tokens(spark, docs, sf_dir, target, tokenizer_path))
 
 
@@ -81,8 +98,10 @@ def main() -> None:
     parser.add_argument("corpus", help="a folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("target", help="a new folder for the token files, which every executor can reach")
     parser.add_argument("tokenizer", help="a tokenizer.json on this machine")
+    parser.add_argument("--stages", help="a shared folder that keeps each stage's table, to inspect or to resume from")
     arguments = parser.parse_args()
-    stored = run(build_session("corpus-pipeline"), arguments.corpus, arguments.target, arguments.tokenizer)
+    spark = build_session("corpus-pipeline")
+    stored = run(spark, arguments.corpus, arguments.target, arguments.tokenizer, arguments.stages)
     stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
