@@ -57,6 +57,24 @@ def test_the_token_stream_follows_the_mix_without_gaps(outputs):
     assert [row.start for row in stream] == [0, *(row.start + row.n_tokens for row in stream[:-1])]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_table(tmp_path / "documents.parquet", DOCUMENT, [(number, "ka lo", None, None, 5) for number in range(6)])
+    started = []
+
+    def run_with(**conditions):
+        def stage(name):
+            return name, lambda _, docs, __: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage, conditions), corpus_pipeline.STAGES[-1]])
+        return corpus_pipeline.run(spark, str(tmp_path), stages_folder=str(tmp_path / "stages"))
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with(first="doc_id > 0", second="if(doc_id = 5, raise_error('stopped'), true)")
+    assert [table.name for table in (tmp_path / "stages").iterdir()] == ["first"]
+    assert ids(run_with(first="doc_id > 0", second="doc_id < 5")) == {1, 2, 3, 4}
+    assert started == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_gives_an_empty_stream(spark, folder, tmp_path):
     assert corpus_pipeline.run(spark, folder, str(tmp_path)).collect() == []
     assert token_file_checksums(spark, str(tmp_path)).collect() == []
