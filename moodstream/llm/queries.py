@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.llm import (
+    chat,
     decontamination,
     language_model,
     licenses,
@@ -90,6 +91,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a training text, with the spans of what the assistant says as its loss mask."""
+    return chat.format_conversations(read_corpus_table(spark, folder, "conversations"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents by BM25 for the whole text of every twentieth document, which may find itself."""
     docs = read_corpus_table(spark, folder, "documents")
