@@ -1,7 +1,7 @@
 """Strict JSON parsing with a declared schema, in one pass for all but the rare odd value.
 
 Fields are declared as strings, which gives a value of any other type in its JSON spelling. Only where
-that leaves the type in doubt, and the type matters, is the text read a second time.
+that leaves the type or a number's digits in doubt, and they matter, is the text read a second time.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # How Spark spells objects, arrays, numbers and booleans in a field that is declared as a string.
 _SPELLING = r'(?s)\A(?:[\[{].*[\]}]|-?\d[\d.E-]*|"-?Infinity"|true|false)\z'
 
+# All that lies before the next number outside of a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of `fields`, given as DDL, if the text is exactly one valid JSON object, else null.
@@ -52,6 +55,16 @@ def if_string(value: Column, source: Column, path: str) -> Column:
     return F.when(~value.rlike(_SPELLING) | _is_string(_read_again(source, path, "variant")), value)
 
 
+def as_written(value: Column, source: Column, path: str) -> Column:
+    """A parsed field with its numbers as they stand at the dotted `path` of `source`. Spark makes 1.5 of 1.50."""
+    # Numbers pass through the parser as marked strings. A text cannot hold its own hash, so no others have the mark.
+    mark = F.sha2(source, 256)
+    quoted = F.regexp_replace(source, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    marked_number = F.concat(F.lit('"?'), mark, F.lit('([^"]+)"?'))
+    exact = F.regexp_replace(_read_again(quoted, path, "string"), marked_number, "$1")
+    return F.when(value.rlike(_SPELLING), F.coalesce(exact, value)).otherwise(value)
+
+
 def string_entries(values: Column, source: Column, path: str) -> Column:
     """The entries of a parsed array that are JSON strings at the dotted `path` of `source`; none for null."""
     in_doubt = F.exists(values, lambda value: value.isNull() | value.rlike(_SPELLING))

@@ -171,7 +171,7 @@ def _parsed_event() -> Column:
             json_values.if_string(commit["rkey"], line, "commit.rkey").alias("rkey"),
             json_values.if_string(content["text"], line, "commit.record.text").alias("text"),
             json_values.string_entries(content["langs"], line, "commit.record.langs").alias("langs"),
-            content["createdAt"].alias("created_at"),
+            json_values.as_written(content["createdAt"], line, "commit.record.createdAt").alias("created_at"),
             content["reply"]["parent"]["uri"].alias("parent_uri"),
             content["subject"]["uri"].alias("subject_uri"),
         )

@@ -10,7 +10,7 @@ from moodstream.functions.once import with_columns_once
 from moodstream.functions.sentiment import finite
 from moodstream.functions.text import preview
 from moodstream.functions.times import parse_event_time
-from moodstream.operators.posts import decode_message
+from moodstream.operators.posts import body_text, decode_message
 from moodstream.schemas import MEASUREMENT, NEUTRAL, OBJECTIVE, POINT_FIELDS, SCORED_POST_FIELDS
 
 # What a point holds where its message says nothing.
@@ -40,7 +40,7 @@ def decode_scored_posts(messages: DataFrame) -> DataFrame:
         .when(F.col("subjectivity_v").isNull() & json_values.has_key(source, "subjectivity_v"), "bad_subjectivity")
         .when(F.col("ts").isNull() & (F.col("body.ts") != ""), "bad_time")
     )
-    fields = decoded.select("*", "body.text", "body.polarity", "body.subjectivity", error.alias("error"))
+    fields = decoded.select("*", *map(body_text, ("text", "polarity", "subjectivity")), error.alias("error"))
     return fields.drop("json", "body")
 
 

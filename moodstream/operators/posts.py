@@ -35,10 +35,15 @@ def decode_message(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_columns_once(readable, body=json_values.parse_object(F.col("json"), shape))
 
 
+def body_text(name: str) -> Column:
+    """A field of a decoded message as text, with any number in it spelled as the message spells it."""
+    return json_values.as_written(F.col("body")[name], F.col("json"), name).alias(name)
+
+
 def decode_raw_posts(messages: DataFrame) -> DataFrame:
     """Replace `value` by `text` and `created_at`, skipping messages that are not JSON objects."""
     decoded = decode_message(messages, RAW_POST_FIELDS).where(F.col("body").isNotNull())
-    return decoded.select("*", *(f"body.{name}" for name in RAW_POST_FIELDS)).drop("value", "json", "body")
+    return decoded.select("*", *map(body_text, RAW_POST_FIELDS)).drop("value", "json", "body")
 
 
 def with_event_time(posts: DataFrame, fallback: Column) -> DataFrame:

@@ -85,6 +85,19 @@ def test_strings_are_told_from_values_with_the_same_spelling(spark):
     assert evaluate(spark, string, ['{"a":{"b":%s}}' % each for each in spellings]) == [None] * len(spellings)
 
 
+def test_numbers_keep_their_digits_wherever_they_stand(spark):
+    spellings = ["1.50", "12345678.9", "-0", "1e+3", "1e999", "true", '[0.10,"2.50 \\" 3.0\\\\",{"7":-1E2}]']
+    strings = ["1.50", '[1.50,"x"]', "2025-04-30", "words", None]
+    padding = json.dumps(['quoted "1.0" ' * 20_000, *[None] * 20_000])
+
+    def written(text):
+        return json_values.as_written(json_values.parse_object(text, "a: struct<b: string>")["a"]["b"], text, "a.b")
+
+    values = [*spellings, *map(json.dumps, strings)]
+    texts = ['{"before":%s,"a":{"b":2.0,"b": %s},"after":%s}' % (padding, value, padding) for value in values]
+    assert evaluate(spark, written, texts) == spellings + strings
+
+
 def test_only_string_entries_of_an_array_count(spark):
     def entries(text):
         return json_values.string_entries(json_values.parse_object(text, "a: array<string>")["a"], text, "a")
