@@ -156,3 +156,115 @@ def test_a_score_on_the_edge_of_the_band_is_neutral_and_the_narrowest_best_band_
 def test_only_the_very_next_token_counts_as_negated(check):
     tables = {"lexicon": LEXICON[-2:], "post_points": [point(0, text="isn\u2019t UP, not so up"), point(1, text="up")]}
     check(scoring.lexicon_usage, "word uses posts after_negator", [("up", 3, 2, 1), ("down", 0, 0, 0)], **tables)
+
+
+def test_miscased_tags_are_unlabelled_and_the_net_runs_across_empty_hours(check):
+    first_hour = [point(0, at(3_599), tag=tag) for tag in ("Positive", "Positive", "positive", None)]
+    points, expected = [*first_hour, point(0, at(hours=5), tag="Negative")], [(4, 2, 0.5, 2), (1, 0, -1.0, 1)]
+    check(dashboards.hourly_label_shares, "posts unlabelled net_sentiment running_net", expected, post_points=points)
+
+
+def test_a_filled_series_carries_only_finite_scores_from_within_its_day(check):
+    scores = {-541: 1.0, -538: 0.5, 0: math.nan, 899: -0.25, 900: 1.0}
+    points = [point(0, at(minutes=minute), score) for minute, score in scores.items()]
+    expected = [(0, None, None)] * 2 + [(1, 0.5, 0.5), (1, None, 0.5), (1, -0.25, -0.25)] + [(0, None, 0.5)] * 1_435
+    check(dashboards.minute_series_filled, "posts avg_polarity carried_polarity", expected, post_points=points)
+
+
+def test_the_cube_tells_a_null_tag_from_a_total(check):
+    by_tag = [(level, tag, 1) for level in (0, 1, 4, 5) for tag in ("Positive", None)]
+    points, expected = [point(0), point(1, tag=None)], by_tag + [(level, None, 2) for level in (2, 3, 6, 7)]
+    check(dashboards.sentiment_summary_cube, "rolled_up polarity_cat posts", expected, post_points=points)
+
+
+def test_the_newest_points_lie_before_now_and_ties_go_to_the_greater_id(check):
+    points = [*map(point, range(11)), point(11, at(hours=15)), point(12, tag=None, text=None)]
+    expected = [(11 - place, place, "text...") for place in range(1, 11)] + [(12, 1, "...")]
+    check(dashboards.latest_posts_per_series, "point_id place preview", expected, post_points=points)
+
+
+def test_an_hour_is_compared_with_the_one_exactly_a_day_before(check):
+    points = [point(0, at(hours=hour), score) for hour, score in [(0, 1.0), (0, 0.0), (24, -1.0), (25, 0.5)]]
+    expected = [(0, None, None), (2, 0.5, 0.5), (0, None, None)]
+    check(dashboards.day_over_day_sentiment, "prior_posts prior_polarity volume_ratio", expected, post_points=points)
+
+
+def test_a_post_counts_once_under_each_language_as_it_is_written(check):
+    feed = events(*(("fan", post_line("nba", langs=langs)) for langs in (["en", "en", "fr"], ["EN"], "en", [1])))
+    expected = [("en", 1, 1), ("fr", 1, 1), ("EN", 1, 0), (None, 2, 0)]
+    check(audits.keyword_posts_by_language, "lang posts kept_posts", expected, feed_events=feed * 2)
+
+
+def test_only_exactly_equal_texts_repeat_and_blank_ones_do(check):
+    points = [point(0, text=text) for text in ("go", "Go", "go ", " ", " ", None, None)] + [point(0, at(1), text="go")]
+    check(audits.repeated_posts_report, "text posts distinct_times", [("go", 2, 2), (" ", 2, 1)], post_points=points)
+
+
+def test_an_event_is_lost_at_the_first_test_that_it_fails(check):
+    lines = {
+        "malformed": "[]",
+        "not_commit": "{}",
+        "other_collection": like_line("nba"),
+        "not_create": post_line(None, operation="update"),
+        "no_text": post_line(["nba"]),
+        "no_keyword": post_line("n b a", langs=["fr"]),
+        "other_language": post_line("nba", langs=["en-US"]),
+        "kept": post_line("fanbase"),
+    }
+    feed, expected = events(*(("fan", line) for line in lines.values())), [(outcome, 2, 1) for outcome in lines]
+    check(audits.ingest_funnel, "outcome deliveries distinct_events", expected, feed_events=feed * 2)
+
+
+def test_an_account_is_profiled_by_its_cleaned_texts_and_its_last_post(check):
+    posts = [("bot", "nba  up"), ("bot", "nba\nup"), ("bot", "nba down"), ("fan", "nba"), (None, "nba up")]
+    feed = events(*((did, post_line(text)) for did, text in posts))
+    columns = "did post_share distinct_texts avg_polarity last_polarity"
+    expected = [("bot", 0.75, 2, 0.25, "Negative"), ("fan", 0.25, 1, 0.0, "Neutral")]
+    check(audience.account_sentiment, columns, expected, feed_events=feed + feed[:1])
+
+
+def test_any_reply_counts_against_the_first_post_at_its_address(check):
+    replies = [post_line(text, "b", parent=address("fan", "a"), langs=["fr"]) for text in ["down"] * 3 + [""]]
+    feed = events(*(("fan", line) for line in [post_line("nba up", "a"), post_line("nba down", "a"), *replies]))
+    expected = [("Positive", "Negative", 0.75), ("Positive", "Neutral", 0.25)]
+    check(audience.reply_sentiment_shift, "parent_polarity reply_polarity reply_share", expected, feed_events=feed)
+
+
+def test_an_account_that_answers_only_itself_shares_its_influence_among_all(check):
+    feed = events(*((did, post_line("nba", parent=address("star", "a"))) for did in ("fan", "fan", "star", None)))
+    # The fan's rank r becomes 0.075 + 0.425 * (1 - r) in each step, and so closes in on this value.
+    limit = 0.5 / 1.425
+    fan = limit + (0.5 - limit) * 0.425**20
+    expected = [("fan", 2, 0, fan), ("star", 0, 2, 1 - fan)]
+    check(audience.account_influence, "did replies_sent replies_received influence", expected, feed_events=feed)
+
+
+def test_a_post_counts_for_each_term_in_the_hour_that_it_claims(check):
+    feed = events(("fan", post_line("nba up", createdAt=at(-1).isoformat())), ("fan", post_line("nba down", langs=[])))
+    tables = {"feed_events": feed * 2, "watch_terms": [(1, "NBA", "en"), (2, "nba", None)]}
+    expected = [(1, at(hours=-1), 1, 0.5), (2, at(hours=-1), 1, 0.5), (2, at(0), 1, -0.25)]
+    check(subjects.watch_term_sentiment, "term_id hour_start posts avg_polarity", expected, **tables)
+
+
+def test_words_are_ranked_by_posts_and_not_by_uses(check):
+    points = [point(0, text="z Z z b_a"), point(1, text="b"), point(2, text="z", tag="positive")]
+    expected = [(1, "b", 2, 2), (2, "a", 1, 1), (3, "z", 1, 3)]
+    check(subjects.top_words_by_sentiment, "place word posts uses", expected, post_points=points)
+
+
+def test_a_hashtag_counts_once_per_post_and_spreads_over_its_finite_scores(check):
+    points = [point(0, polarity=score, text=text) for score, text in [(1.0, "#A#a #b_1"), (0.0, "x#a"), (None, "#c #")]]
+    expected = [("a", 2, 0.5, 0.5), ("b_1", 1, 1.0, 0.0), ("c", 1, None, None)]
+    check(subjects.hashtag_sentiment, "hashtag posts avg_polarity polarity_spread", expected, post_points=points)
+
+
+def test_slang_halves_its_distance_to_its_known_neighbour_five_times(check):
+    points = [point(number, text=text) for number, text in enumerate(["up slang slang"] * 5 + ["down rare"] * 4)]
+    check(scoring.spread_word_polarity, "word posts leaning", [("slang", 5, 0.5 * 31 / 32)], post_points=points)
+
+
+def test_a_padded_rating_is_left_out_of_its_own_aspect_only(check):
+    labels = [("up", "Positive", None), ("down", "Positive", None), ("up", "Positive ", "Objective")]
+    ratings = [(number, at(0), *rest) for number, rest in enumerate([*labels, (None, "Neutral", "Objective")])]
+    expected = [("Positive", "Positive", 0.5), ("Positive", "Negative", 0.5), ("Objective", "Subjective", 1.0)]
+    check(scoring.lexicon_vs_ratings, "rated_label scored_label share_of_rated", expected, rated_posts=ratings)
