@@ -7,7 +7,6 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from moodstream.llm.arrays import flat_bytes
-from moodstream.session import default_settings
 from moodstream.sources.files import Files
 from moodstream.sources.scratch import work_folder
 
 # The arrays made from a text take some twenty times its size, so a task works on this many bytes at a time.
 SLICE_BYTES = 2 * 2**20
 
+# Spark ends a batch after the row that passes its limit, so this leaves that row room within two slices.
+_BATCH_BYTES = 2 * SLICE_BYTES - 2**18
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -42,11 +44,6 @@ def supply_package(spark: SparkSession) -> None:
         _supplied.add(context)
 
 
-def small_batches(spark: SparkSession, limit: int = 2 * SLICE_BYTES) -> AbstractContextManager:
-    """For jobs whose tasks hold a large model or index: Spark sends them their rows about `limit` bytes at a time."""
-    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(limit)})
-
-
 def row_slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most `limit` by their cumulative sizes. A larger row is a slice of its own."""
     start = 0
@@ -67,7 +64,7 @@ def column_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array | list], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A Spark function of one text or binary column. `function` gets slices of binaries and gives a value for each."""
-    supply_package(spark)
+    _prepare_tasks(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -82,7 +79,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields its columns by name, as Arrow arrays, numpy arrays or lists."""
-    supply_package(rows.sparkSession)
+    _prepare_tasks(rows.sparkSession)
     fields = list(to_arrow_type(DataType.fromDDL(schema)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +89,13 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def _prepare_tasks(spark: SparkSession) -> None:
+    supply_package(spark)
+    # A batch is held by both the JVM and Python. Its limit applies when a result is evaluated, so it stays set.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
