@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at the square roots of their sizes, and leave out the surplus of the large ones.
+    """Interleave the sources at the square roots of their sizes. When one runs dry, the others go on to their ends.
 
     The rows come in the order of the mix. Null sources count as one, repeated rows stay together, and null ids go.
     """

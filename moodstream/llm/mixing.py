@@ -11,6 +11,9 @@ worked out beforehand, and every block finds its slot from that by arithmetic, i
 Sources of equal weight share a lane, which is scheduled at their summed weight and whose slots they take in turn.
 The times of a lane's block lie within those of the source's block that it carries, so the bound still holds, and
 the period has a row per lane however many sources there are.
+
+A source that has run dry leaves its slots empty, and the mix passes over them. Its weight thus goes to the others
+in the ratio of theirs, and no source ends the mix.
 """
 
 from __future__ import annotations
@@ -56,7 +59,8 @@ def schedule_sources(
     docs: DataFrame,
     weights: Mapping[str, int] | None = None,
     block_chars: int = BLOCK_CHARS,
-    max_shortfall: float = 0.02,
+    *,
+    share: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
     """The place in the mix of each document, by its `doc_id`, `source` and `text`.
@@ -65,14 +69,18 @@ def schedule_sources(
     - `weight`: the source's target share. Without `weights`, shares go by the square root of each source's size
     - `block`, `release`, `deadline`, `slot`: the source's block in which the document starts, and its times
     - `position`: a unique number that orders the documents as the mix does
-    - `in_mix`: false for the surplus, which is what remains when the mix ends. It ends once the sources that have
-      run dry make up more than `max_shortfall` of the weight, so that a marginal source cannot cut it short.
+    - `in_mix`: whether the document starts within the first `share` of the text of all sources that have a weight
+
+    By default the mix holds all of that text, so the weights set only its order, and it ends on the sources that last
+    longest. A smaller `share` thins those out.
 
     A document is never cut, so a long one fills several blocks and is listed with the first. A null text or source
     is an empty one. A source without a positive weight has no slots, and a weight without documents is ignored.
     Rows that share id and source are one document of their summed size, and rows without an id are left out.
     There can be any number of sources, and no rows give no rows.
     """
+    if not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
     identified = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id", _source())
     sized = identified.agg(F.sum(F.length(whole_text()) + 1).alias("size"))
     # One running sum goes over all sources in ranges of even size, so a large source is spread over many tasks.
@@ -80,7 +88,6 @@ def schedule_sources(
     in_line = Blocks.of_rows(shuffled, "source", "draw", "doc_id").with_sum_before(before=F.col("size"))
     totals = in_line.groupBy("source").agg(F.min("before").alias("source_start"), F.sum("size").alias("total"))
     sources, slots = _timetable(_with_lanes(totals, weights))
-    periods = _periods_in_mix(sources, block_chars, max_shortfall)
 
     blocks = (
         in_line.join(broadcast_if(can_broadcast(sources), sources), "source", "left")
@@ -91,7 +98,7 @@ def schedule_sources(
         .join(F.broadcast(slots), "in_period", "left")
         .withColumn("slot", F.expr("lane_block DIV parts * period + slot"))
     )
-    return blocks.select(
+    placed = blocks.select(
         "doc_id",
         "source",
         "size",
@@ -101,8 +108,8 @@ def schedule_sources(
         F.expr("((block + 1) * seats * period + parts - 1) DIV parts").alias("deadline"),
         "slot",
         (F.col("slot") * block_chars + F.col("offset") % block_chars).alias("position"),
-        (_periods_for(F.col("block")) < periods).eqNullSafe(True).alias("in_mix"),
     )
+    return placed.withColumn("in_mix", _starts_within(placed, share))
 
 
 def apply_schedule(docs: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -158,14 +165,13 @@ def _in_lowest_terms(claims: list[int] | list[float]) -> list[int]:
     return [claim // divisor for claim in claims]
 
 
-def _periods_for(n_blocks: Column) -> Column:
-    """How many periods it takes to place so many of a source's blocks."""
-    return n_blocks * F.col("seats") / F.col("parts")
-
-
-def _periods_in_mix(sources: DataFrame, block_chars: int, max_shortfall: float) -> float:
-    lasting = sources.withColumn("lasts", _periods_for(F.expr(f"(total - 1) DIV {block_chars} + 1")))
-    # Decimals add up to the same in any order.
-    own_parts = (F.col("parts") / F.col("seats")).cast("decimal(24, 15)")
-    in_order = Blocks.of_rows(lasting, "lasts", "source").with_sum_before(dry=own_parts)
-    return in_order.where(F.col("dry") <= max_shortfall * F.col("period")).agg(F.max("lasts")).first()[0] or 0.0
+def _starts_within(placed: DataFrame, share: float) -> Column:
+    """Whether a document has a place, and less than `share` of all placed text comes before it."""
+    has_place = F.col("position").isNotNull()
+    if share == 1:
+        return has_place
+    sizes = placed.where(has_place).select("position", "size")
+    in_order = Blocks.of_rows(sizes, "position").with_sum_before(before=F.col("size"))
+    total = in_order.agg(F.sum("size")).first()[0]
+    last = in_order.where(F.col("before") / F.lit(total) < share).agg(F.max("position")).first()[0]
+    return has_place & (F.col("position") <= F.lit(last))

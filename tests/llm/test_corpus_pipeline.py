@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -44,9 +46,12 @@ def test_each_filter_drops_what_it_is_for_and_nothing_else(outputs):
     assert rows_of(outputs["decontamination"]) == rows_of(documents(outputs["documents"].sparkSession, CLEAN + ODD))
 
 
-def test_the_mix_thins_out_the_largest_source_and_keeps_all_columns(outputs):
-    kept = dict(outputs["mixing"].groupBy("source").count().collect())
-    assert kept["rare"] == 20 and 2.5 < kept["hot"] / kept["rare"] < 3.8
+def test_the_mix_holds_back_the_largest_source_and_keeps_all_rows_and_columns(outputs):
+    source_of = dict(outputs["mixing"].select("doc_id", "source").collect())
+    sources = [source_of[row.doc_id] for row in outputs["token_ids"].orderBy("start").collect()]
+    early = Counter(sources[: len(sources) - sources[::-1].index("rare")])
+    assert early["rare"] == 20 and 2.5 < early["hot"] / early["rare"] < 3.8
+    assert rows_of(outputs["mixing"]) == rows_of(outputs["decontamination"])
     assert outputs["mixing"].columns == outputs["documents"].columns
 
 
