@@ -4,6 +4,9 @@ Texts are read as runs of letters, digits and non-ASCII characters, with A-Z in
 about an item's size slide over each document one word at a time. Where a window's SimHash lies within
 a radius of an item's, the passage of exactly the item's size is compared with it by weighted Jaccard
 similarity. Shingles that many items of the whole benchmark share, such as the wording of a question, weigh less.
+
+A text that is shorter than an item has no such passage, and is compared with the item as a whole. These pairs are
+found through the item's rarest shingles instead of fingerprints, so none that reaches the threshold is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from moodstream.llm.arrays import portions
+from moodstream.llm.arrays import portions, ranges
 from moodstream.llm.corpus import lookup_side, whole_text
 from moodstream.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 from moodstream.llm.tasks import column_function
@@ -114,6 +117,14 @@ class ItemIndex:
             fingerprints, owners, offsets = map(np.array, zip(*rows))
             self._by_size[size] = HammingIndex(fingerprints, matching.radius), owners, offsets
 
+        self._lengths = np.diff(bounds)[usable]
+        self._totals = np.array([self.weights(own).sum() for own in self._items])
+        keys = list(self._rarest_shingles(*np.unique(hashes, return_counts=True)))
+        listed = np.concatenate([hashes[:0], *keys])
+        order = listed.argsort()
+        self._keys = listed[order]
+        self._key_owners = np.repeat(np.arange(len(keys), dtype=np.int32), [len(own) for own in keys])[order]
+
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         """The weight of each shingle."""
         return self._weights.take((shingles >> (64 - _WEIGHT_BITS)).view(np.int64))
@@ -130,7 +141,7 @@ class ItemIndex:
         words = split_words(texts, LETTERS_AND_DIGITS)
         hashes, bounds = words.shingles(self._matching.shingle_words)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for text, item, start in sorted(set(self._candidates(hashes, bounds))):
+        for text, item, start in sorted({*self._candidates(hashes, bounds), *self._short_candidates(hashes, bounds)}):
             so_far = best[text].get(item, (0,))[-1]
             if so_far < 1:
                 passage = hashes[bounds[text] : bounds[text + 1]][max(start, 0) : start + len(self._items[item])]
@@ -155,6 +166,27 @@ class ItemIndex:
                     found = np.column_stack([texts, owners[entries], starts - bounds[texts] - offsets[entries]])
                     yield from map(tuple, found[starts + size <= bounds[texts + 1]].tolist())
 
+    def _short_candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """A text, a longer item and word 0, if the text weighs enough and holds one of the item's rarest shingles."""
+        lengths = np.diff(bounds)
+        short = np.flatnonzero(lengths < self._lengths.max(initial=0))
+        shingles, holders = hashes[ranges(bounds[short], lengths[short])], np.repeat(short, lengths[short])
+        totals = np.bincount(holders, self.weights(shingles))
+        for first in range(0, len(shingles), _WINDOWS_AT_ONCE):
+            some = slice(first, first + _WINDOWS_AT_ONCE)
+            starts, ends = (self._keys.searchsorted(shingles[some], side) for side in ("left", "right"))
+            texts, items = np.repeat(holders[some], ends - starts), self._key_owners[ranges(starts, ends - starts)]
+            heavy = totals[texts] / self._totals[items] >= self._matching.threshold
+            possible = heavy & (lengths[texts] < self._lengths[items])
+            yield from zip(texts[possible].tolist(), items[possible].tolist(), itertools.repeat(0))
+
+    def _rarest_shingles(self, shingles: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """For each item, so many of its rarest shingles that all the others together stay below the threshold."""
+        for own, total in zip(self._items, self._totals):
+            commonest_first = own[np.argsort(-counts[shingles.searchsorted(own)])]
+            reached = self.weights(commonest_first).cumsum() / total >= self._matching.threshold
+            yield np.unique(commonest_first[reached])
+
 
 def _even_weights() -> np.ndarray:
     return np.full(2**_WEIGHT_BITS, MAX_WEIGHT, np.uint8)
@@ -197,10 +229,11 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _benchmark_parts(benchmark: DataFrame, matching: Matching, max_index_bytes: int) -> Iterator[list[Row]]:
-    # An item has two fingerprints, and at most one eight-byte shingle for every two bytes of its text.
+    # An item has two fingerprints, and at most one shingle for every two bytes of its text. A shingle takes eight
+    # bytes, and twelve more if it is among the item's rarest.
     per_item = 2 * HammingIndex.bytes_per_fingerprint(matching.radius)
     in_order = _items(benchmark).orderBy("item_id", "text").toLocalIterator(prefetchPartitions=True)
-    return portions(in_order, lambda item: per_item + 4 * len(item.text), max_index_bytes)
+    return portions(in_order, lambda item: per_item + 10 * len(item.text), max_index_bytes)
 
 
 def _digest() -> Column:

@@ -8,6 +8,7 @@ import pytest
 from moodstream.llm import queries
 from moodstream.llm.decontamination import ItemIndex, Matching, drop_contaminated, find_contamination, shingle_weights
 from moodstream.llm.simhash import HammingIndex, window_fingerprints
+from moodstream.llm.words import LETTERS_AND_DIGITS, split_words
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, plain_words, prose, recorded_rows, shingles
@@ -65,6 +66,29 @@ def test_nearly_all_edited_items_above_the_threshold_are_found_with_their_exact_
     assert found >= 0.9 * expected > 60
 
 
+def test_a_document_that_is_an_item_less_its_last_word_is_dropped(spark):
+    items, docs = benchmark(spark, [(7, prose(8, 38))]), documents(spark, [(1, prose(8, 37)), (2, prose(8, 20))])
+    assert rows_of(find_contamination(docs, items).drop("matches")) == [(1, True, 36 / 37), (2, False, 0)]
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [2]
+
+
+@pytest.mark.parametrize("lightest", [4, 1], ids=["even weights", "uneven weights"])
+def test_a_text_shorter_than_an_item_matches_exactly_if_it_reaches_the_threshold(lightest):
+    weights, outcomes = np.random.default_rng(2).integers(lightest, 5, 2**22, np.uint8), Counter()
+    index = ItemIndex([(number, item.encode()) for number, item in ITEMS.items()], Matching(), weights)
+    for number, item in ITEMS.items():
+        words = item.split()
+        cuts = [cut for cut in itertools.product({0, 1, len(words) // 10, len(words) // 5}, repeat=2) if any(cut)]
+        texts = pa.array([" ".join(words[front : len(words) - back]).encode() for front, back in [(0, 0), *cuts]])
+        hashes, bounds = split_words(texts, LETTERS_AND_DIGITS).shingles(2)
+        own, *parts = np.split(hashes, bounds[1:-1])
+        for part, found in zip(parts, index.matches(texts[1:])):
+            similarity = index.similarity(part, own)
+            assert found == [(number, 0, len(part) + 1, similarity)] * (similarity >= 0.8)
+            outcomes[bool(found)] += 1
+    assert min(outcomes[True], outcomes[False]) > 100
+
+
 def test_wording_that_many_items_share_counts_for_less(spark):
     wording = prose(5, 40)
     items = {number: f"{wording} {prose(number, 4)} end{number}" for number in range(10, 90)}
