@@ -3,6 +3,7 @@
 Each bit is predicted in four steps:
 
 1. Five predictors look up how often a 0 and a 1 followed the last 0 to 4 bytes and the byte's earlier bits.
+   Each context that is counted in a slot sets two of its 16 marks. One that misses a mark there was never seen.
 2. A mixer adds up their log odds. A gate picks its weights by the bit's place and by how well the two
    longest contexts are known.
 3. An adaptive probability map corrects the sum, given the byte's earlier bits.
@@ -23,6 +24,9 @@ import numpy as np
 from moodstream.llm.arrays import portions, runs
 
 ORDER = 4
+CHECK_BITS = 8
+# For each value of the hash bits that follow those of a context's slot, the marks that it sets.
+MARKS = np.array([1 << check // 16 | 1 << check % 16 for check in range(2**CHECK_BITS)], np.uint16).view(np.int16)
 
 # This byte never occurs in UTF-8. It is the context of a text's first bytes, and is coded after its last.
 _EDGE = b"\xff"
@@ -68,11 +72,15 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The counts of 0 and 1 per hashed context, the gated weights, and the probability map."""
+    """The counts of 0 and 1 per hashed context, the gated weights, the probability map, and each slot's marks.
+
+    Without `marks`, every context reads the counts of its slot.
+    """
 
     counts: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((_PREDICTORS, _LEVELS**2 * 8), 0.2, np.float32))
     corrections: np.ndarray = field(default_factory=lambda: np.zeros(256 * _KNOTS, np.float32))
+    marks: np.ndarray = field(default_factory=lambda: np.full(1, ~0, np.int16))
 
     def learn(self, grams: np.ndarray, occurrences: np.ndarray) -> None:
         """Adapt the weights and the map to grams that are part of the counts, each predicted as if it were not."""
@@ -129,8 +137,10 @@ class ContextMixer:
     def _predict(self, grams: np.ndarray, leave_out: bool = False) -> _Prediction:
         last_bytes = grams.astype(np.uint8)
         bits = _BITS[last_bytes].ravel().astype(np.float32)
-        counts = self.counts.take(_slots(grams, len(self.counts).bit_length() - 1), axis=0)
-        zeros, ones = counts[..., 0] + _PRIOR_COUNT, counts[..., 1] + _PRIOR_COUNT
+        slots, checks = _slots(grams, len(self.counts).bit_length() - 1)
+        counts = self.counts.take(slots, axis=0)
+        known = MARKS.take(checks) & ~self.marks.take(slots, mode="clip") == 0
+        zeros, ones = counts[..., 0] * known + _PRIOR_COUNT, counts[..., 1] * known + _PRIOR_COUNT
         if leave_out:
             zeros, ones = zeros - (1 - bits), ones - bits
         inputs = np.log(ones / zeros)
@@ -152,19 +162,23 @@ def count_grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def count_cells(grams: np.ndarray, table_bits: int) -> np.ndarray:
-    """A row per gram: the cells of the flattened `ContextMixer.counts` to which each occurrence adds 1."""
-    cells = _slots(grams, table_bits) * 2 + _BITS[grams.astype(np.uint8)].ravel()
+    """A row per gram: the cells of the flattened `ContextMixer.counts` to which each occurrence adds 1.
+
+    Each cell's number is followed by the `CHECK_BITS` of its context.
+    """
+    slots, checks = _slots(grams, table_bits)
+    cells = (slots * 2 + _BITS[grams.astype(np.uint8)].ravel()) << CHECK_BITS | checks
     return cells.T.reshape(len(grams), 8 * _PREDICTORS)
 
 
-def _slots(grams: np.ndarray, table_bits: int) -> np.ndarray:
-    """A row per predictor with the slot of each bit of each gram."""
+def _slots(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row per predictor with the slot of each bit of each gram, and the same with its check bits."""
     contexts = ((grams >> 8) & ((1 << 8 * _ORDERS) - 1) | (_ORDERS + 1) << 8 * ORDER) * _SPREAD
     slots = np.repeat(contexts ^ (contexts >> 32), 8, axis=1)
     slots += _EARLIER_BITS[grams.astype(np.uint8)].ravel()
     slots *= _SPREAD
-    slots >>= 64 - table_bits
-    return slots.view(np.int64)
+    slots >>= 64 - table_bits - CHECK_BITS
+    return slots.view(np.int64) >> CHECK_BITS, slots.view(np.int64) & 2**CHECK_BITS - 1
 
 
 def _piece_groups(texts: list[bytes]) -> Iterator[list[_Piece]]:

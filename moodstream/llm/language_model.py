@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.arrays import portions
-from moodstream.llm.context_mixing import ContextMixer, count_cells, count_grams
+from moodstream.llm.context_mixing import CHECK_BITS, MARKS, ContextMixer, count_cells, count_grams
 from moodstream.llm.corpus import whole_text
 from moodstream.llm.tasks import column_function, map_batches, text_slices
 from moodstream.sources.scratch import written
@@ -53,8 +53,9 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, table_bits: int | None = None, as_words: bool = False) -> LanguageModel:
     """Learn from every byte of every text.
 
-    The model takes `8 * 2**table_bits` bytes in every task. Without `table_bits`, the table grows with the number
-    of distinct grams, up to 128 MB. In a fuller table more contexts share a slot, but none is left out.
+    The model takes `10 * 2**table_bits` bytes in every task. Without `table_bits`, the table grows with the number
+    of distinct grams, up to 160 MB. In a fuller table more contexts share a slot, but none is left out.
+    Check bits tell an unseen context from those in its slot, less surely the more of them there are.
 
     Grams are counted exactly over all rows, and the hashed counts follow from those. The distinct grams are
     then dealt out by hash to online learners, whose weights are averaged, so partitioning has no effect.
@@ -66,11 +67,8 @@ def train_language_model(docs: DataFrame, table_bits: int | None = None, as_word
     grams = written(_totals(map_batches(texts, partial(_count_grams, as_words), "key bigint, count bigint")))
     n_grams = grams.count()
     table_bits = table_bits or min((max(n_grams, 1) * _SLOTS_PER_GRAM).bit_length(), _MAX_CHOSEN_BITS)
-    cells = _totals(map_batches(grams, partial(_count_cells, table_bits), "key int, count bigint"))
-    filled = cells.select("key", F.col("count").cast("float")).toArrow()
-    counts = np.zeros((2**table_bits, 2), np.float32)
-    counts.ravel()[filled["key"].to_numpy()] = filled["count"].to_numpy()
-    return LanguageModel(_learned(grams, n_grams, counts) if n_grams else ContextMixer(counts), as_words)
+    untrained = _counted(grams, table_bits)
+    return LanguageModel(_learned(grams, n_grams, untrained) if n_grams else untrained, as_words)
 
 
 def with_language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -84,15 +82,28 @@ def with_language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFra
     return docs.withColumn("score", scores).withColumns({name: F.col("score")[name] for name in names})
 
 
-def _learned(grams: DataFrame, n_grams: int, counts: np.ndarray) -> ContextMixer:
-    shared_counts, untrained = grams.sparkSession.sparkContext.broadcast(counts), ContextMixer(counts)
+def _counted(grams: DataFrame, table_bits: int) -> ContextMixer:
+    checked = map_batches(grams, partial(_count_cells, table_bits), "key bigint, count bigint")
+    own_marks = F.lit(MARKS)[(F.col("key") % 2**CHECK_BITS).cast("int")]
+    by_cell = checked.groupBy(F.shiftright("key", CHECK_BITS).cast("int").alias("cell"))
+    filled = by_cell.agg(F.sum("count").cast("float").alias("count"), F.bit_or(own_marks).alias("marks")).toArrow()
+    counts, marks = np.zeros((2**table_bits, 2), np.float32), np.zeros(2**table_bits, np.int16)
+    for batch in filled.to_batches():
+        cells = batch["cell"].to_numpy()
+        counts.ravel()[cells] = batch["count"].to_numpy()
+        np.bitwise_or.at(marks, cells // 2, batch["marks"].to_numpy())
+    return ContextMixer(counts, marks=marks)
+
+
+def _learned(grams: DataFrame, n_grams: int, untrained: ContextMixer) -> ContextMixer:
+    shared_counts = grams.sparkSession.sparkContext.broadcast({"counts": untrained.counts, "marks": untrained.marks})
     turn = F.xxhash64("key")
     dealt = grams.withColumns({"turn": turn, "learner": F.pmod(turn, math.ceil(n_grams / _GRAMS_PER_LEARNER))})
     learned = dealt.groupBy("learner").applyInArrow(lambda own: _learn(shared_counts, own), "place bigint, value float")
     averages = learned.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("float").alias("value"))
     weights, corrections = np.split(averages.toArrow().sort_by("place")["value"].to_numpy(), [untrained.weights.size])
     shared_counts.destroy()
-    return ContextMixer(counts, weights.reshape(untrained.weights.shape), corrections)
+    return replace(untrained, weights=weights.reshape(untrained.weights.shape), corrections=corrections)
 
 
 def _totals(counts: DataFrame) -> DataFrame:
@@ -125,7 +136,7 @@ def _count_cells(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _learn(counts: Broadcast, grams: pa.Table) -> pa.Table:
-    grams, learner = grams.sort_by("turn"), ContextMixer(counts.value)
+    grams, learner = grams.sort_by("turn"), ContextMixer(**counts.value)
     learner.learn(grams["key"].to_numpy().view(np.uint64), grams["count"].to_numpy())
     values = np.concatenate([learner.weights.ravel(), learner.corrections])
     return pa.table({"place": np.arange(len(values)), "value": values})

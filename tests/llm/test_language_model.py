@@ -78,6 +78,15 @@ def test_the_table_grows_with_the_corpus_so_that_few_contexts_share_a_slot(spark
     assert all(0.1 < counts.any(axis=1).mean() < 0.6 for counts in (small, large))
 
 
+def test_in_a_full_table_unseen_contexts_read_as_unseen_and_seen_ones_keep_their_counts(spark):
+    mixer = train_language_model(documents(spark, TRAINING), table_bits=14).mixer
+    assert mixer.counts.any(axis=1).mean() > 0.8
+    unseen = np.random.default_rng(0).integers(2**40, size=2_000, dtype=np.uint64)
+    assert (mixer._predict(unseen).inputs[-1] == 0).mean() > 0.8
+    seen, _ = next(context_mixing.count_grams([(text or "").encode() for _, text in TRAINING]))
+    assert np.array_equal(mixer._predict(seen).inputs, ContextMixer(mixer.counts)._predict(seen).inputs)
+
+
 def test_a_saved_model_scores_alike(model):
     restored = LanguageModel.from_bytes(LanguageModel(model.mixer, as_words=True).to_bytes())
     assert restored.as_words is True
