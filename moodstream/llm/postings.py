@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +63,13 @@ class Postings:
         packed = {name: _unpacked(row[name], kind) for name, kind in _PACKED.items()}
         return cls(row["terms"].values, row["sizes"].values.to_numpy(), **packed)
 
-    def terms_by_document(self, numbers: np.ndarray) -> list[np.ndarray]:
-        """For each document, the `numbers` of its terms. Terms with a negative number are left out."""
+    @cached_property
+    def terms_by_document(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places in `terms` of each document's terms, and their bounds."""
         pairs = np.left_shift(self.docs, 32, dtype=np.int64)
-        pairs |= np.repeat(numbers, self.sizes)
+        pairs |= np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         pairs.sort()
-        return np.split(pairs.astype(np.int32), np.searchsorted(pairs, np.arange(len(self.ids)) << 32))[1:]
+        return pairs.astype(np.int32), np.searchsorted(pairs, np.arange(len(self.ids) + 1) << 32)
 
     def to_row(self) -> dict:
         """The columns of `SCHEMA`, with one value each."""

@@ -27,7 +27,7 @@ from moodstream.sources.scratch import written
 
 SHARD_WORDS = 4_500_000
 
-_BLOCK_BYTES = 16 * 2**20
+_BLOCK_BYTES = 24 * 2**20
 _MAX_SHARDS_PER_TASK = 32
 _HITS = "query_id bigint, doc_id bigint, score double"
 _ONE_ROW_PER_FILE = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": "false"}
@@ -100,9 +100,11 @@ def _with_frequencies(blocks: DataFrame, index: SearchIndex) -> DataFrame:
 
 def _search(ranking: Bm25, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     best: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+    key = None
     for batch in batches:
         for shard, block in zip(batch["shard"], batch["block"]):
-            queries, key = Postings.from_row(block), block["block_id"].as_py()
+            if block["block_id"].as_py() != key:
+                queries, key = Postings.from_row(block), block["block_id"].as_py()
             if key not in best:
                 shape = len(queries.ids), k
                 best[key] = queries.ids.copy(), np.zeros(shape), np.zeros(shape, np.int64)
@@ -116,9 +118,11 @@ def _search_shard(
     ranking: Bm25, postings: Postings, queries: Postings, frequencies: pa.Array, scores: np.ndarray, ids: np.ndarray
 ) -> None:
     in_shard = pc.index_in(queries.terms, value_set=postings.terms).fill_null(-1).to_numpy()
+    if in_shard.max() < 0:
+        return
     # Terms that no query holds keep a frequency of 0. Their lists are never read.
     known = np.zeros(len(postings.terms))
     known[in_shard[in_shard >= 0]] = frequencies.to_numpy()[in_shard >= 0]
     shard = ScoredShard(postings, ranking.impacts(postings, known))
-    for query, terms in enumerate(queries.terms_by_document(in_shard)):
-        shard.improve(terms, scores[query], ids[query])
+    terms, starts = queries.terms_by_document
+    shard.improve_all(in_shard[terms], starts, scores, ids)

@@ -4,25 +4,43 @@ A document is scored in full only if an upper bound of its score reaches the k-t
 by the maximum of each long list, then by the maximum of the block of that list in which the document lies.
 A short list is so sparse that each posting is a block of its own. Where the paper moves cursors one document
 at a time, the same tests are made here on arrays of documents, the highest bounds first.
+
+Queries come in groups, and the block maxima are added up for a whole group by one product of matrices.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from moodstream.llm.arrays import binary_array, bounds_of
+from moodstream.llm.arrays import binary_array, bounds_of, flat_bytes, owners
 from moodstream.llm.postings import Postings
+from moodstream.llm.tasks import row_slices
 
 # A term's share of a score is rounded up to a whole number of these. Sums are then exact in any order,
 # so bounds hold to the last bit and equal texts tie in whichever shards they lie.
 SCORE_UNIT = 2.0**-24
 
-BLOCK_DOCS = 4
-LONG_LIST_SHARE = 1 / 8
+# Short documents score little, so several share a block, with at most this many words between them.
+BLOCK_WORDS = 700
+MAX_BLOCK_DOCS = 8
+LONG_LIST_SHARE = 1 / 20
+
+_FIRST_STEP = 24
+_TILE_BLOCKS = 256
+
+# A 32-bit float holds two whole numbers of this many bits exactly, so one product adds up two blocks at a time.
+_SUM_BITS = 12
 
-_FIRST_STEP = 64
+# These bound a task's memory, whatever the lengths of the texts.
+_MAX_LONG_LISTS = 2**_SUM_BITS // 2
+_MAX_LONG_IMPACTS = 2**24
+_BOUNDS_AT_ONCE = 2**22
+_IMPACTS_AT_ONCE = 2**20
+_POSTINGS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -49,55 +67,126 @@ class ScoredShard:
     """A shard's lists with their impacts, and the block maxima of the long ones."""
 
     def __init__(self, postings: Postings, impacts: np.ndarray):
-        n_docs, bounds = len(postings.ids), bounds_of(postings.sizes)
-        long_terms = np.flatnonzero(postings.sizes > max(n_docs * LONG_LIST_SHARE, BLOCK_DOCS))
+        n_docs, bounds, impacts = len(postings.ids), bounds_of(postings.sizes), impacts.astype(np.int64)
         self._ids = postings.ids
+        self._sizes = postings.sizes
+        self._list_max = np.maximum.reduceat(impacts, bounds[:-1])
+
+        long_terms = np.flatnonzero(postings.sizes > max(n_docs * LONG_LIST_SHARE, MAX_BLOCK_DOCS))
+        longest = np.argsort(-postings.sizes[long_terms])
+        long_terms = long_terms[longest[: min(_MAX_LONG_LISTS, _MAX_LONG_IMPACTS // n_docs)]]
         self._long_row = np.full(len(postings.sizes), -1, np.int32)
         self._long_row[long_terms] = np.arange(len(long_terms))
-        self._long = np.zeros((n_docs, len(long_terms)))
+        greatest = int(self._list_max[long_terms].max(initial=0))
+        self._long = np.zeros((n_docs, len(long_terms)), np.min_scalar_type(greatest))
         for row, term in enumerate(long_terms):
             span = slice(bounds[term], bounds[term + 1])
             self._long[postings.docs[span], row] = impacts[span]
-        block_max = np.maximum.reduceat(self._long, np.arange(0, n_docs, BLOCK_DOCS))
-        self._list_max = block_max.max(axis=0)
-        # Bounds need not be tight to the last bit, and 16-bit ones are four times as quick to add up.
-        self._bound_unit = np.ceil(self._list_max.sum() / 2**15)
-        bound_type = np.min_scalar_type(2**15 + len(long_terms))
-        self._block_max = np.ceil(block_max.T / self._bound_unit).astype(bound_type, order="C")
+        self._maxima = _BlockMaxima(self._long, postings.lengths)
 
         # A posting is one number, with its document above its impact, so a list is fetched in one piece.
         self._impact_bits = 63 - n_docs.bit_length()
-        packed = np.left_shift(postings.docs, self._impact_bits, dtype=np.int64)
-        np.add(packed, impacts, out=packed, dtype=np.int64, casting="unsafe")
-        self._lists = binary_array(packed, bounds).to_numpy(zero_copy_only=False)
+        impacts += np.left_shift(postings.docs, self._impact_bits, dtype=np.int64)
+        self._lists = binary_array(impacts, bounds)
 
     def improve(self, terms: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray) -> int:
         """Update a query's best hits, in which a score of 0 is a free place. Return how many documents it scored."""
-        rows = self._long_row.take(terms)
-        from_short, rows = self._sums(terms[rows < 0]), rows[rows >= 0]
-        if from_short.max() + self._list_max.take(rows).sum() < max(best_scores[-1], 1):
-            return 0
-        from_long = self._block_max.take(rows, 0).sum(0, self._block_max.dtype) * self._bound_unit
-        bounds = from_short + from_long.repeat(BLOCK_DOCS)[: len(from_short)]
-        docs = (bounds >= max(best_scores[-1], 1)).nonzero()[0]
-        in_query = np.bincount(rows, minlength=len(self._list_max)).astype(float)
+        return self.improve_all(terms, bounds_of([len(terms)]), best_scores[None], best_ids[None])
+
+    def improve_all(self, terms: np.ndarray, starts: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray) -> int:
+        """`improve` many queries, each with its part of `terms` and its row of hits. Negative terms match nothing."""
+        scored, width = 0, len(self._ids) + MAX_BLOCK_DOCS * _TILE_BLOCKS
+        for group in row_slices(np.arange(len(starts)) * width + starts, _BOUNDS_AT_ONCE):
+            edges = starts[group.start : group.stop + 1]
+            own = terms[edges[0] : edges[-1]]
+            scored += self._improve_group(*_kept(own, edges - edges[0], own >= 0), best_scores[group], best_ids[group])
+        return scored
+
+    def _improve_group(self, terms: np.ndarray, starts: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> int:
+        hopeful = np.diff(bounds_of(self._list_max.take(terms))[starts]) >= np.maximum(scores[:, -1], 1)
+        sizes, queries = np.diff(starts), hopeful.nonzero()[0]
+        terms, starts = terms[hopeful.repeat(sizes)], bounds_of(sizes[hopeful])
+        rows = self._long_row.take(terms).astype(np.intp)
+        short_postings = self._postings(*_kept(terms, starts, rows < 0))
+        rows, row_starts = _kept(rows, starts, rows >= 0)
+        long_levels = self._maxima.sums(rows, row_starts)[:, : len(self._ids)]
+        each = zip(queries.tolist(), pairwise(row_starts.tolist()), short_postings, long_levels)
+        return sum(
+            self._score_pivots(packed, rows[start:stop], levels, scores[query], ids[query])
+            for query, (start, stop), packed, levels in each
+        )
+
+    def _score_pivots(
+        self, packed: np.ndarray, rows: np.ndarray, levels: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray
+    ) -> int:
+        """Improve one query, given the postings of its short lists, its long lists and their sums of levels."""
+        unit = self._maxima.unit
+        bounds = levels.astype(np.int64)
+        bounds *= unit
+        np.add.at(bounds, packed >> self._impact_bits, packed)
+        bounds &= 2**self._impact_bits - 1
+        docs = (bounds >= max(int(best_scores[-1]), 1)).nonzero()[0]
         step, scored = max(_FIRST_STEP, len(best_ids)), 0
         while len(docs):
+            step = min(step, _IMPACTS_AT_ONCE // (len(rows) + 1))
             if len(docs) > step:
                 docs = docs.take(bounds.take(docs).argpartition(-step))
             docs, pivots = docs[:-step], docs[-step:]
-            scores = from_short.take(pivots) + self._long.take(pivots, 0) @ in_query
+            from_long = np.add.reduce(self._long.take((pivots * self._long.shape[1])[:, None] + rows), 1, np.int64)
+            scores = bounds.take(pivots) - levels.take(pivots) * unit + from_long
             _admit(scores, self._ids.take(pivots), best_scores, best_ids)
-            docs = docs[bounds.take(docs) >= best_scores[-1]]
-            step, scored = step * 8, scored + len(pivots)
+            if len(docs):
+                docs = docs[bounds.take(docs) >= best_scores[-1]]
+            step, scored = step * 4, scored + len(pivots)
         return scored
 
-    def _sums(self, terms: np.ndarray) -> np.ndarray:
-        """What the lists of some terms add to the score of each document."""
-        packed = np.frombuffer(b"".join(self._lists.take(terms).tolist()), np.int64)
-        sums = np.zeros(len(self._long), np.int64)
-        np.add.at(sums, packed >> self._impact_bits, packed)
-        return (sums & 2**self._impact_bits - 1).astype(float)
+    def _postings(self, terms: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, the postings of all its terms."""
+        places = bounds_of(self._sizes.take(terms))[starts]
+        for some in row_slices(places, _POSTINGS_AT_ONCE):
+            fetched = flat_bytes(self._lists.take(terms[starts[some.start] : starts[some.stop]]))[0].view(np.int64)
+            for start, stop in pairwise((places[some.start : some.stop + 1] - places[some.start]).tolist()):
+                yield fetched[start:stop]
+
+
+class _BlockMaxima:
+    """The greatest impact of each long list in each block, rounded up to whole levels of `unit`.
+
+    Documents are cut into tiles with the same number of blocks, and a tile's documents are dealt to its blocks in turn.
+    """
+
+    def __init__(self, impacts: np.ndarray, lengths: np.ndarray):
+        self._depths, tiles, start = [], [], 0
+        while start < len(lengths):
+            depths = range(2, MAX_BLOCK_DOCS + 1)
+            depth = 1 + sum(n * lengths[start : start + n * _TILE_BLOCKS].max() <= BLOCK_WORDS for n in depths)
+            tile = np.zeros((_TILE_BLOCKS, impacts.shape[1]), impacts.dtype)
+            for _ in range(depth):
+                dealt, start = impacts[start : start + _TILE_BLOCKS], start + _TILE_BLOCKS
+                tile[: len(dealt)] = np.maximum(tile[: len(dealt)], dealt)
+            tiles.append(tile)
+            self._depths.append(depth)
+        maxima = np.concatenate(tiles)
+        # Rounding up adds less than one level for each list, and all lists of a block together must fit the bits.
+        room = 2**_SUM_BITS - 1 - np.count_nonzero(maxima, 1)
+        self.unit = (maxima.sum(1, np.int64) // room).max() + 1
+        low, high = (np.ceil(half / self.unit).astype(np.float32) for half in np.split(maxima, 2))
+        self._pairs = (low + high * 2**_SUM_BITS).T
+
+    def sums(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each query and document, the most levels that the query's lists add to the score."""
+        held = np.zeros((len(starts) - 1, len(self._pairs)), np.float32)
+        held[owners(starts), rows] = 1
+        pairs = (held @ self._pairs).astype(np.int32)
+        sums = np.hstack([pairs & 2**_SUM_BITS - 1, pairs >> _SUM_BITS], dtype=np.uint16, casting="unsafe")
+        by_tile = sums.reshape(len(held), len(self._depths), _TILE_BLOCKS).repeat(self._depths, 1)
+        return by_tile.reshape(len(held), sum(self._depths) * _TILE_BLOCKS)
+
+
+def _kept(values: np.ndarray, starts: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marked values of some lists, and where each list then starts."""
+    places = keep.nonzero()[0]
+    return values.take(places), places.searchsorted(starts)
 
 
 def _admit(scores: np.ndarray, ids: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray) -> None:

@@ -5,6 +5,7 @@ A word is a run of letters or digits in any script, and letter case never matter
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,12 @@ POSTING_FIELDS = ("word", "point_id", "uses", "first_position", "text_words")
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+# Spark sizes tasks by the compressed bytes of a shuffle, but in memory a text's postings take tens of times its size.
+INDEXING_TASK_BYTES = 4 * 2**20
+
+_LEAST_TASK_BYTES = 2**16
+_LEAST_TEXT_BYTES = 16
+
 
 def search_posts(points: DataFrame, terms: str | Sequence[str], polarity: str | None = None) -> DataFrame:
     """The points, of one polarity tag if given, whose text has every word of `terms`. No words match nothing."""
@@ -117,13 +124,21 @@ def ranked_search(
     return best.select("search_id", "place", "point_id", "relevance")
 
 
-def postings(points: DataFrame, *carried: str) -> DataFrame:
+def postings(points: DataFrame, *carried: str, tasks: int | None = None) -> DataFrame:
     """`POSTING_FIELDS` and the `carried` columns for each distinct word of each point. Repeated rows count once.
 
     Texts are smaller than their postings, so it is they that are shuffled, and the counting needs no shuffle.
+    They are dealt to `tasks` tasks, by default as many as `indexing_tasks` finds.
     """
-    texts = points.select("point_id", "text", *carried).repartition("point_id").distinct()
-    return _counted(_occurrences(texts, *carried)).select(*POSTING_FIELDS, *carried)
+    texts = points.select("point_id", "text", *carried).repartition(tasks or indexing_tasks(points), "point_id")
+    return _counted(_occurrences(texts.distinct(), *carried)).select(*POSTING_FIELDS, *carried)
+
+
+def indexing_tasks(points: DataFrame, task_bytes: int = INDEXING_TASK_BYTES) -> int:
+    """Measure the texts, and say how many tasks leave each at most about `task_bytes` and keep the cores busy."""
+    size = points.agg(F.zeroifnull(F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))))).first()[0]
+    busy = min(points.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES + 1)
+    return max(math.ceil(size / task_bytes), busy)
 
 
 def search_words(terms: str | Sequence[str]) -> list[str]:

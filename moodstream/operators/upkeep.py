@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -119,19 +120,14 @@ def compact(store: Store, table: Table = POINTS, target_bytes: int = TARGET_FILE
     partitions: dict[tuple[str, ...], list[Folder]] = defaultdict(list)
     for folder in store.folders(table):
         partitions[folder.partition].append(folder)
-    files_wanted, merged = {}, []
+    sizes, merged = {}, []
     for partition, folders in partitions.items():
         if due := _outweighed(folders) if table.key else _fragmented(folders, target_bytes):
-            files_wanted["/".join(partition)] = math.ceil(usage_of(due).size / target_bytes)
+            sizes["/".join(partition)] = usage_of(due).size
             merged += due
-    if not merged:
-        return
-    rows = store.read(table, merged)
-    partition_name = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by))
-    file_number = F.pmod(F.xxhash64(*rows.columns), dictionary(files_wanted, "int")(partition_name))
-    tasks = max(math.ceil(usage_of(merged).size / target_bytes), store.spark.sparkContext.defaultParallelism)
-    arranged = rows.repartition(min(tasks, sum(files_wanted.values())), *table.partition_by, file_number)
-    store.commit(store.write(table, arranged, rebalance=False), merged)
+    if merged:
+        arranged = _dealt_by_file(store.read(table, merged), table, sizes, target_bytes)
+        store.commit(store.write(table, arranged, rebalance=False), merged)
 
 
 def file_counts(store: Store) -> DataFrame:
@@ -147,6 +143,20 @@ def file_counts(store: Store) -> DataFrame:
     return store.spark.createDataFrame(listed).groupBy(*partition).agg(F.sum("files").alias("files"))
 
 
+def _dealt_by_file(rows: DataFrame, table: Table, sizes: dict[str, int], target_bytes: int) -> DataFrame:
+    """Cut partitions of the given `sizes` into files, and deal those to the tasks in turn, the largest first.
+
+    A task sorts all of its rows at once. Unlike hashing, this never gives it two files of over half the target.
+    """
+    files = {name: math.ceil(size / target_bytes) for name, size in sizes.items()}
+    names = sorted(sizes, key=lambda name: sizes[name] / files[name], reverse=True)
+    first_files = dict(zip(names, accumulate((files[name] for name in names), initial=0)))
+    partition = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by))
+    within = F.pmod(F.xxhash64(*rows.columns), dictionary(files, "int")(partition)).cast("int")
+    tasks = max(math.ceil(2 * sum(sizes.values()) / target_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(tasks, sum(files.values())), dictionary(first_files, "int")(partition) + within)
+
+
 def _fragmented(folders: list[Folder], target_bytes: int) -> list[Folder]:
     """The folders of small files, if merging them would leave fewer files."""
     small = [folder for folder in folders if folder.size < folder.files * target_bytes / 2]

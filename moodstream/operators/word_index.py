@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.functions.sizing import MAX_BROADCAST_BYTES, broadcast_if, collect_if_small, total_bytes
-from moodstream.operators.search import POSTING_FIELDS, SavedSearches, postings, search_posts, search_words
+from moodstream.operators.search import (
+    INDEXING_TASK_BYTES,
+    POSTING_FIELDS,
+    SavedSearches,
+    indexing_tasks,
+    postings,
+    search_posts,
+    search_words,
+)
 from moodstream.schemas import MEASUREMENT
 from moodstream.sources.points import POINTS, point_folders, read_points, write_points
 from moodstream.sources.scratch import checkpointed_with
@@ -39,16 +47,20 @@ _MAX_WORDS_IN_FILTER = 10_000
 _NO_WORD = ""
 
 
-def refresh_index(store: Store) -> None:
-    """Index the folders of points that have no postings, and drop the postings of folders that are gone."""
+def refresh_index(store: Store, task_bytes: int = INDEXING_TASK_BYTES) -> None:
+    """Index the folders of points that have no postings, and drop the postings of folders that are gone.
+
+    A task counts or sorts the postings of about `task_bytes` of text, however many points there are.
+    """
     snapshot = store.snapshot()
     indexed, unindexed = _coverage(snapshot, snapshot.folders(POINTS))
     made = []
     if unindexed:
         points = snapshot.read(_POINTS_WITH_WRITE, unindexed).withColumnRenamed("write", "points_write")
         marks = points.select(*_SOURCE, F.lit(_NO_WORD).alias("word")).distinct()
-        entries = postings(points, "point_time", *_SOURCE).unionByName(marks, allowMissingColumns=True)
-        made = store.write(POSTINGS, entries.repartitionByRange(*_SOURCE, *POSTINGS.sort_by), rebalance=False)
+        tasks = indexing_tasks(points, task_bytes)
+        entries = postings(points, "point_time", *_SOURCE, tasks=tasks).unionByName(marks, allowMissingColumns=True)
+        made = store.write(POSTINGS, entries.repartitionByRange(tasks, *_SOURCE, *POSTINGS.sort_by), rebalance=False)
     store.commit(made, set(snapshot.folders(POSTINGS)) - indexed.keys())
 
 
