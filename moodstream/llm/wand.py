@@ -5,7 +5,8 @@ by the maximum of each long list, then by the maximum of the block of that list
 A short list is so sparse that each posting is a block of its own. Where the paper moves cursors one document
 at a time, the same tests are made here on arrays of documents, the highest bounds first.
 
-Queries come in groups, and the block maxima are added up for a whole group by one product of matrices.
+Queries come in groups. One product of matrices adds up the block maxima for a whole group, and the documents
+that pass the tests are scored and ranked for the whole group too.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from moodstream.llm.arrays import binary_array, bounds_of, flat_bytes, owners
+from moodstream.llm.arrays import binary_array, bounds_of, flat_bytes, owners, runs
 from moodstream.llm.postings import Postings
 from moodstream.llm.tasks import row_slices
 
@@ -38,9 +40,8 @@ _SUM_BITS = 12
 # These bound a task's memory, whatever the lengths of the texts.
 _MAX_LONG_LISTS = 2**_SUM_BITS // 2
 _MAX_LONG_IMPACTS = 2**24
-_BOUNDS_AT_ONCE = 2**22
-_IMPACTS_AT_ONCE = 2**20
-_POSTINGS_AT_ONCE = 2**19
+_BOUNDS_AT_ONCE = 2**21
+_IMPACTS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,6 @@ class ScoredShard:
     def __init__(self, postings: Postings, impacts: np.ndarray):
         n_docs, bounds, impacts = len(postings.ids), bounds_of(postings.sizes), impacts.astype(np.int64)
         self._ids = postings.ids
-        self._sizes = postings.sizes
         self._list_max = np.maximum.reduceat(impacts, bounds[:-1])
 
         long_terms = np.flatnonzero(postings.sizes > max(n_docs * LONG_LIST_SHARE, MAX_BLOCK_DOCS))
@@ -87,7 +87,7 @@ class ScoredShard:
         # A posting is one number, with its document above its impact, so a list is fetched in one piece.
         self._impact_bits = 63 - n_docs.bit_length()
         impacts += np.left_shift(postings.docs, self._impact_bits, dtype=np.int64)
-        self._lists = binary_array(impacts, bounds)
+        self._lists = binary_array(impacts, bounds).to_numpy(zero_copy_only=False)
 
     def improve(self, terms: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray) -> int:
         """Update a query's best hits, in which a score of 0 is a free place. Return how many documents it scored."""
@@ -107,46 +107,58 @@ class ScoredShard:
         sizes, queries = np.diff(starts), hopeful.nonzero()[0]
         terms, starts = terms[hopeful.repeat(sizes)], bounds_of(sizes[hopeful])
         rows = self._long_row.take(terms).astype(np.intp)
+        held = np.zeros((len(queries), self._long.shape[1]), bool)
+        long_rows, row_starts = _kept(rows, starts, rows >= 0)
+        held[owners(row_starts), long_rows] = True
+        levels = self._maxima.sums(held)[:, : len(self._ids)]
         short_postings = self._postings(*_kept(terms, starts, rows < 0))
-        rows, row_starts = _kept(rows, starts, rows >= 0)
-        long_levels = self._maxima.sums(rows, row_starts)[:, : len(self._ids)]
-        each = zip(queries.tolist(), pairwise(row_starts.tolist()), short_postings, long_levels)
-        return sum(
-            self._score_pivots(packed, rows[start:stop], levels, scores[query], ids[query])
-            for query, (start, stop), packed, levels in each
-        )
-
-    def _score_pivots(
-        self, packed: np.ndarray, rows: np.ndarray, levels: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray
-    ) -> int:
-        """Improve one query, given the postings of its short lists, its long lists and their sums of levels."""
-        unit = self._maxima.unit
-        bounds = levels.astype(np.int64)
-        bounds *= unit
-        np.add.at(bounds, packed >> self._impact_bits, packed)
-        bounds &= 2**self._impact_bits - 1
-        docs = (bounds >= max(int(best_scores[-1]), 1)).nonzero()[0]
-        step, scored = max(_FIRST_STEP, len(best_ids)), 0
-        while len(docs):
-            step = min(step, _IMPACTS_AT_ONCE // (len(rows) + 1))
-            if len(docs) > step:
-                docs = docs.take(bounds.take(docs).argpartition(-step))
-            docs, pivots = docs[:-step], docs[-step:]
-            from_long = np.add.reduce(self._long.take((pivots * self._long.shape[1])[:, None] + rows), 1, np.int64)
-            scores = bounds.take(pivots) - levels.take(pivots) * unit + from_long
-            _admit(scores, self._ids.take(pivots), best_scores, best_ids)
-            if len(docs):
-                docs = docs[bounds.take(docs) >= best_scores[-1]]
-            step, scored = step * 4, scored + len(pivots)
+        waiting = self._candidates(short_postings, levels, np.maximum(scores[queries, -1], 1).astype(np.int64))
+        step, scored = max(_FIRST_STEP, scores.shape[1]), 0
+        while waiting:
+            pivots, waiting = _most_promising(waiting, step)
+            asking = np.repeat([each.query for each in pivots], [len(each.docs) for each in pivots])
+            docs, in_full = (np.concatenate(column) for column in list(zip(*pivots))[1:])
+            in_full += self._long_scores(held, asking, docs) - levels[asking, docs] * self._maxima.unit
+            _admit(queries[asking], in_full, self._ids[docs], scores, ids)
+            waiting = [left for each in waiting if len((left := each.reaching(scores[queries[each.query], -1])).docs)]
+            step, scored = step * 4, scored + len(docs)
         return scored
 
+    def _candidates(self, postings: Iterator[np.ndarray], levels: np.ndarray, least: np.ndarray) -> list[_Candidates]:
+        """The documents whose bound reaches a query's `least` score, by its short lists and its sums of levels."""
+        found, bounds = [], np.empty(len(self._ids), np.int64)
+        for query, packed in enumerate(postings):
+            np.multiply(levels[query], self._maxima.unit, out=bounds)
+            np.add.at(bounds, packed >> self._impact_bits, packed)
+            bounds &= 2**self._impact_bits - 1
+            if len(docs := (bounds >= least[query]).nonzero()[0]):
+                found.append(_Candidates(query, docs, bounds.take(docs)))
+        return found
+
+    def _long_scores(self, held: np.ndarray, queries: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What the long lists add to the score of each pair of a query and a document."""
+        at_once = _IMPACTS_AT_ONCE // (held.shape[1] + 1)
+        parts = (slice(start, start + at_once) for start in range(0, len(docs), at_once))
+        return np.concatenate([(self._long[docs[part]] * held[queries[part]]).sum(1, np.int64) for part in parts])
+
     def _postings(self, terms: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query, the postings of all its terms."""
-        places = bounds_of(self._sizes.take(terms))[starts]
-        for some in row_slices(places, _POSTINGS_AT_ONCE):
-            fetched = flat_bytes(self._lists.take(terms[starts[some.start] : starts[some.stop]]))[0].view(np.int64)
-            for start, stop in pairwise((places[some.start : some.stop + 1] - places[some.start]).tolist()):
-                yield fetched[start:stop]
+        """The postings of all terms of one query after the other, so that each is used while it is in the cache."""
+        for start, stop in pairwise(starts.tolist()):
+            yield np.frombuffer(b"".join(self._lists.take(terms[start:stop]).tolist()), np.int64)
+
+
+class _Candidates(NamedTuple):
+    """Documents that may be hits of one query, with the upper bounds of their scores."""
+
+    query: int
+    docs: np.ndarray
+    bounds: np.ndarray
+
+    def take(self, places: np.ndarray) -> _Candidates:
+        return _Candidates(self.query, self.docs.take(places), self.bounds.take(places))
+
+    def reaching(self, score: float) -> _Candidates:
+        return self.take((self.bounds >= int(score)).nonzero()[0])
 
 
 class _BlockMaxima:
@@ -173,11 +185,9 @@ class _BlockMaxima:
         low, high = (np.ceil(half / self.unit).astype(np.float32) for half in np.split(maxima, 2))
         self._pairs = (low + high * 2**_SUM_BITS).T
 
-    def sums(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For each query and document, the most levels that the query's lists add to the score."""
-        held = np.zeros((len(starts) - 1, len(self._pairs)), np.float32)
-        held[owners(starts), rows] = 1
-        pairs = (held @ self._pairs).astype(np.int32)
+    def sums(self, held: np.ndarray) -> np.ndarray:
+        """For each query and document, the most levels that the lists `held` by the query add to the score."""
+        pairs = (held.astype(np.float32) @ self._pairs).astype(np.int32)
         sums = np.hstack([pairs & 2**_SUM_BITS - 1, pairs >> _SUM_BITS], dtype=np.uint16, casting="unsafe")
         by_tile = sums.reshape(len(held), len(self._depths), _TILE_BLOCKS).repeat(self._depths, 1)
         return by_tile.reshape(len(held), sum(self._depths) * _TILE_BLOCKS)
@@ -189,9 +199,28 @@ def _kept(values: np.ndarray, starts: np.ndarray, keep: np.ndarray) -> tuple[np.
     return values.take(places), places.searchsorted(starts)
 
 
-def _admit(scores: np.ndarray, ids: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray) -> None:
-    good = scores >= max(best_scores[-1], 1)
-    if good.any():
-        scores, ids = np.concatenate([best_scores, scores[good]]), np.concatenate([best_ids, ids[good]])
-        order = np.lexsort([ids, -scores])[: len(best_ids)]
-        best_scores[:], best_ids[:] = scores[order], ids[order]
+def _most_promising(waiting: list[_Candidates], count: int) -> tuple[list[_Candidates], list[_Candidates]]:
+    """Each query's `count` candidates with the highest bounds, and the rest."""
+    first, rest = [], []
+    for each in waiting:
+        if len(each.docs) > count:
+            order = each.bounds.argpartition(-count)
+            first.append(each.take(order[-count:]))
+            rest.append(each.take(order[:-count]))
+        else:
+            first.append(each)
+    return first, rest
+
+
+def _admit(
+    queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, best_scores: np.ndarray, best_ids: np.ndarray
+) -> None:
+    """Merge scored documents into the best hits of their `queries`, which ascend."""
+    last, k = best_scores[queries, -1], best_ids.shape[1]
+    good = (scores > last) | (scores == last) & (scores > 0) & (ids < best_ids[queries, -1])
+    improved, counts = runs(queries[good])
+    queries = np.concatenate([improved.repeat(k), queries[good]])
+    scores = np.concatenate([best_scores[improved].ravel(), scores[good]])
+    ids = np.concatenate([best_ids[improved].ravel(), ids[good]])
+    best = np.lexsort([ids, -scores, queries])[bounds_of(counts + k)[:-1, None] + np.arange(k)]
+    best_scores[improved], best_ids[improved] = scores[best], ids[best]
