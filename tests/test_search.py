@@ -45,6 +45,22 @@ def test_extending_the_index_adds_only_new_points_and_rewrites_nothing(points, s
     assert rows_of(word_index.read_index(store).where("point_id = 3")) == [("go", 3, 3, 1, 4), ("monarch", 3, 1, 4, 4)]
 
 
+def test_a_task_stores_a_bounded_share_of_one_date_however_well_it_compresses(spark, store):
+    rows = [*(point(n, text="go " * 400) for n in range(600)), point(600, at(days=-1), text=None, measurement="")]
+    write_points(frame(spark, POINT, rows), store, sort_bytes=100_000)
+    per_file = read_points(store).selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(count for _, count in per_file.collect()) < 110
+    assert ids(read_points(store)) == list(range(601))
+
+
+def test_a_task_indexes_a_bounded_share_of_the_texts_even_of_a_word_that_all_hold(spark, store):
+    write_points(frame(spark, POINT, [point(n, text="go Monarch defense") for n in range(1_200)]), store)
+    word_index.refresh_index(store, task_bytes=900)
+    per_file = store.read(word_index.POSTINGS).selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(rows for _, rows in per_file.collect()) < 300
+    assert ids(word_index.search_index(store, "Monarch defense")) == list(range(1_200))
+
+
 def test_the_index_finds_what_the_texts_hold_after_every_change_to_the_store(spark, store):
     def load(*rows):
         write_points(frame(spark, POINT, rows), store)
