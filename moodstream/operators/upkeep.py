@@ -10,13 +10,11 @@ import math
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.functions.lookup import dictionary
 from moodstream.functions.ranking import latest_per_key
 from moodstream.functions.sentiment import finite, mean_of_totals, posts_count, score_totals
 from moodstream.functions.times import hour_start
@@ -24,6 +22,7 @@ from moodstream.operators.dashboard import filter_measurement
 from moodstream.operators.points import to_points
 from moodstream.operators.scoring import Scorer
 from moodstream.schemas import MEASUREMENT, POINT_IDENTITY, TAGS
+from moodstream.sources.dealing import dealt_by_file, partition_sizes
 from moodstream.sources.points import POINTS, point_folders, read_points, storable
 from moodstream.sources.scratch import written
 from moodstream.sources.spreading import spread
@@ -31,6 +30,9 @@ from moodstream.sources.store import Folder, Store, Table, usage_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# One task sorts all rows of a file, and rows that compress well take any multiple of its size.
+FILE_SORT_BYTES = 512 * 2**20
+
 # The label of writes that hold no identity twice.
 _MERGED = "merged-"
 
@@ -112,21 +114,33 @@ def hourly_history(store: Store, measurement: str = MEASUREMENT) -> DataFrame:
     )
 
 
-def compact(store: Store, table: Table = POINTS, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    store: Store, table: Table = POINTS, target_bytes: int = TARGET_FILE_BYTES, sort_bytes: int = FILE_SORT_BYTES
+) -> None:
     """Merge each partition's small files into fewer of about `target_bytes`. Safe beside a running loader.
 
-    Folders whose files are large enough already are left alone. A keyed table also sheds outdated rows.
+    A file is also full once its rows take about `sort_bytes` in memory. Folders whose files are large enough
+    already are left alone. A keyed table also sheds outdated rows.
     """
-    partitions: dict[tuple[str, ...], list[Folder]] = defaultdict(list)
+    partitions: dict[str, list[Folder]] = defaultdict(list)
     for folder in store.folders(table):
-        partitions[folder.partition].append(folder)
-    sizes, merged = {}, []
-    for partition, folders in partitions.items():
-        if due := _outweighed(folders) if table.key else _fragmented(folders, target_bytes):
-            sizes["/".join(partition)] = usage_of(due).size
-            merged += due
-    if merged:
-        arranged = _dealt_by_file(store.read(table, merged), table, sizes, target_bytes)
+        partitions["/".join(folder.partition)].append(folder)
+    due = {}
+    for name, folders in partitions.items():
+        if small := _outweighed(folders) if table.key else _fragmented(folders, target_bytes):
+            due[name] = small
+    if not due:
+        return
+    stored = store.read(replace(table, key=()), [folder for folders in due.values() for folder in folders])
+    sizes = partition_sizes(stored, table)
+    files = {}
+    for name, folders in due.items():
+        usage = usage_of(folders)
+        wanted = math.ceil(max(usage.size / target_bytes, sizes[name] / sort_bytes))
+        if table.key or wanted < usage.files:
+            files[name] = wanted
+    if merged := [folder for name in files for folder in due[name]]:
+        arranged = dealt_by_file(store.read(table, merged), table, files, sizes, sort_bytes)
         store.commit(store.write(table, arranged, rebalance=False), merged)
 
 
@@ -143,20 +157,6 @@ def file_counts(store: Store) -> DataFrame:
     return store.spark.createDataFrame(listed).groupBy(*partition).agg(F.sum("files").alias("files"))
 
 
-def _dealt_by_file(rows: DataFrame, table: Table, sizes: dict[str, int], target_bytes: int) -> DataFrame:
-    """Cut partitions of the given `sizes` into files, and deal those to the tasks in turn, the largest first.
-
-    A task sorts all of its rows at once. Unlike hashing, this never gives it two files of over half the target.
-    """
-    files = {name: math.ceil(size / target_bytes) for name, size in sizes.items()}
-    names = sorted(sizes, key=lambda name: sizes[name] / files[name], reverse=True)
-    first_files = dict(zip(names, accumulate((files[name] for name in names), initial=0)))
-    partition = F.concat_ws("/", *(F.col(name).cast("string") for name in table.partition_by))
-    within = F.pmod(F.xxhash64(*rows.columns), dictionary(files, "int")(partition)).cast("int")
-    tasks = max(math.ceil(2 * sum(sizes.values()) / target_bytes), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionById(min(tasks, sum(files.values())), dictionary(first_files, "int")(partition) + within)
-
-
 def _fragmented(folders: list[Folder], target_bytes: int) -> list[Folder]:
     """The folders of small files, if merging them would leave fewer files."""
     small = [folder for folder in folders if folder.size < folder.files * target_bytes / 2]

@@ -104,6 +104,19 @@ def test_compaction_leaves_files_that_are_large_enough(store):
     assert store.folders(POINTS) == before
 
 
+def test_compaction_fills_files_by_the_memory_of_their_rows_however_well_they_compress(store):
+    for batch in range(4):
+        append(store, *(point(150 * batch + n, text="go " * 400) for n in range(150)))
+    before = stored(store)
+    upkeep.compact(store, sort_bytes=300_000)
+    assert (stored(store), files_in(store)) == (before, 3)
+    per_file = read_points(store).selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(rows for _, rows in per_file.collect()) * 1_200 < 300_000
+    merged = store.folders(POINTS)
+    upkeep.compact(store, sort_bytes=300_000)
+    assert store.folders(POINTS) == merged
+
+
 def test_a_keyed_table_sheds_outdated_rows_once_newer_ones_outweigh_them(spark, store):
     table = Table("latest", "id INT, version BIGINT", key=("id",))
 
