@@ -78,3 +78,13 @@ def test_the_index_finds_what_the_texts_hold_after_every_change_to_the_store(spa
             expected = rows_of(search.search_posts(read_points(store), terms))
             assert rows_of(word_index.search_index(store, terms)) == expected
     assert len(store.folders(word_index.POSTINGS)) == len(store.folders(POINTS)) == 2
+
+
+def test_an_extension_takes_tasks_by_the_size_of_its_texts_however_well_they_compress(spark, points, store):
+    word_index.extend_index(store, points)
+    first, tasks = set(store.folders(word_index.POSTINGS)), 12
+    post = frame(spark, POINT, [point(0, text="go".ljust(search.INDEXING_TASK_BYTES // 64, "!"))]).drop("point_id")
+    word_index.extend_index(store, spark.range(100, 100 + 64 * tasks).toDF("point_id").crossJoin(post))
+    (added,) = set(store.folders(word_index.POSTINGS)) - first
+    assert added.files >= tasks
+    assert ids(word_index.read_index(store).where("word = 'go'")) == [3, *range(100, 100 + 64 * tasks)]
