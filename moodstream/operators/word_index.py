@@ -24,7 +24,7 @@ from moodstream.operators.search import (
     search_words,
 )
 from moodstream.schemas import MEASUREMENT
-from moodstream.sources.points import POINTS, point_folders, read_points, write_points
+from moodstream.sources.points import POINTS, point_folders, unstored_points, write_points
 from moodstream.sources.scratch import checkpointed_with
 from moodstream.sources.store import Folder, Store, Table
 
@@ -66,10 +66,7 @@ def refresh_index(store: Store, task_bytes: int = INDEXING_TASK_BYTES) -> None:
 
 def extend_index(store: Store, points: DataFrame) -> None:
     """Store and index those of the points whose `point_id` the store does not have yet. Nothing is rebuilt."""
-    if store.folders(POINTS):
-        lowest = points.agg(F.min("point_id")).first()[0]
-        points = points.join(read_points(store).where(F.col("point_id") >= lowest), "point_id", "anti")
-    write_points(points, store)
+    write_points(unstored_points(points, store), store)
     refresh_index(store)
 
 

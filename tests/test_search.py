@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from moodstream.operators import search, upkeep, word_index
 from moodstream.schemas import POINT, SAVED_SEARCH
-from moodstream.sources.points import POINTS, read_points, write_points
+from moodstream.sources.points import APPEND_SORT_BYTES, POINTS, read_points, write_points
+from moodstream.sources.store import Store
 from tests.building import NOON, at, frame, point
 from tests.comparing import rows_of
 
@@ -88,3 +90,23 @@ def test_an_extension_takes_tasks_by_the_size_of_its_texts_however_well_they_com
     (added,) = set(store.folders(word_index.POSTINGS)) - first
     assert added.files >= tasks
     assert ids(word_index.read_index(store).where("word = 'go'")) == [3, *range(100, 100 + 64 * tasks)]
+
+
+def test_a_task_checks_a_bounded_share_of_an_extension_against_the_stored_ids(spark, tmp_path, monkeypatch):
+    session, shares = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    store, post = Store(session, str(tmp_path)), frame(session, POINT, [point(0, text=None)]).drop("point_id")
+
+    def posts(*span):
+        return session.range(*span).toDF("point_id").crossJoin(F.broadcast(post))
+
+    def measure(new, _):
+        shares.extend(new.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.octet_length("text"))).collect())
+
+    write_points(posts(0, 1_400_000, 2), store)
+    monkeypatch.setattr(word_index, "write_points", measure)
+    added = posts(1, 1_400_000, 400).withColumn("text", F.concat("point_id", F.lit("!" * 100_000)))
+    word_index.extend_index(store, added.union(posts(0, 100, 2)))
+    assert sum(rows for _, rows, _ in shares) == 3_500
+    assert max(size for _, _, size in shares) <= APPEND_SORT_BYTES
