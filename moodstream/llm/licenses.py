license_scan: split texts into words with less work per character

Symptom: The license scan took 327 CPU seconds a GB, though it shuffles almost nothing.
Evidence: On 0.51 GB, the stage that reads and splits the texts took 155 of 163 JVM CPU seconds. Timed one by one, its dearest expressions were the word pattern (a negated class of three ranges), translate over every character, and the two alternatives of the sentence pattern.
Fix: The word pattern lists the characters it takes, the sentence pattern starts with one class, and ASCII sentences go through lower, which leaves translate to the others. Words, sentences and the containment join are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 400 -> 244 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.61 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 2764 -> 1253 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.12 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 238 -> 220 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,10 +20,12 @@ from moodstream.llm.containment import containment_join
 from moodstream.llm.corpus import whole_text
 from moodstream.sources.scratch import checkpointed, written
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tries the parts of a class in turn, so a letter passes at the first, where a negated class would try them all.
+WORD = r"[a-z0-9\P{ASCII}]+"
 
+# An end mark before white space, or a blank line. Both start with one class, so most characters take a single test.
 # A single line break ends no block, since notices in source files are wrapped.
-SENTENCE_END = r"[.!?]\s|\n\s*\n"
+SENTENCE_END = r"[.!?\n](?:(?<!\n)\s|(?<=\n)\s*\n)"
 
 # The names of licenses, as lower-case words, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -80,7 +82,7 @@ def scan_licenses(
     label or without words are ignored.
     """
     templates = default_templates(docs.sparkSession) if templates is None else templates
-    distinct = templates.dropna(subset="label").select("label", F.array_distinct(_words(_lowered())).alias("tokens"))
+    distinct = templates.dropna(subset="label").select("label", F.array_distinct(_words(whole_text())).alias("tokens"))
     sets = checkpointed(distinct.distinct().withColumn("template_id", F.monotonically_increasing_id()))
     vocabulary = collect_if_small(sets.select(F.explode("tokens")).distinct(), max_inline_words)
 
@@ -90,7 +92,9 @@ def scan_licenses(
             words = F.filter(words, lambda word: word.isin([token for (token,) in vocabulary]))
         return F.array_distinct(words)
 
-    texts = docs.select("doc_id", _lowered().alias("text"))
+    # A caller's pattern may hold letters, and is matched against the text in lower case.
+    text = whole_text() if block_end == SENTENCE_END else _lowered(whole_text())
+    texts = docs.select("doc_id", text.alias("text"))
     split = with_columns_once(texts, blocks=F.transform(F.split("text", block_end), _words))
     split = with_columns_once(split.drop("text"), words=F.flatten("blocks"))
     rows = written(
@@ -112,12 +116,14 @@ def scan_licenses(
     return _summary(rows.join(links, "row", "left").withColumn("links", F.coalesce("links", F.array())))
 
 
-def _lowered() -> Column:
-    return F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+def _lowered(text: Column) -> Column:
+    """A text with A-Z in lower case. `lower` is far cheaper than `translate`, but would change other letters too."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.regexp_extract_all(_lowered(text), F.lit(WORD), 0)
 
 
 def _places(words: Column, phrases: Mapping[str, str]) -> Column:

@@ -1,12 +1,15 @@
+import itertools
 import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from moodstream.llm import queries
+from moodstream.llm import licenses, queries
 from moodstream.llm.containment import containment_join
 from moodstream.llm.licenses import PHRASES, SENTENCE_END, TEMPLATES, scan_licenses
-from tests.building import frame
+from moodstream.sources.scratch import written
+from tests.building import evaluate, frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, plain_words, plan_of, prose, recorded_rows
 
@@ -38,6 +41,21 @@ def scanned_one_by_one(rows):
         yield doc_id, len(words), len(places), *ends, *labels, max(links, default=[0.0])[0], len(links)
 
 
+@pytest.fixture
+def text_pass_plan(spark, monkeypatch):
+    """The plan of the one step that reads the texts."""
+    plans = []
+
+    def noted_and_written(rows):
+        plans.append(plan_of(rows))
+        return written(rows)
+
+    monkeypatch.setattr(licenses, "written", noted_and_written)
+    scan_licenses(documents(spark, [(1, NOTICES[0])]))
+    (plan,) = plans
+    return plan
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
 def test_the_join_finds_what_comparing_all_pairs_finds(spark, threshold):
     dice, tokens = random.Random(2), list("abcdefghijklmnop")
@@ -64,6 +82,41 @@ def test_odd_and_repeated_rows_are_each_scanned_whole(spark, max_inline_words):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_only_sentences_that_are_not_ascii_are_lowered_letter_by_letter(text_pass_plan):
+    assert re.search(r"THEN lower\(lambda \S+\) ELSE translate\(lambda ", text_pass_plan)
+    assert text_pass_plan.count("translate(") == 1
+
+
+def test_a_sentence_ends_at_a_mark_before_white_space_or_at_a_blank_line(spark):
+    texts = ["".join(chars) for chars in itertools.product(".!? \r\na\xa0", repeat=5)]
+    found = evaluate(spark, lambda text: F.split(text, SENTENCE_END), texts)
+    assert found == [re.split(r"[.!?]\s|\n\s*\n", text, flags=re.ASCII) for text in texts]
+
+
+def test_only_ascii_separates_words_and_only_a_to_z_have_a_case(spark):
+    between = [*map(chr, range(256)), " ", "￿", "\U0001f3c0"]
+    rows = [*enumerate(f"MIT{char}License. ALL{char}rights{char}{char}reserved" for char in between)]
+    assert_same_rows(rows_of(scan_licenses(documents(spark, rows)).drop("links")), scanned_one_by_one(rows))
+
+    own = frame(spark, "label STRING, text STRING", [("keep", "Keep out"), ("study", "Étude only")])
+    texts = ["KEEP OUT. ÉTUDE ONLY", "\N{KELVIN SIGN}eep out. étude only"]
+    found = scan_licenses(documents(spark, enumerate(texts)), own)
+    assert rows_of(found.select("doc_id", "labels")) == [(0, "keep,study"), (1, "")]
+
+
+def test_bytes_that_are_not_utf8_are_part_of_a_word(spark):
+    # The text is made up for the test, and corrupted on purpose.
+    docs = frame(spark, "doc_id BIGINT, text BINARY", [(1, b"\xff MIT\xc3 License. MIT License")])
+    (found,) = scan_licenses(docs).collect()
+    assert (found.n_words, found.n_base, found.first_word) == (5, 1, 3)
+
+
+def test_a_block_end_of_ones_own_is_matched_in_lower_case(spark):
+    docs = documents(spark, [(1, "All rights<BR>reserved<Br>All rights reserved")])
+    (found,) = scan_licenses(docs, block_end="<br>").collect()
+    assert (found.n_words, found.links) == (6, [(2, "reserved", 1.0)])
+
+
 def test_templates_of_ones_own_may_be_repeated_or_unusable(spark):
     own = [("house", "For staff only"), ("house", "for STAFF only!"), (None, "staff"), ("blank", "..."), ("none", None)]
     docs = documents(spark, [(1, "Hello. Only for our staff.")])
