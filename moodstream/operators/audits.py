@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.once import with_columns_once
-from moodstream.functions.sentiment import avg_polarity, label_counts, polarity_label, posts_count, subjectivity_label
+from moodstream.functions.sentiment import (
+    avg_polarity,
+    finite_mean,
+    label_counts,
+    polarity_label,
+    posts_count,
+    subjectivity_label,
+)
 from moodstream.functions.text import clean_text, mentions, words
 from moodstream.functions.times import Duration, hour_start, micros, parse_event_time, seconds, slot, slot_start
 from moodstream.operators import feed
@@ -17,6 +24,8 @@ from moodstream.operators.posts import decode_raw_posts
 from moodstream.operators.scoring import Scorer
 from moodstream.schemas import ALLOWED_LATENESS, KEYWORD, LANGUAGE, POINT_IDENTITY, POLARITY_LABELS
 
+_BUCKETS_PER_PARTITION = 8
+
 
 def ingest_funnel(events: DataFrame, keyword: str = KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """Per hour, how many events each of ingest's tests stops and how many are kept, with and without replays."""
@@ -173,15 +182,22 @@ def label_score_mismatches(points: DataFrame) -> DataFrame:
 
 
 def repeated_posts(points: DataFrame) -> DataFrame:
-    """The texts that several points share. One distinct time suggests a redelivery, many suggest a chant."""
-    copies = points.where(F.col("text").isNotNull()).groupBy("text")
-    return copies.agg(
+    """The texts that several points share. One distinct time suggests a redelivery, many suggest a chant.
+
+    A distinct count spreads a text's points over many tasks, but shuffles the text twice. So the points are counted
+    first, and only texts that could crowd a task go that way. All others are shuffled once and sorted.
+    """
+    posts = points.where(F.col("text").isNotNull())
+    crowded = _has_crowded_text(posts)
+    copies = posts.where(crowded).groupBy("text")
+    common = copies.agg(
         posts_count(),
         F.count_distinct("point_time").alias("distinct_times"),
         F.min("point_time").alias("first_time"),
         F.max("point_time").alias("last_time"),
         avg_polarity(),
-    ).where(F.col("posts") > 1)
+    )
+    return common.unionByName(_copies_by_sorting(posts.where(~crowded))).where(F.col("posts") > 1)
 
 
 def point_collisions(points: DataFrame) -> DataFrame:
@@ -200,6 +216,39 @@ def point_collisions(points: DataFrame) -> DataFrame:
     return hours.where(F.col("overwritten") > 0)
 
 
+def _has_crowded_text(posts: DataFrame) -> Column:
+    """Whether a post's text falls into a hash bucket of over twice the mean size.
+
+    No other text has more posts than a quarter of an even shuffle partition. The number of buckets
+    follows that of the partitions, however many posts there are.
+    """
+    conf = posts.sparkSession.conf
+    before_coalescing = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    buckets = _BUCKETS_PER_PARTITION * int(before_coalescing or conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("text"), buckets)
+    sizes = dict(posts.groupBy(bucket).count().collect())
+    limit = 2 * sum(sizes.values()) / buckets
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
+def _copies_by_sorting(posts: DataFrame) -> DataFrame:
+    """Each text's counts, times and mood, read off the last of its posts in time order."""
+    in_order = Window.partitionBy("text").orderBy(F.asc_nulls_first("point_time"))
+    copies = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Missing times share the first rank, but count as no time.
+    has_missing = F.first("point_time").over(copies).isNull()
+    ranked = posts.select(
+        "text",
+        F.count("*").over(copies).alias("posts"),
+        (F.dense_rank().over(in_order) - has_missing.cast("bigint")).alias("distinct_times"),
+        F.min("point_time").over(copies).alias("first_time"),
+        F.max("point_time").over(copies).alias("last_time"),
+        finite_mean("polarity_val").over(copies).alias("avg_polarity"),
+        F.row_number().over(in_order).alias("place"),
+    )
+    return ranked.where(F.col("place") == F.col("posts")).drop("place")
+
+
 def _with_lag(messages: DataFrame) -> DataFrame:
     lag = F.unix_millis("appended_at") - F.unix_millis(parse_event_time(F.col("created_at")))
     return with_columns_once(decode_raw_posts(messages), lag_ms=lag)
