license_scan: carry on only the words that can lead to a match

Symptom: With cheaper splitting, the license scan still took 201 CPU seconds a GB (184 in an earlier run).
Evidence: The text stage took 94 of 100 JVM CPU seconds on 0.51 GB. Once split, every word was copied into a row twice and searched once per phrase, and every sentence's common words were made distinct, stored and read twice by the join.
Fix: A text is reduced to its counts, phrases and tokens in the expression that splits it, with one search per last word of the phrases. A sentence keeps its tokens only if it holds one of a template's longest words, of which one more is taken than a match may lack, so the containment join finds the same links.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 400 -> 244 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.61 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 2764 -> 1253 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.12 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 238 -> 220 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.corpus import lookup_side
@@ -25,11 +25,8 @@ def containment_join(blocks: DataFrame, templates: DataFrame, threshold: float)
     Both tables have a unique id and `tokens`, an array of distinct strings. Null or empty sets match
     nothing. Tokens that no template has may be left out of the blocks. `blocks` is read twice.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    share = Fraction(threshold).limit_denominator(10_000)
+    needed = _needed(F.col("ranks"), threshold)
     ranks = _frequency_ranks(blocks, templates)
-    needed = F.ceil(F.size("ranks") * share.numerator / share.denominator).cast("int")
     sets = lookup_side(_ranked(templates, "template_id", ranks).withColumn("needed", needed))
     prefix = F.slice("ranks", 1, F.size("ranks") - F.col("needed") + 1)
     index = lookup_side(sets.select("template_id", "needed", F.explode(prefix).alias("rank")).join(ranks, "rank"))
@@ -49,6 +46,23 @@ def containment_join(blocks: DataFrame, templates: DataFrame, threshold: float)
     return verified.select("block_id", "template_id", (overlap / F.size("ranks")).alias("containment"))
 
 
+def key_tokens(templates: DataFrame, threshold: float) -> DataFrame:
+    """Distinct values of `token`, of which a block holds at least one if it meets any template at `threshold`.
+
+    Each template gives one token more than a block may lack. It gives its longest, since long words tend to be rare.
+    """
+    longest_first = F.array_sort("tokens", lambda one, other: F.length(other) - F.length(one))
+    keys = F.slice(longest_first, 1, F.size("tokens") - _needed(F.col("tokens"), threshold) + 1)
+    return templates.select(F.explode(keys).alias("token")).distinct()
+
+
+def _needed(tokens: Column, threshold: float) -> Column:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    share = Fraction(threshold).limit_denominator(10_000)
+    return F.ceil(F.size(tokens) * share.numerator / share.denominator).cast("int")
+
+
 def _frequency_ranks(blocks: DataFrame, templates: DataFrame) -> DataFrame:
     """Each template `token` with a `rank` that rises with the number of blocks that hold it."""
     token = F.explode("tokens").alias("token")

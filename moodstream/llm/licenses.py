@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import operator
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.functions.once import with_columns_once
+from moodstream.functions.once import let, with_columns_once
 from moodstream.functions.sizing import collect_if_small
-from moodstream.llm.containment import containment_join
+from moodstream.llm.containment import containment_join, key_tokens
 from moodstream.llm.corpus import whole_text
 from moodstream.sources.scratch import checkpointed, written
 
@@ -85,27 +85,27 @@ def scan_licenses(
     distinct = templates.dropna(subset="label").select("label", F.array_distinct(_words(whole_text())).alias("tokens"))
     sets = checkpointed(distinct.distinct().withColumn("template_id", F.monotonically_increasing_id()))
     vocabulary = collect_if_small(sets.select(F.explode("tokens")).distinct(), max_inline_words)
+    keys = collect_if_small(key_tokens(sets, threshold), max_inline_words)
 
     def tokens(words: Column) -> Column:
-        # Other words cannot be part of an overlap, so leaving them out only makes the table smaller.
-        if vocabulary is not None:
-            words = F.filter(words, lambda word: word.isin([token for (token,) in vocabulary]))
-        return F.array_distinct(words)
+        # Other words cannot be part of an overlap, and a block without a key meets no template, so leaving them out
+        # only makes the table smaller. Such a block stays as a null, which keeps the numbers of the later ones.
+        held = F.array_distinct(words if vocabulary is None else F.filter(words, _among(vocabulary)))
+        return held if keys is None else F.when(F.exists(words, _among(keys)), held)
+
+    def condensed(blocks: Column) -> Column:
+        # The words stay inside this expression. As a column, each of them would be copied into a row and out again.
+        return F.struct(
+            F.size(F.flatten(blocks)).cast("bigint").alias("n_words"),
+            let(F.flatten(blocks), lambda words: _places(words, phrases)).alias("places"),
+            F.transform(blocks, tokens).alias("blocks"),
+        )
 
     # A caller's pattern may hold letters, and is matched against the text in lower case.
     text = whole_text() if block_end == SENTENCE_END else _lowered(whole_text())
     texts = docs.select("doc_id", text.alias("text"))
-    split = with_columns_once(texts, blocks=F.transform(F.split("text", block_end), _words))
-    split = with_columns_once(split.drop("text"), words=F.flatten("blocks"))
-    rows = written(
-        split.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            F.size("words").cast("bigint").alias("n_words"),
-            _places(F.col("words"), phrases).alias("places"),
-            F.transform("blocks", tokens).alias("blocks"),
-        )
-    )
+    scanned = with_columns_once(texts, found=let(F.transform(F.split("text", block_end), _words), condensed))
+    rows = written(scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"))
     blocks = rows.select("row", F.posexplode("blocks").alias("block", "tokens"))
     links = (
         containment_join(blocks.withColumn("block_id", F.struct("row", "block")), sets, threshold)
@@ -126,6 +126,10 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(_lowered(text), F.lit(WORD), 0)
 
 
+def _among(tokens: list[Row]) -> Callable[[Column], Column]:
+    return lambda word: word.isin([token for (token,) in tokens])
+
+
 def _places(words: Column, phrases: Mapping[str, str]) -> Column:
     """The starting `word` and the `label` of every place where one of the phrases stands."""
 
@@ -134,10 +138,14 @@ def _places(words: Column, phrases: Mapping[str, str]) -> Column:
             stands = reduce(operator.and_, (F.get(words, start + step) == word for step, word in enumerate(phrase)))
             return F.when(stands, F.struct(start.cast("bigint").alias("word"), F.lit(label).alias("label")))
 
-        return F.when(F.array_contains(words, phrase[-1]), F.array_compact(F.transform(words, place))).otherwise(none)
+        return F.array_compact(F.transform(words, place))
+
+    def ending_in(last: str) -> Column:
+        found = (places_of(phrase.split(), label) for phrase, label in phrases.items() if phrase.split()[-1] == last)
+        return F.when(F.array_contains(words, last), F.concat(*found)).otherwise(none)
 
     none = F.array().cast("array<struct<word: bigint, label: string>>")
-    return F.concat(none, *(places_of(phrase.split(), label) for phrase, label in phrases.items()))
+    return F.concat(none, *map(ending_in, sorted({phrase.split()[-1] for phrase in phrases})))
 
 
 def _summary(rows: DataFrame) -> DataFrame:

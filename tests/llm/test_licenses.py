@@ -87,6 +87,37 @@ def test_only_sentences_that_are_not_ascii_are_lowered_letter_by_letter(text_pas
     assert text_pass_plan.count("translate(") == 1
 
 
+def test_sentences_of_only_common_words_hand_no_tokens_to_the_join(spark, monkeypatch):
+    joined = []
+
+    def noted_join(blocks, *others):
+        joined.extend(rows_of(blocks.where("size(tokens) > 0").select("block")))
+        return containment_join(blocks, *others)
+
+    monkeypatch.setattr(licenses, "containment_join", noted_join)
+    docs = documents(spark, [(1, "This is the end of it. All of you can go. All rights reserved. It is free.")])
+    (found,) = scan_licenses(docs).collect()
+    assert (found.n_words, found.links) == (17, [(2, "reserved", 1.0)])
+    assert joined == [(2,)]
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.6, 0.7, 1.0])
+def test_a_template_is_met_whichever_of_its_words_are_missing(spark, threshold):
+    words = ["a", "bb", "ccc", "ddd", "eeeee"]
+    blocks = [some for size in range(6) for some in itertools.combinations(words, size)]
+    docs = documents(spark, [(1, ". ".join(map(" ".join, blocks)))])
+    own = frame(spark, "label STRING, text STRING", [("own", " ".join(words))])
+    (found,) = scan_licenses(docs, own, threshold).collect()
+    shares = [(number, "own", len(block) / len(words)) for number, block in enumerate(blocks)]
+    assert found.links == [link for link in shares if link[2] >= threshold]
+
+
+def test_words_are_extracted_once_and_not_handed_from_step_to_step(text_pass_plan):
+    assert text_pass_plan.count("regexp_extract_all(") == text_pass_plan.count("array_contains(") == 1
+    (step,) = (line for line in text_pass_plan.splitlines() if re.search("flatten|array_distinct", line))
+    assert "regexp_extract_all(" in step
+
+
 def test_a_sentence_ends_at_a_mark_before_white_space_or_at_a_blank_line(spark):
     texts = ["".join(chars) for chars in itertools.product(".!? \r\na\xa0", repeat=5)]
     found = evaluate(spark, lambda text: F.split(text, SENTENCE_END), texts)
@@ -124,6 +155,14 @@ def test_templates_of_ones_own_may_be_repeated_or_unusable(spark):
     assert (found.labels, found.links) == ("house", [(1, "house", 1.0)])
 
 
+def test_phrases_of_ones_own_may_end_alike_or_not_and_need_no_templates(spark):
+    phrases = {"staff only": "staff", "members only": "club", "secret": "secret"}
+    docs = documents(spark, [(1, "Staff. Only a secret. Members only"), (2, "Secret"), (3, None)])
+    found = scan_licenses(docs, frame(spark, "label STRING, text STRING", []), phrases=phrases)
+    expected = [(1, 3, 0, 4, "club,secret,staff"), (2, 1, 0, 0, "secret"), (3, 0, None, None, "")]
+    assert rows_of(found.select("doc_id", "n_base", "first_word", "last_word", "labels")) == expected
+
+
 def test_no_rows_and_no_templates(spark):
     assert scan_licenses(documents(spark, []), frame(spark, "label STRING, text STRING", [])).collect() == []
 
